@@ -1,0 +1,88 @@
+"""Sums over all combinations of rows, computed without forming the combinations.
+
+The model multiplies values from several tables, and a key that is repeated in two of them pairs
+every row with every other. Since the sum of all those products is the product of the sums, each
+table can be reduced to one row per key before any join. Two kinds of summary make that exact:
+
+* A *signed sum* `(plus, minus)` adds positive and negative terms apart. It skips null and NaN, and
+  it keeps infinities with the right sign even where finite terms would cancel.
+* A *tally* `(n_rows, n_finite, total)` counts all terms, and counts and adds the finite ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthcast.functions.numeric import column, finite, or_zero
+
+
+def signed(value: Column | str) -> Column:
+    """The signed sum of a single value."""
+    zero = F.lit(0.0)
+    value = F.nanvl(value, zero)
+    return F.struct(F.greatest(value, zero).alias("plus"), F.least(value, zero).alias("minus"))
+
+
+def signed_total(sums: Column | str) -> Column:
+    """Aggregate: several signed sums as one."""
+    sums = column(sums)
+    return F.struct(F.sum(sums["plus"]).alias("plus"), F.sum(sums["minus"]).alias("minus"))
+
+
+def signed_product(left: Column | str, right: Column | str) -> Column:
+    """The signed sum of the products of every left term with every right term."""
+    left, right, zero = column(left), column(right), F.lit(0.0)
+
+    def times(left_part: str, right_part: str) -> Column:
+        return F.nanvl(left[left_part] * right[right_part], zero)
+
+    return F.struct(
+        (times("plus", "plus") + times("minus", "minus")).alias("plus"),
+        (times("plus", "minus") + times("minus", "plus")).alias("minus"),
+    )
+
+
+def signed_value(sums: Column | str) -> Column:
+    """A signed sum as a number: NaN only if it holds infinities of both signs."""
+    sums = column(sums)
+    return sums["plus"] + sums["minus"]
+
+
+def tally(value: Column | str) -> Column:
+    """Aggregate: the tally of a column."""
+    usable = finite(value)
+    return _as_tally(F.count("*"), F.count(usable), or_zero(F.sum(usable)))
+
+
+def tally_or_blank(matched: Column | str) -> Column:
+    """A tally after a left join, where no match stands for one row with a blank value."""
+    blank = _as_tally(F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(0.0))
+    return F.coalesce(matched, blank)
+
+
+def tally_total(tallies: Column | str) -> Column:
+    """Aggregate: several tallies as one."""
+    tallies = column(tallies)
+    return _as_tally(F.sum(tallies["n_rows"]), F.sum(tallies["n_finite"]), F.sum(tallies["total"]))
+
+
+def tally_of_products(left: Column | str, right: Column | str) -> Column:
+    """The tally of every left term times every right term."""
+    left, right = column(left), column(right)
+    return _paired_tally(left, right, left["total"] * right["total"])
+
+
+def tally_of_sums(left: Column | str, right: Column | str) -> Column:
+    """The tally of every left term plus every right term."""
+    left, right = column(left), column(right)
+    added = left["total"] * right["n_finite"] + right["total"] * left["n_finite"]
+    return _paired_tally(left, right, added)
+
+
+def _paired_tally(left: Column, right: Column, total: Column) -> Column:
+    return _as_tally(left["n_rows"] * right["n_rows"], left["n_finite"] * right["n_finite"], total)
+
+
+def _as_tally(n_rows: Column, n_finite: Column, total: Column) -> Column:
+    return F.struct(n_rows.alias("n_rows"), n_finite.alias("n_finite"), total.alias("total"))

@@ -1,0 +1,58 @@
+"""The NumPy kernels of `imputation`: a multivariate normal over rows in which NaN means missing."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# The least variance, and the least eigenvalue of the correlations, that a fit may claim.
+_MIN_VARIANCE = 1e-6
+_MIN_EIGENVALUE = 0.02
+# An input this many standard deviations from what the other inputs imply is taken for a slip.
+_SLIP_SCORE = 4.0
+
+
+def moments(rows: np.ndarray) -> np.ndarray:
+    """Additive statistics of each two columns where both are known: n, Σx, Σx² and Σxy."""
+    known = (~np.isnan(rows)).astype(float)
+    values = np.nan_to_num(rows)
+    return np.stack([known.T @ known, values.T @ known, (values**2).T @ known, values.T @ values])
+
+
+def fit(summed_moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and a positive definite covariance, damped where the evidence is thin."""
+    counts = summed_moments[0]
+    means, squares, products = summed_moments[1:] / np.maximum(counts, 1)
+    spreads = np.sqrt(np.maximum(squares - means**2, _MIN_VARIANCE))
+    correlations = (products - means * means.T) / (spreads * spreads.T) * counts / (counts + 3)
+    np.fill_diagonal(correlations, 1.0)
+    sizes, directions = np.linalg.eigh(correlations)
+    sizes = np.maximum(sizes, max(_MIN_EIGENVALUE, -2 * sizes.min()))
+    spread = np.diag(spreads)
+    return np.diag(means), (directions * sizes) @ directions.T * np.outer(spread, spread)
+
+
+def predict_each_from_others(rows: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """The expected value of every cell given the other known cells of its row, but never itself."""
+    predictions = np.empty_like(rows)
+    every_row = np.arange(len(rows))
+    for target in range(len(mean)):
+        inputs = rows - mean
+        inputs[:, target] = np.nan
+        weights, scores = _weigh(inputs, covariance)
+        worst = scores.argmax(axis=1)
+        slipped = scores[every_row, worst] > _SLIP_SCORE
+        inputs[every_row[slipped], worst[slipped]] = np.nan
+        weights[slipped] = _weigh(inputs[slipped], covariance)[0]
+        predictions[:, target] = mean[target] + weights @ covariance[target]
+    return predictions
+
+
+def _weigh(deviations: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row times the inverse covariance of its known cells, and how surprising each cell is."""
+    known = ~np.isnan(deviations)
+    codes = known @ (1 << np.arange(known.shape[1], dtype=np.int64))
+    _, examples, pattern_of_row = np.unique(codes, return_index=True, return_inverse=True)
+    both_known = known[examples, :, None] & known[examples, None, :]
+    precisions = np.linalg.inv(np.where(both_known, covariance, np.eye(len(covariance))))
+    weights = np.einsum("nij,nj->ni", precisions[pattern_of_row], np.nan_to_num(deviations))
+    return weights, np.abs(weights) / np.sqrt(np.einsum("pii->pi", precisions))[pattern_of_row]
