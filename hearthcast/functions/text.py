@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def fold_label(label: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(label, _WHITE_SPACE, " ")))
 
 
+def not_among(label: Column | str, labels: Iterable[str]) -> Column:
+    """Whether a label is none of the given ones. Unlike SQL's NOT IN, this holds for null."""
+    return ~column(label).isin(list(labels)).eqNullSafe(True)
+
+
 def listed(values: Column | str) -> Column:
     """An array as readable text for messages, with blanks spelled out."""
     return F.array_join(column(values).cast("array<string>"), ", ", "(blank)")

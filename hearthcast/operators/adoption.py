@@ -22,7 +22,9 @@ from hearthcast.functions.numeric import ieee_divide, is_finite, or_zero, total
 from hearthcast.operators.baseline import (
     SERVICE,
     SERVICE_FUEL,
+    ZONE,
     emission_factor,
+    modelled_stock,
     stock_with_scales,
     summed_stock_with_scales,
 )
@@ -80,7 +82,8 @@ def tech_energy_input(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Da
     )
     # Zones are joined last, so the multiplied rows are never shuffled.
     planned = join_on_labels(_planned_shares(tables, assumptions), efficiencies, TECHNOLOGY, "left")
-    in_zones = left_join_fanning_out(planned, stock_with_scales(tables, assumptions), SERVICE)
+    zones = stock_with_scales(tables, assumptions)
+    in_zones = left_join_fanning_out(planned, zones, SERVICE, _needed_services(tables, assumptions))
     need = F.col("saturation") * (F.col("stock") * F.col("scale"))
     return (
         _with_saturation(in_zones, assumptions, "stock", "scale", "efficiency")
@@ -115,6 +118,7 @@ def scenario_consumption(
         as_series(rates, keys, "rate"),
         summed_stock_with_scales(tables, assumptions, series.signed_sums(years)),
         SERVICE,
+        _needed_services(tables, assumptions),
     )
     fuel = products.signed_value(products.signed_product("need", "rate"))
     return (
@@ -212,6 +216,13 @@ def _base_year_mix(tables: Tables, assumptions: Assumptions) -> DataFrame:
     return mix.select(*SERVICE_FUEL, share.alias("share"))
 
 
+def _needed_services(tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """The scaling rows whose zone has stock."""
+    zones = modelled_stock(tables["stock"], assumptions).select(*ZONE).distinct()
+    scaling = modelled_stock(tables["demand_scaling"], assumptions)
+    return join_on_labels(scaling, zones, ZONE, "left_semi")
+
+
 def _planned_shares(tables: Tables, assumptions: Assumptions) -> DataFrame:
     shares = starting_market_share(tables, assumptions)
     return join_on_labels(tables["adoption_plans"], shares, TECHNOLOGY, "left")
@@ -254,7 +265,8 @@ def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumption
     inverses = series.tallies(years, inverted=True).alias("fuel_per_service")
     efficiencies = tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(inverses)
     rows = join_on_labels(technologies, _starting_tallies(tables, assumptions), TECHNOLOGY, "left")
-    rows = by_year(join_on_labels(rows, efficiencies, TECHNOLOGY, "left"), years, "fuel_per_service")
+    rows = join_on_labels(rows, efficiencies, TECHNOLOGY, "left")
+    rows = by_year(rows, years, "fuel_per_service")
     whole_market = products.tally_of_products(
         products.tally_or_blank("need"), products.tally_or_blank("fuel_per_service")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
-from hearthcast.functions.numeric import computed_once, is_finite, look_up, or_zero, total
+from hearthcast.functions.numeric import computed_once, finite, is_finite, look_up, or_zero, total
 from hearthcast.functions.products import signed, signed_product, signed_total, signed_value
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.running import over_earlier_rows
@@ -147,25 +147,45 @@ def fuel_consumption_of_all_stock(tables: Tables, assumptions: Assumptions = DEF
 
 
 def fuel_rates(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """Everything but the stock that fuel use depends on, per zone, service and fuel.
+    """The fuel that one unit of stock uses, by zone, year and fuel.
 
-    Jobs that follow stock edits store this once and pass it to `fuel_consumption_of_cells`.
+    Jobs that follow stock edits store this once and pass it to `inventory_of_cells`. `rate` sums
+    the services whose rate is finite, and is null if none is. `has_idle_service` tells whether
+    some service uses nothing, whatever the stock.
     """
+    years = assumptions.years
     scales = (
         modelled_stock(tables["demand_scaling"], assumptions)
         .where(in_baseline(assumptions))
         .groupBy(*ZONE, "service_demand")
-        .agg(series.signed_sums(assumptions.years).alias("scale"))
+        .agg(series.signed_sums(years).alias("scale"))
+    )
+    combined = join_on_labels(scales, _supply(tables, years), SERVICE)
+    return (
+        by_year(combined, years, "scale", "share", "fuel_per_service")
+        .withColumn("fuel_per_need", signed_product("share", "fuel_per_service"))
+        .withColumn("rate", signed_product("scale", "fuel_per_need"))
+        .groupBy(*ZONE, "year", "fuel_type")
+        .agg(
+            F.sum(finite(signed_value("rate"))).alias("rate"),
+            F.bool_or(F.col("rate.plus") == F.col("rate.minus")).alias("has_idle_service"),
+        )
     )
-    return join_on_labels(scales, _supply(tables, assumptions.years), SERVICE)
 
 
-def fuel_consumption_of_cells(
+def inventory_of_cells(
     cells: DataFrame, rates: DataFrame, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """`fuel_consumption` for single stock cells: one `stock_value` per zone and horizon year."""
-    stock = cells.select(*ZONE, "year", signed("stock_value").alias("stock"))
-    return _consumption(join_on_labels(rates, stock, ZONE), assumptions.years, ZONE)
+    """The `emissions_inventory`, summed over services, of one `stock_value` per zone and year."""
+    stock = F.col("stock_value")
+    fuel = (
+        F.when(stock.isNull() | F.isnan(stock) | (stock == 0), 0.0)
+        .when(is_finite(stock), stock * F.col("rate"))
+        .when(F.col("has_idle_service"), 0.0)
+    )
+    paired = join_on_labels(rates, cells.select(*ZONE, "year", stock), [*ZONE, "year"])
+    consumption = paired.select(*ZONE, "year", "fuel_type", fuel.alias("consumption_mmbtu"))
+    return inventory_of(consumption, assumptions)
 
 
 def _supply(tables: Tables, years: range) -> DataFrame:

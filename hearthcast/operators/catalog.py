@@ -6,7 +6,7 @@ here: one `layouts` row per table says how to read it, and a single plan reads e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.functions.numeric import null_or_outside
 from hearthcast.functions.series import year_column
-from hearthcast.functions.text import normalize_name, to_integer, to_number
+from hearthcast.functions.text import normalize_name, not_among, to_integer, to_number
 from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.sheets import (
     SHEET,
     cell_at,
-    cell_under,
     data_rows,
     lacking_headers,
     named_sheet,
     read_columns,
     sheet_outlines,
 )
-from hearthcast.operators.years import year_list
 from hearthcast.sources import sheet_specs as specs
 from hearthcast.sources.sheet_specs import AnnualSheet
-from hearthcast.sources.tables import Tables
+from hearthcast.sources.tables import LABELS, Tables
 
 TABLE = ["workbook_id", "table_name"]
 
@@ -42,8 +40,7 @@ class Catalog:
     Attributes:
         outlines: One row per sheet; see `sheet_outlines`.
         layouts: One row per manifest entry and per static sheet; see `table_layouts`.
-        rows: The data rows of every layout without a problem, with `row_no`, raw `cells` and the
-            columns of the layout that say how to read them.
+        rows: The data rows of every layout without a problem; see `table_rows`.
     """
 
     outlines: DataFrame
@@ -57,7 +54,8 @@ class Catalog:
 
     def with_rows_of(self, workbooks: DataFrame) -> Catalog:
         """The catalog with only the data rows of the given `workbook_id`s."""
-        return replace(self, rows=join_on_labels(self.rows, workbooks, ["workbook_id"], "left_semi"))
+        rows = join_on_labels(self.rows, workbooks, ["workbook_id"], "left_semi")
+        return replace(self, rows=rows)
 
 
 def load_catalog(
@@ -66,18 +64,15 @@ def load_catalog(
     """The catalogs of all workbooks. Jobs that read them repeatedly pass `Scratch.keep`."""
     outlines = keep(sheet_outlines(sheet_rows))
     layouts = keep(table_layouts(manifest_entries(sheet_rows, outlines), outlines))
-    loadable = layouts.where(F.col("problem").isNull())
-    rows = data_rows(sheet_rows, loadable.drop("problem", "header", "width", "n_data_rows"))
-    return Catalog(outlines, layouts, keep(rows.drop("sheet_name")))
+    return Catalog(outlines, layouts, keep(table_rows(sheet_rows, layouts)))
 
 
 def manifest_entries(sheet_rows: DataFrame, outlines: DataFrame) -> DataFrame:
     """The annual sheets that each manifest lists. Of rows with one table name the first counts."""
     columns = dict(zip(["sheet_name", "yr_start_col", "value_name"], specs.MANIFEST_HEADERS))
-    is_static = F.col("sheet_name").isin(specs.STATIC_SHEETS).eqNullSafe(True)
     return (
         read_columns(sheet_rows, outlines, specs.MANIFEST_SHEET, columns)
-        .where(~is_static)
+        .where(not_among("sheet_name", specs.STATIC_SHEETS))
         .groupBy("workbook_id", normalize_name("sheet_name").alias("table_name"))
         .agg(F.min(F.struct("row_no", *columns)).alias("entry"))
         .select(*TABLE, "entry.*")
@@ -129,72 +124,81 @@ def table_layouts(entries: DataFrame, outlines: DataFrame) -> DataFrame:
     return union_all([annual, static]).withColumn("in_catalog", in_catalog)
 
 
-def id_values() -> Column:
-    """A data row's trimmed cells under its `id_names`."""
-    return F.transform("id_names", lambda _, index: cell_at(index + 1))
+def table_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data rows of the sound layouts, each parsed once and still with all of its years.
 
-
-def label_columns(sheet: AnnualSheet) -> list[Column]:
-    """A data row's labels under their typed names, wherever its workbook has put them."""
-    return [cell_under(specs.HEADERS[name], "id_names").alias(name) for name in sheet.labels]
+    `id_values` are the cells under `id_names`. `labels` are those that the model knows, in its own
+    order, wherever the workbook has put them. `values` has a number for each of `years`, and
+    `bad_cells` has the text of the cells that are no number, at the same positions.
+    """
+    known = per_table({name: F.lit(headers) for name, headers in specs.KNOWN_HEADERS.items()})
+    positions = F.transform(known, lambda header: F.array_position("id_names", header))
+    described = ["is_annual", "in_catalog", "id_names", "yr_start_col", "years", "value_name"]
+    readable = layouts.where(F.col("problem").isNull()).select(
+        *SHEET, "header_row", "table_name", *described, positions.alias("label_positions")
+    )
+    texts = F.transform("years", lambda _, index: cell_at(F.col("yr_start_col") + index))
+    bad_cells = F.zip_with("texts", "values", lambda text, value: F.when(value.isNull(), text))
+    return (
+        data_rows(sheet_rows, readable)
+        .withColumn("texts", texts)
+        .withColumn("values", F.transform("texts", to_number))
+        .select(
+            *TABLE,
+            "row_no",
+            *described,
+            F.transform("id_names", lambda _, index: cell_at(index + 1)).alias("id_values"),
+            F.transform("label_positions", cell_at).alias("labels"),
+            "values",
+            bad_cells.alias("bad_cells"),
+        )
+    )
 
 
-def per_table(values: dict[str, Column]) -> Column:
+def per_table(values: Mapping[str, Column]) -> Column:
     """The value given for a row's `table_name`, else null."""
     pairs = (part for name, value in values.items() for part in (F.lit(name), value))
     return F.try_element_at(F.create_map(*pairs), "table_name")
 
 
-def label_array(sheets: Sequence[AnnualSheet]) -> Column:
-    """The labels of a data row of any of these sheets, in the order of its typed table."""
-    headers = per_table({sheet.name: F.lit(sheet.headers) for sheet in sheets})
-    return F.transform(headers, lambda header: cell_at(F.array_position("id_names", header)))
-
-
-def horizon_values(years: range) -> Column:
-    """A data row's numbers as a series, each from the leftmost column of its year."""
-
-    def value(year: Column) -> Column:
-        column_no = F.array_position("years", year)
-        return F.when(column_no > 0, cell_at(F.col("yr_start_col") + column_no - 1))
-
-    return F.transform(F.transform(year_list(years), value), to_number)
-
-
 def rows_of(catalog: Catalog, *sheets: AnnualSheet) -> DataFrame:
     """The data rows of some of the model's annual tables."""
     return catalog.rows.where(F.col("table_name").isin([sheet.name for sheet in sheets]))
 
 
-def year_cells(rows: DataFrame) -> DataFrame:
-    """One row per data row and year column, with `col_no`, `year`, `cell_text` and `value`."""
-    return (
-        rows.select("*", F.posexplode("years").alias("index", "year"))
-        .withColumn("col_no", F.col("yr_start_col") + F.col("index"))
-        .withColumn("cell_text", cell_at(F.col("col_no")))
-        .withColumn("value", to_number("cell_text"))
-    )
+def value_in(year: int) -> str:
+    """SQL for a data row's number in the leftmost column of a year; null if there is none."""
+    return f"get(values, int(array_position(years, {year})) - 1)"
 
 
 def long_rows(rows: DataFrame) -> DataFrame:
     """The annual ones among the data rows in long form, under their own headers. Blanks stay."""
-    return year_cells(rows.where("is_annual").withColumn("id_values", id_values())).select(
-        *TABLE, "row_no", "col_no", "id_names", "id_values", "year", "value_name", "value"
+    return rows.select("*", F.posexplode("years").alias("index", "year")).selectExpr(
+        *TABLE,
+        "row_no",
+        "yr_start_col + index as col_no",
+        "id_names",
+        "id_values",
+        "year",
+        "value_name",
+        "values[index] as value",
     )
 
 
 def typed_long_rows(catalog: Catalog, sheet: AnnualSheet) -> DataFrame:
     """One of the model's annual tables in long form, under its typed names."""
-    cells = year_cells(rows_of(catalog, sheet).select("*", *label_columns(sheet)))
-    value = F.col("value").alias(sheet.value_column)
-    return cells.select("workbook_id", "row_no", *sheet.labels, "year", value)
+    cells = f"inline(arrays_zip(years, values)) as (year, {sheet.value_column})"
+    return rows_of(catalog, sheet).selectExpr("workbook_id", "row_no", *_named(sheet.labels), cells)
 
 
-def static_columns(catalog: Catalog, name: str, columns: Iterable[str]) -> DataFrame:
-    """A static table's data rows as text under typed names; null where a header is absent."""
+def typed_static_rows(catalog: Catalog, name: str) -> DataFrame:
+    """A static table as text under its typed names; a column is null if its header is absent."""
     rows = catalog.rows.where(~F.col("is_annual") & (F.col("table_name") == name))
-    cells = (cell_under(specs.HEADERS[column], "id_names").alias(column) for column in columns)
-    return rows.select("workbook_id", "row_no", *cells)
+    return rows.selectExpr("workbook_id", "row_no", *_named(specs.STATIC_COLUMNS[name]))
+
+
+def _named(labels: Sequence[str]) -> list[str]:
+    return [f"labels[{index}] as {label}" for index, label in enumerate(labels)]
 
 
 def technology_sheets(sheet_rows: DataFrame) -> DataFrame:
@@ -213,19 +217,17 @@ def incomplete_technology_sheets(sheet_rows: DataFrame) -> DataFrame:
 
 def model_tables(catalog: Catalog, years: range) -> Tables:
     """Accepted workbooks as typed sheets for the horizon, with each workbook as one study."""
-    study = F.col("workbook_id").alias("study_id")
-    values = horizon_values(years).alias("values")
-    spread = [f"values[{index}] as {year_column(year)}" for index, year in enumerate(years)]
+    values = [f"{value_in(year)} as {year_column(year)}" for year in years]
     tables = {
-        sheet.table: rows_of(catalog, sheet)
-        .select(study, *label_columns(sheet), values)
-        .selectExpr("study_id", *sheet.labels, *spread)
+        sheet.table: rows_of(catalog, sheet).selectExpr(
+            "workbook_id as study_id", *_named(sheet.labels), *values
+        )
         for sheet in specs.ANNUAL_SHEETS
     }
-    tables["tech_characteristics"] = (
-        static_columns(catalog, specs.TECH_SHEET, specs.TECH_HEADERS)
-        .select(study, *specs.TECH_HEADERS)
-        .withColumn("starting_saturation", to_number("starting_saturation"))
+    tables["tech_characteristics"] = typed_static_rows(catalog, specs.TECH_SHEET).select(
+        F.col("workbook_id").alias("study_id"),
+        *LABELS["tech_characteristics"],
+        to_number("starting_saturation").alias("starting_saturation"),
     )
     return tables
 

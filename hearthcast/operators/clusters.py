@@ -74,7 +74,7 @@ def _grid_cells(zones: DataFrame) -> np.ndarray:
 
 
 def _fit_centres(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Lloyd's algorithm, started from equal groups in order of heating share, so it is repeatable."""
+    """Lloyd's algorithm. It starts from equal groups in order of heating share, not by chance."""
     order = np.lexsort(points.T[::-1])
     points, weights = points[order], weights[order]
     groups = ((np.cumsum(weights) - weights / 2) / weights.sum() * n_clusters).astype(int)

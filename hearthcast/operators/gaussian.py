@@ -31,7 +31,9 @@ def fit(summed_moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.diag(means), (directions * sizes) @ directions.T * np.outer(spread, spread)
 
 
-def predict_each_from_others(rows: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+def predict_each_from_others(
+    rows: np.ndarray, mean: np.ndarray, covariance: np.ndarray
+) -> np.ndarray:
     """The expected value of every cell given the other known cells of its row, but never itself."""
     predictions = np.empty_like(rows)
     every_row = np.arange(len(rows))

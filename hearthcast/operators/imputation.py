@@ -94,7 +94,8 @@ def _fit_without_each_fold(profiles: DataFrame, width: int) -> list[tuple[np.nda
                 sums[fold] += gaussian.moments(np.where(is_usual, logs, np.nan))
         yield pd.DataFrame({"position": np.arange(sums.size), "amount": sums.ravel()})
 
-    parts = profiles.select("fold", "logs").mapInPandas(task_moments, "position long, amount double")
+    training = profiles.select("fold", "logs")
+    parts = training.mapInPandas(task_moments, "position long, amount double")
     moments = np.zeros(shape)
     for position, amount in parts.groupBy("position").sum("amount").collect():
         moments.flat[position] = amount

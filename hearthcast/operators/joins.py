@@ -32,14 +32,17 @@ def join_on_labels(
     return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
-def left_join_fanning_out(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:
+def left_join_fanning_out(
+    few: DataFrame, many: DataFrame, on: Sequence[str], keys_of_many: DataFrame | None = None
+) -> DataFrame:
     """A left join whose right side is the large one, such as plans against zones.
 
     Spark can neither broadcast the left side of a left join nor split a skewed partition of its
     right side. An inner join can do both, so the unmatched rows are found apart, from the keys.
+    Pass `keys_of_many` if those can be had more cheaply than from `many` itself.
     """
-    unmatched = join_on_labels(few, many.select(*on).distinct(), on, "left_anti")
-    return union_all([join_on_labels(few, many, on), unmatched])
+    keys = (many if keys_of_many is None else keys_of_many).select(*on).distinct()
+    return union_all([join_on_labels(few, many, on), join_on_labels(few, keys, on, "left_anti")])
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from hearthcast.operators.baseline import (
 )
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.repairs import best_efficiencies
-from hearthcast.operators.years import at_year, by_year
+from hearthcast.operators.years import at_year
 from hearthcast.sources.tables import Tables
 
 MEASURE = [*TECHNOLOGY, "service_demand", "fuel_type"]

@@ -36,7 +36,7 @@ def scale_quantiles(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Data
 
 
 def label_profile(tables: Tables) -> DataFrame:
-    """Per label column: exact row and null counts, and distinct labels overall and within studies."""
+    """Per label column: exact row and null counts, and distinct labels overall and by study."""
 
     def distinct(label: str, *within: str) -> Column:
         # Hashing first makes the empty label count, which the sketch itself would ignore.

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, MAX_YEAR, MIN_YEAR, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_finite, null_or_outside
-from hearthcast.operators.baseline import ZONE, fuel_consumption_of_cells, inventory_of
 from hearthcast.operators.joins import join_on_labels
-from hearthcast.operators.reports import summed_measures
-from hearthcast.operators.years import by_year, sheet_years, year_list
+from hearthcast.operators.years import sheet_years, year_list
 
 STOCK_SERIES = ["study_id", "stock_name", "climate_zone"]
 CELL = [*STOCK_SERIES, "year"]
@@ -83,14 +81,6 @@ def live_cells(cells: DataFrame) -> DataFrame:
     return cells.where(~F.col("is_delete")).select(*CELL, "stock_value", "revision_id")
 
 
-def cell_results(
-    cells: DataFrame, rates: DataFrame, by: list[str], assumptions: Assumptions = DEFAULTS
-) -> DataFrame:
-    """The baseline fuel use and emissions of live baseline cells, per zone, year and `by`."""
-    consumption = fuel_consumption_of_cells(cells, rates, assumptions)
-    return inventory_of(consumption, assumptions).groupBy(*ZONE, "year", *by).agg(*summed_measures())
-
-
 def screen_revisions(revisions: DataFrame, on_file: DataFrame, jump: float = 2.0) -> DataFrame:
     """Add `value_on_file`, and the first `problem` that makes a revision doubtful, else null."""
     value, known = F.col("stock_value"), F.col("value_on_file")

@@ -54,7 +54,8 @@ def estimate_total_emissions(
         .groupBy(*ZONE, "year")
         .agg(F.sum("emissions").alias("emissions"))
     )
-    observed = join_on_labels(by_year(sample, years, "households"), emissions, [*ZONE, "year"], "left")
+    sample_years = by_year(sample, years, "households")
+    observed = join_on_labels(sample_years, emissions, [*ZONE, "year"], "left")
     population = zones.agg(
         F.count("*").alias("n_zones"),
         series.sums_of_products(years, "households").alias("all_households"),
@@ -85,10 +86,11 @@ def _chance(zones: DataFrame, fraction: float) -> Column:
 def _ratio_estimate(rows: DataFrame) -> DataFrame:
     y, x, chance = or_zero("emissions"), F.col("households"), F.col("chance")
     weight = (1 - chance) / chance**2
+    coverage = F.try_divide(F.max("all_households"), F.sum(x / chance))
     sums = rows.groupBy("year").agg(
         F.max("n_zones").alias("n_zones"),
         F.count(chance).alias("n_sampled"),
-        F.coalesce(F.try_divide(F.max("all_households"), F.sum(x / chance)), F.lit(1.0)).alias("fix"),
+        F.coalesce(coverage, F.lit(1.0)).alias("calibration"),
         or_zero(F.sum(y / chance)).alias("expanded"),
         or_zero(F.try_divide(F.sum(y / chance), F.sum(x / chance))).alias("ratio"),
         F.sum(weight * y * y).alias("yy"),
@@ -99,6 +101,6 @@ def _ratio_estimate(rows: DataFrame) -> DataFrame:
         "year",
         "n_zones",
         "n_sampled",
-        "fix * expanded as estimate",
-        "fix * sqrt(greatest(yy - 2 * ratio * xy + ratio * ratio * xx, 0d)) as std_error",
+        "calibration * expanded as estimate",
+        "calibration * sqrt(greatest(yy - 2 * ratio * xy + ratio * ratio * xx, 0d)) as std_error",
     )

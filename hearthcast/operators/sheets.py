@@ -55,14 +55,9 @@ def cell_at(position: Column) -> Column:
     return clean_cell(F.get("cells", position.cast("int") - 1))
 
 
-def cell_under(header: str, headers: str = "header") -> Column:
-    """A data row's trimmed cell under the leftmost header of that name, else null."""
-    return cell_at(F.array_position(headers, header))
-
-
-def lacking_headers(needed: Iterable[str], headers: str = "header") -> Column:
+def lacking_headers(needed: Iterable[str]) -> Column:
     """Those of the needed headers that a sheet does not have."""
-    return F.array_except(F.lit(list(needed)), headers)
+    return F.array_except(F.lit(list(needed)), "header")
 
 
 def named_sheet(sheet_rows: DataFrame, name: str) -> DataFrame:
@@ -73,13 +68,17 @@ def named_sheet(sheet_rows: DataFrame, name: str) -> DataFrame:
 def read_columns(
     sheet_rows: DataFrame, outlines: DataFrame, name: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """One sheet's data rows as text columns, given with their headers, where it has all of those."""
+    """One sheet's data rows as text, from the workbooks in which it has all of the given headers.
+
+    `columns` maps each result column to its header. Of equal headers the leftmost counts.
+    """
     complete = named_sheet(outlines, name).where(F.size(lacking_headers(columns.values())) == 0)
-    return data_rows(named_sheet(sheet_rows, name), complete).select(
-        "workbook_id",
-        "row_no",
-        *(cell_under(header).alias(column) for column, header in columns.items()),
+    cells = (
+        cell_at(F.array_position("header", header)).alias(column)
+        for column, header in columns.items()
     )
+    rows = data_rows(named_sheet(sheet_rows, name), complete)
+    return rows.select("workbook_id", "row_no", *cells)
 
 
 def cells_with_headers(sheet_rows: DataFrame) -> DataFrame:

@@ -44,15 +44,17 @@ _PARTNERS = {
 }
 
 
-def wrong_share_sums(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """The services and years whose fuel shares do not total 1. All-blank shares total 0."""
+def share_sums(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The total of each service's fuel shares per year, and whether it `misses_one`."""
     years = assumptions.years
     sums = tables["fuel_mix"].groupBy(*SERVICE).agg(series.totals(years).alias("share_sum"))
-    return (
-        by_year(sums, years, "share_sum")
-        .where(outside_tolerance("share_sum", 1.0, assumptions.share_tolerance))
-        .select(*SERVICE, "year", "share_sum")
-    )
+    misses = outside_tolerance("share_sum", 1.0, assumptions.share_tolerance).alias("misses_one")
+    return by_year(sums, years, "share_sum").select(*SERVICE, "year", "share_sum", misses)
+
+
+def wrong_share_sums(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The services and years whose fuel shares do not total 1. All-blank shares total 0."""
+    return share_sums(tables, assumptions).where("misses_one").drop("misses_one")
 
 
 def duplicate_keys(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:

@@ -50,10 +50,10 @@ def fit_cost_declines(tables: Tables) -> DataFrame:
     """
     costs, group = tables["tech_unit_cost"], ["technology", "cost_unit"]
     years = sheet_years(costs)
-    named = costs.where(F.col("technology").isNotNull())
-    cells = by_year(named.select(*group, "study_id", series.cells(years).alias("cost")), years, "cost")
+    rows = costs.select(*group, "study_id", series.cells(years).alias("cost"))
     studies = (
-        cells.where(is_positive("cost"))
+        by_year(rows, years, "cost")
+        .where(F.col("technology").isNotNull() & is_positive("cost"))
         .withColumn("log_cost", F.log("cost"))
         .groupBy(*group, "study_id")
         .agg(

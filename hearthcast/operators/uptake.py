@@ -24,7 +24,7 @@ from hearthcast.functions.series import year_column
 from hearthcast.functions.text import to_number
 from hearthcast.operators.adoption import TECHNOLOGY
 from hearthcast.operators.baseline import SERVICE_FUEL, study_households
-from hearthcast.operators.catalog import Catalog, static_columns
+from hearthcast.operators.catalog import Catalog, typed_static_rows
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.measures import MEASURE
 from hearthcast.operators.years import year_list
@@ -57,7 +57,7 @@ class Uptake:
 
 def stated_lifetimes(catalog: Catalog) -> DataFrame:
     """The `lifetime` of each technology, where the free-form turnover sheet happens to give one."""
-    rows = static_columns(catalog, TURNOVER_SHEET, ["technology", "lifetime"])
+    rows = typed_static_rows(catalog, TURNOVER_SHEET)
     lifetime = F.max(positive(to_number("lifetime"))).alias("lifetime")
     return rows.groupBy(F.col("workbook_id").alias("study_id"), "technology").agg(lifetime)
 
@@ -80,7 +80,8 @@ def adoption_paths(
         .agg(F.max(finite("starting_saturation")).alias("starting_saturation"))
     )
     share = F.max(finite(year_column(years.start))).alias("share")
-    rows = join_on_labels(listed, tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(share), SERVICE_FUEL, "left")
+    mix = tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(share)
+    rows = join_on_labels(listed, mix, SERVICE_FUEL, "left")
     rows = join_on_labels(rows, lifetimes, TECHNOLOGY, "left")
     rows = join_on_labels(rows, study_households(tables, assumptions), ["study_id"], "left")
     start = _between(or_zero(F.col("share") * F.col("starting_saturation")), 0.0, 1.0)

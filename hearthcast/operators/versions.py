@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.operators.catalog import Catalog, horizon_values, label_array, rows_of
+from hearthcast.operators.catalog import TABLE, Catalog, rows_of, value_in
 from hearthcast.operators.findings import OK, accepted
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.running import over_earlier_rows
@@ -61,12 +61,8 @@ def successive_versions(files: DataFrame) -> DataFrame:
 
 def baseline_inputs(catalog: Catalog, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The rows of the four baseline tables, each as its `labels` and the series `values`."""
-    return rows_of(catalog, *BASELINE_SHEETS).select(
-        "workbook_id",
-        "table_name",
-        label_array(BASELINE_SHEETS).alias("labels"),
-        horizon_values(assumptions.years).alias("values"),
-    )
+    values = f"array({', '.join(map(value_in, assumptions.years))}) as values"
+    return rows_of(catalog, *BASELINE_SHEETS).selectExpr(*TABLE, "labels", values)
 
 
 def version_differences(

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, MAX_YEAR, MIN_YEAR, Assumptions
 from hearthcast.functions.numeric import outside_tolerance, total
-from hearthcast.functions.text import is_number, listed
+from hearthcast.functions.text import listed
 from hearthcast.operators.catalog import (
     TABLE,
     Catalog,
     is_no_number,
     is_no_year,
-    label_array,
-    label_columns,
     per_table,
     rows_of,
-    year_cells,
+    typed_long_rows,
 )
 from hearthcast.operators.findings import first_failed, rank_among
 from hearthcast.operators.joins import count_by, join_on_labels, union_all
@@ -53,12 +51,12 @@ def unusable_manifests(catalog: Catalog) -> DataFrame:
 def bad_year_headers(catalog: Catalog) -> DataFrame:
     """The manifest entries that cannot be loaded, with each offending header if there are any."""
     problem = F.col("problem")
-    headers = F.when(problem.isin("not_numeric", "out_of_range"), F.col("header"))
     header = F.col("header")
+    headers = F.posexplode_outer(F.when(problem.isin("not_numeric", "out_of_range"), header))
     offends = F.when(problem == "not_numeric", is_no_number(header)).otherwise(is_no_year(header))
     return (
         catalog.layouts.where(problem.isNotNull())
-        .select(*TABLE, problem, "yr_start_col", F.posexplode_outer(headers).alias("index", "header"))
+        .select(*TABLE, problem, "yr_start_col", headers.alias("index", "header"))
         .withColumn("col_no", F.col("index") + 1)
         .where(F.col("col_no").isNull() | ((F.col("col_no") >= F.col("yr_start_col")) & offends))
         .select(*TABLE, "problem", "col_no", "header")
@@ -67,8 +65,13 @@ def bad_year_headers(catalog: Catalog) -> DataFrame:
 
 def non_numeric_cells(catalog: Catalog) -> DataFrame:
     """The cells of year columns that are neither blank nor a number."""
-    cells = year_cells(catalog.rows.where("is_annual")).where(~is_number("cell_text"))
-    return cells.select(*TABLE, "row_no", "col_no", "year", "cell_text")
+    return (
+        catalog.rows.select("*", F.posexplode("bad_cells").alias("index", "cell_text"))
+        .where(F.col("cell_text").isNotNull())
+        .selectExpr(
+            *TABLE, "row_no", "yr_start_col + index as col_no", "years[index] as year", "cell_text"
+        )
+    )
 
 
 def missing_tables(catalog: Catalog) -> DataFrame:
@@ -111,12 +114,11 @@ def missing_columns(catalog: Catalog) -> DataFrame:
 
 def wrong_share_sums(catalog: Catalog, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The services and horizon years whose fuel shares do not total 1."""
-    rows = rows_of(catalog, specs.FUEL_MIX).select("*", *label_columns(specs.FUEL_MIX))
     return (
-        year_cells(rows)
+        typed_long_rows(catalog, specs.FUEL_MIX)
         .where(F.col("year").between(assumptions.first_year, assumptions.last_year))
         .groupBy("workbook_id", "service_demand", "year")
-        .agg(total("value").alias("share_sum"))
+        .agg(total("share").alias("share_sum"))
         .where(outside_tolerance("share_sum", 1.0, assumptions.share_tolerance))
     )
 
@@ -126,12 +128,9 @@ def repeated_labels(catalog: Catalog, assumptions: Assumptions = DEFAULTS) -> Da
 
     Among technology efficiencies only the planned technologies matter; no others are looked up.
     """
-    sheets = [*specs.BASELINE_SHEETS, specs.TECH_EFFICIENCY]
     is_planned = F.col("labels")[0].isin(list(assumptions.adoption_rates))
-    rows = (
-        rows_of(catalog, *sheets)
-        .withColumn("labels", label_array(sheets))
-        .where((F.col("table_name") != specs.TECH_EFFICIENCY.name) | is_planned)
+    rows = rows_of(catalog, *specs.BASELINE_SHEETS, specs.TECH_EFFICIENCY).where(
+        (F.col("table_name") != specs.TECH_EFFICIENCY.name) | is_planned
     )
 
     def is_repeated(year: Column) -> Column:
@@ -140,87 +139,75 @@ def repeated_labels(catalog: Catalog, assumptions: Assumptions = DEFAULTS) -> Da
     return (
         count_by(rows, [*TABLE, "labels", "years"])
         .where((F.col("n_rows") > 1) | (F.size(F.array_distinct("years")) < F.size("years")))
-        .select(*TABLE, "labels", F.filter(year_list(assumptions.years), is_repeated).alias("years"))
+        .withColumn("years", F.filter(year_list(assumptions.years), is_repeated))
         .where(F.size("years") > 0)
     )
 
 
 def workbook_findings(catalog: Catalog, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The findings of all checks, as `workbook_id`, `check`, `table_name` and a `message`."""
-
-    def findings(rows: DataFrame, check: Column | str, message: Column) -> DataFrame:
-        table = F.col("table_name") if "table_name" in rows.columns else F.lit(None).cast("string")
-        named = {"check": F.lit(check), "table_name": table, "message": message}
-        return rows.select("workbook_id", *(value.alias(name) for name, value in named.items()))
-
-    def about_table(template: str, *values: Column | str) -> Column:
-        return F.format_string(f"%s: {template}", listed(F.array("table_name")), *values)
-
-    problem, header = F.col("problem"), listed(F.array("header"))
-    header_message = (
-        F.when(problem == "no_sheet", about_table("the manifest lists it, but there is no such sheet"))
-        .when(problem == "start_column", about_table("YrStartCol is not a column of the sheet"))
-        .when(
-            problem == "not_numeric",
-            about_table("year header '%s' in column %d is not a number", header, "col_no"),
-        )
-        .otherwise(
-            about_table(
-                f"year header '%s' in column %d is not within {MIN_YEAR}-{MAX_YEAR}", header, "col_no"
-            )
-        )
-    )
-    manifest_message = F.lit(
-        f"There is no sheet {specs.MANIFEST_SHEET} with headers {', '.join(specs.MANIFEST_HEADERS)}"
-    )
+    manifests = unusable_manifests(catalog).withColumn("table_name", F.lit(specs.MANIFEST_SHEET))
+    share_sums = wrong_share_sums(catalog, assumptions)
     is_lookup = F.col("table_name") == specs.TECH_EFFICIENCY.name
-    return union_all(
-        [
-            findings(unusable_manifests(catalog), "manifest", manifest_message),
-            findings(bad_year_headers(catalog), "year_header", header_message),
-            findings(
-                non_numeric_cells(catalog),
-                "numeric_cells",
-                about_table("'%s' in row %d, column %d is no number", "cell_text", "row_no", "col_no"),
-            ),
-            findings(
-                missing_tables(catalog), "required_tables", about_table("the table is missing")
-            ),
-            findings(
-                missing_years(catalog, assumptions),
-                "missing_years",
-                about_table("the years [%s] are missing", "missing_years"),
-            ),
-            findings(
-                missing_columns(catalog),
-                "required_columns",
-                about_table("the column '%s' is missing", "column_name"),
-            ),
-            findings(
-                wrong_share_sums(catalog, assumptions).withColumn(
-                    "table_name", F.lit(specs.FUEL_MIX.name)
-                ),
-                "share_sum",
-                share_sum_message(),
-            ),
-            findings(
-                repeated_labels(catalog, assumptions),
-                F.when(is_lookup, "cardinality").otherwise("duplicate_key"),
-                about_table("(%s) has several values in %s", listed("labels"), listed("years")),
-            ),
-        ]
+    manifest_headers = ", ".join(specs.MANIFEST_HEADERS)
+    text_cell = "'%s' in row %d, column %d is no number"
+    checks = [
+        (manifests, "manifest", f"The sheet is missing or lacks one of {manifest_headers}"),
+        (bad_year_headers(catalog), "year_header", _year_header_message()),
+        (
+            non_numeric_cells(catalog),
+            "numeric_cells",
+            F.format_string(text_cell, "cell_text", "row_no", "col_no"),
+        ),
+        (missing_tables(catalog), "required_tables", "The table is missing"),
+        (
+            missing_years(catalog, assumptions),
+            "missing_years",
+            F.format_string("The years [%s] are missing", "missing_years"),
+        ),
+        (
+            missing_columns(catalog),
+            "required_columns",
+            F.format_string("The column '%s' is missing", "column_name"),
+        ),
+        (
+            share_sums.withColumn("table_name", F.lit(specs.FUEL_MIX.name)),
+            "share_sum",
+            share_sum_message(),
+        ),
+        (
+            repeated_labels(catalog, assumptions),
+            F.when(is_lookup, "cardinality").otherwise("duplicate_key"),
+            F.format_string("(%s) has several values in %s", listed("labels"), listed("years")),
+        ),
+    ]
+    findings = union_all(
+        rows.select(*TABLE, F.lit(check).alias("check"), F.lit(text).alias("text"))
+        for rows, check, text in checks
+    )
+    message = F.concat_ws(": ", "table_name", "text").alias("message")
+    return findings.select("workbook_id", "check", "table_name", message)
+
+
+def _year_header_message() -> Column:
+    problem = F.col("problem")
+    fault = F.when(problem == "not_numeric", "a number").otherwise(f"within {MIN_YEAR}-{MAX_YEAR}")
+    header = F.coalesce("header", F.lit(""))
+    return (
+        F.when(problem == "no_sheet", "The manifest lists a sheet that does not exist")
+        .when(problem == "start_column", "YrStartCol is not a column of the sheet")
+        .otherwise(F.format_string("Year '%s' in column %d is not %s", header, "col_no", fault))
     )
 
 
 def workbook_statuses(workbooks: DataFrame, findings: DataFrame) -> DataFrame:
     """Each `workbook_id` with its `status`, the first failed check or 'ok', and one `message`."""
-    order = F.when(
-        F.col("check").isNotNull(), F.struct(rank_among(WORKBOOK_CHECKS, "check"), "message")
-    )
+    ranked = F.struct(rank_among(WORKBOOK_CHECKS, "check"), "message")
+    first = F.min(F.when(F.col("check").isNotNull(), ranked))
     return (
         union_all([findings, workbooks.select("workbook_id")])
         .groupBy("workbook_id")
-        .agg(first_failed(WORKBOOK_CHECKS).alias("status"), F.min(order)["message"].alias("message"))
+        .agg(first_failed(WORKBOOK_CHECKS).alias("status"), first["message"].alias("message"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.errors import InputError
 from hearthcast.operators import revisions as edits
-from hearthcast.operators.baseline import ZONE, fuel_rates
+from hearthcast.operators.baseline import ZONE, fuel_rates, inventory_of_cells
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.reports import summed_measures
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
@@ -29,7 +29,7 @@ def merge_revisions(
     The first run starts that table from `stock`. Revisions with a bad year go to `quarantine`.
     """
     if "baseline_totals" in store:
-        raise InputError("This store holds baseline results; use refresh_baseline to keep them right")
+        raise InputError("This store holds baseline results, which need refresh_baseline")
     if "stock_cells" not in store:
         with store.commit() as commit:
             commit.replace("stock_cells", edits.unedited_cells(tables["stock"]))
@@ -78,9 +78,7 @@ def _merge_batch(commit: Commit, batch: DataFrame) -> None:
 
 def _refresh_results(commit: Commit, changed: DataFrame, assumptions: Assumptions) -> None:
     cells = changed.where(edits.touches_baseline(assumptions, "year"))
-    results = edits.cell_results(
-        edits.live_cells(cells), commit.read("fuel_rates"), ["fuel_type"], assumptions
-    )
+    results = inventory_of_cells(edits.live_cells(cells), commit.read("fuel_rates"), assumptions)
     commit.upsert("zone_results", results, [*ZONE, "year"], clearing=cells)
 
     touched = cells.select(*_STUDY_YEAR).distinct()

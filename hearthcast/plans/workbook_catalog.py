@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import or_zero
 from hearthcast.operators import versions
-from hearthcast.operators.catalog import Catalog, id_values, long_rows, typed_long_rows
+from hearthcast.operators.catalog import Catalog, long_rows, typed_long_rows
 from hearthcast.operators.findings import OK
 from hearthcast.operators.joins import join_on_labels, tagged_union, union_all
 from hearthcast.operators.sheets import cells_with_headers
@@ -60,7 +60,7 @@ def stored_tables(catalog: Catalog) -> dict[str, DataFrame]:
         "table_name",
         "row_no",
         F.col("id_names").alias("headers"),
-        id_values().alias("cells"),
+        F.col("id_values").alias("cells"),
     )
     return {name: by_file(rows) for name, rows in tables.items()}
 
@@ -103,7 +103,8 @@ def update_catalog(
     `state`: current, superseded or rejected. Recorded files are skipped when the job runs again.
     """
     with Scratch(store.spark) as scratch:
-        screening = screen_files(store.not_yet_in("files", uploads, "file_id"), scratch, assumptions)
+        new_uploads = store.not_yet_in("files", uploads, "file_id")
+        screening = screen_files(new_uploads, scratch, assumptions)
         tables, arrived = stored_tables(screening.catalog), by_file(screening.statuses)
         for batch in arrival_batches(arrived, n_batches):
             _merge_uploads(batch, screening, tables, store)
@@ -117,8 +118,8 @@ def _merge_uploads(
     contenders = batch
     if "files" in store:
         holders = store.read("files").where(F.col("state") == "current").drop("state")
-        challenged = join_on_labels(holders, batch.select("file_path").distinct(), ["file_path"], "left_semi")
-        contenders = union_all([batch, challenged])
+        paths = batch.select("file_path").distinct()
+        contenders = union_all([batch, join_on_labels(holders, paths, ["file_path"], "left_semi")])
     winners = versions.current_versions(contenders).withColumnRenamed("file_id", "winner")
     state = (
         F.when(F.col("status") != OK, "rejected")

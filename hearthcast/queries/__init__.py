@@ -1,4 +1,4 @@
-"""Ready-made queries: functions of a session and a folder of input tables, with default assumptions.
+"""Ready-made queries: functions of a session and a folder of tables, with default assumptions.
 
 Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQL, row by row and
 without any of the shortcuts taken for scale. The tests compare the two.

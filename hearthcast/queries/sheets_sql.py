@@ -60,7 +60,8 @@ entries AS (
 listed AS (
   SELECT * EXCLUDE (row_no),
          CASE WHEN width IS NULL THEN 'no_sheet'
-              WHEN coalesce(yr_start_col, 0) NOT BETWEEN 1 AND width THEN 'start_column' END AS fault
+              WHEN coalesce(yr_start_col, 0) NOT BETWEEN 1 AND width THEN 'start_column'
+         END AS fault
   FROM entries LEFT JOIN sheets USING (workbook_id, sheet_name)),
 year_columns AS (
   SELECT workbook_id, table_name, CAST(col_no AS INT) AS col_no, header[col_no] AS title,

@@ -45,7 +45,7 @@ def read_csv_columns(spark: SparkSession, paths: list[str], schema: StructType)
 def read_csv_sheet(
     spark: SparkSession, folder: str, labels: StructType, value_name: str
 ) -> DataFrame:
-    """Read a folder in long form. `labels` declares, under typed names, the columns before the years.
+    """Read a folder in long form. `labels` declares the columns before the years, by typed name.
 
     The header of every file is checked first, and a wrong one is an `InputError`. Files may cover
     different years; those with the same header are read together.

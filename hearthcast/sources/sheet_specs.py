@@ -28,9 +28,11 @@ HEADERS = {
     "starting_saturation": "Starting Saturation_percent",
     "lifetime": "Lifetime",
 }
-TECH_HEADERS = {
-    column: HEADERS[column] for column in [*LABELS["tech_characteristics"], "starting_saturation"]
+STATIC_COLUMNS = {
+    TECH_SHEET: [*LABELS["tech_characteristics"], "starting_saturation"],
+    TURNOVER_SHEET: ["technology", "lifetime"],
 }
+TECH_HEADERS = {column: HEADERS[column] for column in STATIC_COLUMNS[TECH_SHEET]}
 
 
 @dataclass(frozen=True)
@@ -69,3 +71,8 @@ UNIT_COST = AnnualSheet(
 BASELINE_SHEETS = [STOCK, SCALING, FUEL_MIX, EFFICIENCY]
 ANNUAL_SHEETS = [*BASELINE_SHEETS, TECH_EFFICIENCY, UNIT_COST]
 REQUIRED_TABLES = [*(sheet.name for sheet in ANNUAL_SHEETS), *STATIC_SHEETS]
+
+# The headers that are looked up in each required table.
+KNOWN_HEADERS = {sheet.name: sheet.headers for sheet in ANNUAL_SHEETS} | {
+    name: [HEADERS[column] for column in columns] for name, columns in STATIC_COLUMNS.items()
+}

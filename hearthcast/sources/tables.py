@@ -28,46 +28,69 @@ LABELS = {
 }
 ANNUAL_TABLES = [name for name in LABELS if name != "tech_characteristics"]
 
-_OTHER_SCHEMAS = {
-    "adoption_plans": (
-        "scenario_id bigint, study_id bigint, technology string, annual_increase double"
-    ),
-    "emission_factors": "factor_set string, fuel_type string, emissions_factor double",
-    "stock_revisions": (
-        "revision_id bigint, study_id bigint, stock_name string, climate_zone string,"
-        " stock_year int, stock_value double, is_delete boolean, edited_at timestamp,"
-        " received_at timestamp, edit_note string"
-    ),
-    "sheet_rows": "workbook_id bigint, sheet_name string, row_no int, cells array<string>",
-    "workbook_files": (
-        "file_id bigint, file_path string, modified_at timestamp, received_at timestamp,"
-        " file_bytes binary"
-    ),
+_ID, _TEXT, _NUMBER, _TIME = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampType()
+_OTHER_TABLES = {
+    "adoption_plans": {
+        "scenario_id": _ID,
+        "study_id": _ID,
+        "technology": _TEXT,
+        "annual_increase": _NUMBER,
+    },
+    "emission_factors": {"factor_set": _TEXT, "fuel_type": _TEXT, "emissions_factor": _NUMBER},
+    "stock_revisions": {
+        "revision_id": _ID,
+        "study_id": _ID,
+        "stock_name": _TEXT,
+        "climate_zone": _TEXT,
+        "stock_year": T.IntegerType(),
+        "stock_value": _NUMBER,
+        "is_delete": T.BooleanType(),
+        "edited_at": _TIME,
+        "received_at": _TIME,
+        "edit_note": _TEXT,
+    },
+    "sheet_rows": {
+        "workbook_id": _ID,
+        "sheet_name": _TEXT,
+        "row_no": T.IntegerType(),
+        "cells": T.ArrayType(_TEXT),
+    },
+    "workbook_files": {
+        "file_id": _ID,
+        "file_path": _TEXT,
+        "modified_at": _TIME,
+        "received_at": _TIME,
+        "file_bytes": T.BinaryType(),
+    },
 }
-TABLE_NAMES = [*LABELS, *_OTHER_SCHEMAS]
+TABLE_NAMES = [*LABELS, *_OTHER_TABLES]
 
 
 def declared_schema(name: str, years: range = SHEET_YEARS) -> T.StructType:
     """The columns that a table must have; an annual sheet has one for each of `years`."""
-    if name in _OTHER_SCHEMAS:
-        return T.StructType.fromDDL(_OTHER_SCHEMAS[name])
-    values = map(year_column, years) if name in ANNUAL_TABLES else ["starting_saturation"]
-    return T.StructType(
-        [T.StructField("study_id", T.LongType())]
-        + [T.StructField(label, T.StringType()) for label in LABELS[name]]
-        + [T.StructField(value, T.DoubleType()) for value in values]
-    )
+    columns = _OTHER_TABLES.get(name)
+    if columns is None:
+        values = map(year_column, years) if name in ANNUAL_TABLES else ["starting_saturation"]
+        labels = dict.fromkeys(LABELS[name], _TEXT)
+        columns = {"study_id": _ID, **labels, **dict.fromkeys(values, _NUMBER)}
+    return T.StructType([T.StructField(*column) for column in columns.items()])
 
 
 def read_table(
     spark: SparkSession, folder: str, name: str, years: range = SHEET_YEARS
 ) -> DataFrame:
-    """Read `<folder>/<name>.parquet` with its declared schema.
+    """Read `<folder>/<name>.parquet`; see `read_table_at`."""
+    return read_table_at(spark, f"{folder}/{name}.parquet", name, years)
+
+
+def read_table_at(
+    spark: SparkSession, path: str, name: str, years: range = SHEET_YEARS
+) -> DataFrame:
+    """Read Parquet files with the declared schema of the named table.
 
     Spark fills a declared column that the files lack with nulls, which the model would turn into
     zeros. So the files' own columns are checked first, and a missing one is an `InputError`.
     """
-    path = f"{folder}/{name}.parquet"
     schema = declared_schema(name, years)
     table = spark.read.schema(schema).parquet(path)
     found = Files(spark, path).parquet_columns(path)

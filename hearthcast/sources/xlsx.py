@@ -103,8 +103,8 @@ def _value(cell: Element, namespace: str, strings: list[str]) -> str | None:
 def _text(item: Element) -> str:
     """A plain or rich string, without its phonetic hints."""
     holders = [item, *(child for child in item if _local(child.tag) == "r")]
-    pieces = (child.text or "" for holder in holders for child in holder if _local(child.tag) == "t")
-    return _unescape("".join(pieces))
+    pieces = (child for holder in holders for child in holder if _local(child.tag) == "t")
+    return _unescape("".join(piece.text or "" for piece in pieces))
 
 
 def _unescape(text: str) -> str:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions.numeric import or_zero
+from hearthcast.functions.numeric import total
 from hearthcast.operators import revisions as edits
-from hearthcast.operators.baseline import ZONE, fuel_rates
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.baseline import ZONE, fuel_rates, inventory_of_cells
+from hearthcast.operators.joins import union_all
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
@@ -55,12 +55,14 @@ def track_zone_emissions(
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         changed = scratch.keep(batch)
         live = edits.live_cells(changed)
-        emissions = edits.cell_results(live, rates, [], assumptions)
-        results = join_on_labels(live, emissions, key, "left").select(
-            *key,
-            "revision_id",
-            F.col("stock_value").alias("households"),
-            or_zero("emissions").alias("emissions"),
+        results = (
+            union_all([live, inventory_of_cells(live, rates, assumptions)])
+            .groupBy(*key)
+            .agg(
+                F.max("revision_id").alias("revision_id"),
+                F.max("stock_value").alias("households"),
+                total("emissions").alias("emissions"),
+            )
         )
         commit.upsert("zone_emissions", results, key, clearing=changed.where("is_delete"))
 

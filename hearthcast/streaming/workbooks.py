@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
+from hearthcast.functions.numeric import total
+from hearthcast.operators.findings import accepted
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.versions import workbook_overview
 from hearthcast.plans.screening import by_file, screen_files
@@ -32,10 +33,9 @@ def take_in_workbooks(
 
         files = by_file(screening.statuses)
         yearly = yearly_results(files, *model_workbooks(screening, assumptions), assumptions)
-        totals = yearly.groupBy("file_id").agg(
-            *(F.sum(F.nanvl(name, F.lit(0.0))).alias(name) for name in ("emissions", "scenario_mmbtu"))
-        )
-        commit.append("files", join_on_labels(files, totals, ["file_id"]))
+        sums = (total(name).alias(name) for name in ("emissions", "scenario_mmbtu"))
+        totals = accepted(yearly).groupBy("file_id").agg(*sums)
+        commit.append("files", join_on_labels(files, totals, ["file_id"], "left"))
 
         paths = files.select("file_path").distinct()
         versions = join_on_labels(commit.read("files"), paths, ["file_path"], "left_semi")
