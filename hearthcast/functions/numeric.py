@@ -67,15 +67,6 @@ def null_or_outside(value: Column | str, low: float, high: float) -> Column:
     return value.isNull() | ~value.between(low, high)
 
 
-def computed_once(value: Column) -> Column:
-    """The value itself, behind a one-row generator.
-
-    Spark pushes a later filter down by copying the column's formula into it. For a long formula
-    that makes the generated code too large to be compiled; no filter moves past a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def look_up(values: Mapping[str, float], key: Column | str) -> Column:
     """The number that a small mapping of assumptions gives `key`, null if it has none."""
     result = F.lit(None).cast("double")

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 _FINITE = "if(abs({0}) < double('inf'), {0}, null)"
 _POSITIVE = "if({0} > 0 and {0} < double('inf'), {0}, null)"
-_INVERSE = "if({0} = 0, double('inf'), try_divide(1d, {0}))"
-_SIGNED_SUM = (
-    "struct(sum(greatest(nanvl({0}, 0d), 0d)) as plus, sum(least(nanvl({0}, 0d), 0d)) as minus)"
-)
+INVERSE = "if({0} = 0, double('inf'), try_divide(1d, {0}))"
 _TALLY = (
     f"struct(count(*) as n_rows, count({_FINITE}) as n_finite,"
     f" coalesce(sum({_FINITE}), 0d) as total)"
@@ -39,6 +36,11 @@ def cells(years: Iterable[int]) -> Column:
     return _per_year(years, "{0}")
 
 
+def finite_cells(years: Iterable[int]) -> Column:
+    """A row's own values, with null for those that are not finite."""
+    return _per_year(years, _FINITE)
+
+
 def nearest_known(years: Iterable[int], candidates: Sequence[int]) -> Column:
     """For each year, a row's nearest finite `(year, value)` `before` and `after` it, or null.
 
@@ -62,9 +64,9 @@ def totals(years: Iterable[int]) -> Column:
     return _per_year(years, "coalesce(sum(nanvl({0}, 0d)), 0d)")
 
 
-def finite_sums(years: Iterable[int]) -> Column:
-    """Aggregate: each year's sum of finite values, null if there is none."""
-    return _per_year(years, f"sum({_FINITE})")
+def finite_sums(years: Iterable[int], times: str | None = None) -> Column:
+    """Aggregate: each year's sum of finite values, each `times` a column; null without terms."""
+    return _per_year(years, f"sum({_FINITE} * {times})" if times else f"sum({_FINITE})")
 
 
 def finite_counts(years: Iterable[int]) -> Column:
@@ -108,14 +110,9 @@ def any_usable_divisor(years: Iterable[int]) -> Column:
     return _per_year(years, f"coalesce(max({_FINITE} != 0), false)")
 
 
-def signed_sums(years: Iterable[int], *, inverted: bool = False) -> Column:
-    """Aggregate: each year's signed sum (see `products`) of the values, or of their inverses."""
-    return _per_year(years, _SIGNED_SUM.format(_INVERSE) if inverted else _SIGNED_SUM)
-
-
 def tallies(years: Iterable[int], *, inverted: bool = False) -> Column:
-    """Aggregate: each year's tally (see `products`) of the values, or of their inverses."""
-    return _per_year(years, _TALLY.format(_INVERSE) if inverted else _TALLY)
+    """Aggregate: each year's tally (see `tallies`) of the values, or of their inverses."""
+    return _per_year(years, _TALLY.format(INVERSE) if inverted else _TALLY)
 
 
 def paired_sums(base_year: int, years: Iterable[int], *, inverted: bool = False) -> Column:
@@ -144,7 +141,7 @@ def distinct_years(years: Iterable[int]) -> Column:
     return F.expr(" + ".join(f"max(int(year = {year}))" for year in years))
 
 
-def sums_of_products(years: range, *factors: str) -> Column:
-    """Aggregate: each year's sum of the product of the named series, null without terms."""
-    terms = (" * ".join(f"{name}[{index}]" for name in factors) for index in range(len(years)))
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+def each(years: range, formula: str, *inputs: str) -> Column:
+    """A SQL formula or aggregate applied year by year, with {0}, {1}... for the named series."""
+    items = (formula.format(*(f"{name}[{i}]" for name in inputs)) for i in range(len(years)))
+    return F.expr(f"array({', '.join(items)})")

@@ -16,14 +16,19 @@ _WHITE_SPACE = r"(?U)\s+"
 _CELL_PADDING = " \t"
 
 
+def trim_cell(cell: Column) -> Column:
+    """A raw cell without outer spaces and tabs."""
+    return F.btrim(cell, F.lit(_CELL_PADDING))
+
+
 def has_text(cell: Column) -> Column:
     """Whether a raw cell holds more than spaces and tabs; null for a null cell."""
-    return F.btrim(cell, F.lit(_CELL_PADDING)) != ""
+    return trim_cell(cell) != ""
 
 
 def clean_cell(cell: Column) -> Column:
-    """A raw cell without outer spaces and tabs, null if nothing is left."""
-    return F.when(has_text(cell), F.btrim(cell, F.lit(_CELL_PADDING)))
+    """A trimmed cell, null if nothing is left."""
+    return F.when(has_text(cell), trim_cell(cell))
 
 
 def is_number(text: Column | str) -> Column:

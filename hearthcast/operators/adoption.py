@@ -17,19 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions import products, series
+from hearthcast.functions import series, signed, tallies
 from hearthcast.functions.numeric import ieee_divide, is_finite, or_zero, total
 from hearthcast.operators.baseline import (
+    PAIR,
     SERVICE,
     SERVICE_FUEL,
     ZONE,
+    consumption_rows,
     emission_factor,
     modelled_stock,
     stock_with_scales,
     summed_stock_with_scales,
+    zone_needs,
 )
-from hearthcast.operators.joins import join_on_labels, left_join_fanning_out
-from hearthcast.operators.years import as_series, at_year, by_year
+from hearthcast.operators.joins import join_on_labels, salted_left_join
+from hearthcast.operators.years import by_year
 from hearthcast.sources.tables import Tables
 
 SCENARIO = ["study_id", "scenario_id"]
@@ -82,8 +85,8 @@ def tech_energy_input(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Da
     )
     # Zones are joined last, so the multiplied rows are never shuffled.
     planned = join_on_labels(_planned_shares(tables, assumptions), efficiencies, TECHNOLOGY, "left")
-    zones = stock_with_scales(tables, assumptions)
-    in_zones = left_join_fanning_out(planned, zones, SERVICE, _needed_services(tables, assumptions))
+    zones, needed = stock_with_scales(tables, assumptions), _needed_services(tables, assumptions)
+    in_zones = salted_left_join(planned, zones, SERVICE, PAIR, keys_of_many=needed)
     need = F.col("saturation") * (F.col("stock") * F.col("scale"))
     return (
         _with_saturation(in_zones, assumptions, "stock", "scale", "efficiency")
@@ -106,33 +109,25 @@ def scenario_consumption(
     result rows themselves.
     """
     years, keys = assumptions.years, [*SCENARIO, "service_demand", "fuel_type"]
-    inverses = tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(
-        series.signed_sums(years, inverted=True).alias("fuel_per_service")
-    )
-    planned = at_year(
-        join_on_labels(forecast, inverses, TECHNOLOGY, "left"), years, "fuel_per_service"
-    )
-    fuel_per_need = products.signed_product(products.signed("saturation"), "fuel_per_service")
-    rates = planned.groupBy(*keys, "year").agg(products.signed_total(fuel_per_need).alias("rate"))
-    in_zones = left_join_fanning_out(
-        as_series(rates, keys, "rate"),
-        summed_stock_with_scales(tables, assumptions, series.signed_sums(years)),
-        SERVICE,
-        _needed_services(tables, assumptions),
-    )
-    fuel = products.signed_value(products.signed_product("need", "rate"))
-    return (
-        by_year(in_zones, years, "stock", "scale", "rate")
-        .withColumn("need", products.signed_product("stock", "scale"))
-        .select(
-            *SCENARIO,
-            "climate_zone",
-            "year",
-            "service_demand",
-            "fuel_type",
-            or_zero(fuel).alias("consumption_mmbtu"),
+    shares = signed.sums(years, "share", "if(year = {1}, saturation, null)")
+    inverses = signed.inverse_sums(years, "inverse")
+    rates = (
+        join_on_labels(
+            forecast.groupBy(*keys, "technology").agg(*shares),
+            tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(*inverses),
+            TECHNOLOGY,
+            "left",
         )
+        .select(*keys, *signed.product(years, "rate", "share", "inverse"))
+        .groupBy(*keys)
+        .agg(*signed.totals(years, "rate"))
+    )
+    stock, scaling = (modelled_stock(tables[n], assumptions) for n in ("stock", "demand_scaling"))
+    needs, needed = zone_needs(stock, scaling, years), _needed_services(tables, assumptions)
+    wide = salted_left_join(rates, needs, SERVICE, ["climate_zone"], keys_of_many=needed).select(
+        *keys, "climate_zone", *signed.product_values(years, "need", "rate")
     )
+    return consumption_rows(wide, years, [*SCENARIO, "climate_zone"])
 
 
 def scenario_emissions(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -142,12 +137,12 @@ def scenario_emissions(tables: Tables, assumptions: Assumptions = DEFAULTS) -> D
     are never formed: zones are tallied once per study, whatever the number of scenarios.
     """
     plans = tables["adoption_plans"].groupBy(*SCENARIO, "technology")
-    rates = plans.agg(products.tally("annual_increase").alias("rate"))
+    rates = plans.agg(tallies.of_column("annual_increase").alias("rate"))
     increase = F.col("rate").withField("total", F.col("rate.total") * years_elapsed(assumptions))
     return (
         _in_markets(rates, tables, assumptions)
-        .withColumn("saturation", products.tally_of_sums("starting_share", increase))
-        .withColumn("fuel", products.tally_of_products("saturation", "whole_market"))
+        .withColumn("saturation", tallies.of_sums("starting_share", increase))
+        .withColumn("fuel", tallies.of_products("saturation", "whole_market"))
         .groupBy(*SCENARIO, "year")
         .agg(
             total("fuel.total").alias("consumption_mmbtu"),
@@ -239,13 +234,13 @@ def _starting_tallies(tables: Tables, assumptions: Assumptions) -> DataFrame:
     saturations = tables["tech_characteristics"].groupBy(*SERVICE_FUEL, "technology")
     shares = _base_year_mix(tables, assumptions).groupBy(*SERVICE_FUEL)
     return join_on_labels(
-        saturations.agg(products.tally("starting_saturation").alias("saturation")),
-        shares.agg(products.tally("share").alias("share")),
+        saturations.agg(tallies.of_column("starting_saturation").alias("saturation")),
+        shares.agg(tallies.of_column("share").alias("share")),
         SERVICE_FUEL,
     ).select(
         *SERVICE_FUEL,
         "technology",
-        products.tally_of_products("saturation", "share").alias("starting_share"),
+        tallies.of_products("saturation", "share").alias("starting_share"),
     )
 
 
@@ -260,16 +255,16 @@ def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumption
     needs = (
         by_year(zones, years, "stock", "scale")
         .groupBy(*SERVICE, "year")
-        .agg(products.tally_total(products.tally_of_products("stock", "scale")).alias("need"))
+        .agg(tallies.merged(tallies.of_products("stock", "scale")).alias("need"))
     )
     inverses = series.tallies(years, inverted=True).alias("fuel_per_service")
     efficiencies = tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(inverses)
     rows = join_on_labels(technologies, _starting_tallies(tables, assumptions), TECHNOLOGY, "left")
     rows = join_on_labels(rows, efficiencies, TECHNOLOGY, "left")
     rows = by_year(rows, years, "fuel_per_service")
-    whole_market = products.tally_of_products(
-        products.tally_or_blank("need"), products.tally_or_blank("fuel_per_service")
+    whole_market = tallies.of_products(
+        tallies.or_blank("need"), tallies.or_blank("fuel_per_service")
     )
     return join_on_labels(rows, needs, [*SERVICE, "year"], "left").withColumns(
-        {"starting_share": products.tally_or_blank("starting_share"), "whole_market": whole_market}
+        {"starting_share": tallies.or_blank("starting_share"), "whole_market": whole_market}
     )

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions import series
-from hearthcast.functions.numeric import computed_once, finite, is_finite, look_up, or_zero, total
-from hearthcast.functions.products import signed, signed_product, signed_total, signed_value
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.functions import series, signed
+from hearthcast.functions.numeric import is_finite, look_up, or_zero, total
+from hearthcast.operators.joins import join_on_labels, salted_join
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import at_year, by_year
 from hearthcast.sources.tables import Tables
@@ -27,6 +26,8 @@ from hearthcast.sources.tables import Tables
 ZONE = ["study_id", "climate_zone"]
 SERVICE = ["study_id", "service_demand"]
 SERVICE_FUEL = [*SERVICE, "fuel_type"]
+# What tells apart the rows of `stock_with_scales` within one service.
+PAIR = ["climate_zone", "demand", "stock", "scale"]
 
 MAX_INLINE_FACTOR_SETS = 1000
 
@@ -53,7 +54,7 @@ def stock_with_scales(tables: Tables, assumptions: Assumptions) -> DataFrame:
     scaling = modelled_stock(tables["demand_scaling"], assumptions).select(
         *ZONE, "demand", "service_demand", cells.alias("scale")
     )
-    return join_on_labels(scaling, stock, ZONE)
+    return salted_join(scaling, stock, ZONE, spread_by=["demand", "service_demand", "scale"])
 
 
 def summed_stock_with_scales(
@@ -65,21 +66,40 @@ def summed_stock_with_scales(
 ) -> DataFrame:
     """One row per zone and `by`, with `stock` and `scale` each reduced by a `series` aggregate.
 
-    `demands` picks the scaling rows that count; by default all do. The series `finite_stock` and
-    `finite_scale` come along, and Spark drops them from plans that do not use them.
+    `demands` picks the scaling rows that count; by default all do.
     """
     stock = modelled_stock(tables["stock"], assumptions)
     scaling = modelled_stock(tables["demand_scaling"], assumptions)
     if demands is not None:
         scaling = scaling.where(demands)
-    finite = series.finite_sums(assumptions.years)
     return join_on_labels(
-        scaling.groupBy(*ZONE, *by).agg(summary.alias("scale"), finite.alias("finite_scale")),
-        stock.groupBy(*ZONE).agg(summary.alias("stock"), finite.alias("finite_stock")),
+        scaling.groupBy(*ZONE, *by).agg(summary.alias("scale")),
+        stock.groupBy(*ZONE).agg(summary.alias("stock")),
         ZONE,
     )
 
 
+def zone_needs(
+    stock: DataFrame, scaling: DataFrame, years: range, zone: Sequence[str] = tuple(ZONE)
+) -> DataFrame:
+    """The signed sum `need` of each zone and service.
+
+    The series `finite_need`, which leaves infinities out, comes along; Spark drops it from the
+    plans that do not use it.
+    """
+    finite = series.finite_sums(years)
+    scales = scaling.groupBy(*zone, "service_demand").agg(
+        *signed.sums(years, "scale"), finite.alias("scale")
+    )
+    counts = stock.groupBy(*zone).agg(*signed.sums(years, "stock"), finite.alias("stock"))
+    return join_on_labels(scales, counts, zone).select(
+        *zone,
+        "service_demand",
+        *signed.product(years, "need", "stock", "scale"),
+        series.each(years, "coalesce({0} * {1}, 0d)", "stock", "scale").alias("finite_need"),
+    )
+
+
 def study_households(tables: Tables, assumptions: Assumptions) -> DataFrame:
     """The series `households` of each study: its summed finite stock of the modelled type."""
     stock = modelled_stock(tables["stock"], assumptions)
@@ -99,7 +119,8 @@ def fuel_allocation(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Data
     mix = tables["fuel_mix"].select(*SERVICE_FUEL, series.cells(years).alias("share"))
     pairs = stock_with_scales(tables, assumptions).where(in_baseline(assumptions))
     need = F.col("stock") * F.col("scale")
-    return by_year(join_on_labels(pairs, mix, SERVICE), years, "stock", "scale", "share").select(
+    by_fuel = salted_join(pairs, mix, SERVICE, PAIR, _baseline_scaling(tables, assumptions))
+    return by_year(by_fuel, years, "stock", "scale", "share").select(
         *ZONE,
         "year",
         "demand",
@@ -110,113 +131,105 @@ def fuel_allocation(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Data
     )
 
 
-def fuel_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """Baseline fuel use by zone, year, service and fuel.
+def fuel_use(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Baseline fuel use in MMBtu by zone, service and fuel, with one column per year.
 
-    Every table is reduced to one row per key before it is joined (see `functions.products`), so
-    the work stays linear however often a key repeats, and the result needs no further shuffle.
+    Every table is reduced to one row per key before it is joined (see `functions.signed`), so the
+    work stays linear however often a key repeats, and the result needs no further shuffle. Reports
+    start from this form and spread the years last.
     """
-    return fuel_consumption_with_need(tables, assumptions).drop("zone_need")
+    return fuel_use_with_need(tables, assumptions).drop("finite_need")
 
 
-def fuel_consumption_with_need(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """`fuel_consumption` with `zone_need`, the finite need of the row's zone for its service."""
-    years = assumptions.years
-    zones = summed_stock_with_scales(
-        tables, assumptions, series.signed_sums(years), demands=in_baseline(assumptions)
-    )
-    combined = join_on_labels(zones, _supply(tables, years), SERVICE)
-    need = or_zero(F.col("finite_stock") * F.col("finite_scale"))
-    yearly = by_year(combined, years, "stock", "finite_stock", "finite_scale")
-    return _consumption(yearly.withColumn("zone_need", need), years, [*ZONE, "zone_need"])
-
-
-def fuel_consumption_of_all_stock(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """`fuel_consumption` for every named stock type at once, told apart by `stock_name`."""
-    years, keys = assumptions.years, [*ZONE, "stock_name"]
-    sums, named = series.signed_sums(years), F.col("stock_name").isNotNull()
-    stock = tables["stock"].where(named).groupBy(*keys).agg(sums.alias("stock"))
-    scales = (
-        tables["demand_scaling"]
-        .where(named & in_baseline(assumptions))
-        .groupBy(*keys, "service_demand")
-        .agg(sums.alias("scale"))
+def fuel_use_with_need(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """`fuel_use` with the series `finite_need` of each row's zone and service."""
+    stock = modelled_stock(tables["stock"], assumptions)
+    return _fuel_use(stock, _baseline_scaling(tables, assumptions), tables, assumptions.years, ZONE)
+
+
+def fuel_use_of_all_stock(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """`fuel_use` for every named stock type at once, told apart by `stock_name`."""
+    named = F.col("stock_name").isNotNull()
+    stock = tables["stock"].where(named)
+    scaling = tables["demand_scaling"].where(named & in_baseline(assumptions))
+    wide = _fuel_use(stock, scaling, tables, assumptions.years, [*ZONE, "stock_name"])
+    return wide.drop("finite_need")
+
+
+def fuel_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Baseline fuel use with one row per zone, year, service and fuel."""
+    return consumption_rows(fuel_use(tables, assumptions), assumptions.years)
+
+
+def consumption_rows(
+    wide: DataFrame, years: range, place: Sequence[str] = tuple(ZONE)
+) -> DataFrame:
+    """Fuel use with one column per year, as rows of `year` and `consumption_mmbtu`."""
+    cells = wide.withColumn("consumption_mmbtu", series.cells(years))
+    return by_year(cells, years, "consumption_mmbtu").select(
+        *place, "year", "service_demand", "fuel_type", "consumption_mmbtu"
     )
-    combined = join_on_labels(join_on_labels(scales, stock, keys), _supply(tables, years), SERVICE)
-    return _consumption(by_year(combined, years, "stock"), years, keys)
 
 
 def fuel_rates(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """The fuel that one unit of stock uses, by zone, year and fuel.
+    """The fuel that one unit of stock uses, as two series per zone and fuel.
 
     Jobs that follow stock edits store this once and pass it to `inventory_of_cells`. `rate` sums
     the services whose rate is finite, and is null if none is. `has_idle_service` tells whether
     some service uses nothing, whatever the stock.
     """
-    years = assumptions.years
-    scales = (
-        modelled_stock(tables["demand_scaling"], assumptions)
-        .where(in_baseline(assumptions))
-        .groupBy(*ZONE, "service_demand")
-        .agg(series.signed_sums(years).alias("scale"))
+    years, scaling = assumptions.years, _baseline_scaling(tables, assumptions)
+    needs = scaling.groupBy(*ZONE, "service_demand").agg(*signed.sums(years, "need"))
+    services = _with_supply(needs, scaling, tables, years).select(
+        *ZONE,
+        "fuel_type",
+        *signed.product_values(years, "need", "supply"),
+        signed.product_is_empty(years, "need", "supply").alias("is_idle"),
     )
-    combined = join_on_labels(scales, _supply(tables, years), SERVICE)
-    return (
-        by_year(combined, years, "scale", "share", "fuel_per_service")
-        .withColumn("fuel_per_need", signed_product("share", "fuel_per_service"))
-        .withColumn("rate", signed_product("scale", "fuel_per_need"))
-        .groupBy(*ZONE, "year", "fuel_type")
-        .agg(
-            F.sum(finite(signed_value("rate"))).alias("rate"),
-            F.bool_or(F.col("rate.plus") == F.col("rate.minus")).alias("has_idle_service"),
-        )
+    return services.groupBy(*ZONE, "fuel_type").agg(
+        series.finite_sums(years).alias("rate"),
+        series.each(years, "bool_or({0})", "is_idle").alias("has_idle_service"),
     )
 
 
 def inventory_of_cells(
     cells: DataFrame, rates: DataFrame, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """The `emissions_inventory`, summed over services, of one `stock_value` per zone and year."""
+    """The inventory, summed over services, of one `stock_value` per zone and horizon year."""
     stock = F.col("stock_value")
     fuel = (
         F.when(stock.isNull() | F.isnan(stock) | (stock == 0), 0.0)
         .when(is_finite(stock), stock * F.col("rate"))
         .when(F.col("has_idle_service"), 0.0)
     )
-    paired = join_on_labels(rates, cells.select(*ZONE, "year", stock), [*ZONE, "year"])
-    consumption = paired.select(*ZONE, "year", "fuel_type", fuel.alias("consumption_mmbtu"))
+    paired = join_on_labels(rates, cells.select(*ZONE, "year", stock), ZONE)
+    consumption = at_year(paired, assumptions.years, "rate", "has_idle_service").select(
+        *ZONE, "year", "fuel_type", fuel.alias("consumption_mmbtu")
+    )
     return inventory_of(consumption, assumptions)
 
 
-def _supply(tables: Tables, years: range) -> DataFrame:
-    """The fuels of each service, with the series `share` and `fuel_per_service`."""
-    shares = series.signed_sums(years).alias("share")
-    inverses = series.signed_sums(years, inverted=True).alias("fuel_per_service")
-    return join_on_labels(
-        tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(shares),
-        tables["baseline_efficiency"].groupBy(*SERVICE_FUEL).agg(inverses),
-        SERVICE_FUEL,
-    )
+def _baseline_scaling(tables: Tables, assumptions: Assumptions) -> DataFrame:
+    return modelled_stock(tables["demand_scaling"], assumptions).where(in_baseline(assumptions))
 
 
-def _consumption(combined: DataFrame, years: range, keys: Sequence[str]) -> DataFrame:
-    fuel = signed_value(signed_product("need", "fuel_per_need"))
-    return (
-        at_year(combined, years, "scale", "share", "fuel_per_service")
-        .withColumns(
-            {
-                "need": signed_product("stock", "scale"),
-                "fuel_per_need": signed_product("share", "fuel_per_service"),
-            }
-        )
-        .select(
-            *keys,
-            "year",
-            "service_demand",
-            "fuel_type",
-            computed_once(fuel).alias("consumption_mmbtu"),
-        )
+def _fuel_use(
+    stock: DataFrame, scaling: DataFrame, tables: Tables, years: range, zone: Sequence[str]
+) -> DataFrame:
+    supplied = _with_supply(zone_needs(stock, scaling, years, zone), scaling, tables, years)
+    values = signed.product_values(years, "need", "supply")
+    return supplied.select(*zone, "service_demand", "fuel_type", *values, "finite_need")
+
+
+def _with_supply(needs: DataFrame, scaling: DataFrame, tables: Tables, years: range) -> DataFrame:
+    """Each need with the fuels of its service, and their signed sum `supply`: fuel per need."""
+    shares = tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(*signed.sums(years, "share"))
+    efficiencies = tables["baseline_efficiency"].groupBy(*SERVICE_FUEL)
+    inverses = efficiencies.agg(*signed.inverse_sums(years, "inverse"))
+    supply = join_on_labels(shares, inverses, SERVICE_FUEL).select(
+        *SERVICE_FUEL, *signed.product(years, "supply", "share", "inverse")
     )
+    return salted_join(needs, supply, SERVICE, ["climate_zone"], keys_of_many=scaling)
 
 
 def with_emissions(consumption: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -230,11 +243,6 @@ def inventory_of(consumption: DataFrame, assumptions: Assumptions = DEFAULTS) ->
     return with_emissions(consumption.where(is_finite("consumption_mmbtu")), assumptions)
 
 
-def emissions_inventory(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """Finite baseline fuel use and its emissions by zone, year, service and fuel."""
-    return inventory_of(fuel_consumption(tables, assumptions), assumptions)
-
-
 def yearly_emissions(
     consumption: DataFrame, assumptions: Assumptions = DEFAULTS, by: str = "study_id"
 ) -> DataFrame:
@@ -244,25 +252,28 @@ def yearly_emissions(
 
 
 def emissions_by_factor_set(
-    consumption: DataFrame, factors: DataFrame, max_inline_sets: int = MAX_INLINE_FACTOR_SETS
+    wide: DataFrame,
+    factors: DataFrame,
+    assumptions: Assumptions = DEFAULTS,
+    max_inline_sets: int = MAX_INLINE_FACTOR_SETS,
 ) -> DataFrame:
-    """Each study's yearly emissions under every set of factors, and the fuel that a set misses.
+    """The yearly emissions of `fuel_use` under every set of factors, and the fuel it misses.
 
     Zones and services are summed away first, so the sets multiply only one row per fuel.
     """
-    by_fuel = consumption.groupBy("study_id", "year", "fuel_type").agg(
-        signed_total(signed("consumption_mmbtu")).alias("fuel")
-    )
-    factored = join_on_labels(
-        _for_each_set(by_fuel, factors, max_inline_sets),
-        factors,
-        ["factor_set", "fuel_type"],
-        "left",
-    )
-    emissions = signed_value(signed_product("fuel", signed("emissions_factor")))
-    unfactored = F.when(F.col("emissions_factor").isNull(), signed_value("fuel"))
-    return factored.groupBy("study_id", "factor_set", "year").agg(
-        F.sum(emissions).alias("emissions"), or_zero(F.sum(unfactored)).alias("unfactored_mmbtu")
+    years = assumptions.years
+    sides = {side: signed.as_series(years, "fuel", side) for side in ("plus", "minus")}
+    fuels = wide.groupBy("study_id", "fuel_type").agg(*signed.sums(years, "fuel"))
+    in_sets = _for_each_set(fuels.withColumns(sides), factors, max_inline_sets)
+    factored = join_on_labels(in_sets, factors, ["factor_set", "fuel_type"], "left")
+    plus, minus, factor = F.col("plus"), F.col("minus"), F.col("emissions_factor")
+    return (
+        by_year(factored, years, *sides)
+        .groupBy("study_id", "factor_set", "year")
+        .agg(
+            (total(plus * factor) + total(minus * factor)).alias("emissions"),
+            or_zero(F.sum(F.when(factor.isNull(), plus + minus))).alias("unfactored_mmbtu"),
+        )
     )
 
 

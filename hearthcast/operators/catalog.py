@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.functions.numeric import null_or_outside
 from hearthcast.functions.series import year_column
-from hearthcast.functions.text import normalize_name, not_among, to_integer, to_number
+from hearthcast.functions.text import normalize_name, not_among, to_integer, to_number, trim_cell
 from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.sheets import (
     SHEET,
@@ -23,6 +23,7 @@ from hearthcast.operators.sheets import (
     data_rows,
     lacking_headers,
     named_sheet,
+    raw_cell_at,
     read_columns,
     sheet_outlines,
 )
@@ -135,10 +136,13 @@ def table_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     positions = F.transform(known, lambda header: F.array_position("id_names", header))
     described = ["is_annual", "in_catalog", "id_names", "yr_start_col", "years", "value_name"]
     readable = layouts.where(F.col("problem").isNull()).select(
-        *SHEET, "header_row", "table_name", *described, positions.alias("label_positions")
+        *SHEET, "header_row", "last_row", "table_name", *described, positions.alias("positions")
+    )
+    start = F.col("yr_start_col")
+    texts = F.transform("years", lambda _, index: trim_cell(raw_cell_at(start + index)))
+    bad_cells = F.zip_with(
+        "texts", "values", lambda text, value: F.when(value.isNull() & (text != ""), text)
     )
-    texts = F.transform("years", lambda _, index: cell_at(F.col("yr_start_col") + index))
-    bad_cells = F.zip_with("texts", "values", lambda text, value: F.when(value.isNull(), text))
     return (
         data_rows(sheet_rows, readable)
         .withColumn("texts", texts)
@@ -148,7 +152,7 @@ def table_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
             "row_no",
             *described,
             F.transform("id_names", lambda _, index: cell_at(index + 1)).alias("id_values"),
-            F.transform("label_positions", cell_at).alias("labels"),
+            F.transform("positions", cell_at).alias("labels"),
             "values",
             bad_cells.alias("bad_cells"),
         )

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_SLICES = 4096
+_ROWS_PER_SLICE = 500
+# This bounds the one table that is broadcast. No key beyond it has a 10,000th of all rows.
+_MAX_SALTED_KEYS = 10_000
+
 
 def join_on_labels(
     left: DataFrame,
@@ -22,7 +27,7 @@ def join_on_labels(
 
     Spark hashes null-safe keys differently from grouping keys, so a side that was just aggregated
     still gets a shuffle of its own. That is what lets adaptive execution split the partitions of
-    a very large study, or broadcast a side after measuring it. No broadcast is ever forced.
+    a very large study, or broadcast a side after measuring it.
     """
     keys = on if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {key: f"_right_{key}" for key in keys.values()}
@@ -32,17 +37,53 @@ def join_on_labels(
     return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
-def left_join_fanning_out(
-    few: DataFrame, many: DataFrame, on: Sequence[str], keys_of_many: DataFrame | None = None
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    keys_of_many: DataFrame | None = None,
+) -> DataFrame:
+    """An inner `join_on_labels` that spreads the commonest keys of `many` over several tasks.
+
+    Adaptive execution splits a partition by the size of its input, which misses a join that
+    multiplies its rows. Here the rows of a common key are dealt into slices by a hash of
+    `spread_by`, and only that key's rows of `few` are copied to each slice. The hash makes a
+    retried task deal the same way. Pass `keys_of_many` if the keys can be counted, even roughly,
+    on something cheaper than `many` itself.
+    """
+    n_slices = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
+    common = F.broadcast(
+        count_by(many if keys_of_many is None else keys_of_many, on)
+        .where(F.col("n_rows") > _ROWS_PER_SLICE)
+        .orderBy(F.desc("n_rows"), *on)
+        .limit(_MAX_SALTED_KEYS)
+        .select(*on, n_slices.alias("_slices"))
+    )
+    dealt = join_on_labels(many, common, on, "left").withColumn(
+        "_slices", F.expr(f"pmod(hash({', '.join(spread_by)}), coalesce(_slices, 1))")
+    )
+    copied = join_on_labels(few, common, on, "left").withColumn(
+        "_slices", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    )
+    return join_on_labels(dealt, copied, [*on, "_slices"]).drop("_slices")
+
+
+def salted_left_join(
+    few: DataFrame,
+    many: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    keys_of_many: DataFrame | None = None,
 ) -> DataFrame:
-    """A left join whose right side is the large one, such as plans against zones.
+    """A `salted_join` that keeps the unmatched rows of `few`, such as plans that no zone needs.
 
-    Spark can neither broadcast the left side of a left join nor split a skewed partition of its
-    right side. An inner join can do both, so the unmatched rows are found apart, from the keys.
-    Pass `keys_of_many` if those can be had more cheaply than from `many` itself.
+    A slice cannot know what the others matched, so those rows are found apart, from the keys.
+    `keys_of_many` must therefore have exactly the keys that `many` has.
     """
-    keys = (many if keys_of_many is None else keys_of_many).select(*on).distinct()
-    return union_all([join_on_labels(few, many, on), join_on_labels(few, keys, on, "left_anti")])
+    keys = many if keys_of_many is None else keys_of_many
+    unmatched = join_on_labels(few, count_by(keys, on), on, "left").where(F.col("n_rows").isNull())
+    return union_all([salted_join(many, few, on, spread_by, keys), unmatched.drop("n_rows")])
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

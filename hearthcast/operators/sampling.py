@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import or_zero
-from hearthcast.operators.baseline import ZONE, emissions_inventory, modelled_stock
+from hearthcast.operators.baseline import ZONE, fuel_use, modelled_stock
 from hearthcast.operators.joins import join_on_labels, union_all
+from hearthcast.operators.reports import zone_emissions
 from hearthcast.operators.years import by_year
 from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.tables import Tables
@@ -49,16 +50,12 @@ def estimate_total_emissions(
         name: join_on_labels(tables[name], sample.select(*ZONE), ZONE, "left_semi")
         for name in ("stock", "demand_scaling")
     }
-    emissions = (
-        emissions_inventory(ChainMap(sampled_tables, tables), assumptions)
-        .groupBy(*ZONE, "year")
-        .agg(F.sum("emissions").alias("emissions"))
-    )
+    emissions = zone_emissions(fuel_use(ChainMap(sampled_tables, tables), assumptions), assumptions)
     sample_years = by_year(sample, years, "households")
     observed = join_on_labels(sample_years, emissions, [*ZONE, "year"], "left")
     population = zones.agg(
         F.count("*").alias("n_zones"),
-        series.sums_of_products(years, "households").alias("all_households"),
+        series.each(years, "sum({0})", "households").alias("all_households"),
     )
     return _ratio_estimate(union_all([observed, by_year(population, years, "all_households")]))
 

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
-from hearthcast.functions.numeric import finite, is_finite, or_zero, positive
+from hearthcast.functions.numeric import finite, or_zero, positive
 from hearthcast.operators.adoption import SCENARIO, TECHNOLOGY, adoption_ramp
-from hearthcast.operators.baseline import (
-    SERVICE,
-    ZONE,
-    fuel_consumption_with_need,
-    study_households,
-)
-from hearthcast.operators.joins import join_on_labels, union_all
+from hearthcast.operators.baseline import SERVICE, ZONE, fuel_use_with_need, study_households
+from hearthcast.operators.joins import join_on_labels, salted_join, union_all
 from hearthcast.operators.measures import listed_measures, measure_impacts, saving, unit_prices
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import at_year, by_year
@@ -81,22 +76,24 @@ def fuel_switch(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFram
     worked out per study, and meet the zones in one join that carries all years in one row.
     """
     years = assumptions.years
-    both_kinds = F.expr("stack(2, false, fuel_type, consumption_mmbtu, true, null, zone_need)")
+    both_kinds = F.expr("stack(2, false, fuel_type, fuel, true, null, need)")
     amounts = (
-        fuel_consumption_with_need(tables, assumptions)
-        .where(is_finite("consumption_mmbtu"))
-        .select(*ZONE, "service_demand", "year", both_kinds.alias("is_need", "fuel_type", "amount"))
+        fuel_use_with_need(tables, assumptions)
+        .withColumn("fuel", series.finite_cells(years))
+        .withColumn("need", series.each(years, "nvl2({0}, {1}, null)", "fuel", "finite_need"))
+        .select(*ZONE, "service_demand", both_kinds.alias("is_need", "fuel_type", "amount"))
         .groupBy(*ZONE, "service_demand", "is_need", "fuel_type")
-        .agg(series.gathered(years, "amount").alias("amount"))
+        .agg(series.each(years, "max({0})", "amount").alias("amount"))
     )
+    kinds = tables["demand_scaling"].withColumn("is_need", F.explode(F.lit([False, True])))
+    weights = _switch_weights(tables, assumptions)
     fuel = F.when(F.col("is_need"), F.col("new_fuel")).otherwise(F.col("fuel_type"))
     zones = (
-        join_on_labels(amounts, _switch_weights(tables, assumptions), [*SERVICE, "is_need"])
-        .withColumn("today", F.when(~F.col("is_need"), F.col("amount")))
+        salted_join(amounts, weights, [*SERVICE, "is_need"], ["climate_zone"], keys_of_many=kinds)
         .groupBy(*SCENARIO, "climate_zone", fuel.alias("fuel_type"))
         .agg(
-            series.sums_of_products(years, "today").alias("baseline_mmbtu"),
-            series.sums_of_products(years, "amount", "weight").alias("scenario_mmbtu"),
+            series.each(years, "sum(if(is_need, 0d, {0}))", "amount").alias("baseline_mmbtu"),
+            series.each(years, "sum({0} * {1})", "amount", "weight").alias("scenario_mmbtu"),
         )
     )
     return (

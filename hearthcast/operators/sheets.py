@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.functions.text import clean_cell, has_text, to_number
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.joins import MAX_SLICES, join_on_labels
 
 SHEET = ["workbook_id", "sheet_name"]
+_ROWS_PER_BLOCK = 5000
 
 
 def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
-    """One row per sheet: `header_row`, `header`, `width` and `n_data_rows`.
+    """One row per sheet: `header_row`, `last_row`, `header`, `width` and `n_data_rows`.
 
     The width is the last position with a value in any row, and the header is padded to it.
     """
@@ -35,6 +36,7 @@ def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
         .groupBy(*SHEET)
         .agg(
             F.min(filled_row).alias("header_row"),
+            F.max(filled_row).alias("last_row"),
             F.min_by("cells", filled_row).alias("header"),
             F.coalesce(F.max("width"), F.lit(0)).alias("width"),
             F.greatest(F.count("width") - 1, F.lit(0)).alias("n_data_rows"),
@@ -44,15 +46,32 @@ def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
 
 
 def data_rows(sheet_rows: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The data rows of the outlined sheets, each with the columns of its outline."""
+    """The data rows of the outlined sheets, each with the other columns of its outline.
+
+    Rows are joined by blocks of row numbers, so that a very long sheet is shared among tasks.
+    """
+    own, first, last = (
+        F.floor(F.col(name) / _ROWS_PER_BLOCK) for name in ("row_no", "header_row", "last_row")
+    )
+    blocks = F.explode(F.sequence(first, F.least(last, first + MAX_SLICES - 1)))
+    wrapped = F.pmod("_block", F.lit(MAX_SLICES))
     filled = sheet_rows.where(F.exists("cells", has_text))
-    below_header = F.col("row_no") > F.col("header_row")
-    return join_on_labels(filled, outlines, SHEET, condition=below_header).drop("header_row")
+    return join_on_labels(
+        filled.withColumn("_block", own).withColumn("_block", wrapped),
+        outlines.withColumn("_block", blocks).withColumn("_block", wrapped),
+        [*SHEET, "_block"],
+        condition=F.col("row_no") > F.col("header_row"),
+    ).drop("_block", "header_row", "last_row")
+
+
+def raw_cell_at(position: Column) -> Column:
+    """A data row's cell at a position from 1; null if there is none."""
+    return F.get("cells", position.cast("int") - 1)
 
 
 def cell_at(position: Column) -> Column:
     """A data row's trimmed cell at a position from 1; null if it is blank or there is none."""
-    return clean_cell(F.get("cells", position.cast("int") - 1))
+    return clean_cell(raw_cell_at(position))
 
 
 def lacking_headers(needed: Iterable[str]) -> Column:

@@ -65,8 +65,9 @@ def bad_year_headers(catalog: Catalog) -> DataFrame:
 
 def non_numeric_cells(catalog: Catalog) -> DataFrame:
     """The cells of year columns that are neither blank nor a number."""
+    # For a plain explode Spark would add a test for empty arrays that parses every cell again.
     return (
-        catalog.rows.select("*", F.posexplode("bad_cells").alias("index", "cell_text"))
+        catalog.rows.select("*", F.posexplode_outer("bad_cells").alias("index", "cell_text"))
         .where(F.col("cell_text").isNotNull())
         .selectExpr(
             *TABLE, "row_no", "yr_start_col + index as col_no", "years[index] as year", "cell_text"

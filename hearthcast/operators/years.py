@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.errors import InputError
-from hearthcast.functions.series import year_column
 
 _YEAR_HEADER = re.compile(r"y?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
 
@@ -39,12 +38,6 @@ def at_year(rows: DataFrame, years: range, *series: str) -> DataFrame:
     return rows.withColumns({name: F.get(name, position) for name in series})
 
 
-def as_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Pack a table that has exactly one row per key and horizon year into one series per key."""
-    in_order = F.sort_array(F.collect_list(F.struct("year", value)))
-    return rows.groupBy(*keys).agg(in_order[value].alias(value))
-
-
 def header_years(headers: Sequence[str], start_column: int) -> list[int]:
     """The years named by the headers from `start_column` on, which counts from 1.
 
@@ -85,11 +78,3 @@ def stacked_years(cells: Sequence[tuple[int, Column]], value_name: str) -> Colum
     """Generator: one row of `year` and `value_name` for each year and cell."""
     parts = [part for year, cell in cells for part in (F.lit(year), cell)]
     return F.stack(F.lit(len(cells)), *parts).alias("year", value_name)
-
-
-def pivot_years(long: DataFrame, keys: Sequence[str], value: str, years: range) -> DataFrame:
-    """Turn a table with at most one row per key and year into one column per year."""
-    year, cell = F.col("year"), F.col(value)
-    return long.groupBy(*keys).agg(
-        *(F.max(F.when(year == one, cell)).alias(year_column(one)) for one in years)
-    )

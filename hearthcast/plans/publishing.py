@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import is_finite
 from hearthcast.operators import clusters
-from hearthcast.operators.baseline import ZONE, fuel_consumption, with_emissions
-from hearthcast.operators.years import pivot_years, unpivot_years
+from hearthcast.operators.baseline import consumption_rows, fuel_use, inventory_of
+from hearthcast.operators.years import unpivot_years
 from hearthcast.sources.csv_sheets import read_csv_columns, read_csv_sheet, write_csv_sheet
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import Scratch, checkpoint
 from hearthcast.sources.sheet_specs import AnnualSheet
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import Tables, declared_schema
@@ -38,10 +38,10 @@ def publish_inventory(
     tables: Tables, store: TableStore, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Publish and return the `emissions_inventory`; infinite and NaN rows go to `left_out`."""
-    rows = with_emissions(fuel_consumption(tables, assumptions), assumptions)
-    with store.commit() as commit:
-        is_usable = is_finite("consumption_mmbtu")
-        commit.split(rows, is_usable, "emissions_inventory", "left_out", append=False)
+    with Scratch(store.spark) as scratch, store.commit() as commit:
+        rows = consumption_rows(scratch.keep(fuel_use(tables, assumptions)), assumptions.years)
+        commit.replace("emissions_inventory", inventory_of(rows, assumptions))
+        commit.replace("left_out", rows.where(~is_finite("consumption_mmbtu")))
     return store.read("emissions_inventory")
 
 
@@ -52,9 +52,7 @@ def export_consumption(
 
     The files are in `store.location("consumption_csv")`.
     """
-    keys = [*ZONE, "service_demand", "fuel_type"]
-    consumption = fuel_consumption(tables, assumptions)
-    wide = pivot_years(consumption, keys, "consumption_mmbtu", assumptions.years)
+    wide = fuel_use(tables, assumptions)
     with store.commit() as commit:
         commit.export("consumption_csv", wide, write_csv_sheet)
     return read_csv_columns(store.spark, [store.location("consumption_csv")], wide.schema)

@@ -14,7 +14,7 @@ from hearthcast.functions import numeric, series, text
 from hearthcast.operators import baseline, catalog, revisions, study_checks
 from hearthcast.operators.adoption import SCENARIO, TECHNOLOGY, uniform_plans
 from hearthcast.operators.baseline import SERVICE, SERVICE_FUEL, ZONE
-from hearthcast.operators.joins import join_on_labels, left_join_fanning_out, tagged_union
+from hearthcast.operators.joins import join_on_labels, salted_join, salted_left_join, tagged_union
 from hearthcast.operators.repairs import best_efficiencies
 from hearthcast.operators.sheets import SHEET, sheet_outlines
 from hearthcast.operators.years import by_year, unpivot_years
@@ -103,7 +103,8 @@ def demand_fuels(spark: SparkSession, folder: str) -> DataFrame:
     """The fuels that meet each demand of each zone."""
     tables = TableFolder(spark, folder)
     demands = tables["demand_scaling"].select(*ZONE, "demand", "service_demand").distinct()
-    return join_on_labels(demands, tables["fuel_mix"].select(*SERVICE_FUEL).distinct(), SERVICE)
+    fuels = tables["fuel_mix"].select(*SERVICE_FUEL).distinct()
+    return salted_join(demands, fuels, SERVICE, spread_by=["climate_zone"])
 
 
 def service_fuels(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +162,9 @@ def technology_index(spark: SparkSession, folder: str) -> DataFrame:
 def technology_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The zones that need each technology's service. One that no zone needs keeps a blank row."""
     zones = read_table(spark, folder, "demand_scaling").select(*SERVICE, "climate_zone").distinct()
-    return left_join_fanning_out(technology_fuels(spark, folder).distinct(), zones, SERVICE)
+    listed = technology_fuels(spark, folder).distinct()
+    in_zones = salted_left_join(listed, zones, SERVICE, spread_by=["climate_zone"])
+    return in_zones.select(*listed.columns, "climate_zone")
 
 
 def unplanned_technologies(spark: SparkSession, folder: str) -> DataFrame:

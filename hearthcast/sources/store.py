@@ -36,6 +36,10 @@ class _Table:
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def is_in_pieces(self) -> bool:
+        return len(self.folders) + len(self.changes) > 1
+
 
 class TableStore:
     """The published tables under one folder."""
@@ -63,7 +67,10 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """The folder of an export, or of a table that was written in one piece."""
-        return f"{self.root}/{self._published(name).folders[-1]}"
+        table = self._published(name)
+        if table.is_in_pieces:
+            raise InputError(f"Table {name} lies in several folders; compact the store first")
+        return f"{self.root}/{table.folders[0]}"
 
     def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose id the named table does not hold: the work that a restart has left."""
@@ -89,7 +96,7 @@ class TableStore:
         """Rewrite every table that has grown in pieces as one folder, to keep reads fast."""
         with self.commit() as commit:
             for name, table in self._tables.items():
-                if len(table.folders) + len(table.changes) > 1:
+                if table.is_in_pieces:
                     commit.replace(name, self._read(table))
 
     def _published(self, name: str) -> _Table:
@@ -155,12 +162,10 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows to the table."""
-        self._add_folder(name, rows, self._start([name], rows, _write_parquet), keep_earlier=True)
+        self._add_folder(name, rows, self._start([name], rows, _write_parquet))
 
-    def split(
-        self, rows: DataFrame, condition: Column, into: str, otherwise: str, *, append: bool
-    ) -> None:
-        """Send each row to one of two tables in a single pass."""
+    def route(self, rows: DataFrame, condition: Column, into: str, otherwise: str) -> None:
+        """Append each row to one of two tables, in a single pass."""
         routed = rows.withColumn("destination", F.when(condition, into).otherwise(otherwise))
 
         def write(rows: DataFrame, path: str) -> None:
@@ -170,13 +175,13 @@ class Commit:
 
         folder = self._start([into, otherwise], routed, write)
         for name in (into, otherwise):
-            self._add_folder(name, rows, f"{folder}/destination={name}", keep_earlier=append)
+            self._add_folder(name, rows, f"{folder}/destination={name}")
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], clearing: DataFrame | None = None
     ) -> None:
         """Replace all stored rows whose key occurs in `rows` or in `clearing` by `rows`."""
-        table = self._tables.get(name)
+        table = self._to_extend(name, rows)
         if table is None:
             self.replace(name, rows)
             return
@@ -209,8 +214,15 @@ class Commit:
             write.result()
         return self._tables
 
-    def _add_folder(self, name: str, rows: DataFrame, folder: str, *, keep_earlier: bool) -> None:
-        earlier = self._tables.get(name) if keep_earlier else None
+    def _to_extend(self, name: str, rows: DataFrame) -> _Table | None:
+        """The table that the rows are about to join, if there is one yet."""
+        table = self._tables.get(name)
+        if table and set(StructType.fromJson(table.schema).names) != set(rows.columns):
+            raise InputError(f"Table {name} has other columns; does another job own this store?")
+        return table
+
+    def _add_folder(self, name: str, rows: DataFrame, folder: str) -> None:
+        earlier = self._to_extend(name, rows)
         if earlier and earlier.changes:
             raise ValueError(f"Table {name} is kept by upserts and cannot be appended to")
         folders = [*earlier.folders, folder] if earlier else [folder]

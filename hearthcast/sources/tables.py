@@ -99,6 +99,7 @@ def read_table_at(
         found = spark.read.parquet(path).columns
         if missing := [field for field in schema.names if field not in found]:
             raise InputError(f"Table {name} lacks the columns {', '.join(missing)}")
+        return table.select(*schema.names)
     return table
 
 

@@ -74,9 +74,14 @@ def _file_id(path: Column, id_pattern: str | None) -> Column:
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The table `workbook_files`, repartitioned only if it has too few splits for all cores."""
-    scan, cores = read_table(spark, folder, "workbook_files"), spark.sparkContext.defaultParallelism
-    return scan.repartition(cores, "file_id") if scan.rdd.getNumPartitions() < cores else scan
+    """The table `workbook_files`, ready for decoding."""
+    return spread_over_cores(read_table(spark, folder, "workbook_files"))
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """A scan of files, repartitioned only if it has too few splits to keep every core decoding."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "file_id") if scan.rdd.getNumPartitions() <= cores else scan
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ class DecodedFiles:
     @property
     def files(self) -> DataFrame:
         """One row per file with its own columns but the bytes, and `error` if it is unreadable."""
-        return self.rows.where(F.col("sheet_name").isNull()).select("file_id", "upload.*", "error")
+        return self.rows.where(F.col("sheet_name").isNull()).select("upload.*", "error")
 
     @property
     def sheet_rows(self) -> DataFrame:
@@ -103,7 +108,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     A file that fails anywhere yields no sheet rows at all, and never fails the job.
     """
-    upload = F.struct(*(name for name in files.columns if name not in ("file_id", "file_bytes")))
+    upload = F.struct(*(name for name in files.columns if name != "file_bytes"))
     inputs = files.select("file_id", upload.alias("upload"), "file_bytes")
     schema = StructType.fromDDL("file_id long, sheet_name string, row_no int, cells array<string>")
     schema.add("upload", inputs.schema["upload"].dataType).add("error", "string")

@@ -82,7 +82,7 @@ def screen_arriving_revisions(
         # Joined as a stored batch, since a stateful stream's own joins get no skew handling.
         screened = edits.screen_revisions(scratch.keep(batch), on_file)
         is_doubtful = F.col("problem").isNotNull()
-        commit.split(screened, is_doubtful, "alerts", "passed_revisions", append=True)
+        commit.route(screened, is_doubtful, into="alerts", otherwise="passed_revisions")
 
     return commit_each_batch(revisions.dropDuplicates(["revision_id"]), store, write)
 

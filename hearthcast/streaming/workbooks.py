@@ -14,6 +14,7 @@ from hearthcast.plans.screening import by_file, screen_files
 from hearthcast.plans.workbook_run import model_workbooks, yearly_results
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import Commit, TableStore
+from hearthcast.sources.workbooks import spread_over_cores
 from hearthcast.streaming.delivery import commit_each_batch
 
 
@@ -28,7 +29,8 @@ def take_in_workbooks(
     """
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        screening = screen_files(store.not_yet_in("files", batch, "file_id"), scratch, assumptions)
+        new_files = store.not_yet_in("files", spread_over_cores(batch), "file_id")
+        screening = screen_files(new_files, scratch, assumptions)
         commit.append("quarantine", by_file(screening.findings))
 
         files = by_file(screening.statuses)

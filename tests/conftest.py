@@ -59,3 +59,27 @@ def folder(request) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@pytest.fixture
+def stop_at_version(monkeypatch):
+    """Make the next run stop once, just before or just `after` it publishes a given version."""
+    publish = TableStore._publish
+
+    def arrange(version: int, *, after: bool = False) -> type[Exception]:
+        def publish_or_stop(self, *arguments):
+            if self.version + 1 != version:
+                return publish(self, *arguments)
+            monkeypatch.setattr(TableStore, "_publish", publish)
+            if after:
+                publish(self, *arguments)
+            raise Stopped
+
+        monkeypatch.setattr(TableStore, "_publish", publish_or_stop)
+        return Stopped
+
+    return arrange
