@@ -18,6 +18,7 @@ from hearthcast.operators.targets import CUT_PERCENTS
 from hearthcast.operators.uptake import Uptake
 from hearthcast.plans import exported_sheets, forecasts, publishing, stock_updates, workbook_catalog
 from hearthcast.plans.batches import DEFAULT_BATCHES
+from hearthcast.plans.stored_catalog import stored_studies
 from hearthcast.plans.workbook_run import run_workbooks
 from hearthcast.session import build_session
 from hearthcast.sources import workbooks
@@ -75,13 +76,20 @@ def _parser() -> ArgumentParser:
         command.add_argument("--id-pattern", help="a regular expression for the id in each path")
     for command in (add("gate-sheets", _gate_sheets, tables), add("gate", _gate, tables)):
         command.add_argument("--strict", action="store_true", help="fail on any finding")
-    add("baseline", _baseline, tables)
     scenarios = add("scenarios", _scenarios, tables)
     scenarios.add_argument("--plans", help="a Parquet table to use in place of adoption_plans")
-    add("inventory", _inventory, tables)
-    add("export", _export, tables)
     least_cost = add("least-cost", _least_cost, tables)
     least_cost.add_argument("--cuts", type=int, nargs="+", default=CUT_PERCENTS, metavar="PERCENT")
+    for command in (
+        scenarios,
+        least_cost,
+        add("baseline", _baseline, tables),
+        add("inventory", _inventory, tables),
+        add("export", _export, tables),
+    ):
+        command.add_argument(
+            "--from-catalog", action="store_true", help="the input is a store of ingested workbooks"
+        )
     uptake = add("uptake", _uptake, tables)
     for field in dataclasses.fields(Uptake):
         option = f"--{field.name.replace('_', '-')}"
@@ -99,6 +107,7 @@ def _parser() -> ArgumentParser:
     watching_edits.add_argument(
         "--keep", required=True, choices=["stock", "emissions", "alerts", "activity"]
     )
+    watching_edits.add_argument("--forget-after", help="how long repeats can come, as in '30 days'")
     for command in (watching_files, watching_edits):
         command.add_argument("--files-per-batch", type=int, default=1000)
         command.add_argument("--once", action="store_true", help="stop when nothing is left")
@@ -142,6 +151,8 @@ def _assumptions(args: Namespace) -> Assumptions:
 
 
 def _tables(args: Namespace, store: TableStore) -> Tables:
+    if getattr(args, "from_catalog", False):
+        return stored_studies(TableStore(store.spark, args.input), args.assumptions)
     years = [*SHEET_YEARS, *args.assumptions.years]
     return TableFolder(store.spark, args.input, range(min(years), max(years) + 1))
 
@@ -246,16 +257,16 @@ def _refresh_baseline(args: Namespace, store: TableStore) -> None:
 def _watch_revisions(args: Namespace, store: TableStore) -> None:
     """Follow a stream of cell edits, and keep one kind of table current."""
     edits = stream_table(store.spark, args.inbox, "stock_revisions", args.files_per_batch)
-    tables = _tables(args, store)
+    tables, memory = _tables(args, store), {"forget_after": args.forget_after}
     match args.keep:
         case "stock":
-            writer = revisions.track_latest_stock(edits, store)
+            writer = revisions.track_latest_stock(edits, store, **memory)
         case "emissions":
             writer = revisions.track_zone_emissions(edits, tables, store, args.assumptions)
         case "alerts":
-            writer = revisions.screen_arriving_revisions(edits, tables["stock"], store)
+            writer = revisions.screen_arriving_revisions(edits, tables["stock"], store, **memory)
         case "activity":
-            writer = revisions.track_daily_activity(edits, store, args.assumptions)
+            writer = revisions.track_daily_activity(edits, store, args.assumptions, **memory)
     _follow(writer, args)
 
 

@@ -55,15 +55,21 @@ def product_values(years: range, left: str, right: str) -> list[Column]:
     ]
 
 
-def product_is_empty(years: range, left: str, right: str) -> Column:
-    """A series that tells for each year whether a `product` has no term but zero."""
-    tests = (" = ".join(_product(left, right, year)) for year in years)
-    return F.expr(f"array({', '.join(tests)})")
+def as_series(years: range, name: str, formula: str = "{plus} + {minus}") -> Column:
+    """A SQL formula of a signed sum's two sides, as a series. By default that is its value."""
+    items = (formula.format(plus=f"{name}_plus_{y}", minus=f"{name}_minus_{y}") for y in years)
+    return F.expr(f"array({', '.join(items)})")
 
 
-def as_series(years: range, name: str, side: str) -> Column:
-    """The `plus` or the `minus` side of a signed sum as a series."""
-    return F.expr(f"array({', '.join(f'{name}_{side}_{year}' for year in years)})")
+def finite_total(years: range, name: str) -> Column:
+    """Aggregate: the series of summed values of the rows without an infinity, null without any."""
+    finite_value = "if({plus} - {minus} < double('inf'), {plus} + {minus}, null)"
+    return as_series(years, name, f"sum({finite_value})")
+
+
+def any_is_empty(years: range, name: str) -> Column:
+    """Aggregate: the series of whether some row has no term other than zero."""
+    return as_series(years, name, "bool_or({plus} = {minus})")
 
 
 def _product(left: str, right: str, year: int) -> tuple[str, str]:

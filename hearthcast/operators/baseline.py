@@ -171,6 +171,33 @@ def consumption_rows(
     )
 
 
+def service_inventory(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The finite rows of `fuel_consumption` and their emissions, summed over zones.
+
+    `need` is the finite need of the row's whole service. All zones of a study share their supply,
+    so they are summed before they meet the fuels, and no row per zone and fuel is ever formed.
+    """
+    years, stock = assumptions.years, modelled_stock(tables["stock"], assumptions)
+    needs = (
+        zone_needs(stock, _baseline_scaling(tables, assumptions), years)
+        .groupBy(*SERVICE)
+        .agg(
+            signed.finite_total(years, "need").alias("of_finite_zones"),
+            signed.any_is_empty(years, "need").alias("has_idle_zone"),
+            series.each(years, "sum({0})", "finite_need").alias("need"),
+        )
+    )
+    supply = _supply(tables, years).select(
+        *SERVICE_FUEL,
+        signed.as_series(years, "supply").alias("supply"),
+        signed.as_series(years, "supply", "{plus} = {minus}").alias("is_unused"),
+    )
+    terms = ["supply", "is_unused", "of_finite_zones", "has_idle_zone"]
+    fuel = _sum_of_finite_products(*map(F.col, terms)).alias("consumption_mmbtu")
+    rows = by_year(join_on_labels(needs, supply, SERVICE), years, "need", *terms)
+    return inventory_of(rows.select(*SERVICE_FUEL, "year", "need", fuel), assumptions)
+
+
 def fuel_rates(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The fuel that one unit of stock uses, as two series per zone and fuel.
 
@@ -180,15 +207,14 @@ def fuel_rates(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame
     """
     years, scaling = assumptions.years, _baseline_scaling(tables, assumptions)
     needs = scaling.groupBy(*ZONE, "service_demand").agg(*signed.sums(years, "need"))
-    services = _with_supply(needs, scaling, tables, years).select(
-        *ZONE,
-        "fuel_type",
-        *signed.product_values(years, "need", "supply"),
-        signed.product_is_empty(years, "need", "supply").alias("is_idle"),
-    )
-    return services.groupBy(*ZONE, "fuel_type").agg(
-        series.finite_sums(years).alias("rate"),
-        series.each(years, "bool_or({0})", "is_idle").alias("has_idle_service"),
+    return (
+        salted_join(needs, _supply(tables, years), SERVICE, ["climate_zone"], keys_of_many=scaling)
+        .select(*ZONE, "fuel_type", *signed.product(years, "rate", "need", "supply"))
+        .groupBy(*ZONE, "fuel_type")
+        .agg(
+            signed.finite_total(years, "rate").alias("rate"),
+            signed.any_is_empty(years, "rate").alias("has_idle_service"),
+        )
     )
 
 
@@ -197,11 +223,8 @@ def inventory_of_cells(
 ) -> DataFrame:
     """The inventory, summed over services, of one `stock_value` per zone and horizon year."""
     stock = F.col("stock_value")
-    fuel = (
-        F.when(stock.isNull() | F.isnan(stock) | (stock == 0), 0.0)
-        .when(is_finite(stock), stock * F.col("rate"))
-        .when(F.col("has_idle_service"), 0.0)
-    )
+    is_nothing = stock.isNull() | F.isnan(stock) | (stock == 0)
+    fuel = _sum_of_finite_products(stock, is_nothing, F.col("rate"), F.col("has_idle_service"))
     paired = join_on_labels(rates, cells.select(*ZONE, "year", stock), ZONE)
     consumption = at_year(paired, assumptions.years, "rate", "has_idle_service").select(
         *ZONE, "year", "fuel_type", fuel.alias("consumption_mmbtu")
@@ -209,6 +232,18 @@ def inventory_of_cells(
     return inventory_of(consumption, assumptions)
 
 
+def _sum_of_finite_products(
+    factor: Column, is_nothing: Column, finite_total: Column, any_is_empty: Column
+) -> Column:
+    """One factor times each of many summed rows, adding the finite products; null without any.
+
+    Nothing times infinity is skipped and leaves 0. So an empty factor keeps every row, and an
+    infinite one keeps only the empty rows.
+    """
+    product = factor * finite_total
+    return F.when(is_nothing, 0.0).when(is_finite(factor), product).when(any_is_empty, 0.0)
+
+
 def _baseline_scaling(tables: Tables, assumptions: Assumptions) -> DataFrame:
     return modelled_stock(tables["demand_scaling"], assumptions).where(in_baseline(assumptions))
 
@@ -216,20 +251,20 @@ def _baseline_scaling(tables: Tables, assumptions: Assumptions) -> DataFrame:
 def _fuel_use(
     stock: DataFrame, scaling: DataFrame, tables: Tables, years: range, zone: Sequence[str]
 ) -> DataFrame:
-    supplied = _with_supply(zone_needs(stock, scaling, years, zone), scaling, tables, years)
+    needs, supply = zone_needs(stock, scaling, years, zone), _supply(tables, years)
+    supplied = salted_join(needs, supply, SERVICE, ["climate_zone"], keys_of_many=scaling)
     values = signed.product_values(years, "need", "supply")
     return supplied.select(*zone, "service_demand", "fuel_type", *values, "finite_need")
 
 
-def _with_supply(needs: DataFrame, scaling: DataFrame, tables: Tables, years: range) -> DataFrame:
-    """Each need with the fuels of its service, and their signed sum `supply`: fuel per need."""
+def _supply(tables: Tables, years: range) -> DataFrame:
+    """The signed sum `supply` of each service and fuel: the fuel that one unit of need takes."""
     shares = tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(*signed.sums(years, "share"))
     efficiencies = tables["baseline_efficiency"].groupBy(*SERVICE_FUEL)
     inverses = efficiencies.agg(*signed.inverse_sums(years, "inverse"))
-    supply = join_on_labels(shares, inverses, SERVICE_FUEL).select(
+    return join_on_labels(shares, inverses, SERVICE_FUEL).select(
         *SERVICE_FUEL, *signed.product(years, "supply", "share", "inverse")
     )
-    return salted_join(needs, supply, SERVICE, ["climate_zone"], keys_of_many=scaling)
 
 
 def with_emissions(consumption: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -262,7 +297,7 @@ def emissions_by_factor_set(
     Zones and services are summed away first, so the sets multiply only one row per fuel.
     """
     years = assumptions.years
-    sides = {side: signed.as_series(years, "fuel", side) for side in ("plus", "minus")}
+    sides = {side: signed.as_series(years, "fuel", f"{{{side}}}") for side in ("plus", "minus")}
     fuels = wide.groupBy("study_id", "fuel_type").agg(*signed.sums(years, "fuel"))
     in_sets = _for_each_set(fuels.withColumns(sides), factors, max_inline_sets)
     factored = join_on_labels(in_sets, factors, ["factor_set", "fuel_type"], "left")

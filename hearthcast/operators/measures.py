@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
-from hearthcast.functions.numeric import or_zero
 from hearthcast.operators.adoption import TECHNOLOGY
 from hearthcast.operators.baseline import (
     SERVICE,
-    SERVICE_FUEL,
     emission_factor,
-    fuel_use_with_need,
+    service_inventory,
     study_households,
 )
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.repairs import best_efficiencies
-from hearthcast.operators.years import at_year, by_year
+from hearthcast.operators.years import at_year
 from hearthcast.sources.tables import Tables
 
 MEASURE = [*TECHNOLOGY, "service_demand", "fuel_type"]
@@ -45,23 +43,11 @@ def listed_measures(tables: Tables, years: range) -> DataFrame:
 
 def service_baselines(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The `service_emissions` and the `need` of each service and year that has inventory rows."""
-    years = assumptions.years
-    fuels = (
-        fuel_use_with_need(tables, assumptions)
-        .groupBy(*SERVICE_FUEL)
-        .agg(
-            series.finite_sums(years).alias("fuel"),
-            series.each(years, "sum({0})", "finite_need").alias("need"),
-        )
-        .withColumn("factor", or_zero(emission_factor(assumptions)))
-    )
-    # Every fuel of a service is paired with all of its zones, so each has summed the whole need.
-    services = fuels.groupBy(*SERVICE).agg(
-        series.each(years, "sum({0} * factor)", "fuel").alias("service_emissions"),
-        series.each(years, "max({0})", "need").alias("need"),
+    return (
+        service_inventory(tables, assumptions)
+        .groupBy(*SERVICE, "year")
+        .agg(F.sum("emissions").alias("service_emissions"), F.max("need").alias("need"))
     )
-    rows = by_year(services, years, "service_emissions", "need")
-    return rows.where(F.col("service_emissions").isNotNull())
 
 
 def measure_impacts(

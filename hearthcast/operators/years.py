@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.errors import InputError
+from hearthcast.functions.series import year_column
 
 _YEAR_HEADER = re.compile(r"y?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
 
@@ -78,3 +79,12 @@ def stacked_years(cells: Sequence[tuple[int, Column]], value_name: str) -> Colum
     """Generator: one row of `year` and `value_name` for each year and cell."""
     parts = [part for year, cell in cells for part in (F.lit(year), cell)]
     return F.stack(F.lit(len(cells)), *parts).alias("year", value_name)
+
+
+def pivot_years(
+    long: DataFrame, keys: Sequence[Column | str], value: str, years: range
+) -> DataFrame:
+    """Turn a table with one row per key and year into one with a column for each of `years`."""
+    year, cell = F.col("year"), F.col(value)
+    columns = (F.max(F.when(year == one, cell)).alias(year_column(one)) for one in years)
+    return long.where(year.between(years[0], years[-1])).groupBy(*keys).agg(*columns)

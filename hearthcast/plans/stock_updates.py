@@ -48,10 +48,11 @@ def refresh_baseline(
     """Merge revisions like `merge_revisions`, and return `baseline_totals` by study, year and fuel.
 
     The first run stores the results of the stock as it stands, and the `fuel_rates` that later
-    runs apply; if other inputs or the assumptions change, start a new store. A batch recomputes
-    the `zone_results` of its changed cells only. The totals of their studies and years are then
-    summed afresh rather than adjusted, so that no rounding error builds up.
+    runs apply; if inputs other than stock change, start a new store. A batch recomputes the
+    `zone_results` of its changed cells only. The totals of their studies and years are then summed
+    afresh rather than adjusted, so that no rounding error builds up.
     """
+    store.pin(assumptions)
     if "baseline_totals" not in store:
         with store.commit() as commit:
             commit.replace("fuel_rates", fuel_rates(tables, assumptions))

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions.numeric import or_zero
 from hearthcast.operators import versions
-from hearthcast.operators.catalog import Catalog, long_rows, typed_long_rows
 from hearthcast.operators.findings import OK
-from hearthcast.operators.joins import join_on_labels, tagged_union, union_all
+from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.sheets import cells_with_headers
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
 from hearthcast.plans.screening import Screening, by_file, screen_files
+from hearthcast.plans.stored_catalog import stored_summary, stored_tables
 from hearthcast.sources.scratch import Scratch
-from hearthcast.sources.sheet_specs import ANNUAL_SHEETS
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.workbooks import DecodedFiles, decode_workbooks
 
@@ -37,8 +35,12 @@ def ingest_workbooks(
     All new files are recorded in `files`, and the findings of rejected ones in `quarantine`, in
     the same commit. Running again therefore stores no row twice.
     """
+    store.pin(assumptions)
+    new_files = store.not_yet_in("files", files, "file_id")
+    if "files" in store and new_files.isEmpty():
+        return stored_summary(store)
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        screening = screen_files(store.not_yet_in("files", files, "file_id"), scratch, assumptions)
+        screening = screen_files(new_files, scratch, assumptions)
         commit.append("files", by_file(screening.statuses))
         commit.append("quarantine", by_file(screening.findings))
         for name, rows in stored_tables(screening.accepted_catalog()).items():
@@ -46,50 +48,6 @@ def ingest_workbooks(
     return stored_summary(store)
 
 
-def stored_tables(catalog: Catalog) -> dict[str, DataFrame]:
-    """A catalog as it is stored.
-
-    The model's six annual sheets are typed long tables. `other_sheets` holds further manifest
-    sheets in long form, and `static_sheets` the static ones; both keep their own headers.
-    """
-    tables = {sheet.table: typed_long_rows(catalog, sheet) for sheet in ANNUAL_SHEETS}
-    is_typed = F.col("table_name").isin([sheet.name for sheet in ANNUAL_SHEETS])
-    tables["other_sheets"] = long_rows(catalog.rows.where(F.col("in_catalog") & ~is_typed))
-    tables["static_sheets"] = catalog.rows.where(~F.col("is_annual")).select(
-        "workbook_id",
-        "table_name",
-        "row_no",
-        F.col("id_names").alias("headers"),
-        F.col("id_values").alias("cells"),
-    )
-    return {name: by_file(rows) for name, rows in tables.items()}
-
-
-def stored_summary(store: TableStore) -> DataFrame:
-    """Control totals of what is stored: rows, values, their sum and years, per file and table."""
-    typed = {
-        sheet.name: store.read(sheet.table).select(
-            "file_id", "year", F.col(sheet.value_column).alias("value")
-        )
-        for sheet in ANNUAL_SHEETS
-    }
-    rows = union_all(
-        [
-            tagged_union(typed),
-            store.read("other_sheets").select("file_id", "table_name", "year", "value"),
-            store.read("static_sheets").select("file_id", "table_name"),
-        ]
-    )
-    is_annual = F.min("year").isNotNull()
-    return rows.groupBy("file_id", "table_name").agg(
-        F.count("*").alias("n_rows"),
-        F.when(is_annual, F.count("value")).alias("n_values"),
-        F.when(is_annual, or_zero(F.sum("value"))).alias("value_sum"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
-    )
-
-
 def update_catalog(
     uploads: DataFrame,
     store: TableStore,
@@ -102,13 +60,17 @@ def update_catalog(
     that replaces all tables of its workbooks at once. `files` records every upload with its
     `state`: current, superseded or rejected. Recorded files are skipped when the job runs again.
     """
+    store.pin(assumptions)
+    new_uploads = store.not_yet_in("files", uploads, "file_id")
+    if "files" in store and new_uploads.isEmpty():
+        return
     with Scratch(store.spark) as scratch:
-        new_uploads = store.not_yet_in("files", uploads, "file_id")
         screening = screen_files(new_uploads, scratch, assumptions)
         tables, arrived = stored_tables(screening.catalog), by_file(screening.statuses)
         for batch in arrival_batches(arrived, n_batches):
             _merge_uploads(batch, screening, tables, store)
         if "files" not in store:
+            # Even without any upload, readers should find the tables.
             _merge_uploads(arrived, screening, tables, store)
 
 

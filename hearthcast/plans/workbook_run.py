@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions.numeric import total
+from hearthcast.functions.numeric import or_zero, total
 from hearthcast.operators.adoption import saturation_forecast, scenario_consumption, uniform_plans
 from hearthcast.operators.baseline import fuel_consumption, with_emissions, yearly_emissions
 from hearthcast.operators.catalog import model_tables, table_summary, year_coverage
@@ -27,20 +27,25 @@ def run_workbooks(
     `yearly_emissions`, `scenario_consumption` and `results` in one commit. A file is therefore in
     all of them or in none, and a restart neither loses nor repeats it.
     """
+    store.pin(assumptions)
+    new_files = store.not_yet_in("files", files, "file_id")
+    if "files" in store and new_files.isEmpty():
+        return store.read("results")
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        screening = screen_files(store.not_yet_in("files", files, "file_id"), scratch, assumptions)
-        baseline, scenario = model_workbooks(screening, assumptions)
-        commit.append("baseline_consumption", baseline)
-        commit.append("scenario_consumption", scenario)
-        commit.append("files", by_file(screening.statuses))
+        screening = screen_files(new_files, scratch, assumptions)
+        statuses = by_file(screening.statuses)
+        commit.append("files", statuses)
         commit.append("quarantine", by_file(screening.findings))
         commit.append("table_summary", by_file(table_summary(screening.catalog)))
         commit.append("year_coverage", by_file(year_coverage(screening.catalog)))
 
+        baseline, scenario = model_workbooks(screening, assumptions)
+        commit.append("baseline_consumption", baseline)
+        commit.append("scenario_consumption", scenario)
+
         baseline = commit.written("baseline_consumption")
         commit.append("yearly_emissions", yearly_emissions(baseline, assumptions, by="file_id"))
         scenario = commit.written("scenario_consumption")
-        statuses = by_file(screening.statuses)
         commit.append("results", yearly_results(statuses, baseline, scenario, assumptions))
     return store.read("results")
 
@@ -66,11 +71,11 @@ def yearly_results(
         with_emissions(baseline, assumptions).select("file_id", "year", "emissions"),
         scenario.select("file_id", "year", F.col("consumption_mmbtu").alias("scenario_mmbtu")),
     ]
-    measures = ["emissions", "scenario_mmbtu"]
+    # A scenario row is NaN only where it has summed infinities of both signs, which must show.
+    scenario_fuel = or_zero(F.sum("scenario_mmbtu"))
     results = (
         union_all(terms)
-        .groupBy("file_id", "year")
-        .agg(*(total(name).alias(name) for name in measures))
-        .select("file_id", F.lit(OK).alias("status"), "year", *measures)
+        .groupBy("file_id", F.lit(OK).alias("status"), "year")
+        .agg(total("emissions").alias("emissions"), scenario_fuel.alias("scenario_mmbtu"))
     )
     return union_all([results, rejected(files)])

@@ -8,12 +8,13 @@ from hearthcast.operators import imputation, profiles, repairs, sampling, study_
 from hearthcast.plans.publishing import cluster_zones, publish_long_table
 from hearthcast.sources.sheet_specs import SCALING
 from hearthcast.sources.store import fresh_store
-from hearthcast.sources.tables import TableFolder, read_table
+from hearthcast.sources.tables import TableFolder, read_table, spread_over_cores
 
 
 def unpivot_years(spark: SparkSession, folder: str) -> DataFrame:
     """The scales as a stored long table, with blank cells kept."""
-    wide, store = read_table(spark, folder, SCALING.table), fresh_store(spark, "long-scales")
+    wide = spread_over_cores(read_table(spark, folder, SCALING.table), "study_id", "climate_zone")
+    store = fresh_store(spark, "long-scales")
     return publish_long_table(wide, store, SCALING.table, start_column=6, value_name="scale")
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS
+from hearthcast.operators.baseline import fuel_consumption, yearly_emissions
+from hearthcast.operators.joins import join_on_labels
+from hearthcast.plans.screening import by_file
+from hearthcast.plans.stored_catalog import stored_studies
 from hearthcast.plans.workbook_catalog import diff_versions, update_catalog
 from hearthcast.sources.store import fresh_store
 from hearthcast.sources.workbooks import read_uploads
@@ -25,3 +29,12 @@ def workbook_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline assumptions that changed between successive uploads of each workbook."""
     return diff_versions(read_uploads(spark, folder), fresh_store(spark, "version-diff"))
+
+
+def current_workbook_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly baseline emissions of each workbook's current version, from the stored catalog."""
+    store = fresh_store(spark, "current-catalog")
+    update_catalog(read_uploads(spark, folder), store, n_batches=1)
+    emissions = by_file(yearly_emissions(fuel_consumption(stored_studies(store))))
+    paths = store.read("files").select("file_path", "file_id")
+    return join_on_labels(paths, emissions, ["file_id"])

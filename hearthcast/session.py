@@ -12,6 +12,8 @@ SETTINGS = {
     # One study can hold a large part of a table; its join partitions must always be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many stages turn a small shuffle into a large result, so they should stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A join whose measured partitions are this small is hashed, which saves sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state grows with the number of edits, so it is kept off the heap.

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import csv
 import uuid
-from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,12 @@ from hearthcast.functions.text import has_text
 from hearthcast.operators.joins import union_all
 from hearthcast.operators.years import header_years, sheet_years, stacked_years
 from hearthcast.sources.files import escape_glob
+from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.sheet_specs import HEADERS
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+# Each different header becomes one branch of the plan. More than this suggests headerless files.
+_MAX_LAYOUTS = 200
 
 
 def write_csv_sheet(wide: DataFrame, path: str) -> None:
@@ -50,18 +52,22 @@ def read_csv_sheet(
     The header of every file is checked first, and a wrong one is an `InputError`. Files may cover
     different years; those with the same header are read together.
     """
-    layouts = _files_by_header(spark, folder)
-    if not layouts:
-        raise InputError(f"There is no CSV file with a header in {folder}")
+    first_lines = _first_lines(spark, folder)
+    layouts = first_lines.groupBy("line").agg(F.count("*"), F.min("uri")).take(_MAX_LAYOUTS + 1)
+    if not 1 <= len(layouts) <= _MAX_LAYOUTS:
+        raise InputError(f"{folder} must hold CSV files with 1 to {_MAX_LAYOUTS} different headers")
     parts = []
-    for line, paths in layouts.items():
+    for line, n_files, example in layouts:
         try:
             years = _checked_years(next(csv.reader([line]), []), labels)
         except InputError as error:
-            raise InputError(f"{len(paths)} file(s) such as {min(paths)}: {error}") from None
+            raise InputError(f"{n_files} file(s) such as {unquote(example)}: {error}") from None
+        paths = [folder]
+        if len(layouts) > 1:
+            uris = first_lines.where(F.col("line") == line).select("uri").collect()
+            paths = [escape_glob(unquote(uri)) for (uri,) in uris]
         cells = [StructField(f"cell_{index}", StringType()) for index in range(len(years))]
-        sources = [folder] if len(layouts) == 1 else [escape_glob(path) for path in paths]
-        wide = read_csv_columns(spark, sources, StructType([*labels.fields, *cells]))
+        wide = read_csv_columns(spark, paths, StructType([*labels.fields, *cells]))
         named = [(year, F.col(cell.name)) for year, cell in zip(years, cells)]
         parts.append(wide.select(*labels.names, stacked_years(named, value_name)))
     text = F.col(value_name)
@@ -77,14 +83,13 @@ def _checked_years(headers: list[str], labels: StructType) -> list[int]:
     return header_years(headers, len(expected) + 1)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The paths under each first line. Executors read the lines; only one per file comes back."""
-    lines = (
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `uri` and the first `line` of every file that has one."""
+    position = F.monotonically_increasing_id().alias("position")
+    return checkpoint(
         spark.read.text(folder)
         .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+        .select(F.col("_metadata.file_path").alias("uri"), "value", position)
+        .groupBy("uri")
+        .agg(F.min_by("value", "position").alias("line"))
     )
-    layouts = defaultdict(list)
-    for path, line in lines.groupBy("file_path").agg(F.min_by("value", "position")).collect():
-        layouts[line].append(unquote(path))
-    return layouts

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthcast.assumptions import Assumptions
 from hearthcast.errors import CommitConflict, InputError
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.sources.files import Files, OwnFolder
@@ -52,6 +53,7 @@ class TableStore:
         state = json.loads(self._files.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.last_batch: int = state.get("last_batch", -1)
+        self._assumptions: dict | None = state.get("assumptions")
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
@@ -78,6 +80,14 @@ class TableStore:
             return rows
         return join_on_labels(rows, self.read(name).select(key), [key], "left_anti")
 
+    def pin(self, assumptions: Assumptions) -> None:
+        """Record the assumptions of a job that adds to earlier results, and refuse other ones."""
+        given = asdict(assumptions)
+        if self._assumptions not in (None, given):
+            changed = [name for name in given if given[name] != self._assumptions.get(name)]
+            raise InputError(f"{self.root} holds results for other values of {', '.join(changed)}")
+        self._assumptions = given
+
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Publish all writes of the `with` block together, or none if anything fails."""
@@ -109,6 +119,7 @@ class TableStore:
         state = {
             "version": version,
             "last_batch": last_batch,
+            "assumptions": self._assumptions,
             "tables": {name: asdict(table) for name, table in tables.items()},
         }
         path = f"{self.root}/commits/{version:012d}.json"

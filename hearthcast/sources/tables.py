@@ -103,6 +103,12 @@ def read_table_at(
     return table
 
 
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan before costly work per row, repartitioned only if it has fewer splits than cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 class TableFolder(Tables):
     """The input tables of one folder, each opened when it is first used."""
 

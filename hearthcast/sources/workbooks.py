@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthcast.errors import InputError
 from hearthcast.sources import xlsx
-from hearthcast.sources.tables import read_table
+from hearthcast.sources.tables import read_table, spread_over_cores
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -40,9 +41,10 @@ def read_workbook_folder(
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     empty = listing.join(files.select("uri"), "uri", "left_anti").select("uri", F.lit(b""))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return files.union(empty).select(
-        _file_id(path, id_pattern).alias("file_id"), path.alias("file_path"), "file_bytes"
-    )
+    file_id = _file_id(path, id_pattern).alias("file_id")
+    if clash := listing.groupBy(file_id).count().where(F.col("count") > 1).first():
+        raise InputError(f"{clash['count']} files in {folder} have the id {clash.file_id}")
+    return files.union(empty).select(file_id, path.alias("file_path"), "file_bytes")
 
 
 def stream_workbook_folder(
@@ -75,13 +77,7 @@ def _file_id(path: Column, id_pattern: str | None) -> Column:
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The table `workbook_files`, ready for decoding."""
-    return spread_over_cores(read_table(spark, folder, "workbook_files"))
-
-
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """A scan of files, repartitioned only if it has too few splits to keep every core decoding."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "file_id") if scan.rdd.getNumPartitions() <= cores else scan
+    return spread_over_cores(read_table(spark, folder, "workbook_files"), "file_id")
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from functools import lru_cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -68,7 +67,7 @@ def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator
         return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local(element.tag) == name:
+            if element.tag.endswith(name) and _local(element.tag) == name:
                 yield element
                 element.clear()
 
@@ -114,12 +113,10 @@ def _unescape(text: str) -> str:
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-@lru_cache(maxsize=256)
 def _local(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-@lru_cache(maxsize=1024)
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters.upper():

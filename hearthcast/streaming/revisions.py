@@ -1,7 +1,8 @@
 """Streams of stock edits. Each function returns a writer; start it, or pass it to `catch_up`.
 
-An edit counts however late it is, so there is no watermark. State is one small row per cell or
-day, plus one id per revision where repeats must not count; `session.SETTINGS` keeps it on disk.
+An edit counts however late it is. State is one small row per cell or day, plus one id per revision
+where repeats must not count; `session.SETTINGS` keeps it on disk. The ids are kept for good, unless
+`forget_after`, such as '30 days', says how long after its first delivery a repeat can still come.
 """
 
 from __future__ import annotations
@@ -21,24 +22,33 @@ from hearthcast.sources.tables import Tables
 from hearthcast.streaming.delivery import commit_each_batch
 
 
-def track_latest_stock(revisions: DataFrame, store: TableStore) -> DataStreamWriter:
+def track_latest_stock(
+    revisions: DataFrame, store: TableStore, *, forget_after: str | None = None
+) -> DataStreamWriter:
     """Keep `latest_stock`: the deciding edit of every edited cell, and its number of revisions."""
 
     def write(changed: DataFrame, commit: Commit, _: Scratch) -> None:
         commit.upsert("latest_stock", changed.drop("edited_at"), edits.CELL)
 
-    return commit_each_batch(edits.latest_edits(_once_each(revisions)), store, write)
+    distinct = _once_each(revisions.drop("edit_note"), forget_after)
+    return commit_each_batch(edits.latest_edits(distinct), store, write)
 
 
 def track_daily_activity(
-    revisions: DataFrame, store: TableStore, assumptions: Assumptions = DEFAULTS
+    revisions: DataFrame,
+    store: TableStore,
+    assumptions: Assumptions = DEFAULTS,
+    *,
+    forget_after: str | None = None,
 ) -> DataStreamWriter:
     """Keep `daily_activity`: each study's edits per day. A late edit corrects its own day."""
+    store.pin(assumptions)
 
     def write(changed: DataFrame, commit: Commit, _: Scratch) -> None:
         commit.upsert("daily_activity", changed, ["study_id", "edit_day"])
 
-    return commit_each_batch(edits.daily_activity(_once_each(revisions), assumptions), store, write)
+    distinct = _once_each(revisions.drop("edit_note"), forget_after)
+    return commit_each_batch(edits.daily_activity(distinct, assumptions), store, write)
 
 
 def track_zone_emissions(
@@ -48,6 +58,7 @@ def track_zone_emissions(
 
     The static tables are reduced to `fuel_rates` once per start, not once per batch.
     """
+    store.pin(assumptions)
     with store.commit() as commit:
         commit.replace("fuel_rates", fuel_rates(tables, assumptions))
     rates, key = store.read("fuel_rates"), [*ZONE, "year"]
@@ -71,7 +82,7 @@ def track_zone_emissions(
 
 
 def screen_arriving_revisions(
-    revisions: DataFrame, stock: DataFrame, store: TableStore
+    revisions: DataFrame, stock: DataFrame, store: TableStore, *, forget_after: str | None = None
 ) -> DataStreamWriter:
     """Append each revision once: to `alerts` if it is doubtful, otherwise to `passed_revisions`."""
     with store.commit() as commit:
@@ -84,9 +95,16 @@ def screen_arriving_revisions(
         is_doubtful = F.col("problem").isNotNull()
         commit.route(screened, is_doubtful, into="alerts", otherwise="passed_revisions")
 
-    return commit_each_batch(revisions.dropDuplicates(["revision_id"]), store, write)
+    return commit_each_batch(_once_each(revisions, forget_after), store, write)
 
 
-def _once_each(revisions: DataFrame) -> DataFrame:
-    """Each revision once, without the long notes that would otherwise be shuffled along."""
-    return revisions.drop("edit_note").dropDuplicates(["revision_id"])
+def _once_each(revisions: DataFrame, forget_after: str | None) -> DataFrame:
+    if forget_after is None:
+        return revisions.dropDuplicates(["revision_id"])
+    # The watermark follows the time of processing, so no revision is ever too late for it.
+    return (
+        revisions.withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", forget_after)
+        .dropDuplicatesWithinWatermark(["revision_id"])
+        .drop("seen_at")
+    )

@@ -14,7 +14,7 @@ from hearthcast.plans.screening import by_file, screen_files
 from hearthcast.plans.workbook_run import model_workbooks, yearly_results
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import Commit, TableStore
-from hearthcast.sources.workbooks import spread_over_cores
+from hearthcast.sources.tables import spread_over_cores
 from hearthcast.streaming.delivery import commit_each_batch
 
 
@@ -27,9 +27,11 @@ def take_in_workbooks(
     rebuilt from all of its recorded files, so an older version that arrives late changes only the
     counts. The stream itself holds no state.
     """
+    store.pin(assumptions)
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        new_files = store.not_yet_in("files", spread_over_cores(batch), "file_id")
+        delivered = spread_over_cores(batch, "file_id").dropDuplicates(["file_id"])
+        new_files = store.not_yet_in("files", delivered, "file_id")
         screening = screen_files(new_files, scratch, assumptions)
         commit.append("quarantine", by_file(screening.findings))
 

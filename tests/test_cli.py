@@ -53,7 +53,6 @@ def test_scenarios_take_other_plans(run, tmp_path):
         ("inventory", "emissions_inventory", 12),
         ("least-cost --cuts 5 99", "chosen_shares", 1),
         ("uptake --sales-share 0.8", "adoption_paths", 18),
-        ("ingest-workbooks", "stock", 21),
         ("update-catalog", "stock", 21),
         ("merge-revisions", "stock_cells", 12),
         ("refresh-baseline --batches 1", "baseline_totals", 12),
@@ -64,6 +63,13 @@ def test_job_publishes_its_table(run, command, table, n_rows):
     assert run(*command.split()).read(table).count() == n_rows
 
 
+def test_scenarios_run_on_ingested_workbooks(spark, run, tmp_path):
+    catalog, output = run("ingest-workbooks").root, str(tmp_path / "scenarios")
+    assert main(["scenarios", catalog, output, "--from-catalog"]) == 0
+    fuel = TableStore(spark, output).read("scenario_consumption").groupBy("year")
+    assert_rows(fuel.sum("consumption_mmbtu"), list(zip(builders.YEARS, builders.SCENARIO_MMBTU)))
+
+
 def test_a_stream_of_edits_can_be_run_once(run, inputs):
     inbox = inputs / "stock_revisions.parquet"
     store = run("watch-revisions", "--inbox", inbox, "--keep", "alerts", "--once")

@@ -71,6 +71,13 @@ def test_latest_stock(run_with_a_stop):
     )
 
 
+def test_a_limited_memory_still_drops_repeats_and_keeps_late_edits(store, deliver):
+    stream = deliver("stock_revisions", DELIVERIES)
+    catch_up(revisions.track_latest_stock(stream, store, forget_after="1 hour"))
+    counts = store.read("latest_stock").select("revision_id", "n_revisions")
+    assert_rows(counts, [(1, 1), (3, 3), (4, 1)])
+
+
 def test_daily_activity_counts_utc_days_in_any_time_zone(spark, run_with_a_stop):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
@@ -101,7 +108,7 @@ def test_workbook_intake(spark, store, deliver, stop_at_version):
     newest = upload(1, "plan", saved=5, received=5, content=xlsx(builders.scaled_workbook(2)))
     late = upload(2, "plan", saved=1, received=9, content=xlsx(builders.workbook()))
     broken = [upload(3, "plan", 7, 9, b""), upload(4, "other", 7, 9, b"no workbook")]
-    stream = deliver("workbook_files", [[newest], [newest, late, *broken]])
+    stream = deliver("workbook_files", [[newest, newest], [newest, late, *broken]])
     stop_at_version(1, after=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         catch_up(take_in_workbooks(stream, store))

@@ -3,6 +3,7 @@
 import pytest
 
 from hearthcast import Assumptions
+from hearthcast.errors import InputError
 from hearthcast.plans import workbook_catalog
 from hearthcast.plans.workbook_run import run_workbooks
 from hearthcast.queries import uploads
@@ -44,9 +45,9 @@ def results_of(file_id, factor=1):
 def test_a_folder_runs_to_results_and_a_restart_takes_only_new_files(
     spark, inbox, store, stop_at_version
 ):
-    def run():
+    def run(**assumptions):
         files = read_workbook_folder(spark, str(inbox), ID_IN_NAME)
-        return run_workbooks(files, TableStore(spark, store.root))
+        return run_workbooks(files, TableStore(spark, store.root), Assumptions(**assumptions))
 
     refused = [(2, "share_sum"), (3, "unreadable"), (4, "unreadable")]
     first = results_of(1) + [(*file, None, None, None) for file in refused]
@@ -57,6 +58,9 @@ def test_a_folder_runs_to_results_and_a_restart_takes_only_new_files(
         run()
     assert_rows(TableStore(spark, store.root).read("results"), first)
     assert_rows(run(), first + results_of(5, factor=2))
+    assert_rows(run(), first + results_of(5, factor=2))
+    with pytest.raises(InputError, match="other values of last_year"):
+        run(last_year=2029)
 
     read = TableStore(spark, store.root).read
     assert read("files").where("file_id = 1").first().file_path.endswith("box+1/Évr 100%/1.xlsx")
@@ -115,6 +119,19 @@ def test_version_differences_equal_brute_force(spark, folder):
     assert_rows(uploads.workbook_version_diff(spark, folder), Uploads(folder).differences())
 
 
+def test_the_model_runs_on_the_stored_catalog(spark, hostile_folder, expected):
+    paths = {file: path for path, file, *_ in expected.current_stock()}
+    yearly = [(paths.get(file), file, year, e) for file, _, year, e, _ in expected.results()]
+    emitting = uploads.current_workbook_emissions(spark, hostile_folder).where("emissions != 0")
+    assert_rows(emitting, [row for row in yearly if row[0] is not None and row[3] != 0])
+
+
+def test_two_files_with_one_id_are_refused(spark, inbox):
+    (inbox / "copy of 2.xlsx").write_bytes(b"")
+    with pytest.raises(InputError, match="2 files .* have the id 2"):
+        read_workbook_folder(spark, str(inbox), ID_IN_NAME)
+
+
 def test_a_newer_version_replaces_all_tables_and_nothing_else_does(spark, store, stop_at_version):
     older, newer = workbook(), builders.scaled_workbook(2)
     older["Prices"] = [["Fuel", 2025], ["Wood", 1]]
