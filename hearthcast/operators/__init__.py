@@ -1 +1,9 @@
-"""Transformations from DataFrames to DataFrames: reshaping, checks and the model itself."""
+"""Transformations from DataFrames to DataFrames.
+
+Building blocks:  keys, joins, years, running, findings
+Workbooks:        sheets, catalog, workbook_checks, versions
+Typed sheets:     study_checks, outliers, repairs, revisions
+The model:        baseline, emissions, adoption, uptake
+On its results:   reports, measures, scenarios, targets
+Statistics:       profiles, trends, sampling, clusters, imputation
+"""

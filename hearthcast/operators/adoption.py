@@ -18,25 +18,21 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series, signed, tallies
-from hearthcast.functions.numeric import ieee_divide, is_finite, or_zero, total
+from hearthcast.functions.numeric import finite, ieee_divide, or_zero, total
 from hearthcast.operators.baseline import (
     PAIR,
-    SERVICE,
-    SERVICE_FUEL,
-    ZONE,
     consumption_rows,
-    emission_factor,
     modelled_stock,
     stock_with_scales,
     summed_stock_with_scales,
     zone_needs,
 )
+from hearthcast.operators.emissions import emission_factor
 from hearthcast.operators.joins import join_on_labels, salted_left_join
+from hearthcast.operators.keys import SCENARIO, SERVICE, SERVICE_FUEL, TECHNOLOGY, ZONE
 from hearthcast.operators.years import by_year
 from hearthcast.sources.tables import Tables
 
-SCENARIO = ["study_id", "scenario_id"]
-TECHNOLOGY = ["study_id", "technology"]
 _FORECAST = [*SCENARIO, "technology", "year", "sector", "service_demand", "fuel_type", "saturation"]
 
 
@@ -136,12 +132,9 @@ def scenario_emissions(tables: Tables, assumptions: Assumptions = DEFAULTS) -> D
     They sum the finite rows of `tech_energy_input`, and `n_skipped` counts the others. Those rows
     are never formed: zones are tallied once per study, whatever the number of scenarios.
     """
-    plans = tables["adoption_plans"].groupBy(*SCENARIO, "technology")
-    rates = plans.agg(tallies.of_column("annual_increase").alias("rate"))
-    increase = F.col("rate").withField("total", F.col("rate.total") * years_elapsed(assumptions))
     return (
-        _in_markets(rates, tables, assumptions)
-        .withColumn("saturation", tallies.of_sums("starting_share", increase))
+        _in_markets(_rate_tallies(tables), tables, assumptions)
+        .withColumn("saturation", _saturation_tally(assumptions))
         .withColumn("fuel", tallies.of_products("saturation", "whole_market"))
         .groupBy(*SCENARIO, "year")
         .agg(
@@ -185,18 +178,23 @@ def adoption_rate_sweep(
     )
 
 
-def saturation_overflows(forecast: DataFrame) -> DataFrame:
-    """The services whose planned shares together exceed the whole market, or singly go negative.
+def saturation_overflows(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The services whose finite forecast shares together exceed the market, or singly go negative.
 
     Shares are rounded to nine decimals, so that a plan that lands exactly on 0 or 1 passes.
     """
+    shares = _starting_tallies(tables, assumptions)
+    planned = join_on_labels(_rate_tallies(tables), shares, TECHNOLOGY)
+    elapsed = years_elapsed(assumptions)
+    least_increase = F.least(F.col("rates.low") * elapsed, F.col("rates.high") * elapsed)
     return (
-        forecast.where(is_finite("saturation"))
+        by_year(planned, assumptions.years)
+        .withColumn("saturation", _saturation_tally(assumptions))
         .groupBy(*SCENARIO, "service_demand", "year")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.round(F.sum("saturation"), 9).alias("total_saturation"),
-            F.round(F.min("saturation"), 9).alias("min_saturation"),
+            F.sum("saturation.n_finite").alias("n_rows"),
+            F.round(F.sum("saturation.total"), 9).alias("total_saturation"),
+            F.round(F.min(F.col("least_share") + least_increase), 9).alias("min_saturation"),
         )
         .where((F.col("total_saturation") > 1) | (F.col("min_saturation") < 0))
     )
@@ -229,21 +227,46 @@ def _with_saturation(planned: DataFrame, assumptions: Assumptions, *yearly: str)
     return rows.withColumn("saturation", F.col("starting_share") + increase)
 
 
+def _finite_range(value: str) -> Column:
+    return F.struct(F.min(finite(value)).alias("low"), F.max(finite(value)).alias("high"))
+
+
+def _rate_tallies(tables: Tables) -> DataFrame:
+    """The tally `rate` and the range `rates` of each scenario's plans for one technology."""
+    plans = tables["adoption_plans"].groupBy(*SCENARIO, "technology")
+    return plans.agg(
+        tallies.of_column("annual_increase").alias("rate"),
+        _finite_range("annual_increase").alias("rates"),
+    )
+
+
 def _starting_tallies(tables: Tables, assumptions: Assumptions) -> DataFrame:
-    """The tally `starting_share` of each technology, service and fuel."""
-    saturations = tables["tech_characteristics"].groupBy(*SERVICE_FUEL, "technology")
-    shares = _base_year_mix(tables, assumptions).groupBy(*SERVICE_FUEL)
-    return join_on_labels(
-        saturations.agg(tallies.of_column("starting_saturation").alias("saturation")),
-        shares.agg(tallies.of_column("share").alias("share")),
-        SERVICE_FUEL,
-    ).select(
+    """The tally `starting_share` and the `least_share` of each technology, service and fuel."""
+    listed = tables["tech_characteristics"].groupBy(*SERVICE_FUEL, "technology")
+    saturations = listed.agg(
+        tallies.of_column("starting_saturation").alias("saturation"),
+        _finite_range("starting_saturation").alias("saturations"),
+    )
+    mix = _base_year_mix(tables, assumptions).groupBy(*SERVICE_FUEL)
+    shares = mix.agg(
+        tallies.of_column("share").alias("share"), _finite_range("share").alias("shares")
+    )
+    ends = ["low", "high"]
+    corners = (F.col("saturations")[a] * F.col("shares")[b] for a in ends for b in ends)
+    return join_on_labels(saturations, shares, SERVICE_FUEL).select(
         *SERVICE_FUEL,
         "technology",
         tallies.of_products("saturation", "share").alias("starting_share"),
+        F.least(*corners).alias("least_share"),
     )
 
 
+def _saturation_tally(assumptions: Assumptions) -> Column:
+    """The tally of a year's saturations, from the tallies `starting_share` and `rate`."""
+    increase = F.col("rate").withField("total", F.col("rate.total") * years_elapsed(assumptions))
+    return tallies.of_sums("starting_share", increase)
+
+
 def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumptions) -> DataFrame:
     """Spread rows that name a technology over its services, fuels and years, with two tallies.
 

@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series, signed
-from hearthcast.functions.numeric import is_finite, look_up, or_zero, total
+from hearthcast.functions.numeric import is_finite
+from hearthcast.operators.emissions import inventory_of
 from hearthcast.operators.joins import join_on_labels, salted_join
-from hearthcast.operators.running import over_earlier_rows
+from hearthcast.operators.keys import SERVICE, SERVICE_FUEL, ZONE
 from hearthcast.operators.years import at_year, by_year
 from hearthcast.sources.tables import Tables
 
-ZONE = ["study_id", "climate_zone"]
-SERVICE = ["study_id", "service_demand"]
-SERVICE_FUEL = [*SERVICE, "fuel_type"]
 # What tells apart the rows of `stock_with_scales` within one service.
 PAIR = ["climate_zone", "demand", "stock", "scale"]
 
-MAX_INLINE_FACTOR_SETS = 1000
-
 
 def modelled_stock(table: DataFrame, assumptions: Assumptions) -> DataFrame:
     """The rows of the stock type that is modelled."""
@@ -42,11 +38,6 @@ def in_baseline(assumptions: Assumptions) -> Column:
     return F.col("demand") != assumptions.excluded_demand
 
 
-def emission_factor(assumptions: Assumptions) -> Column:
-    """The factor of a row's `fuel_type`, null if the fuel has none."""
-    return look_up(assumptions.emission_factors, "fuel_type")
-
-
 def stock_with_scales(tables: Tables, assumptions: Assumptions) -> DataFrame:
     """Each pair of a stock row and a scaling row of its zone, with series `stock` and `scale`."""
     cells = series.cells(assumptions.years)
@@ -80,7 +71,7 @@ def summed_stock_with_scales(
 
 
 def zone_needs(
-    stock: DataFrame, scaling: DataFrame, years: range, zone: Sequence[str] = tuple(ZONE)
+    stock: DataFrame, scaling: DataFrame, years: range, zone: Sequence[str] = ZONE
 ) -> DataFrame:
     """The signed sum `need` of each zone and service.
 
@@ -161,9 +152,7 @@ def fuel_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Dat
     return consumption_rows(fuel_use(tables, assumptions), assumptions.years)
 
 
-def consumption_rows(
-    wide: DataFrame, years: range, place: Sequence[str] = tuple(ZONE)
-) -> DataFrame:
+def consumption_rows(wide: DataFrame, years: range, place: Sequence[str] = ZONE) -> DataFrame:
     """Fuel use with one column per year, as rows of `year` and `consumption_mmbtu`."""
     cells = wide.withColumn("consumption_mmbtu", series.cells(years))
     return by_year(cells, years, "consumption_mmbtu").select(
@@ -265,59 +254,3 @@ def _supply(tables: Tables, years: range) -> DataFrame:
     return join_on_labels(shares, inverses, SERVICE_FUEL).select(
         *SERVICE_FUEL, *signed.product(years, "supply", "share", "inverse")
     )
-
-
-def with_emissions(consumption: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """Add `emissions` to rows of fuel use; 0 for a fuel without a factor."""
-    emissions = F.col("consumption_mmbtu") * emission_factor(assumptions)
-    return consumption.withColumn("emissions", or_zero(emissions))
-
-
-def inventory_of(consumption: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """The rows of fuel use that reports can add up, which are the finite ones, with emissions."""
-    return with_emissions(consumption.where(is_finite("consumption_mmbtu")), assumptions)
-
-
-def yearly_emissions(
-    consumption: DataFrame, assumptions: Assumptions = DEFAULTS, by: str = "study_id"
-) -> DataFrame:
-    """Each study's emissions per year. Infinite fuel use stays visible as infinite emissions."""
-    rows = with_emissions(consumption, assumptions)
-    return rows.groupBy(by, "year").agg(total("emissions").alias("emissions"))
-
-
-def emissions_by_factor_set(
-    wide: DataFrame,
-    factors: DataFrame,
-    assumptions: Assumptions = DEFAULTS,
-    max_inline_sets: int = MAX_INLINE_FACTOR_SETS,
-) -> DataFrame:
-    """The yearly emissions of `fuel_use` under every set of factors, and the fuel it misses.
-
-    Zones and services are summed away first, so the sets multiply only one row per fuel.
-    """
-    years = assumptions.years
-    sides = {side: signed.as_series(years, "fuel", f"{{{side}}}") for side in ("plus", "minus")}
-    fuels = wide.groupBy("study_id", "fuel_type").agg(*signed.sums(years, "fuel"))
-    in_sets = _for_each_set(fuels.withColumns(sides), factors, max_inline_sets)
-    factored = join_on_labels(in_sets, factors, ["factor_set", "fuel_type"], "left")
-    plus, minus, factor = F.col("plus"), F.col("minus"), F.col("emissions_factor")
-    return (
-        by_year(factored, years, *sides)
-        .groupBy("study_id", "factor_set", "year")
-        .agg(
-            (total(plus * factor) + total(minus * factor)).alias("emissions"),
-            or_zero(F.sum(F.when(factor.isNull(), plus + minus))).alias("unfactored_mmbtu"),
-        )
-    )
-
-
-def _for_each_set(rows: DataFrame, factors: DataFrame, max_inline_sets: int) -> DataFrame:
-    """Repeat the rows for every `factor_set`: by name if the sets are few, else by number."""
-    sets = factors.select("factor_set").distinct()
-    names = [row.factor_set for row in sets.limit(max_inline_sets + 1).collect()]
-    if len(names) <= max_inline_sets:
-        return rows.withColumn("factor_set", F.explode(F.lit(names).cast("array<string>")))
-    numbered = over_earlier_rows(sets, [], ["factor_set"], set_no=(F.sum, F.lit(1))).fillna(0)
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(numbered.count() - 1)))
-    return join_on_labels(rows.withColumn("set_no", numbers), numbered, ["set_no"]).drop("set_no")

@@ -16,7 +16,7 @@ from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.functions.numeric import null_or_outside
 from hearthcast.functions.series import year_column
 from hearthcast.functions.text import normalize_name, not_among, to_integer, to_number, trim_cell
-from hearthcast.operators.joins import join_on_labels, union_all
+from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.sheets import (
     SHEET,
     cell_at,
@@ -98,7 +98,7 @@ def table_layouts(entries: DataFrame, outlines: DataFrame) -> DataFrame:
     `years` the years of the remaining columns. A static sheet takes the place of an annual table
     of the same name, which then loads but is not `in_catalog`.
     """
-    start, width = F.col("yr_start_col"), F.col("width")
+    start, width, is_annual = F.col("yr_start_col"), F.col("width"), F.col("is_annual")
     year_headers = F.slice("header", start, width)
     problem = (
         F.when(width.isNull(), "no_sheet")
@@ -107,22 +107,27 @@ def table_layouts(entries: DataFrame, outlines: DataFrame) -> DataFrame:
         .when(F.exists(year_headers, is_no_year), "out_of_range")
     )
     is_sound = F.col("problem").isNull()
-    annual = (
-        join_on_labels(entries.drop("row_no"), outlines, SHEET, "left")
-        .withColumns({"problem": problem, "is_annual": F.lit(True)})
+    is_alone = F.count("*").over(Window.partitionBy(*TABLE)) == 1
+    id_names = F.when(~is_annual, F.col("header")).when(is_sound, F.slice("header", 1, start - 1))
+    return (
+        entries.join(outlines, SHEET, "full")
+        .withColumn("is_annual", F.col("row_no").isNotNull())
+        .where(is_annual | F.col("sheet_name").isin(specs.STATIC_SHEETS))
         .withColumns(
             {
-                "id_names": F.when(is_sound, F.slice("header", 1, start - 1)),
-                "years": F.when(is_sound, F.transform(year_headers, to_integer)),
+                "table_name": F.coalesce("table_name", "sheet_name"),
+                "problem": F.when(is_annual, problem),
             }
         )
+        .withColumns(
+            {
+                "id_names": id_names,
+                "years": F.when(is_annual & is_sound, F.transform(year_headers, to_integer)),
+                "in_catalog": is_sound & (is_alone | ~is_annual),
+            }
+        )
+        .drop("row_no")
     )
-    static = outlines.where(F.col("sheet_name").isin(specs.STATIC_SHEETS)).withColumns(
-        {"table_name": F.col("sheet_name"), "is_annual": F.lit(False), "id_names": F.col("header")}
-    )
-    is_alone = F.count("*").over(Window.partitionBy(*TABLE)) == 1
-    in_catalog = is_sound & (is_alone | ~F.col("is_annual"))
-    return union_all([annual, static]).withColumn("in_catalog", in_catalog)
 
 
 def table_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import is_positive, or_zero
 from hearthcast.functions.series import year_column
-from hearthcast.operators.baseline import ZONE, modelled_stock
+from hearthcast.operators.baseline import modelled_stock
+from hearthcast.operators.keys import ZONE
 from hearthcast.sources.tables import Tables
 
 # The services that make up an archetype, by the name of their share.

@@ -20,8 +20,9 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import or_zero, positive
 from hearthcast.functions.series import year_column
 from hearthcast.operators import gaussian
-from hearthcast.operators.baseline import ZONE, modelled_stock
+from hearthcast.operators.baseline import modelled_stock
 from hearthcast.operators.joins import count_by, join_on_labels, union_all
+from hearthcast.operators.keys import ZONE
 from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.tables import Tables
 

@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
-from hearthcast.operators.adoption import TECHNOLOGY
-from hearthcast.operators.baseline import (
-    SERVICE,
-    emission_factor,
-    service_inventory,
-    study_households,
-)
+from hearthcast.operators.baseline import service_inventory, study_households
+from hearthcast.operators.emissions import emission_factor
 from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.keys import MEASURE, SERVICE, TECHNOLOGY
 from hearthcast.operators.repairs import best_efficiencies
 from hearthcast.operators.years import at_year
 from hearthcast.sources.tables import Tables
 
-MEASURE = [*TECHNOLOGY, "service_demand", "fuel_type"]
 PER_HOUSEHOLD = "each"
 # A saving below this part of its service's emissions is taken for rounding noise.
 _LEAST_SAVING = 1e-6

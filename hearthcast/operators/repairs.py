@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_positive
-from hearthcast.operators.adoption import TECHNOLOGY
-from hearthcast.operators.baseline import SERVICE, SERVICE_FUEL
 from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.keys import SERVICE, SERVICE_FUEL, TECHNOLOGY
 from hearthcast.operators.years import at_year, by_year, sheet_years
 from hearthcast.sources.tables import Tables
 

@@ -13,10 +13,9 @@ from hearthcast.assumptions import DEFAULTS, MAX_YEAR, MIN_YEAR, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_finite, null_or_outside
 from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.keys import CELL, STOCK_SERIES
 from hearthcast.operators.years import sheet_years, year_list
 
-STOCK_SERIES = ["study_id", "stock_name", "climate_zone"]
-CELL = [*STOCK_SERIES, "year"]
 EDIT_ORDER = ["edited_at", "revision_id"]
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import or_zero
-from hearthcast.operators.baseline import ZONE, fuel_use, modelled_stock
+from hearthcast.operators.baseline import fuel_use, modelled_stock
 from hearthcast.operators.joins import join_on_labels, union_all
+from hearthcast.operators.keys import ZONE
 from hearthcast.operators.reports import zone_emissions
 from hearthcast.operators.years import by_year
 from hearthcast.sources.scratch import checkpoint

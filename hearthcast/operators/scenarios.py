@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import finite, or_zero, positive
-from hearthcast.operators.adoption import SCENARIO, TECHNOLOGY, adoption_ramp
-from hearthcast.operators.baseline import SERVICE, ZONE, fuel_use_with_need, study_households
+from hearthcast.operators.adoption import adoption_ramp
+from hearthcast.operators.baseline import fuel_use_with_need, study_households
 from hearthcast.operators.joins import join_on_labels, salted_join, union_all
+from hearthcast.operators.keys import SCENARIO, SERVICE, TECHNOLOGY, ZONE
 from hearthcast.operators.measures import listed_measures, measure_impacts, saving, unit_prices
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import at_year, by_year

@@ -15,8 +15,6 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_finite, outside_tolerance
 from hearthcast.functions.text import fold_label, listed
-from hearthcast.operators.adoption import SCENARIO, TECHNOLOGY
-from hearthcast.operators.baseline import SERVICE, ZONE
 from hearthcast.operators.findings import first_failed, only_accepted, rank_among
 from hearthcast.operators.joins import (
     ambiguous_matches,
@@ -25,6 +23,7 @@ from hearthcast.operators.joins import (
     tagged_union,
     union_all,
 )
+from hearthcast.operators.keys import SCENARIO, SERVICE, TECHNOLOGY, ZONE
 from hearthcast.operators.years import by_year
 from hearthcast.sources.tables import ANNUAL_TABLES, LABELS, Tables
 

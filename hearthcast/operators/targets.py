@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import or_zero
-from hearthcast.operators.adoption import SCENARIO
-from hearthcast.operators.baseline import SERVICE
 from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.keys import SCENARIO, SERVICE
 from hearthcast.operators.measures import priced_savings, saves_emissions, saving
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.scenarios import planned_measures, study_baselines

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_finite, is_positive
-from hearthcast.operators.revisions import STOCK_SERIES
+from hearthcast.operators.keys import STOCK_SERIES
 from hearthcast.operators.years import by_year, sheet_years
 from hearthcast.sources.tables import Tables
 

@@ -22,11 +22,10 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import finite, or_zero, positive
 from hearthcast.functions.series import year_column
 from hearthcast.functions.text import to_number
-from hearthcast.operators.adoption import TECHNOLOGY
-from hearthcast.operators.baseline import SERVICE_FUEL, study_households
+from hearthcast.operators.baseline import study_households
 from hearthcast.operators.catalog import Catalog, typed_static_rows
 from hearthcast.operators.joins import join_on_labels
-from hearthcast.operators.measures import MEASURE
+from hearthcast.operators.keys import MEASURE, SERVICE_FUEL, TECHNOLOGY
 from hearthcast.operators.years import year_list
 from hearthcast.sources.sheet_specs import TURNOVER_SHEET
 from hearthcast.sources.tables import Tables

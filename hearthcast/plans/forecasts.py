@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.text import listed
 from hearthcast.operators import study_checks, targets
-from hearthcast.operators.adoption import SCENARIO, saturation_forecast, scenario_consumption
-from hearthcast.operators.baseline import fuel_consumption, yearly_emissions
+from hearthcast.operators.adoption import saturation_forecast, scenario_consumption
+from hearthcast.operators.baseline import fuel_consumption
+from hearthcast.operators.emissions import yearly_emissions
 from hearthcast.operators.findings import OK, stop_on_findings
 from hearthcast.operators.joins import join_on_labels, union_all
+from hearthcast.operators.keys import SCENARIO
 from hearthcast.operators.measures import measure_table, service_baselines
 from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.store import Commit, TableStore

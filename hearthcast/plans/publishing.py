@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import is_finite
 from hearthcast.operators import clusters
-from hearthcast.operators.baseline import consumption_rows, fuel_use, inventory_of
+from hearthcast.operators.baseline import consumption_rows, fuel_use
+from hearthcast.operators.emissions import inventory_of
 from hearthcast.operators.years import unpivot_years
 from hearthcast.sources.csv_sheets import read_csv_columns, read_csv_sheet, write_csv_sheet
 from hearthcast.sources.scratch import Scratch, checkpoint

@@ -44,7 +44,7 @@ def screen_sheets(
 ) -> Screening:
     """Check workbooks that arrive as exported sheet rows."""
     catalog = load_catalog(sheet_rows, scratch.keep)
-    findings = scratch.keep(workbook_findings(catalog, assumptions))
+    findings = scratch.keep(_in_few_files(workbook_findings(catalog, assumptions)))
     statuses = workbook_statuses(catalog.outlines, findings)
     return Screening(catalog, statuses, decisive_findings(findings, statuses))
 
@@ -61,13 +61,19 @@ def screen_files(
         F.format_string("The file is no XLSX workbook (%s)", "error").alias("message"),
     )
     catalog = load_catalog(decoded.sheet_rows, scratch.keep)
-    findings = scratch.keep(union_all([workbook_findings(catalog, assumptions), unreadable]))
+    all_findings = union_all([workbook_findings(catalog, assumptions), unreadable])
+    findings = scratch.keep(_in_few_files(all_findings))
     statuses = scratch.keep(
         join_on_labels(uploads.drop("error"), workbook_statuses(uploads, findings), ["workbook_id"])
     )
     return Screening(catalog, statuses, decisive_findings(findings, statuses))
 
 
+def _in_few_files(findings: DataFrame) -> DataFrame:
+    """Findings are rare but come from many tasks, each of which would write a tiny file."""
+    return findings.hint("rebalance")
+
+
 def by_file(rows: DataFrame) -> DataFrame:
     """Rows of workbooks or of their studies, under the name `file_id` that outputs use."""
     return rows.withColumnsRenamed({"workbook_id": "file_id", "study_id": "file_id"})

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.errors import InputError
 from hearthcast.operators import revisions as edits
-from hearthcast.operators.baseline import ZONE, fuel_rates, inventory_of_cells
+from hearthcast.operators.baseline import fuel_rates, inventory_of_cells
 from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.operators.reports import summed_measures
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
 from hearthcast.sources.store import Commit, TableStore
@@ -72,7 +73,7 @@ def _new_revisions(tables: Tables, store: TableStore) -> DataFrame:
 
 def _merge_batch(commit: Commit, batch: DataFrame) -> None:
     changes = edits.effective_edits(batch, commit.read("stock_cells"))
-    commit.upsert("stock_cells", changes, edits.CELL)
+    commit.upsert("stock_cells", changes, CELL)
     commit.append("quarantine", batch.where(edits.has_bad_year()).distinct())
     commit.append("applied_revisions", batch.select("revision_id").distinct())
 

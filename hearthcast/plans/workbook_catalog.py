@@ -66,16 +66,16 @@ def update_catalog(
         return
     with Scratch(store.spark) as scratch:
         screening = screen_files(new_uploads, scratch, assumptions)
-        tables, arrived = stored_tables(screening.catalog), by_file(screening.statuses)
+        arrived = by_file(screening.statuses)
         for batch in arrival_batches(arrived, n_batches):
-            _merge_uploads(batch, screening, tables, store)
+            _merge_uploads(batch, screening, store, scratch)
         if "files" not in store:
             # Even without any upload, readers should find the tables.
-            _merge_uploads(arrived, screening, tables, store)
+            _merge_uploads(arrived, screening, store, scratch)
 
 
 def _merge_uploads(
-    batch: DataFrame, screening: Screening, tables: dict[str, DataFrame], store: TableStore
+    batch: DataFrame, screening: Screening, store: TableStore, scratch: Scratch
 ) -> None:
     contenders = batch
     if "files" in store:
@@ -95,10 +95,9 @@ def _merge_uploads(
         findings = by_file(screening.findings)
         commit.append("quarantine", join_on_labels(findings, in_batch, ["file_id"], "left_semi"))
         current = commit.written("files").where(F.col("state") == "current")
-        promoted = join_on_labels(current, in_batch, ["file_id"], "left_semi").select(
-            "file_id", "file_path"
-        )
-        for name, rows in tables.items():
+        new_holders = join_on_labels(current, in_batch, ["file_id"], "left_semi")
+        promoted = scratch.keep(new_holders.select("file_id", "file_path"))
+        for name, rows in stored_tables(screening.catalog).items():
             newer = join_on_labels(rows, promoted, ["file_id"])
             commit.upsert(name, newer, ["file_path"], clearing=promoted)
 

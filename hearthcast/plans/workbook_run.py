@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import or_zero, total
 from hearthcast.operators.adoption import saturation_forecast, scenario_consumption, uniform_plans
-from hearthcast.operators.baseline import fuel_consumption, with_emissions, yearly_emissions
+from hearthcast.operators.baseline import fuel_consumption
 from hearthcast.operators.catalog import model_tables, table_summary, year_coverage
+from hearthcast.operators.emissions import with_emissions, yearly_emissions
 from hearthcast.operators.findings import OK, accepted, rejected
 from hearthcast.operators.joins import union_all
 from hearthcast.operators.years import by_year

@@ -53,4 +53,4 @@ def adoption_rate_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def saturation_overflow_check(spark: SparkSession, folder: str) -> DataFrame:
     """Scenarios whose uncapped market shares become impossible."""
-    return adoption.saturation_overflows(adoption.saturation_forecast(TableFolder(spark, folder)))
+    return adoption.saturation_overflows(TableFolder(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.assumptions import DEFAULTS
-from hearthcast.operators import adoption, outliers, study_checks
+from hearthcast.operators import outliers, study_checks
+from hearthcast.operators.keys import SCENARIO
 from hearthcast.operators.years import by_year
 from hearthcast.plans.forecasts import gate_studies
 from hearthcast.sources.store import fresh_store
@@ -30,7 +31,7 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def join_cardinality_check(spark: SparkSession, folder: str) -> DataFrame:
     """Planned technologies that would match more than one efficiency row, for each year."""
     plans = by_year(study_checks.ambiguous_plans(TableFolder(spark, folder)), DEFAULTS.years)
-    return plans.select(*adoption.SCENARIO, "technology", "year", "n_rows")
+    return plans.select(*SCENARIO, "technology", "year", "n_rows")
 
 
 def value_range_check(spark: SparkSession, folder: str) -> DataFrame:

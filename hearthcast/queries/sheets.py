@@ -11,12 +11,12 @@ from hearthcast.sources.store import fresh_store
 from hearthcast.sources.tables import read_table, spread_over_cores
 
 
-def _all_rows(spark: SparkSession, folder: str) -> DataFrame:
+def _rows_to_parse(spark: SparkSession, folder: str) -> DataFrame:
     return spread_over_cores(read_table(spark, folder, "sheet_rows"), "workbook_id", "row_no")
 
 
 def _catalog(spark: SparkSession, folder: str) -> catalog.Catalog:
-    return catalog.load_catalog(_all_rows(spark, folder))
+    return catalog.load_catalog(read_table(spark, folder, "sheet_rows"))
 
 
 def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +73,11 @@ def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Each workbook's first failed check, or 'ok'."""
-    rows = _all_rows(spark, folder)
+    rows = _rows_to_parse(spark, folder)
     return exported_sheets.gate_workbooks(rows, fresh_store(spark, "workbook-gate"))
 
 
 def turnover_limited_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each technology can spread, given worn-out equipment and new customers."""
-    rows = _all_rows(spark, folder)
+    rows = _rows_to_parse(spark, folder)
     return exported_sheets.forecast_uptake(rows, fresh_store(spark, "uptake"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS
-from hearthcast.operators.baseline import fuel_consumption, yearly_emissions
+from hearthcast.operators.baseline import fuel_consumption
+from hearthcast.operators.emissions import yearly_emissions
 from hearthcast.operators.joins import join_on_labels
 from hearthcast.plans.screening import by_file
 from hearthcast.plans.stored_catalog import stored_studies

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS
 from hearthcast.functions import numeric, series, text
 from hearthcast.operators import baseline, catalog, revisions, study_checks
-from hearthcast.operators.adoption import SCENARIO, TECHNOLOGY, uniform_plans
-from hearthcast.operators.baseline import SERVICE, SERVICE_FUEL, ZONE
+from hearthcast.operators.adoption import uniform_plans
 from hearthcast.operators.joins import join_on_labels, salted_join, salted_left_join, tagged_union
+from hearthcast.operators.keys import (
+    CELL,
+    SCENARIO,
+    SERVICE,
+    SERVICE_FUEL,
+    STOCK_SERIES,
+    TECHNOLOGY,
+    ZONE,
+)
 from hearthcast.operators.repairs import best_efficiencies
 from hearthcast.operators.sheets import SHEET, sheet_outlines
 from hearthcast.operators.years import by_year, unpivot_years
@@ -77,7 +85,7 @@ def stock_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stock_growth(spark: SparkSession, folder: str) -> DataFrame:
     """How much each stock row grows over the horizon, in its own unit and as a ratio."""
     return read_table(spark, folder, "stock").select(
-        *revisions.STOCK_SERIES,
+        *STOCK_SERIES,
         (F.col(_LAST) - F.col(_FIRST)).alias("growth"),
         F.try_divide(_LAST, _FIRST).alias("growth_ratio"),
     )
@@ -205,9 +213,9 @@ def plans_with_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 def revisions_with_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged edit beside the value that the stock on file has for its cell, or null."""
     tables = TableFolder(spark, folder)
-    on = {key: key for key in revisions.STOCK_SERIES} | {"stock_year": "year"}
+    on = {key: key for key in STOCK_SERIES} | {"stock_year": "year"}
     on_file = F.col("stock_value").alias("value_on_file")
-    cells = revisions.unedited_cells(tables["stock"]).select(*revisions.CELL, on_file)
+    cells = revisions.unedited_cells(tables["stock"]).select(*CELL, on_file)
     edits = tables["stock_revisions"].select("revision_id", *on, "stock_value")
     return join_on_labels(edits, cells, on, "left")
 

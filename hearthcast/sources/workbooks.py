@@ -22,6 +22,9 @@ from hearthcast.sources.tables import read_table, spread_over_cores
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# A file is one value in one row, which Spark limits to 2 GiB.
+MAX_FILE_BYTES = 1 << 30
+
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_BATCH = 10_000
@@ -34,25 +37,30 @@ def read_workbook_folder(
 
     A file is known by its path and must not change once it has landed. Its id is the number that
     the first group of the regular expression `id_pattern` finds in the path, or else its hash.
+    The bytes are null if the file is empty or larger than `MAX_FILE_BYTES`.
     """
     scan = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-    files = scan.select(F.input_file_name().alias("uri"), F.col("content").alias("file_bytes"))
+    files = scan.where(F.col("length") <= MAX_FILE_BYTES).select(
+        F.input_file_name().alias("uri"), F.col("content").alias("file_bytes")
+    )
     # Spark lists empty files but does not scan them. They must be reported, not overlooked.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.join(files.select("uri"), "uri", "left_anti").select("uri", F.lit(b""))
+    unread = listing.join(files.select("uri"), "uri", "left_anti")
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     file_id = _file_id(path, id_pattern).alias("file_id")
     if clash := listing.groupBy(file_id).count().where(F.col("count") > 1).first():
         raise InputError(f"{clash['count']} files in {folder} have the id {clash.file_id}")
-    return files.union(empty).select(file_id, path.alias("file_path"), "file_bytes")
+    everything = files.unionByName(unread, allowMissingColumns=True)
+    return everything.select(file_id, path.alias("file_path"), "file_bytes")
 
 
 def stream_workbook_folder(
     spark: SparkSession, folder: str, files_per_batch: int, id_pattern: str | None = None
 ) -> DataFrame:
-    """The `*.xlsx` files that land in and below a folder, as a stream. Empty files go unseen.
+    """The `*.xlsx` files that land in and below a folder, as a stream.
 
-    Files of one name in different subfolders are versions of one workbook.
+    Files of one name in different subfolders are versions of one workbook. Files that are empty or
+    larger than `MAX_FILE_BYTES` go unseen; deliver uploads as a table if those must be reported.
     """
     scan = (
         spark.readStream.format("binaryFile")
@@ -60,7 +68,7 @@ def stream_workbook_folder(
         .options(maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS)
         .load(folder)
     )
-    return scan.select(
+    return scan.where(F.col("length") <= MAX_FILE_BYTES).select(
         _file_id(F.col("path"), id_pattern).alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

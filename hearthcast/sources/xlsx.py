@@ -22,11 +22,13 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 SheetRow = tuple[str, int, list[str | None]]
 
 
-def read_rows(content: bytes) -> Iterator[SheetRow]:
+def read_rows(content: bytes | None) -> Iterator[SheetRow]:
     """The sheet name, row number and cells of every row. An empty sheet gives one empty row.
 
     Raises whatever the archive or XML parser raises if the bytes are no workbook.
     """
+    if not content:
+        raise ValueError("it is empty, or too large to load")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if sum(part.file_size for part in archive.infolist()) > MAX_UNPACKED_BYTES:
             raise ValueError(f"it unpacks to more than {MAX_UNPACKED_BYTES} bytes")

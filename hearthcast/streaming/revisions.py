@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import total
 from hearthcast.operators import revisions as edits
-from hearthcast.operators.baseline import ZONE, fuel_rates, inventory_of_cells
+from hearthcast.operators.baseline import fuel_rates, inventory_of_cells
 from hearthcast.operators.joins import union_all
+from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
@@ -28,7 +29,7 @@ def track_latest_stock(
     """Keep `latest_stock`: the deciding edit of every edited cell, and its number of revisions."""
 
     def write(changed: DataFrame, commit: Commit, _: Scratch) -> None:
-        commit.upsert("latest_stock", changed.drop("edited_at"), edits.CELL)
+        commit.upsert("latest_stock", changed.drop("edited_at"), CELL)
 
     distinct = _once_each(revisions.drop("edit_note"), forget_after)
     return commit_each_batch(edits.latest_edits(distinct), store, write)

@@ -7,6 +7,7 @@ import pytest
 from hearthcast import Assumptions
 from hearthcast.errors import InputError
 from hearthcast.operators import adoption, baseline, outliers
+from hearthcast.operators.emissions import emissions_by_factor_set, yearly_emissions
 from hearthcast.plans import forecasts
 from hearthcast.plans.publishing import publish_inventory
 from hearthcast.queries.baseline_sql import ANNUAL_EMISSIONS_SQL
@@ -80,14 +81,14 @@ def test_a_base_year_outside_the_horizon_has_no_starting_shares(spark):
 def test_keys_repeated_in_every_table_are_summed_without_forming_their_combinations(spark):
     copies = 10_000
     inputs = tables(spark, **{name: rows * copies for name, rows in study().items()})
-    emissions = baseline.yearly_emissions(baseline.fuel_consumption(inputs))
+    emissions = yearly_emissions(baseline.fuel_consumption(inputs))
     assert_rows(emissions, [(1, year, 4875.0 * copies**4) for year in YEARS])
 
 
 def test_many_factor_sets_give_the_same_emissions_as_few(spark, hostile_folder):
     inputs = TableFolder(spark, hostile_folder)
     wide, factors = baseline.fuel_use(inputs), inputs["emission_factors"]
-    by_number = baseline.emissions_by_factor_set(wide, factors, max_inline_sets=2)
+    by_number = emissions_by_factor_set(wide, factors, max_inline_sets=2)
     assert_same_rows(by_number, run_sql(ANNUAL_EMISSIONS_SQL, hostile_folder))
 
 
