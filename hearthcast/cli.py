@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,10 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         args.uptake = Uptake(**_given(args, Uptake))
     except ValueError as error:
         parser.error(str(error))
-    store = TableStore(build_session(f"hearthcast {args.command}"), args.output)
+    store = TableStore(build_session(f"hearthcast {args.command}", dict(args.conf)), args.output)
     try:
         args.job(args, store)
-    except (InputError, CommitConflict) as error:
+    except (InputError, CommitConflict, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     print(f"{store.root} is at version {store.version}, with: {', '.join(store.names())}")
@@ -64,6 +65,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("input", help=source)
             _add_assumptions(command)
         command.add_argument("output", help="the folder of the table store")
+        command.add_argument(
+            "--conf", type=_pair, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+        )
         return command
 
     files, tables = "a folder of XLSX files", "a folder of Parquet input tables"
@@ -127,6 +131,13 @@ def _add_assumptions(command: ArgumentParser) -> None:
     add("--share-tolerance", type=float, help=f"default {DEFAULTS.share_tolerance}")
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form KEY=VALUE")
+    return name, value
+
+
 def _named_number(text: str) -> tuple[str, float]:
     name, _, number = text.rpartition("=")
     if not name:

@@ -1,8 +1,11 @@
 """Counts and finite sums over all combinations of rows, without forming the combinations.
 
-A *tally* `(n_rows, n_finite, total)` counts a group's terms, and counts and adds the finite ones.
-The tally of all pairwise products, or sums, of two groups follows from their own two tallies. See
-`signed` for the same idea where infinities must be kept.
+A *tally* `(n_finite, n_blank, total)` counts a group's finite terms and its other terms, and adds
+the finite ones. The tally of all pairwise products, or sums, of two groups follows from their own
+two tallies. See `signed` for the same idea where infinities must be kept.
+
+Counts are doubles, which are exact up to 2^53. Keys that repeat in many tables can have more
+combinations than a long holds, and one such study must not fail the job for all others.
 """
 
 from __future__ import annotations
@@ -12,22 +15,29 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.numeric import column, finite, or_zero
 
+_FIELDS = ["n_finite", "n_blank", "total"]
+
 
 def of_column(value: Column | str) -> Column:
     """Aggregate: the tally of a column."""
     usable = finite(value)
-    return _tally(F.count("*"), F.count(usable), or_zero(F.sum(usable)))
+    n_finite = F.count(usable).cast("double")
+    return _tally(n_finite, F.count("*") - n_finite, or_zero(F.sum(usable)))
 
 
 def merged(tallies: Column | str) -> Column:
     """Aggregate: several tallies as one."""
-    tallies = column(tallies)
-    return _tally(F.sum(tallies["n_rows"]), F.sum(tallies["n_finite"]), F.sum(tallies["total"]))
+    return _tally(*(F.sum(column(tallies)[name]) for name in _FIELDS))
+
+
+def summed_count(count: Column | str) -> Column:
+    """Aggregate: the sum of a tally's count as a long, null if it is too large for one."""
+    return F.sum(count).try_cast("long")
 
 
 def or_blank(matched: Column | str) -> Column:
     """A tally after a left join, where no match stands for one row with a blank value."""
-    return F.coalesce(matched, _tally(F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(0.0)))
+    return F.coalesce(matched, _tally(F.lit(0.0), F.lit(1.0), F.lit(0.0)))
 
 
 def of_products(left: Column | str, right: Column | str) -> Column:
@@ -44,8 +54,10 @@ def of_sums(left: Column | str, right: Column | str) -> Column:
 
 
 def _paired(left: Column, right: Column, total: Column) -> Column:
-    return _tally(left["n_rows"] * right["n_rows"], left["n_finite"] * right["n_finite"], total)
+    with_blank_left = left["n_blank"] * (right["n_finite"] + right["n_blank"])
+    n_blank = with_blank_left + left["n_finite"] * right["n_blank"]
+    return _tally(left["n_finite"] * right["n_finite"], n_blank, total)
 
 
-def _tally(n_rows: Column, n_finite: Column, total: Column) -> Column:
-    return F.struct(n_rows.alias("n_rows"), n_finite.alias("n_finite"), total.alias("total"))
+def _tally(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, _FIELDS)))

@@ -11,6 +11,7 @@ baseline. A plan keeps its rows, with nulls, when its technology has no partner
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -140,7 +141,7 @@ def scenario_emissions(tables: Tables, assumptions: Assumptions = DEFAULTS) -> D
         .agg(
             total("fuel.total").alias("consumption_mmbtu"),
             total(F.col("fuel.total") * emission_factor(assumptions)).alias("emissions"),
-            F.sum(F.col("fuel.n_rows") - F.col("fuel.n_finite")).alias("n_skipped"),
+            tallies.summed_count("fuel.n_blank").alias("n_skipped"),
         )
     )
 
@@ -192,7 +193,7 @@ def saturation_overflows(tables: Tables, assumptions: Assumptions = DEFAULTS) ->
         .withColumn("saturation", _saturation_tally(assumptions))
         .groupBy(*SCENARIO, "service_demand", "year")
         .agg(
-            F.sum("saturation.n_finite").alias("n_rows"),
+            tallies.summed_count("saturation.n_finite").alias("n_rows"),
             F.round(F.sum("saturation.total"), 9).alias("total_saturation"),
             F.round(F.min(F.col("least_share") + least_increase), 9).alias("min_saturation"),
         )
@@ -217,8 +218,12 @@ def _needed_services(tables: Tables, assumptions: Assumptions) -> DataFrame:
 
 
 def _planned_shares(tables: Tables, assumptions: Assumptions) -> DataFrame:
-    shares = starting_market_share(tables, assumptions)
-    return join_on_labels(tables["adoption_plans"], shares, TECHNOLOGY, "left")
+    """Each plan with its starting shares. Technologies without a plan are never paired."""
+    plans = tables["adoption_plans"]
+    planned = plans.select(*TECHNOLOGY).distinct()
+    listed = join_on_labels(tables["tech_characteristics"], planned, TECHNOLOGY, "left_semi")
+    shares = starting_market_share(ChainMap({"tech_characteristics": listed}, tables), assumptions)
+    return join_on_labels(plans, shares, TECHNOLOGY, "left")
 
 
 def _with_saturation(planned: DataFrame, assumptions: Assumptions, *yearly: str) -> DataFrame:

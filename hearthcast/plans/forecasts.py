@@ -85,16 +85,17 @@ def plan_least_cost(
 ) -> DataFrame:
     """Find each study's cheapest way to each cut in the last year's emissions.
 
-    Publishes the `saving_targets` and the `chosen_shares` of measures, and returns their summary.
+    Publishes the `chosen_shares` of measures, and returns their summary, `least_cost_plans`.
     """
     final = assumptions.last_year_only()
     services = checkpoint(service_baselines(tables, final))
     required = targets.saving_targets(services, cut_percents)
     with store.commit() as commit:
-        commit.replace("saving_targets", required)
         measures = measure_table(services, tables, final)
         commit.replace("chosen_shares", targets.least_cost_shares(measures, required))
-    return targets.least_cost_summary(store.read("chosen_shares"), store.read("saving_targets"))
+        summary = targets.least_cost_summary(commit.written("chosen_shares"), required)
+        commit.replace("least_cost_plans", summary)
+    return store.read("least_cost_plans")
 
 
 def _write_gate(commit: Commit, tables: Tables, assumptions: Assumptions) -> DataFrame:

@@ -33,25 +33,28 @@ _ROWS_PER_BATCH = 10_000
 def read_workbook_folder(
     spark: SparkSession, folder: str, id_pattern: str | None = None
 ) -> DataFrame:
-    """The `*.xlsx` files in and below a folder, as `file_id`, `file_path` and `file_bytes`.
+    """The `*.xlsx` files below a folder: `file_id`, `file_path`, `modified_at`, `file_bytes`.
 
-    A file is known by its path and must not change once it has landed. Its id is the number that
-    the first group of the regular expression `id_pattern` finds in the path, or else its hash.
-    The bytes are null if the file is empty or larger than `MAX_FILE_BYTES`.
+    A file's id is the number that the first group of the regular expression `id_pattern` finds in
+    its path. Otherwise it is a hash of its path and time, so a file that is saved again is a new
+    file. Time and bytes are null if the file is empty or larger than `MAX_FILE_BYTES`.
     """
     scan = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
     files = scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        F.input_file_name().alias("uri"), F.col("content").alias("file_bytes")
+        _plain_path(F.input_file_name()),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
     # Spark lists empty files but does not scan them. They must be reported, not overlooked.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    unread = listing.join(files.select("uri"), "uri", "left_anti")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    file_id = _file_id(path, id_pattern).alias("file_id")
-    if clash := listing.groupBy(file_id).count().where(F.col("count") > 1).first():
-        raise InputError(f"{clash['count']} files in {folder} have the id {clash.file_id}")
-    everything = files.unionByName(unread, allowMissingColumns=True)
-    return everything.select(file_id, path.alias("file_path"), "file_bytes")
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listing = uris.select(_plain_path(F.col("uri")))
+    unread = listing.join(files.select("file_path"), "file_path", "left_anti")
+    if id_pattern:
+        ids = listing.select(_id_in(F.col("file_path"), id_pattern).alias("file_id")).dropna()
+        if clash := ids.groupBy("file_id").count().where(F.col("count") > 1).first():
+            raise InputError(f"{clash['count']} files in {folder} have the id {clash.file_id}")
+    file_id = _file_id(F.col("file_path"), F.col("modified_at"), id_pattern)
+    return files.unionByName(unread, allowMissingColumns=True).select(file_id, "*")
 
 
 def stream_workbook_folder(
@@ -69,7 +72,7 @@ def stream_workbook_folder(
         .load(folder)
     )
     return scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _file_id(F.col("path"), id_pattern).alias("file_id"),
+        _file_id(F.col("path"), F.col("modificationTime"), id_pattern),
         F.substring_index("path", "/", -1).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.current_timestamp().alias("received_at"),
@@ -77,10 +80,17 @@ def stream_workbook_folder(
     )
 
 
-def _file_id(path: Column, id_pattern: str | None) -> Column:
-    if id_pattern is None:
-        return F.xxhash64(path)
-    return F.coalesce(F.regexp_extract(path, id_pattern, 1).try_cast("long"), F.xxhash64(path))
+def _plain_path(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
+def _id_in(path: Column, id_pattern: str) -> Column:
+    return F.regexp_extract(path, id_pattern, 1).try_cast("long")
+
+
+def _file_id(path: Column, modified_at: Column, id_pattern: str | None) -> Column:
+    hashed = F.xxhash64(path, modified_at)
+    return (F.coalesce(_id_in(path, id_pattern), hashed) if id_pattern else hashed).alias("file_id")
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,20 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change Spark settings for one test."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

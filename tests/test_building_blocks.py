@@ -21,17 +21,10 @@ from tests.comparison import assert_rows, assert_same_rows
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keep small shuffles as they would be on a cluster: not coalesced and not broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def test_only_plain_notation_is_a_number(spark):
@@ -87,6 +80,17 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark):
     assert_same_rows(salted_left_join(few, many, ["key"], ["zone"]), plain)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_spark_can_split_identical_rows_that_meet_an_aggregate(spark, configure, capsys):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    copies = spark.range(0, 200_000, 1, 8).selectExpr("nullif(if(id < 50, id, 1), 0) as key")
+    joined = join_on_labels(copies, copies.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 200_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_aggregates_carry_over_between_blocks(spark):
     rows = spark.range(5000).selectExpr(

@@ -85,6 +85,22 @@ def test_keys_repeated_in_every_table_are_summed_without_forming_their_combinati
     assert_rows(emissions, [(1, year, 4875.0 * copies**4) for year in YEARS])
 
 
+def test_the_repeats_of_a_rejected_study_are_never_paired(spark, store):
+    repeated = {name: study(2)[name] * 50_000 for name in ("tech_characteristics", "fuel_mix")}
+    plans = [(1, 1, "pump", 0.0), (1, 2, "pump", 0.0)]
+    inputs = tables(spark, **combined(study(1), study(2) | repeated), adoption_plans=plans)
+    fuel = forecasts.run_scenarios(inputs, store).select("study_id", "consumption_mmbtu")
+    assert_rows(fuel, [(1, 25.0)] * 6)
+
+
+def test_more_combinations_than_a_long_holds_do_not_fail_the_job(spark):
+    copies, single = 2000, study() | {"adoption_plans": [(1, 1, "pump", 0.0)]}
+    inputs = tables(spark, **{name: rows * copies for name, rows in single.items()})
+    fuel = 25.0 * copies**6
+    expected = [(1, 1, year, fuel, 3.5 * fuel, 0) for year in YEARS]
+    assert_rows(adoption.scenario_emissions(inputs), expected)
+
+
 def test_many_factor_sets_give_the_same_emissions_as_few(spark, hostile_folder):
     inputs = TableFolder(spark, hostile_folder)
     wide, factors = baseline.fuel_use(inputs), inputs["emission_factors"]

@@ -78,12 +78,9 @@ def test_a_limited_memory_still_drops_repeats_and_keeps_late_edits(store, delive
     assert_rows(counts, [(1, 1), (3, 3), (4, 1)])
 
 
-def test_daily_activity_counts_utc_days_in_any_time_zone(spark, run_with_a_stop):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    try:
-        days = run_with_a_stop(revisions.track_daily_activity).read("daily_activity")
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def test_daily_activity_counts_utc_days_in_any_time_zone(configure, run_with_a_stop):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    days = run_with_a_stop(revisions.track_daily_activity).read("daily_activity")
     assert_rows(days, [(1, date(2025, 1, 1), 3, 0, 3, 1), (1, date(2025, 1, 2), 3, 1, 2, 0)])
 
 

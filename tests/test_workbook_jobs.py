@@ -1,5 +1,8 @@
 """The jobs that start from XLSX files."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from hearthcast import Assumptions
@@ -126,6 +129,23 @@ def test_the_model_runs_on_the_stored_catalog(spark, hostile_folder, expected):
     assert_rows(emitting, [row for row in yearly if row[0] is not None and row[3] != 0])
 
 
+def test_a_file_that_is_saved_again_gets_a_new_id(spark, inbox):
+    def ids():
+        return set(read_workbook_folder(spark, str(inbox)).select("file_id", "file_path").collect())
+
+    before = ids()
+    os.utime(inbox / "2.xlsx", (1, 1))
+    assert len(before) == 4
+    assert [Path(file.file_path).name for file in ids() - before] == ["2.xlsx"]
+
+
+def test_an_oversized_file_is_listed_without_its_bytes(spark, inbox, monkeypatch):
+    monkeypatch.setattr("hearthcast.sources.workbooks.MAX_FILE_BYTES", 500)
+    files = read_workbook_folder(spark, str(inbox), ID_IN_NAME)
+    sizes = files.selectExpr("file_id", "length(file_bytes)")
+    assert_rows(sizes, [(1, None), (2, None), (3, None), (4, 500)])
+
+
 def test_two_files_with_one_id_are_refused(spark, inbox):
     (inbox / "copy of 2.xlsx").write_bytes(b"")
     with pytest.raises(InputError, match="2 files .* have the id 2"):
