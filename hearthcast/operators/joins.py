@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SLICES = 4096
-_ROWS_PER_SLICE = 500
-# This bounds the one table that is broadcast. No key beyond it has a 10,000th of all rows.
-_MAX_SALTED_KEYS = 10_000
+# Copying the other side to every slice adds one row of input per this many rows of output.
+_ROWS_PER_SLICE = 64
+# This bounds the one table that is broadcast. No key beyond it has a thousandth of all rows.
+_MAX_SALTED_KEYS = 1000
 
 
 def join_on_labels(

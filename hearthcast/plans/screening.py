@@ -17,6 +17,7 @@ from hearthcast.operators.workbook_checks import (
     workbook_statuses,
 )
 from hearthcast.sources.scratch import Scratch
+from hearthcast.sources.store import TableStore
 from hearthcast.sources.workbooks import DecodedFiles, decode_workbooks
 
 
@@ -49,6 +50,17 @@ def screen_sheets(
     return Screening(catalog, statuses, decisive_findings(findings, statuses))
 
 
+def unseen_files(files: DataFrame, store: TableStore, scratch: Scratch) -> DataFrame | None:
+    """The files that the store's table `files` lacks, or None if it has them all.
+
+    The new ids are found on their own first, so that the bytes of old files are not shuffled.
+    """
+    if "files" not in store:
+        return files
+    ids = scratch.keep(store.not_yet_in("files", files.select("file_id"), "file_id"))
+    return None if ids.isEmpty() else files.join(ids, "file_id", "left_semi")
+
+
 def screen_files(
     files: DataFrame, scratch: Scratch, assumptions: Assumptions = DEFAULTS
 ) -> Screening:

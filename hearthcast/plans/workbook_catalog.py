@@ -11,7 +11,7 @@ from hearthcast.operators.findings import OK
 from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.sheets import cells_with_headers
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
-from hearthcast.plans.screening import Screening, by_file, screen_files
+from hearthcast.plans.screening import Screening, by_file, screen_files, unseen_files
 from hearthcast.plans.stored_catalog import stored_summary, stored_tables
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import TableStore
@@ -36,16 +36,19 @@ def ingest_workbooks(
     the same commit. Running again therefore stores no row twice.
     """
     store.pin(assumptions)
-    new_files = store.not_yet_in("files", files, "file_id")
-    if "files" in store and new_files.isEmpty():
-        return stored_summary(store)
-    with Scratch(store.spark) as scratch, store.commit() as commit:
-        screening = screen_files(new_files, scratch, assumptions)
+    with Scratch(store.spark) as scratch:
+        new_files = unseen_files(files, store, scratch)
+        if new_files is not None:
+            _append_catalog(screen_files(new_files, scratch, assumptions), store)
+    return stored_summary(store)
+
+
+def _append_catalog(screening: Screening, store: TableStore) -> None:
+    with store.commit() as commit:
         commit.append("files", by_file(screening.statuses))
         commit.append("quarantine", by_file(screening.findings))
         for name, rows in stored_tables(screening.accepted_catalog()).items():
             commit.append(name, rows)
-    return stored_summary(store)
 
 
 def update_catalog(
@@ -61,10 +64,10 @@ def update_catalog(
     `state`: current, superseded or rejected. Recorded files are skipped when the job runs again.
     """
     store.pin(assumptions)
-    new_uploads = store.not_yet_in("files", uploads, "file_id")
-    if "files" in store and new_uploads.isEmpty():
-        return
     with Scratch(store.spark) as scratch:
+        new_uploads = unseen_files(uploads, store, scratch)
+        if new_uploads is None:
+            return
         screening = screen_files(new_uploads, scratch, assumptions)
         arrived = by_file(screening.statuses)
         for batch in arrival_batches(arrived, n_batches):

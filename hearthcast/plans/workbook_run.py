@@ -14,7 +14,7 @@ from hearthcast.operators.emissions import with_emissions, yearly_emissions
 from hearthcast.operators.findings import OK, accepted, rejected
 from hearthcast.operators.joins import union_all
 from hearthcast.operators.years import by_year
-from hearthcast.plans.screening import Screening, by_file, screen_files
+from hearthcast.plans.screening import Screening, by_file, screen_files, unseen_files
 from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import TableStore
 
@@ -29,12 +29,16 @@ def run_workbooks(
     all of them or in none, and a restart neither loses nor repeats it.
     """
     store.pin(assumptions)
-    new_files = store.not_yet_in("files", files, "file_id")
-    if "files" in store and new_files.isEmpty():
-        return store.read("results")
-    with Scratch(store.spark) as scratch, store.commit() as commit:
-        screening = screen_files(new_files, scratch, assumptions)
-        statuses = by_file(screening.statuses)
+    with Scratch(store.spark) as scratch:
+        new_files = unseen_files(files, store, scratch)
+        if new_files is not None:
+            _publish_results(screen_files(new_files, scratch, assumptions), store, assumptions)
+    return store.read("results")
+
+
+def _publish_results(screening: Screening, store: TableStore, assumptions: Assumptions) -> None:
+    statuses = by_file(screening.statuses)
+    with store.commit() as commit:
         commit.append("files", statuses)
         commit.append("quarantine", by_file(screening.findings))
         commit.append("table_summary", by_file(table_summary(screening.catalog)))
@@ -48,7 +52,6 @@ def run_workbooks(
         commit.append("yearly_emissions", yearly_emissions(baseline, assumptions, by="file_id"))
         scenario = commit.written("scenario_consumption")
         commit.append("results", yearly_results(statuses, baseline, scenario, assumptions))
-    return store.read("results")
 
 
 def model_workbooks(screening: Screening, assumptions: Assumptions) -> tuple[DataFrame, DataFrame]:

@@ -102,11 +102,11 @@ class TableStore:
             raise
         self._publish(tables, self.last_batch if batch_id is None else batch_id)
 
-    def compact(self) -> None:
-        """Rewrite every table that has grown in pieces as one folder, to keep reads fast."""
+    def compact(self, names: Sequence[str] | None = None) -> None:
+        """Rewrite the named tables, or all, as one folder each if they have grown in pieces."""
         with self.commit() as commit:
             for name, table in self._tables.items():
-                if table.is_in_pieces:
+                if table.is_in_pieces and (names is None or name in names):
                     commit.replace(name, self._read(table))
 
     def _published(self, name: str) -> _Table:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +11,8 @@ from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import declared_schema
 
+BATCHES_PER_COMPACTION = 100
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the named table's schema."""
@@ -19,12 +21,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def commit_each_batch(
-    stream: DataFrame, store: TableStore, write: Callable[[DataFrame, Commit, Scratch], None]
+    stream: DataFrame,
+    store: TableStore,
+    write: Callable[[DataFrame, Commit, Scratch], None],
+    compact: Sequence[str] = (),
 ) -> DataStreamWriter:
     """A writer, yet to be started, that publishes what `write` makes of each batch as one commit.
 
     After a stop Spark may deliver the last batch again. Each commit records its batch number, and
     the stream's checkpoint lives inside the store, so such a repeat is recognised and skipped.
+    The tables named in `compact` are rewritten now and then, so that reading them stays fast.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -34,6 +40,8 @@ def commit_each_batch(
             return
         with Scratch(store.spark) as scratch, store.commit(batch_id) as commit:
             write(batch, commit, scratch)
+        if compact and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            store.compact(compact)
 
     return (
         stream.writeStream.outputMode("update")

@@ -32,7 +32,7 @@ def track_latest_stock(
         commit.upsert("latest_stock", changed.drop("edited_at"), CELL)
 
     distinct = _once_each(revisions.drop("edit_note"), forget_after)
-    return commit_each_batch(edits.latest_edits(distinct), store, write)
+    return commit_each_batch(edits.latest_edits(distinct), store, write, compact=["latest_stock"])
 
 
 def track_daily_activity(
@@ -49,7 +49,8 @@ def track_daily_activity(
         commit.upsert("daily_activity", changed, ["study_id", "edit_day"])
 
     distinct = _once_each(revisions.drop("edit_note"), forget_after)
-    return commit_each_batch(edits.daily_activity(distinct, assumptions), store, write)
+    days = edits.daily_activity(distinct, assumptions)
+    return commit_each_batch(days, store, write, compact=["daily_activity"])
 
 
 def track_zone_emissions(
@@ -78,8 +79,8 @@ def track_zone_emissions(
         )
         commit.upsert("zone_emissions", results, key, clearing=changed.where("is_delete"))
 
-    households = revisions.where(edits.touches_baseline(assumptions))
-    return commit_each_batch(edits.latest_edits(households).drop("n_revisions"), store, write)
+    cells = edits.latest_edits(revisions.where(edits.touches_baseline(assumptions)))
+    return commit_each_batch(cells.drop("n_revisions"), store, write, compact=["zone_emissions"])
 
 
 def screen_arriving_revisions(

@@ -45,4 +45,4 @@ def take_in_workbooks(
         versions = join_on_labels(commit.read("files"), paths, ["file_path"], "left_semi")
         commit.upsert("workbooks", workbook_overview(versions), ["file_path"])
 
-    return commit_each_batch(uploads, store, write)
+    return commit_each_batch(uploads, store, write, compact=["files", "workbooks"])

@@ -71,6 +71,13 @@ def test_latest_stock(run_with_a_stop):
     )
 
 
+def test_a_stream_compacts_its_table_as_it_goes(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr("hearthcast.streaming.delivery.BATCHES_PER_COMPACTION", 1)
+    catch_up(revisions.track_latest_stock(deliver("stock_revisions", DELIVERIES), store))
+    cells = spark.read.parquet(store.location("latest_stock"))
+    assert_rows(cells.select("revision_id", "n_revisions"), [(1, 1), (3, 3), (4, 1)])
+
+
 def test_a_limited_memory_still_drops_repeats_and_keeps_late_edits(store, deliver):
     stream = deliver("stock_revisions", DELIVERIES)
     catch_up(revisions.track_latest_stock(stream, store, forget_after="1 hour"))
