@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hearthcast.llm.frames import column, lookup_table, valid_text
+from hearthcast.llm.frames import column, valid_text
+from hearthcast.sources.scratch import lookup_table
 
 ROLES = ("system", "user", "assistant")
 # Other common names of the three roles.

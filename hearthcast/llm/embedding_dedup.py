@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.batches import as_lists
 from hearthcast.llm.components import connected_components, unite
-from hearthcast.llm.frames import column, lookup_table
+from hearthcast.llm.frames import column
 from hearthcast.llm.tiles import compare_in_tiles
 from hearthcast.llm.vectors import as_matrix, is_usable, sample_rows, unit_rows
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 _DIGEST = pa.struct({"high": pa.int64(), "low": pa.int32()})
 _LINKED = pa.schema(

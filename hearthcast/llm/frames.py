@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.sources.scratch import checkpoint
-
-BROADCAST_ROWS = 200_000
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, whatever dots or backticks it holds."""
@@ -29,7 +25,8 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo `pack` and add the results. Each replaces a caller's column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    names = rows.select("row.*").columns
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name.lower(): value.alias(name) for name, value in results.items()}
     return rows.select(*columns.values())
 
@@ -51,12 +48,3 @@ def document_key(id_col: str, text_col: str) -> Column:
         column(id_col).alias("id"),
         F.xxhash64(column(text_col)).alias("digest"),
     )
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint narrow rows for a join, and broadcast them if there are `BROADCAST_ROWS` at most.
-
-    Beyond that both sides are shuffled, and adaptive execution splits the keys that are hot.
-    """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -21,10 +21,11 @@ _SIBLINGS = frozenset("dd dt li td th tr".split())
 
 # Words in element names, classes, ids and roles that mark what is not the article. Frames may also
 # wrap a whole page, so an article inside one still counts.
-_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+_ADVERTS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
 _ASIDES = _ADVERTS | frozenset(
-    """aside breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    dialog footer newsletter notice pagination popup related replies reply share subscribe""".split()
+    """aside breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies dialog footer newsletter notice pagination popup related replies reply share
+    subscribe""".split()
 )
 _FRAMES = frozenset("banner form header masthead menu nav navbar navigation sidebar widget".split())
 

@@ -169,7 +169,7 @@ class _NgramHasher:
     def blocks(self, texts: Iterable[str | None]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         """Yield text numbers, where each one's entries start, and the buckets for each order.
 
-        A long text goes on in further blocks, each with the characters that its n-grams reach back to.
+        A long text goes on in further blocks, which repeat the characters that n-grams reach.
         """
         rows, pieces, size = [], [], 0
         for row, text in enumerate(texts):

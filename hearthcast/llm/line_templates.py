@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.frames import column, document_key, lookup_table, pack, unpack
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.llm.frames import column, document_key, pack, unpack
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 WILDCARD = "<*>"
 

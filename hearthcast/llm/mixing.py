@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.errors import InputError
-from hearthcast.llm.frames import column, lookup_table, pack, row_hash, unpack
+from hearthcast.llm.frames import column, pack, row_hash, unpack
 from hearthcast.operators.running import over_earlier_rows
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 _BISECTIONS = 40
 _ROUNDING = 1 + 1e-12
@@ -95,11 +95,12 @@ def mix_sources(
     is null. Repeated rows and rows without an id are documents like others. An empty table gives no
     rows, and a budget beyond `max_epochs` of the corpus is an `InputError`.
     """
+    tie = row_hash(documents)
     rows = pack(
         documents,
         source=F.xxhash64(column(source_col)),
-        draw=F.xxhash64(F.coalesce(column(id_col).cast("string"), row_hash(documents).cast("string"))),
-        tie=row_hash(documents),
+        draw=F.xxhash64(F.coalesce(column(id_col).cast("string"), tie.cast("string"))),
+        tie=tie,
         n_tokens=F.greatest(tokens.cast("long"), F.lit(1)),
     )
     n_blocks = rows.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))

@@ -98,7 +98,7 @@ def extract_main_text(
 
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
-    """The pairs of positions in a longest common subsequence, in linear space (Hirschberg, 1975)."""
+    """The pairs of positions in a longest common subsequence, by Hirschberg's halving."""
     both = set(left) & set(right)
     pending = [[[at for at, item in enumerate(side) if item in both] for side in (left, right)]]
     pairs = []

@@ -32,7 +32,7 @@ _IDS_AT_ONCE = 1 << 19
 
 
 class Vocabulary(NamedTuple):
-    """A model's pieces, with spaces in place of word marks, and the bytes that each id stands for."""
+    """A model's pieces, with spaces in place of word marks, and the bytes of each id."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -182,7 +182,7 @@ class _Codec:
         for pieces in self._segmenter.segment(each_text(sorted_words)):
             content += b"".join(map(packed_ids, pieces))
             ends.append(len(content) >> 2)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(content, np.int32))
+        return pa.ListArray.from_arrays(np.int32(ends), np.frombuffer(content, np.int32))
 
     def _pack_ids(self, piece: str) -> bytes:
         """A piece's id, or the ids of an unknown character's bytes, as 32-bit numbers."""

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.batches import each_text, runs_within
 from hearthcast.llm.components import connected_components, unite
-from hearthcast.llm.frames import column, document_key, lookup_table, pack, row_hash, unpack
+from hearthcast.llm.frames import column, document_key, pack, row_hash, unpack
 from hearthcast.llm.tiles import compare_in_tiles
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 HASH_SEED = 42
 TILE = (16_384, 262_144)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthcast.llm.frames import lookup_table
+from hearthcast.sources.scratch import lookup_table
 
 
 def compare_in_tiles(

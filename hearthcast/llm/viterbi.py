@@ -1,4 +1,4 @@
-"""Cutting sorted words into vocabulary pieces, with one forward pass for all that share a prefix."""
+"""Cutting sorted words into vocabulary pieces, with one forward pass per shared prefix."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ class Segmenter:
             yield pieces
 
     def _step(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of a text that begins a piece, and the pieces that end it, longest first."""
+        """The longest end of a text that begins a piece, and all pieces that end the text."""
         ends = [text[start:] for start in range(len(text))]
         pieces = [end for end in ends if end in self._scores or len(end) == 1]
         endings = [(piece, -len(piece), self._scores.get(piece, self._unknown)) for piece in pieces]

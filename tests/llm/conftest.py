@@ -2,13 +2,13 @@
 
 import pytest
 
-from hearthcast.llm import frames
+from hearthcast.sources import scratch
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, monkeypatch, configure):
-    """Run a test as on small data, and as on data whose lookup tables are too large to broadcast."""
+    """Run a test as on small data, and as if no table were small enough to broadcast."""
     if request.param == "shuffled":
-        monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+        monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -83,7 +83,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_filtering_keeps_rows_as_they_are(spark, model):
-    rows = [(1, "that is the cat", "xx")] * 2 + [(2, "кошка", "en"), (3, None, "en"), (4, "7", "en")]
+    rows = [(1, "that is the cat", "xx")] * 2
+    rows += [(2, "кошка", "en"), (3, None, "en"), (4, "7", "en")]
     documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "5 AS score", "6 AS guess")
     assert keep_identified(documents, model).collect() == [(*rows[0], 5, 6)] * 2
     assert identify_language(documents, model).columns == [*documents.columns, "lang_pred"]

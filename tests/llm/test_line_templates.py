@@ -31,12 +31,14 @@ def plain_cleaning(texts, rules=TemplateRules()):
             documents.update(dict.fromkeys(enumerate(shape), len(keys)))
         for shape, keys in shapes.items():
             wins = [
-                documents[slot] >= rules.min_documents and lines[slot] >= len(shapes) * rules.min_share
+                documents[slot] >= rules.min_documents
+                and lines[slot] >= len(shapes) * rules.min_share
                 for slot in enumerate(shape)
             ]
             rest = wins[rules.leading_tokens :]
+            is_alike = rest and sum(rest) >= len(rest) * rules.similarity
             general = tuple(token if won else "<*>" for token, won in zip(shape, wins))
-            templates[shape] = general if rest and sum(rest) >= len(rest) * rules.similarity else shape
+            templates[shape] = general if is_alike else shape
             holders[templates[shape]] |= keys
 
     def stays(line):
@@ -51,7 +53,7 @@ def cleaned(spark, rows, **options):
 
 
 def test_variable_fields_generalise_and_prose_and_numbers_stay(spark):
-    own = [f"It was {name} {name}s {name}ed {name}ly\n\n{n} {n + 1}.5" for n, name in enumerate(NAMES)]
+    own = [f"It was {w} {w}s {w}ed {w}ly\n\n{n} {n + 1}.5" for n, w in enumerate(NAMES)]
     rows = [
         (n, f"Posted by {name} on 2024-01-0{n} in news\n{own[n]}\n  Page {n}\tof  9\r")
         for n, name in enumerate(NAMES)
@@ -80,7 +82,8 @@ def test_random_lines_equal_the_plain_version(spark, either_join):
     words = ["a", "a", "a", "b", "7", "x1", *(f"w{letter}" for letter in "cdefghijklmnop")]
 
     def line():
-        return draw.choice([" ", "\t ", " "]).join(["a", *draw.choices(words, k=draw.randint(0, 5))])
+        tokens = ["a", *draw.choices(words, k=draw.randint(0, 5))]
+        return draw.choice([" ", "\t ", " "]).join(tokens)
 
     texts = {key: "\n".join(line() for _ in range(draw.randint(1, 6))) for key in range(400)}
     rules = TemplateRules(min_documents=3, min_share=0.2)

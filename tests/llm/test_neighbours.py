@@ -25,7 +25,8 @@ def recall_of(rows, points, queries):
     truth = {(query, at) for query in queries for at in true_neighbours(points, query)}
     assert len(rows) == len(truth)
     for row in rows:
-        assert row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), 1e-12)
+        distance = math.dist(points[row.query_id], points[row.vec_id])
+        assert row.score == pytest.approx(distance, rel=1e-12)
     return len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
 
 

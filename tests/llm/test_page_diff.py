@@ -53,11 +53,11 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
         ('<title>t</title><script>s="</p>"</script><STYLE>p{}</STYLE><!-- <p>c -->a', ["a"]),
         ('<p title="a>b">c<p class="ad">d<p>e<p hidden>f<p>g<select><option>h', ["c", "e", "g"]),
         ("<nav>a</nav><header>b</header>c<aside>d</aside><form>e</form><footer>f</footer>", ["c"]),
-        ("<div>a</div><article><header><h1>b</h1></header>c<footer>d</footer></article>", ["b", "c"]),
+        ("a<article><header><h1>b</h1></header>c<footer>d</footer></article>", ["b", "c"]),
         ('<article>a</article><div id="comments"><article>b</article></div>', ["a"]),
         ('<body class="sidebar"><form><main class="has-ads">a</main>b</form>', ["a"]),
         ('<li><a href="/">a</a> | <a href=/b/>b</a><li>c <a href="/">d</a></div>', ["c d"]),
-        ('<h2 id="related-work">a</h2><p>b<span class="ad">c</span>d<p>e<a href="', ["a", "bd", "e"]),
+        ('<h2 id="related-work">a</h2><p>b<i class="ad">c</i>d<p>e<a href="', ["a", "bd", "e"]),
     ],
 )
 def test_what_the_markup_leaves(html, expected):
@@ -104,7 +104,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_folder):
     rows = page_texts(spark, sample_folder).join(pages.drop("url"), "page_id").collect()
     assert len(rows) == pages.count()
     for row in rows:
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", row.html, re.S)[1])
+        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article)
         lines = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         assert row.text == "\n".join(filter(None, lines))
 
@@ -114,8 +115,9 @@ def test_odd_rows_and_columns(spark):
     rows = [(None, None, None), (1, "", ""), (2, "/local", "<p>🙂"), (2, "/local", "<p>🙂")]
     rows += [(3, "//a.example/1", "<div>" * 20_000 + bare("Menu", *lines))]
     rows += [(4, "//a.example/2", bare("Menu", "short")), (5, "//a.example/15", None)]
-    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS text", "2 AS host", "3 AS page")
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 text", "2 host", "3 page")
     found = extract_main_text(pages).select("page_id", "text", "n_chars").collect()
-    expected = [(None, ""), (1, ""), (2, "🙂"), (2, "🙂"), (3, "\n".join(lines)), (4, "short"), (5, "")]
+    expected = [(None, ""), (1, ""), (2, "🙂"), (2, "🙂")]
+    expected += [(3, "\n".join(lines)), (4, "short"), (5, "")]
     assert Counter(map(tuple, found)) == Counter((*row, len(row[1])) for row in expected)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -19,7 +19,7 @@ def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
     lines = list({row.text.lower()[:12]: row for row in lines if "|" not in row.text}.values())
     # Made up: one large source, a notice under every text, copies, and texts without letters.
     rows = [
-        (key, f"{text}\nServed in {key} ms by our cache", lang, "small" if key % 4 == 0 else "large")
+        (key, f"{text}\nServed in {key} ms by our cache", lang, "large" if key % 4 else "small")
         for key, (text, lang) in enumerate(lines)
     ]
     rows += [(1000 + copy, lines[0].text, lines[0].lang, "large") for copy in range(8)]
@@ -49,7 +49,8 @@ def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
 def test_each_stage_on_odd_rows_and_columns(spark, name, ids):
     rows = [(None,) * 5, (2, "", "en", None, 0), *[(3, "twice", "en", None, None)] * 2]
     rows.append((4, "long text " * 200_000, None, None, 2_000_000))
-    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
     found = result.collect()
     assert Counter(row.doc_id for row in found) == Counter(ids)

@@ -42,7 +42,8 @@ def test_fingerprints_of_odd_and_long_texts(spark, size):
     found = spark.createDataFrame(enumerate(texts), DOCUMENTS).select(
         simhash.fingerprint(F.col("text"), size)
     )
-    assert [row[0] % 2**64 for row in found.collect()] == [plain_fingerprint(t, size) for t in texts]
+    expected = [plain_fingerprint(text, size) for text in texts]
+    assert [row[0] % 2**64 for row in found.collect()] == expected
 
 
 def test_the_sample_documents_group_as_by_brute_force(spark, sample_folder):
@@ -72,8 +73,8 @@ def test_every_cut_into_segments_finds_all_links(spark, monkeypatch, max_distanc
 
 
 def test_segments_lengthen_with_the_corpus():
-    assert [segment[1:] for segment in simhash.plan_segments(10**6, 4)] == [(21, 1), (21, 1), (22, 0)]
-    assert [segment[1:] for segment in simhash.plan_segments(10**11, 4)] == [(32, 2), (32, 1)]
+    assert simhash.plan_segments(10**6, 4) == [(0, 21, 1), (21, 21, 1), (42, 22, 0)]
+    assert simhash.plan_segments(10**11, 4) == [(0, 32, 2), (32, 32, 1)]
 
 
 def test_one_row_of_each_group_stays(spark, either_join):
