@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
@@ -11,6 +10,7 @@ from hearthcast.functions.numeric import is_positive, or_zero
 from hearthcast.functions.series import year_column
 from hearthcast.operators.baseline import modelled_stock
 from hearthcast.operators.keys import ZONE
+from hearthcast.operators.running import over_earlier_rows
 from hearthcast.sources.tables import Tables
 
 # The services that make up an archetype, by the name of their share.
@@ -19,8 +19,7 @@ SHARES = {
     "cooling_share": "Space Cooling",
     "water_share": "Water Heating",
 }
-_GRID_STEPS = 128
-_MAX_ITERATIONS = 300
+_MAX_STEPS = 300
 
 
 def thermal_shares(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -38,22 +37,39 @@ def thermal_shares(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataF
     )
 
 
-def assign_clusters(zones: DataFrame, n_clusters: int = 6) -> DataFrame:
-    """Add each zone's `cluster`. The zones are read three times, so store them first.
+def assign_clusters(zones: DataFrame, n_clusters: int = 6, unsettled: float = 0.01) -> DataFrame:
+    """Add each zone's `cluster` by Lloyd's steps. Each reads all zones, so store them first.
 
-    Iterating over the zones themselves would read them dozens of times. Instead Spark reduces them
-    to the weighted cells of a grid of fixed size, the centres are fitted to those cells, and Spark
-    gives every zone its nearest centre.
+    The steps start from equal groups in order of the shares, and none raises the error. They end
+    when at most the `unsettled` part of the zones is nearer to another cluster's mean. A step is
+    one aggregate, of which only one row per cluster is collected.
     """
-    cells = _grid_cells(zones)
-    if not len(cells):
-        return zones.withColumn("cluster", F.lit(0))
-    centres = _fit_centres(cells[:, 1:], cells[:, 0], n_clusters)
-    distances = F.array(
-        *(sum((F.col(s) - float(at)) ** 2 for s, at in zip(SHARES, centre)) for centre in centres)
-    )
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return zones.withColumn("distances", distances).select(*zones.columns, nearest.alias("cluster"))
+    n_zones = zones.count()
+    ranked = over_earlier_rows(zones, [], list(SHARES), rank=(F.sum, F.lit(1)))
+    group = F.expr(f"coalesce(rank, 0) * {n_clusters} div {max(n_zones, 1)}")
+    equal_groups = cluster_means(ranked.withColumn("cluster", group))
+    centres = [row[2:] for row in sorted(equal_groups.collect())]
+    assigned = zones.withColumn("cluster", F.lit(-1))
+    for _ in range(_MAX_STEPS if n_zones else 0):
+        nearest = _nearest(centres)
+        found = sorted(
+            assigned.withColumn("nearest", nearest)
+            .groupBy("nearest.cluster")
+            .agg(
+                F.count_if(F.col("cluster") != F.col("nearest.cluster")).alias("n_moved"),
+                F.array(*map(F.avg, SHARES)).alias("mean"),
+                F.max(F.struct("nearest.error", *SHARES)).alias("farthest"),
+            )
+            .collect()
+        )
+        # A cluster that has lost all its zones starts again at the zone that is served worst.
+        error, *farthest = max(row.farthest for row in found)
+        restarts = [farthest] if len(found) < n_clusters and error > 1e-20 else []
+        if not restarts and sum(row.n_moved for row in found) <= unsettled * n_zones:
+            break
+        assigned = zones.withColumn("cluster", nearest["cluster"])
+        centres = [row.mean for row in found] + restarts
+    return assigned
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
@@ -62,31 +78,11 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(F.count("*").alias("n_zones"), *means)
 
 
-def _grid_cells(zones: DataFrame) -> np.ndarray:
-    """The count and mean shares of each occupied cell. Two shares fix the third, so it is flat."""
-    axes = list(SHARES)[:2]
-    spans = zones.select(*(F.array(F.min(axis), F.max(axis)) for axis in axes)).first()
-    steps = [
-        F.floor(F.try_divide(F.col(axis) - F.lit(low), F.lit(high) - F.lit(low)) * _GRID_STEPS)
-        for axis, (low, high) in zip(axes, spans)
-    ]
-    cells = zones.groupBy(*steps).agg(F.count("*"), *(F.avg(name) for name in SHARES))
-    return np.array([row[len(axes) :] for row in cells.collect()], dtype=float)
-
-
-def _fit_centres(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Lloyd's algorithm. It starts from equal groups in order of heating share, not by chance."""
-    order = np.lexsort(points.T[::-1])
-    points, weights = points[order], weights[order]
-    groups = ((np.cumsum(weights) - weights / 2) / weights.sum() * n_clusters).astype(int)
-    for _ in range(_MAX_ITERATIONS):
-        members = [groups == group for group in np.unique(groups)]
-        centres = np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        nearest, errors = distances.argmin(axis=1), distances.min(axis=1) * weights
-        if len(centres) < min(n_clusters, len(points)):
-            nearest[errors.argmax()] = len(centres)
-        if np.array_equal(nearest, groups):
-            break
-        groups = nearest
-    return centres
+def _nearest(centres: list) -> Column:
+    """A zone's squared distance `error` to the nearest centre, and that centre's `cluster`."""
+    options = []
+    for number, centre in enumerate(centres):
+        gaps = (f"({share} - {value!r}d)" for share, value in zip(SHARES, centre))
+        error = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        options.append(f"struct({error} as error, {number} as cluster)")
+    return F.expr(f"array_min(array({', '.join(options)}))")

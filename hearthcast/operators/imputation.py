@@ -1,135 +1,106 @@
 """Predicting a zone's base-year scale for a demand, to fill blanks and to question given values.
 
-The logarithms of a zone's scales move together: large homes need more of everything, and cold
-places more heating and less cooling. They are modelled as jointly normal, and each is predicted
-from the zone's others. Zones are split into folds, and each fold is predicted by a model fitted on
-the other folds alone, so no value has any part in its own prediction.
+    log scale = usual value of the demand in the study + size of the zone's homes +/- its coldness
+
+Large homes need more of everything, and cold places more heating and less cooling. Zones are split
+into folds, and a zone's usual values come from the other folds alone. Its size and coldness are
+fitted to its other demands alone. So no value has any part in its own prediction.
+
+Every step is a grouped aggregate in long form, whatever the number of demands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
-from hearthcast.functions.numeric import or_zero, positive
+from hearthcast.functions.numeric import look_up, or_zero, positive
 from hearthcast.functions.series import year_column
-from hearthcast.operators import gaussian
 from hearthcast.operators.baseline import modelled_stock
-from hearthcast.operators.joins import count_by, join_on_labels, union_all
+from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.keys import ZONE
 from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.tables import Tables
 
-# The kernels travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(gaussian)
+N_FOLDS = 8
+# How the need for a service moves with the coldness of a zone. Other services do not.
+COLD_RESPONSE = {"Space Heating": 1.0, "Space Cooling": -1.0}
 
-N_FOLDS = 5
-# Training ignores values more than this many interquartile ranges outside the quartiles.
-_FENCE = 2.5
+# A slip by a factor of ten is 2.3 in logarithms. Values this far from the demand's median in
+# their fold, or from their usual value, are taken for slips and teach nothing.
+_FAR_FROM_MEDIAN, _FAR_FROM_USUAL = 2.0, 1.5
+# What all studies together, and a prior of no zone effect, weigh against one observed value.
+_ALL_STUDIES_WEIGHT, _RIDGE = 0.05, 0.1
 # The exponential of anything within this bound is finite and positive.
 _LOG_LIMIT = 700.0
 
 
-def predict_scales(
-    tables: Tables, assumptions: Assumptions = DEFAULTS, joint_demands: int = 24
-) -> DataFrame:
+def predict_scales(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The `actual_scale` and the `predicted_scale` of every zone and demand.
 
-    The `joint_demands` most common demands (63 at most) are modelled together, which bounds the
-    model's size. A rarer demand is predicted by its usual ratio to those, in other zones.
+    A demand that no zone of another fold has a value for is taken to be usually 1.
     """
-    actual = F.max(positive(year_column(assumptions.base_year))).alias("actual_scale")
     scales = checkpoint(
         modelled_stock(tables["demand_scaling"], assumptions)
         .where(F.col("demand").isNotNull())
         .groupBy(*ZONE, "demand")
-        .agg(actual)
+        .agg(
+            F.max(positive(year_column(assumptions.base_year))).alias("actual_scale"),
+            or_zero(F.max(look_up(COLD_RESPONSE, "service_demand"))).alias("response"),
+        )
+    ).withColumns({"log": F.log("actual_scale"), "fold": F.pmod(F.hash(*ZONE), F.lit(N_FOLDS))})
+    rows = join_on_labels(scales, _usual_logs(scales), ["study_id", "demand", "fold"])
+    log = or_zero("usual") + F.col("zone_effect")
+    bounded = F.least(F.greatest(log, F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
+    return _with_zone_effect(checkpoint(rows)).select(
+        *ZONE, "demand", "actual_scale", F.exp(bounded).alias("predicted_scale")
+    )
+
+
+def _usual_logs(scales: DataFrame) -> DataFrame:
+    """For each study, demand and fold, the `usual` logarithm in the other folds; null if none."""
+    demand_fold = ["demand", "fold"]
+    medians = scales.groupBy(*demand_fold).agg(F.percentile_approx("log", 0.5).alias("median"))
+    plausible = F.when(F.abs(F.col("log") - F.col("median")) < _FAR_FROM_MEDIAN, F.col("log"))
+    studies = checkpoint(
+        join_on_labels(scales, medians, demand_fold)
+        .groupBy("study_id", *demand_fold)
+        .agg(F.sum(plausible).alias("total"), F.count(plausible).alias("n"))
     )
-    by_frequency = count_by(scales, ["demand"]).orderBy(F.desc("n_rows"), "demand")
-    demands = [row.demand for row in by_frequency.take(joint_demands + 1)]
-    if not demands:
-        return scales.withColumn("predicted_scale", F.lit(1.0))
-    joint = demands[:joint_demands]
-
-    profiles = checkpoint(_zone_profiles(scales, joint))
-    expected = _with_expected_logs(profiles, _fit_without_each_fold(profiles, len(joint)))
-    rows = join_on_labels(scales, expected.drop("logs"), ZONE)
-    index = F.array_position(F.lit(joint), F.col("demand")).cast("int") - 1
-    predicted = rows.where(index >= 0).withColumn("log", F.get("expected", index))
-    if len(demands) > len(joint):
-        predicted = union_all([predicted, _predict_rare(rows.where(index < 0))])
-    bounded = F.least(F.greatest("log", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
-    return predicted.select(*scales.columns, F.exp(bounded).alias("predicted_scale"))
-
-
-def _zone_profiles(scales: DataFrame, demands: list[str]) -> DataFrame:
-    """Each zone's `fold`, and `logs` of its scales for the demands, NaN where there is none."""
-    demand, scale, missing = F.col("demand"), F.col("actual_scale"), F.lit(float("nan"))
-    logs = [F.coalesce(F.log(F.max(F.when(demand == name, scale))), missing) for name in demands]
-    fold = F.pmod(F.hash(*ZONE), F.lit(N_FOLDS))
-    return scales.groupBy(*ZONE).agg(F.array(*logs).alias("logs")).withColumn("fold", fold)
-
-
-def _fit_without_each_fold(profiles: DataFrame, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """One model per fold. Tasks reduce their zones to moments, whose size is fixed by `width`."""
-    cells = profiles.select("fold", F.posexplode("logs").alias("column", "log")).dropna()
-    quartiles = cells.groupBy("fold", "column").agg(F.percentile_approx("log", [0.25, 0.75], 1000))
-    low, high = np.zeros((2, N_FOLDS, width))
-    for fold, column, (first, third) in quartiles.collect():
-        low[fold, column] = first - _FENCE * (third - first)
-        high[fold, column] = third + _FENCE * (third - first)
-    shape = (N_FOLDS, *gaussian.moments(np.empty((0, width))).shape)
-
-    def task_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            for fold, zones in batch.groupby("fold"):
-                logs = np.stack(zones["logs"].to_numpy())
-                is_usual = (logs >= low[fold]) & (logs <= high[fold])
-                sums[fold] += gaussian.moments(np.where(is_usual, logs, np.nan))
-        yield pd.DataFrame({"position": np.arange(sums.size), "amount": sums.ravel()})
-
-    training = profiles.select("fold", "logs")
-    parts = training.mapInPandas(task_moments, "position long, amount double")
-    moments = np.zeros(shape)
-    for position, amount in parts.groupBy("position").sum("amount").collect():
-        moments.flat[position] = amount
-    return [gaussian.fit(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(N_FOLDS)]
-
-
-def _with_expected_logs(profiles: DataFrame, models: list) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def expected_logs(folds: pd.Series, logs: pd.Series) -> pd.Series:
-        rows = np.stack(logs.to_numpy())
-        for fold, model in enumerate(models):
-            chosen = folds.to_numpy() == fold
-            rows[chosen] = gaussian.predict_each_from_others(rows[chosen], *model)
-        return pd.Series(list(rows))
-
-    return profiles.withColumn("expected", expected_logs("fold", "logs"))
-
-
-def _predict_rare(rows: DataFrame) -> DataFrame:
-    """The zone's general level, plus the demand's mean offset from it in the other folds."""
-    level = F.aggregate("expected", F.lit(0.0), lambda a, b: a + b) / F.size("expected")
-    levelled = rows.withColumn("level", level)
-    offset = F.log("actual_scale") - F.col("level")
-    folds = Window.partitionBy("demand").orderBy("fold")
-    others = [
+    overall = (
+        studies.groupBy(*demand_fold)
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        .select(*demand_fold, F.try_divide(*_in_other_folds("demand")).alias("overall"))
+    )
+    total, n = _in_other_folds("study_id", "demand")
+    usual = (total + F.col("overall") * _ALL_STUDIES_WEIGHT) / (n + _ALL_STUDIES_WEIGHT)
+    return join_on_labels(studies, overall, demand_fold).select(
+        "study_id", *demand_fold, usual.alias("usual")
+    )
+
+
+def _in_other_folds(*group: str) -> list[Column]:
+    """The sums of `total` and of `n` over a group's folds other than the row's own."""
+    folds = Window.partitionBy(*group).orderBy("fold")
+    sides = [
         folds.rowsBetween(Window.unboundedPreceding, -1),
         folds.rowsBetween(1, Window.unboundedFollowing),
     ]
-    amount, count = (sum(or_zero(F.sum(c).over(side)) for side in others) for c in ("amount", "n"))
-    offsets = (
-        levelled.groupBy("demand", "fold")
-        .agg(F.sum(offset).alias("amount"), F.count(offset).alias("n"))
-        .select("demand", "fold", or_zero(F.try_divide(amount, count)).alias("offset"))
-    )
-    joined = join_on_labels(levelled, offsets, ["demand", "fold"])
-    return joined.withColumn("log", F.col("level") + F.col("offset"))
+    return [sum(or_zero(F.sum(name).over(side)) for side in sides) for name in ("total", "n")]
+
+
+def _with_zone_effect(rows: DataFrame) -> DataFrame:
+    """Add `zone_effect`: a ridge regression of the zone's other residuals on `response`."""
+    residual, x = F.col("log") - F.col("usual"), F.col("response")
+    terms = {"n": F.lit(1.0), "x": x, "xx": x * x, "y": residual, "xy": x * residual}
+    own = {
+        name: F.when(F.abs(residual) < _FAR_FROM_USUAL, term).otherwise(0.0)
+        for name, term in terms.items()
+    }
+    zones = rows.groupBy(*ZONE).agg(*(F.sum(term).alias(name) for name, term in own.items()))
+    n, sum_x, sum_xx, sum_y, sum_xy = (F.col(name) - term for name, term in own.items())
+    n, sum_xx = n + _RIDGE, sum_xx + _RIDGE
+    size, coldness = sum_xx * sum_y - sum_x * sum_xy, n * sum_xy - sum_x * sum_y
+    effect = (size + x * coldness) / (n * sum_xx - sum_x * sum_x)
+    return join_on_labels(rows, zones, ZONE).withColumn("zone_effect", effect)
