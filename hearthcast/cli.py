@@ -28,7 +28,7 @@ from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import SHEET_YEARS, TableFolder, Tables, read_table_at
 from hearthcast.streaming import revisions
 from hearthcast.streaming.delivery import catch_up, stream_table
-from hearthcast.streaming.workbooks import take_in_workbooks
+from hearthcast.streaming.workbooks import watch_workbook_folder
 
 Job = Callable[[Namespace, TableStore], object]
 
@@ -78,6 +78,9 @@ def _parser() -> ArgumentParser:
     ]
     for command in reading_files:
         command.add_argument("--id-pattern", help="a regular expression for the id in each path")
+    watching_files.add_argument(
+        "--by-name", action="store_true", help="files of one name are versions of one workbook"
+    )
     for command in (add("gate-sheets", _gate_sheets, tables), add("gate", _gate, tables)):
         command.add_argument("--strict", action="store_true", help="fail on any finding")
     scenarios = add("scenarios", _scenarios, tables)
@@ -191,10 +194,8 @@ def _ingest_workbooks(args: Namespace, store: TableStore) -> None:
 
 def _watch_workbooks(args: Namespace, store: TableStore) -> None:
     """Run workbooks as they land, and keep the current result of each."""
-    uploads = workbooks.stream_workbook_folder(
-        store.spark, args.input, args.files_per_batch, args.id_pattern
-    )
-    _follow(take_in_workbooks(uploads, store, args.assumptions), args)
+    options = {name: getattr(args, name) for name in ("files_per_batch", "id_pattern", "by_name")}
+    _follow(watch_workbook_folder(args.input, store, args.assumptions, **options), args)
 
 
 def _gate_sheets(args: Namespace, store: TableStore) -> None:

@@ -12,7 +12,7 @@ from hearthcast.assumptions import MAX_YEAR, MIN_YEAR
 from hearthcast.errors import InputError
 from hearthcast.functions.series import year_column
 
-_YEAR_HEADER = re.compile(r"y?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
+_YEAR_HEADER = re.compile(r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
 
 
 def sheet_years(wide: DataFrame) -> range:
@@ -42,8 +42,8 @@ def at_year(rows: DataFrame, years: range, *series: str) -> DataFrame:
 def header_years(headers: Sequence[str], start_column: int) -> list[int]:
     """The years named by the headers from `start_column` on, which counts from 1.
 
-    A header is a number, as in `2025` or `2025.0`, or a typed name such as `y2025`. Raises an
-    `InputError` that names all offending headers of the first kind of fault.
+    A header is a number, as in `2025` or `2025.0`. Raises an `InputError` that names all offending
+    headers of the first kind of fault.
     """
     if not 1 <= start_column <= len(headers):
         raise InputError(f"Years cannot start at column {start_column} of {len(headers)}")
@@ -62,10 +62,11 @@ def unpivot_years(
 ) -> DataFrame:
     """Turn the columns from `start_column` on into rows of `year` and `value_name`.
 
-    Blank cells stay as rows. Spark does not prune year columns by a later filter on `year`, so
-    pass the horizon as `only` to keep the scan from reading the other years.
+    They are named like `2025`, or like `y2025` as in typed sheets. Blank cells stay as rows. Spark
+    does not prune year columns by a later filter on `year`, so pass the horizon as `only` to keep
+    the scan from reading the other years.
     """
-    years = header_years(wide.columns, start_column)
+    years = header_years([re.sub(r"^y(?=[0-9])", "", name) for name in wide.columns], start_column)
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in wide.columns]
     labels, values = columns[: start_column - 1], columns[start_column - 1 :]
     kept = [(year, value) for year, value in zip(years, values) if only is None or year in only]

@@ -1,7 +1,8 @@
 """Jobs that merge planners' edits into the stored stock, and keep its baseline results current.
 
 A batch is one commit. It writes only the cells and results that it changes, together with the ids
-of its revisions, so a restart picks up exactly the revisions that are left.
+of its revisions, so a restart picks up exactly the revisions that are left. The stored tables are
+partitioned into buckets of studies, and a batch reads only the buckets that its edits fall in.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.operators.reports import summed_measures
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
-from hearthcast.sources.store import Commit, TableStore
+from hearthcast.sources.store import Commit, TableStore, buckets_for
 from hearthcast.sources.tables import Tables
 
 _STUDY_YEAR = ["study_id", "year"]
@@ -33,7 +34,7 @@ def merge_revisions(
         raise InputError("This store holds baseline results, which need refresh_baseline")
     if "stock_cells" not in store:
         with store.commit() as commit:
-            commit.replace("stock_cells", edits.unedited_cells(tables["stock"]))
+            _start_cells(commit, tables["stock"])
     for batch in arrival_batches(_new_revisions(tables, store), n_batches):
         with store.commit() as commit:
             _merge_batch(commit, batch)
@@ -56,10 +57,9 @@ def refresh_baseline(
     store.pin(assumptions)
     if "baseline_totals" not in store:
         with store.commit() as commit:
-            commit.replace("fuel_rates", fuel_rates(tables, assumptions))
             if "stock_cells" not in store:
-                commit.replace("stock_cells", edits.unedited_cells(tables["stock"]))
-            _refresh_results(commit, commit.read("stock_cells"), assumptions)
+                _start_cells(commit, tables["stock"])
+            _start_results(commit, tables, assumptions)
     for batch in arrival_batches(_new_revisions(tables, store), n_batches):
         with store.commit() as commit:
             _merge_batch(commit, batch)
@@ -71,19 +71,37 @@ def _new_revisions(tables: Tables, store: TableStore) -> DataFrame:
     return store.not_yet_in("applied_revisions", tables["stock_revisions"], "revision_id")
 
 
+def _start_cells(commit: Commit, stock: DataFrame) -> None:
+    commit.replace("stock_cells", edits.unedited_cells(stock), buckets_for(stock))
+
+
+def _start_results(commit: Commit, tables: Tables, assumptions: Assumptions) -> None:
+    buckets = buckets_for(tables["demand_scaling"])
+    commit.replace("fuel_rates", fuel_rates(tables, assumptions), buckets)
+    cells = commit.read("stock_cells").where(edits.touches_baseline(assumptions, "year"))
+    results = inventory_of_cells(edits.live_cells(cells), commit.read("fuel_rates"), assumptions)
+    commit.replace("zone_results", results, buckets)
+    commit.replace("baseline_totals", _totals(commit.read("zone_results")))
+
+
 def _merge_batch(commit: Commit, batch: DataFrame) -> None:
-    changes = edits.effective_edits(batch, commit.read("stock_cells"))
-    commit.upsert("stock_cells", changes, CELL)
     commit.append("quarantine", batch.where(edits.has_bad_year()).distinct())
     commit.append("applied_revisions", batch.select("revision_id").distinct())
+    changes = edits.effective_edits(batch, commit.read("stock_cells", near=batch))
+    commit.upsert("stock_cells", changes, CELL)
 
 
 def _refresh_results(commit: Commit, changed: DataFrame, assumptions: Assumptions) -> None:
     cells = changed.where(edits.touches_baseline(assumptions, "year"))
-    results = inventory_of_cells(edits.live_cells(cells), commit.read("fuel_rates"), assumptions)
+    rates = commit.read("fuel_rates", near=cells)
+    results = inventory_of_cells(edits.live_cells(cells), rates, assumptions)
     commit.upsert("zone_results", results, [*ZONE, "year"], clearing=cells)
 
     touched = cells.select(*_STUDY_YEAR).distinct()
-    zones = join_on_labels(commit.read("zone_results"), touched, _STUDY_YEAR, "left_semi")
-    totals = zones.groupBy(*_STUDY_YEAR, "fuel_type").agg(*summed_measures())
+    zones = commit.read("zone_results", near=cells)
+    totals = _totals(join_on_labels(zones, touched, _STUDY_YEAR, "left_semi"))
     commit.upsert("baseline_totals", totals, _STUDY_YEAR, clearing=touched)
+
+
+def _totals(zone_results: DataFrame) -> DataFrame:
+    return zone_results.groupBy(*_STUDY_YEAR, "fuel_type").agg(*summed_measures())

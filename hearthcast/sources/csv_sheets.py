@@ -7,25 +7,28 @@ empty field is empty text.
 from __future__ import annotations
 
 import csv
+import io
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthcast.errors import InputError
 from hearthcast.functions.series import year_column
-from hearthcast.functions.text import has_text
-from hearthcast.operators.joins import union_all
-from hearthcast.operators.years import header_years, sheet_years, stacked_years
-from hearthcast.sources.files import escape_glob
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.functions.text import has_text, is_number, to_integer, trim_cell
+from hearthcast.operators.catalog import is_no_year
+from hearthcast.operators.years import header_years, sheet_years
+from hearthcast.sources.scratch import checkpoint, lookup_table
 from hearthcast.sources.sheet_specs import HEADERS
+from hearthcast.sources.task_files import TaskFiles
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
-# Each different header becomes one branch of the plan. More than this suggests headerless files.
-_MAX_LAYOUTS = 200
+# How Spark writes the doubles that have no digits.
+_NOT_FINITE = ["NaN", "Infinity", "-Infinity"]
 
 
 def write_csv_sheet(wide: DataFrame, path: str) -> None:
@@ -36,12 +39,14 @@ def write_csv_sheet(wide: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv_columns(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read CSV files by position into a declared schema. A malformed row fails the job."""
+def read_csv_columns(
+    spark: SparkSession, paths: list[str], schema: StructType, mode: str = "FAILFAST"
+) -> DataFrame:
+    """Read CSV files by position into a declared schema. By default a malformed row fails."""
     # Spark reads text that equals `nullValue` as null, so the default would swallow empty labels.
     never_a_label = uuid.uuid4().hex
-    options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": never_a_label}
-    return spark.read.schema(schema).options(**options).csv(paths)
+    options = {**_DIALECT, "multiLine": "true", "mode": mode, "nullValue": never_a_label}
+    return spark.read.schema(schema).options(**options, columnNameOfCorruptRecord="raw").csv(paths)
 
 
 def read_csv_sheet(
@@ -50,46 +55,80 @@ def read_csv_sheet(
     """Read a folder in long form. `labels` declares the columns before the years, by typed name.
 
     The header of every file is checked first, and a wrong one is an `InputError`. Files may cover
-    different years; those with the same header are read together.
+    different years: all are read in one scan, by position, and joined to the years of their own
+    header. A row of another length than its header, or a value that is no number, fails the job.
     """
-    first_lines = _first_lines(spark, folder)
-    layouts = first_lines.groupBy("line").agg(F.count("*"), F.min("uri")).take(_MAX_LAYOUTS + 1)
-    if not 1 <= len(layouts) <= _MAX_LAYOUTS:
-        raise InputError(f"{folder} must hold CSV files with 1 to {_MAX_LAYOUTS} different headers")
-    parts = []
-    for line, n_files, example in layouts:
-        try:
-            years = _checked_years(next(csv.reader([line]), []), labels)
-        except InputError as error:
-            raise InputError(f"{n_files} file(s) such as {unquote(example)}: {error}") from None
-        paths = [folder]
-        if len(layouts) > 1:
-            uris = first_lines.where(F.col("line") == line).select("uri").collect()
-            paths = [escape_glob(unquote(uri)) for (uri,) in uris]
-        cells = [StructField(f"cell_{index}", StringType()) for index in range(len(years))]
-        wide = read_csv_columns(spark, paths, StructType([*labels.fields, *cells]))
-        named = [(year, F.col(cell.name)) for year, cell in zip(years, cells)]
-        parts.append(wide.select(*labels.names, stacked_years(named, value_name)))
-    text = F.col(value_name)
-    refusal = F.raise_error(F.format_string("'%s' in year %d is no number", text, "year"))
-    number = F.when(has_text(text), F.coalesce(text.try_cast("double"), refusal))
-    return union_all(parts).withColumn(value_name, number)
-
-
-def _checked_years(headers: list[str], labels: StructType) -> list[int]:
+    layouts = lookup_table(_years_of_files(spark, folder, labels))
+    n_cells = layouts.agg(F.max(F.size("years"))).first()[0]
+    if n_cells is None:
+        raise InputError(f"{folder} holds no CSV file with a header")
+    cells = [f"cell_{index}" for index in range(n_cells)]
+    texts = StructType([StructField(name, StringType()) for name in [*labels.names, *cells, "raw"]])
+    rows = (
+        read_csv_columns(spark, [folder], texts, mode="PERMISSIVE")
+        .withColumn("uri", F.col("_metadata.file_path"))
+        .join(layouts, "uri")
+    )
+    # Spark keeps the raw text of exactly those rows that are not as long as the longest header.
+    commas = F.regexp_count(F.regexp_replace("raw", '"[^"]*"', ""), F.lit(","))
+    fits = F.coalesce(commas + 1 - len(labels), F.lit(n_cells)) == F.size("years")
+    misfit = _refusal("A row of %s is not as long as its header", "uri")
+    years = F.when(fits, F.col("years")).otherwise(misfit)
+    long = rows.select(
+        *map(_typed_label, labels),
+        F.array(*cells).alias("cells"),
+        F.posexplode_outer(years).alias("index", "year"),
+    )
+    text = trim_cell(F.get("cells", "index"))
+    number = F.when(is_number(text) | text.isin(_NOT_FINITE), text.try_cast("double")).when(
+        has_text(text), _refusal("'%s' in year %d is no number", text, "year")
+    )
+    return long.select(*labels.names, "year", number.alias(value_name))
+
+
+def _refusal(message: str, *values: Column | str) -> Column:
+    return F.raise_error(F.format_string(message, *values))
+
+
+def _typed_label(field: StructField) -> Column:
+    text = F.col(field.name)
+    refusal = F.when(text.isNotNull(), _refusal(f"'%s' is no {field.name}", text))
+    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+
+
+def _years_of_files(spark: SparkSession, folder: str, labels: StructType) -> DataFrame:
+    """The `uri` and the `years` of every file that is not empty."""
     expected = [HEADERS.get(name, name) for name in labels.names]
-    if [header.strip(" \t") for header in headers[: len(expected)]] != expected:
-        raise InputError(f"The header does not begin with {expected}")
-    return header_years(headers, len(expected) + 1)
-
-
-def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `uri` and the first `line` of every file that has one."""
-    position = F.monotonically_increasing_id().alias("position")
-    return checkpoint(
-        spark.read.text(folder)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("uri"), "value", position)
-        .groupBy("uri")
-        .agg(F.min_by("value", "position").alias("line"))
+    headers = checkpoint(_headers(spark, folder))
+    year_headers = F.slice("header", len(expected) + 1, F.size("header"))
+    is_wrong = (
+        (F.transform(F.slice("header", 1, len(expected)), trim_cell) != F.lit(expected))
+        | (F.size(year_headers) == 0)
+        | F.exists(year_headers, lambda header: is_no_year(trim_cell(header)))
     )
+    n_wrong, first = headers.where(is_wrong).agg(F.count("*"), F.min(F.struct("*"))).first()
+    if n_wrong:
+        fault = f"The header does not begin with {expected}"
+        try:
+            header_years(first.header, len(expected) + 1)
+        except InputError as error:
+            fault = str(error)
+        raise InputError(f"{n_wrong} file(s) such as {unquote(first.uri)}: {fault}")
+    years = F.transform(year_headers, lambda header: to_integer(trim_cell(header)))
+    return headers.select("uri", years.alias("years"))
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The `uri` and the `header` of every file that has one. Only that line of it is read."""
+
+    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles()
+        for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
+            scheme, host, path, *_ = urlsplit(uri)
+            file = files.open(f"{scheme}://{host}{unquote(path)}")
+            with io.TextIOWrapper(file, "utf-8-sig", "replace", newline="") as text:
+                if header := next(filter(None, csv.reader(text)), None):
+                    yield pa.record_batch({"uri": [uri], "header": [header]})
+
+    uris = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
+    return uris.mapInArrow(read_headers, "uri string, header array<string>")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from hearthcast.errors import InputError
+
 
 class Files:
     """Hadoop's file system for the paths below `root`, with the session's own credentials."""
@@ -15,10 +19,21 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The path in `folder` that sorts last among those matching a glob pattern."""
-        matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
+    def any_match(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def existing_folder(self, folder: str) -> str:
+        """A folder's path as `scheme://host/path`. It is an `InputError` if there is none."""
+        path = self._system.makeQualified(self._path(folder))
+        if not self._system.isDirectory(path):
+            raise InputError(f"There is no folder {folder}")
+        uri = path.toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
     def parquet_columns(self, path: str) -> list[str] | None:
         """The columns in the footer of a table's first file, or None if it has no files.
@@ -44,7 +59,12 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. False if the path is already taken."""
+        """Make a small file appear whole or not at all. False if the path is already taken.
+
+        One step both claims the path and fills it: a hard link in a mounted folder, and elsewhere a
+        rename, which Hadoop's file systems refuse if the target exists. Of two writers only one can
+        succeed if that rename is atomic, as on HDFS. On S3 it is not.
+        """
         target = self._path(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
@@ -52,7 +72,17 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        try:
+            if self._system.getUri().getScheme() != "file":
+                return self._system.rename(draft, target)
+            os.link(*(self._system.pathToFile(end).getPath() for end in (draft, target)))
+            return True
+        except (FileExistsError, Py4JJavaError):
+            if self._system.exists(target):
+                return False
+            raise
+        finally:
+            self._system.delete(draft, False)
 
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
@@ -60,7 +90,7 @@ class Files:
 
 
 class OwnFolder(Files):
-    """A folder under a new, unique name. It is the only thing that the library ever removes."""
+    """A folder under a new, unique name. The library never removes any other folder."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, parent)

@@ -4,15 +4,18 @@ A run writes into a new folder under `data/`, and then publishes one small file
 that names the folders making up each table. Readers follow the latest commit. Published data is
 never changed or removed: an upsert writes only the changed rows, which hide older rows with the
 same key when the table is read. A store takes one writer at a time.
+
+A table may be partitioned into buckets of studies, so that work on a few studies reads little.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +25,12 @@ from pyspark.sql.types import StructType
 from hearthcast.assumptions import Assumptions
 from hearthcast.errors import CommitConflict, InputError
 from hearthcast.operators.joins import join_on_labels
-from hearthcast.sources.files import Files, OwnFolder
+from hearthcast.sources.files import Files, OwnFolder, escape_glob
 from hearthcast.sources.scratch import fresh_path
 
 _CONCURRENT_WRITES = 6
+# This many pieces of a table are merged into one, and so are this many merged ones, and so on.
+PIECES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,8 @@ class _Table:
     folders: list[str]
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    buckets: int = 0
+    n_added: int = 0
 
     @property
     def is_in_pieces(self) -> bool:
@@ -49,8 +56,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
-        latest = self._files.last_match(f"{self.root}/commits", "*.json")
-        state = json.loads(self._files.read_text(latest)) if latest else {}
+        latest = self._latest_version()
+        state = json.loads(self._files.read_text(self._commit_path(latest))) if latest else {}
         self.version: int = state.get("version", 0)
         self.last_batch: int = state.get("last_batch", -1)
         self._assumptions: dict | None = state.get("assumptions")
@@ -63,9 +70,12 @@ class TableStore:
         """The names of the published tables."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of the latest commit that this object has made or found when opened."""
-        return self._read(self._published(name))
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table as of the latest commit that this object has made or found when opened.
+
+        Of a table in buckets, `near` reads only those that hold the studies of the given rows.
+        """
+        return self._read(self._published(name), near)
 
     def location(self, name: str) -> str:
         """The folder of an export, or of a table that was written in one piece."""
@@ -107,7 +117,21 @@ class TableStore:
         with self.commit() as commit:
             for name, table in self._tables.items():
                 if table.is_in_pieces and (names is None or name in names):
-                    commit.replace(name, self._read(table))
+                    commit.replace(name, self._read(table), table.buckets)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last without a listing."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_free)
 
     def _published(self, name: str) -> _Table:
         if name not in self:
@@ -122,29 +146,37 @@ class TableStore:
             "assumptions": self._assumptions,
             "tables": {name: asdict(table) for name, table in tables.items()},
         }
-        path = f"{self.root}/commits/{version:012d}.json"
-        if not self._files.publish_text(path, json.dumps(state)):
+        if not self._files.publish_text(self._commit_path(version), json.dumps(state)):
             raise CommitConflict(f"Another run has published version {version} of {self.root}")
         self.version, self.last_batch, self._tables = version, last_batch, tables
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+    def _scan(self, schema: StructType, folders: list[str], only: str = "") -> DataFrame:
+        """The rows of some folders, or of those of their subfolders that match `only`."""
+        paths = [escape_glob(f"{self.root}/{folder}") + only for folder in folders]
+        if only:
+            paths = list(filter(self._files.any_match, paths))
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _scan_changes(self, table: _Table, folders: list[str]) -> DataFrame:
+    def _scan_changes(self, table: _Table, folders: list[str], only: str = "") -> DataFrame:
         schema = StructType.fromJson(table.schema).add("_version", "long").add("_gone", "boolean")
-        return self._scan(schema, folders)
-
-    def _read(self, table: _Table) -> DataFrame:
-        base = self._scan(StructType.fromJson(table.schema), table.folders)
+        return self._scan(schema, folders, only)
+
+    def _read(self, table: _Table, near: DataFrame | None = None) -> DataFrame:
+        only = ""
+        if table.buckets and near is not None:
+            touched = near.select(_bucket(table.buckets)).distinct().collect()
+            if len(touched) < table.buckets:
+                only = f"/bucket={{{','.join(str(number) for (number,) in touched)}}}"
+        base = self._scan(StructType.fromJson(table.schema), table.folders, only)
         if not table.changes:
             return base
-        changes = self._scan_changes(table, table.changes)
-        newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_newest"))
+        changes = self._scan_changes(table, table.changes, only)
         rows = base.withColumn("_version", F.lit(0)).unionByName(
             changes.where(~F.col("_gone")).drop("_gone")
         )
-        replaced = F.col("_version") < F.col("_newest")
-        return join_on_labels(rows, newest, table.key, "left_anti", replaced).drop("_version")
+        return _not_replaced(rows, changes, table.key).drop("_version")
 
 
 def fresh_store(spark: SparkSession, name: str) -> TableStore:
@@ -152,6 +184,11 @@ def fresh_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, fresh_path(spark, name))
 
 
+def buckets_for(table: DataFrame) -> int:
+    """A number of buckets for tables that grow with this input: one per task that reads it."""
+    return max(4, table.rdd.getNumPartitions())
+
+
 class Commit:
     """The writes of one commit, at most one per table. They run side by side in the background."""
 
@@ -162,9 +199,10 @@ class Commit:
         self._tables = dict(store._tables)
         self._writes: dict[str, Future] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self.export(name, rows, _write_parquet)
+    def replace(self, name: str, rows: DataFrame, buckets: int = 0) -> None:
+        """Make the rows the whole table, in `buckets` by a hash of `study_id` if there are any."""
+        folder = self._start([name], rows, _parquet_writer(buckets))
+        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], buckets=buckets)
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Replace a folder of files in any format; `write` is given the rows and a new path."""
@@ -173,7 +211,8 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows to the table."""
-        self._add_folder(name, rows, self._start([name], rows, _write_parquet))
+        write = _parquet_writer(self._tables[name].buckets if name in self._tables else 0)
+        self._add_folder(name, rows, self._start([name], rows, write))
 
     def route(self, rows: DataFrame, condition: Column, into: str, otherwise: str) -> None:
         """Append each row to one of two tables, in a single pass."""
@@ -201,14 +240,14 @@ class Commit:
             gone = clearing.select(*key, F.lit(True).alias("_gone"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(self._store.version + 1).cast("long"))
-        folder = self._start([name], changes, _write_parquet)
-        self._tables[name] = _Table(table.schema, table.folders, [*table.changes, folder], [*key])
+        folders = [*table.changes, self._start([name], changes, _parquet_writer(table.buckets))]
+        self._tables[name] = replace(table, changes=folders, key=[*key], n_added=table.n_added + 1)
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table as it will be once this commit is published."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """Like `TableStore.read`, but as the table will be once this commit is published."""
         if name in self._writes:
             self._writes[name].result()
-        return self._store._read(self._tables[name])
+        return self._store._read(self._tables[name], near)
 
     def written(self, name: str) -> DataFrame:
         """Only the rows that this commit wrote to a table, read back from their files."""
@@ -221,10 +260,29 @@ class Commit:
 
     def finish(self) -> dict[str, _Table]:
         """Wait for all writes, raising the first failure."""
-        for write in self._writes.values():
+        for name, write in self._writes.items():
             write.result()
+            self._merge_pieces(name)
         return self._tables
 
+    def _merge_pieces(self, name: str) -> None:
+        """Merge like a counter carries: pieces and rewrites grow with the log of the commits."""
+        table, n_pieces = self._tables[name], 1
+        count = table.n_added
+        while count and count % PIECES_PER_MERGE == 0:
+            count, n_pieces = count // PIECES_PER_MERGE, n_pieces + PIECES_PER_MERGE - 1
+        if n_pieces == 1:
+            return
+        merged = f"{self._folder}/{name}.merged"
+        if table.changes:
+            changes = self._store._scan_changes(table, table.changes[-n_pieces:])
+            rows = _not_replaced(changes, changes, table.key)
+            self._tables[name] = replace(table, changes=[*table.changes[:-n_pieces], merged])
+        else:
+            rows = self._store._scan(StructType.fromJson(table.schema), table.folders[-n_pieces:])
+            self._tables[name] = replace(table, folders=[*table.folders[:-n_pieces], merged])
+        _parquet_writer(table.buckets)(rows, f"{self._store.root}/{merged}")
+
     def _to_extend(self, name: str, rows: DataFrame) -> _Table | None:
         """The table that the rows are about to join, if there is one yet."""
         table = self._tables.get(name)
@@ -236,8 +294,11 @@ class Commit:
         earlier = self._to_extend(name, rows)
         if earlier and earlier.changes:
             raise ValueError(f"Table {name} is kept by upserts and cannot be appended to")
-        folders = [*earlier.folders, folder] if earlier else [folder]
-        self._tables[name] = _Table(rows.schema.jsonValue(), folders)
+        self._tables[name] = (
+            replace(earlier, folders=[*earlier.folders, folder], n_added=earlier.n_added + 1)
+            if earlier
+            else _Table(rows.schema.jsonValue(), [folder])
+        )
 
     def _start(
         self, names: list[str], rows: DataFrame, write: Callable[[DataFrame, str], None]
@@ -251,5 +312,19 @@ class Commit:
         return folder
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
+def _not_replaced(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
+    return join_on_labels(rows, newest, key, "left_anti", F.col("_version") < F.col("_newest"))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("study_id").cast("long")), F.lit(buckets))
+
+
+def _parquet_writer(buckets: int) -> Callable[[DataFrame, str], None]:
+    def write(rows: DataFrame, path: str) -> None:
+        if buckets:
+            rows = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+        rows.write.parquet(path, partitionBy="bucket" if buckets else None)
+
+    return write

@@ -1,96 +1,60 @@
 """Workbook files as Spark tables: listing a folder of them, and decoding them on the executors.
 
-A table of files has at least `file_id` and `file_bytes`. Its other columns describe the upload.
+A table of files has at least `file_id`, and either `file_bytes` or the `location` at which a task
+can open the file. Its other columns describe the upload.
 """
 
 from __future__ import annotations
 
-import itertools
+import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthcast.errors import InputError
 from hearthcast.sources import xlsx
+from hearthcast.sources.listing import list_files
 from hearthcast.sources.tables import read_table, spread_over_cores
+from hearthcast.sources.task_files import StorageFailure, TaskFiles
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-# A file is one value in one row, which Spark limits to 2 GiB.
-MAX_FILE_BYTES = 1 << 30
-
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_ROWS_PER_BATCH = 10_000
+BATCH_BYTES = 4 << 20
+_FILE_BYTES_PER_TASK = 16 << 20
+_BATCHES_HELD = 8
 
 
 def read_workbook_folder(
     spark: SparkSession, folder: str, id_pattern: str | None = None
 ) -> DataFrame:
-    """The `*.xlsx` files below a folder: `file_id`, `file_path`, `modified_at`, `file_bytes`.
+    """Every `*.xlsx` file below a folder: `file_id`, `file_path`, `modified_at` and `location`.
 
-    A file's id is the number that the first group of the regular expression `id_pattern` finds in
-    its path. Otherwise it is a hash of its path and time, so a file that is saved again is a new
-    file. Time and bytes are null if the file is empty or larger than `MAX_FILE_BYTES`.
+    No file is opened yet. A file's id is the number that the first group of the regular expression
+    `id_pattern` finds in its path. Otherwise it is a hash of its path and time, so a file that is
+    saved again is a new file.
     """
-    scan = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-    files = scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _plain_path(F.input_file_name()),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-    # Spark lists empty files but does not scan them. They must be reported, not overlooked.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listing = uris.select(_plain_path(F.col("uri")))
-    unread = listing.join(files.select("file_path"), "file_path", "left_anti")
+    files = list_files(spark, folder).where(F.lower("path").endswith(".xlsx"))
+    file_id = F.xxhash64("path", F.date_trunc("millisecond", "modified_at"))
     if id_pattern:
-        ids = listing.select(_id_in(F.col("file_path"), id_pattern).alias("file_id")).dropna()
+        stated = F.regexp_extract("path", id_pattern, 1).try_cast("long")
+        ids = files.select(stated.alias("file_id")).dropna()
         if clash := ids.groupBy("file_id").count().where(F.col("count") > 1).first():
             raise InputError(f"{clash['count']} files in {folder} have the id {clash.file_id}")
-    file_id = _file_id(F.col("file_path"), F.col("modified_at"), id_pattern)
-    return files.unionByName(unread, allowMissingColumns=True).select(file_id, "*")
-
-
-def stream_workbook_folder(
-    spark: SparkSession, folder: str, files_per_batch: int, id_pattern: str | None = None
-) -> DataFrame:
-    """The `*.xlsx` files that land in and below a folder, as a stream.
-
-    Files of one name in different subfolders are versions of one workbook. Files that are empty or
-    larger than `MAX_FILE_BYTES` go unseen; deliver uploads as a table if those must be reported.
-    """
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS)
-        .load(folder)
+        file_id = F.coalesce(stated, file_id)
+    return files.select(
+        file_id.alias("file_id"),
+        F.col("path").alias("file_path"),
+        "modified_at",
+        F.struct("path", "size").alias("location"),
     )
-    return scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _file_id(F.col("path"), F.col("modificationTime"), id_pattern),
-        F.substring_index("path", "/", -1).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.current_timestamp().alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _plain_path(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path")
-
-
-def _id_in(path: Column, id_pattern: str) -> Column:
-    return F.regexp_extract(path, id_pattern, 1).try_cast("long")
-
-
-def _file_id(path: Column, modified_at: Column, id_pattern: str | None) -> Column:
-    hashed = F.xxhash64(path, modified_at)
-    return (F.coalesce(_id_in(path, id_pattern), hashed) if id_pattern else hashed).alias("file_id")
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,38 +82,55 @@ class DecodedFiles:
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every file once, into its sheet rows and one more row that describes the file.
+    """Decode every file into its sheet rows and one more row that describes the file.
 
-    A file that fails anywhere yields no sheet rows at all, and never fails the job.
+    A file that fails anywhere yields no sheet rows at all, and never fails the job. So it is read
+    to its end before any row leaves, and read once more if its rows were too many to hold back.
     """
-    upload = F.struct(*(name for name in files.columns if name != "file_bytes"))
-    inputs = files.select("file_id", upload.alias("upload"), "file_bytes")
+    is_stored = "location" in files.columns
+    source = F.col("location.path" if is_stored else "file_bytes")
+    upload = F.struct(*files.drop("location", "file_bytes").columns).alias("upload")
+    inputs = (_spread_by_size(files) if is_stored else files).select("file_id", upload, source)
     schema = StructType.fromDDL("file_id long, sheet_name string, row_no int, cells array<string>")
     schema.add("upload", inputs.schema["upload"].dataType).add("error", "string")
     row_types = [pa.string(), pa.int32(), pa.list_(pa.string())]
 
-    def sheet_batches(file_id: pa.Scalar, content: bytes, upload_type: pa.DataType) -> Iterator:
-        for rows in itertools.batched(xlsx.read_rows(content), _ROWS_PER_BATCH):
+    def sheet_batches(file_id: pa.Scalar, file: BinaryIO, upload_type: pa.DataType) -> Iterator:
+        for rows in xlsx.in_batches(xlsx.read_rows(file), BATCH_BYTES):
             columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), row_types)]
             blanks = [pa.nulls(len(rows), kind) for kind in (upload_type, pa.string())]
             yield pa.record_batch([pa.repeat(file_id, len(rows)), *columns, *blanks], schema.names)
 
+    def all_or_none(file_id: pa.Scalar, file: BinaryIO, upload_type: pa.DataType) -> Iterator:
+        held = []
+        for number, rows in enumerate(sheet_batches(file_id, file, upload_type)):
+            held = [*held, rows] if number < _BATCHES_HELD else []
+        yield from held or sheet_batches(file_id, file, upload_type)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_file = TaskFiles().open if is_stored else io.BytesIO
         for batch in batches:
-            ids, uploads, contents = batch.columns
+            ids, uploads, sources = batch.columns
             errors = []
-            for file_id, content in zip(ids, contents):
+            for file_id, origin in zip(ids, sources):
                 try:
-                    decoded = list(sheet_batches(file_id, content.as_py(), uploads.type))
-                except MemoryError:
+                    with open_file(origin.as_py()) as file:
+                        yield from all_or_none(file_id, file, uploads.type)
+                except (MemoryError, StorageFailure):
                     raise
                 except Exception as error:
                     errors.append(f"{type(error).__name__}: {error}")
                 else:
                     errors.append(None)
-                    yield from decoded
             blanks = [pa.nulls(len(ids), kind) for kind in row_types]
             described = [ids, *blanks, uploads, pa.array(errors, pa.string())]
             yield pa.record_batch(described, schema.names)
 
     return inputs.mapInArrow(decode, schema)
+
+
+def _spread_by_size(files: DataFrame) -> DataFrame:
+    """Spark would size tasks by the list of files, which says nothing of the work behind it."""
+    total = files.agg(F.sum("location.size")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, math.ceil(total / _FILE_BYTES_PER_TASK)), "file_id")

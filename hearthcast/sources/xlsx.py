@@ -5,37 +5,39 @@ This only turns bytes into rows of text. Headers, trimming, types and checks are
 
 from __future__ import annotations
 
-import io
+import bisect
+import functools
+import json
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# A file that unpacks to more than this is refused, so that it cannot take an executor down.
-MAX_UNPACKED_BYTES = 4 << 30
-
+# The last column that the format has is XFD.
 _MAX_COLUMNS = 16_384
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_STRING_BLOCK_BYTES = 1 << 16
+_OPEN_STRING_BLOCKS = 1024
+_OBJECT_BYTES = 64
 
 SheetRow = tuple[str, int, list[str | None]]
 
 
-def read_rows(content: bytes | None) -> Iterator[SheetRow]:
+def read_rows(file: BinaryIO) -> Iterator[SheetRow]:
     """The sheet name, row number and cells of every row. An empty sheet gives one empty row.
 
-    Raises whatever the archive or XML parser raises if the bytes are no workbook.
+    A row ends at its last value. The file is streamed, so it may be of any size. Raises whatever
+    the archive or XML parser raises if it is no workbook.
     """
-    if not content:
-        raise ValueError("it is empty, or too large to load")
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if sum(part.file_size for part in archive.infolist()) > MAX_UNPACKED_BYTES:
-            raise ValueError(f"it unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+    with zipfile.ZipFile(file) as archive:
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
         strings_part = dict(links.values()).get("sharedStrings")
-        strings = [_text(item) for item in _elements(archive, strings_part, "si")]
+        strings = _SharedStrings(map(_text, _elements(archive, strings_part, "si")))
         sheets = [
             {_local(key): value for key, value in sheet.attrib.items()}
             for sheet in _elements(archive, book, "sheet")
@@ -51,6 +53,48 @@ def read_rows(content: bytes | None) -> Iterator[SheetRow]:
                 yield sheet["name"], 1, []
 
 
+def in_batches(rows: Iterable[SheetRow], batch_bytes: int) -> Iterator[list[SheetRow]]:
+    """The rows in lists of about `batch_bytes`, however wide or wordy they are."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _OBJECT_BYTES + 8 * len(row[2]) + sum(map(len, filter(None, row[2])))
+        if size >= batch_bytes:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+class _SharedStrings:
+    """The table of shared strings, in packed blocks that are about as small as in the file."""
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        packed: list[bytes] = []
+        self._starts, self._last_block, size = [0], [], 0
+        for text in texts:
+            self._last_block.append(text)
+            size += _OBJECT_BYTES + len(text)
+            if size >= _STRING_BLOCK_BYTES:
+                packed.append(zlib.compress(json.dumps(self._last_block).encode(), 1))
+                self._starts.append(self._starts[-1] + len(self._last_block))
+                self._last_block, size = [], 0
+
+        @functools.lru_cache(_OPEN_STRING_BLOCKS)
+        def unpack(block: int) -> list[str]:
+            return json.loads(zlib.decompress(packed[block]))
+
+        self._unpack = unpack
+
+    def __getitem__(self, number: int) -> str:
+        if number >= self._starts[-1]:
+            return self._last_block[number - self._starts[-1]]
+        if number < 0:
+            raise IndexError(f"there is no shared string {number}")
+        block = bisect.bisect(self._starts, number) - 1
+        return self._unpack(block)[number - self._starts[block]]
+
+
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that `part` refers to, by relationship id."""
     folder, name = posixpath.split(part)
@@ -74,19 +118,20 @@ def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator
                 element.clear()
 
 
-def _cells(row: Element, strings: list[str]) -> list[str | None]:
+def _cells(row: Element, strings: _SharedStrings) -> list[str | None]:
     namespace = row.tag.removesuffix("row")
     cells: list[str | None] = []
     position = 0
     for cell in row.findall(f"{namespace}c"):
         address = cell.get("r")
         position = _column_number(address.rstrip("0123456789")) if address else position + 1
-        cells.extend([None] * (position - len(cells)))
-        cells[position - 1] = _value(cell, namespace, strings)
+        if (value := _value(cell, namespace, strings)) is not None:
+            cells.extend([None] * (position - len(cells)))
+            cells[position - 1] = value
     return cells
 
 
-def _value(cell: Element, namespace: str, strings: list[str]) -> str | None:
+def _value(cell: Element, namespace: str, strings: _SharedStrings) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         inline = cell.find(f"{namespace}is")

@@ -18,7 +18,7 @@ from hearthcast.operators.baseline import fuel_rates, inventory_of_cells
 from hearthcast.operators.joins import union_all
 from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.sources.scratch import Scratch
-from hearthcast.sources.store import Commit, TableStore
+from hearthcast.sources.store import Commit, TableStore, buckets_for
 from hearthcast.sources.tables import Tables
 from hearthcast.streaming.delivery import commit_each_batch
 
@@ -58,16 +58,18 @@ def track_zone_emissions(
 ) -> DataStreamWriter:
     """Keep `zone_emissions` for every zone and year whose households have been edited.
 
-    The static tables are reduced to `fuel_rates` once per start, not once per batch.
+    The static tables are reduced to `fuel_rates` once per start, and a batch reads only the buckets
+    of its own studies.
     """
     store.pin(assumptions)
     with store.commit() as commit:
-        commit.replace("fuel_rates", fuel_rates(tables, assumptions))
-    rates, key = store.read("fuel_rates"), [*ZONE, "year"]
+        buckets = buckets_for(tables["demand_scaling"])
+        commit.replace("fuel_rates", fuel_rates(tables, assumptions), buckets)
+    key = [*ZONE, "year"]
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         changed = scratch.keep(batch)
-        live = edits.live_cells(changed)
+        live, rates = edits.live_cells(changed), store.read("fuel_rates", near=changed)
         results = (
             union_all([live, inventory_of_cells(live, rates, assumptions)])
             .groupBy(*key)
@@ -86,14 +88,17 @@ def track_zone_emissions(
 def screen_arriving_revisions(
     revisions: DataFrame, stock: DataFrame, store: TableStore, *, forget_after: str | None = None
 ) -> DataStreamWriter:
-    """Append each revision once: to `alerts` if it is doubtful, otherwise to `passed_revisions`."""
+    """Append each revision once: to `alerts` if it is doubtful, otherwise to `passed_revisions`.
+
+    A batch reads only those buckets of the stock on file that hold its own studies.
+    """
     with store.commit() as commit:
-        commit.replace("stock_on_file", edits.stock_on_file(stock))
-    on_file = store.read("stock_on_file")
+        commit.replace("stock_on_file", edits.stock_on_file(stock), buckets_for(stock))
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         # Joined as a stored batch, since a stateful stream's own joins get no skew handling.
-        screened = edits.screen_revisions(scratch.keep(batch), on_file)
+        arrived = scratch.keep(batch)
+        screened = edits.screen_revisions(arrived, store.read("stock_on_file", near=arrived))
         is_doubtful = F.col("problem").isNotNull()
         commit.route(screened, is_doubtful, into="alerts", otherwise="passed_revisions")
 

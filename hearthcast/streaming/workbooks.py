@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
@@ -12,9 +15,10 @@ from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.versions import workbook_overview
 from hearthcast.plans.screening import by_file, screen_files
 from hearthcast.plans.workbook_run import model_workbooks, yearly_results
-from hearthcast.sources.scratch import Scratch
+from hearthcast.sources.scratch import Scratch, fresh_path
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import spread_over_cores
+from hearthcast.sources.workbooks import read_workbook_folder
 from hearthcast.streaming.delivery import commit_each_batch
 
 
@@ -31,18 +35,64 @@ def take_in_workbooks(
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         delivered = spread_over_cores(batch, "file_id").dropDuplicates(["file_id"])
-        new_files = store.not_yet_in("files", delivered, "file_id")
-        screening = screen_files(new_files, scratch, assumptions)
-        commit.append("quarantine", by_file(screening.findings))
+        _take_in(store.not_yet_in("files", delivered, "file_id"), commit, scratch, assumptions)
+
+    return commit_each_batch(uploads, store, write, compact=["workbooks"])
+
+
+def watch_workbook_folder(
+    folder: str,
+    store: TableStore,
+    assumptions: Assumptions = DEFAULTS,
+    *,
+    files_per_batch: int = 1000,
+    id_pattern: str | None = None,
+    by_name: bool = False,
+    interval: str = "30 seconds",
+) -> DataStreamWriter:
+    """`take_in_workbooks` for the files that land in or below a folder, or are saved again there.
+
+    Each path is one workbook. With `by_name`, files of one name in different subfolders are its
+    versions instead.
+
+    Spark's file stream would overlook empty, hidden and overwritten files. So each trigger lists
+    the folder on the executors, and opens only the files that the store has not recorded.
+    """
+    store.pin(assumptions)
+
+    def look(_tick: DataFrame, _batch_id: int) -> None:
+        files = read_workbook_folder(store.spark, folder, id_pattern)
+        if by_name:
+            files = files.withColumn("file_path", F.substring_index("file_path", "/", -1))
+        with Scratch(store.spark) as listing:
+            unseen = store.not_yet_in("files", files, "file_id")
+            new_files = listing.keep(unseen.withColumn("received_at", F.current_timestamp()))
+            n_batches = math.ceil(new_files.count() / files_per_batch)
+            for number in range(n_batches):
+                batch = new_files.where(F.pmod(F.xxhash64("file_id"), F.lit(n_batches)) == number)
+                with Scratch(store.spark) as scratch, store.commit() as commit:
+                    _take_in(batch, commit, scratch, assumptions)
+
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return (
+        ticks.writeStream.option("checkpointLocation", fresh_path(store.spark, "folder-ticks"))
+        .trigger(processingTime=interval)
+        .foreachBatch(look)
+    )
+
 
-        files = by_file(screening.statuses)
-        yearly = yearly_results(files, *model_workbooks(screening, assumptions), assumptions)
-        sums = (total(name).alias(name) for name in ("emissions", "scenario_mmbtu"))
-        totals = accepted(yearly).groupBy("file_id").agg(*sums)
-        commit.append("files", join_on_labels(files, totals, ["file_id"], "left"))
+def _take_in(
+    new_files: DataFrame, commit: Commit, scratch: Scratch, assumptions: Assumptions
+) -> None:
+    screening = screen_files(new_files, scratch, assumptions)
+    commit.append("quarantine", by_file(screening.findings))
 
-        paths = files.select("file_path").distinct()
-        versions = join_on_labels(commit.read("files"), paths, ["file_path"], "left_semi")
-        commit.upsert("workbooks", workbook_overview(versions), ["file_path"])
+    files = by_file(screening.statuses)
+    yearly = yearly_results(files, *model_workbooks(screening, assumptions), assumptions)
+    sums = (total(name).alias(name) for name in ("emissions", "scenario_mmbtu"))
+    totals = accepted(yearly).groupBy("file_id").agg(*sums)
+    commit.append("files", join_on_labels(files, totals, ["file_id"], "left"))
 
-    return commit_each_batch(uploads, store, write, compact=["files", "workbooks"])
+    paths = files.select("file_path").distinct()
+    versions = join_on_labels(commit.read("files"), paths, ["file_path"], "left_semi")
+    commit.upsert("workbooks", workbook_overview(versions), ["file_path"])

@@ -47,6 +47,7 @@ def test_files_may_cover_different_years(load):
     ("header", "reason"),
     [
         (f"{HEAD},2025F", "not numbers"),
+        (f"{HEAD},y2025", "not numbers"),
         (f"{HEAD},2101", "not within 1900-2100"),
         (HEAD, "cannot start at column 3"),
         ("study_id,Technology,2025", "does not begin with"),
@@ -58,12 +59,30 @@ def test_a_wrong_header_in_any_file_is_refused(load, store, header, reason):
     assert store.names() == []
 
 
-def test_text_among_the_values_publishes_nothing(load, store):
-    with pytest.raises(Exception, match="'n/a' in year 2025 is no number"):
-        load(f"{HEAD},2025\n1,a,n/a\n")
+def test_any_number_of_different_headers_load(load):
+    spans = [range(first, first + width) for first in range(1900, 2000) for width in (1, 2, 3)]
+    lines = (",".join(map(str, span)) for span in spans)
+    rows = load(*(f'{HEAD},{years}\n{n},"a,""\n",{years}\n' for n, years in enumerate(lines)))
+    expected = [(n, 'a,"\n', year, float(year)) for n, span in enumerate(spans) for year in span]
+    assert_rows(rows, expected)
+
+
+@pytest.mark.parametrize("text", ["n/a", "3.5d", "7f", "0x1p3", "inf"])
+def test_text_among_the_values_publishes_nothing(load, store, text):
+    with pytest.raises(Exception, match=f"'{text}' in year 2025 is no number"):
+        load(f"{HEAD},2025\n1,a,{text}\n")
     assert store.names() == []
 
 
+@pytest.mark.parametrize(
+    ("row", "reason"),
+    [*((row, "not as long") for row in ("1,a", "1,a,2,3", "1,a,2,3,4")), ("x,a,2", "no study_id")],
+)
+def test_a_malformed_row_is_refused_also_beside_a_wider_file(load, row, reason):
+    with pytest.raises(Exception, match=reason):
+        load(f"{HEAD},2025\n{row}\n", f"{HEAD},2025,2026\n1,a,2,3\n")
+
+
 def test_an_export_has_sheet_headers_and_replaces_the_last_one(spark, store):
     export_consumption(builders.tables(spark, **builders.study(1)), store)
     export_consumption(builders.tables(spark, **builders.study(2)), store)

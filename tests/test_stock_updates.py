@@ -1,5 +1,7 @@
 """Merging edits in batches: late and repeated edits, stops and restarts."""
 
+import re
+
 import pytest
 
 from hearthcast.errors import InputError
@@ -7,7 +9,9 @@ from hearthcast.plans.stock_updates import merge_revisions, refresh_baseline
 from hearthcast.queries.revisions_sql import BASELINE_INCREMENTAL_REFRESH_SQL
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import TableFolder
-from tests.builders import revision, study, tables
+from hearthcast.streaming.delivery import catch_up, stream_table
+from hearthcast.streaming.revisions import screen_arriving_revisions
+from tests.builders import combined, revision, study, tables, write_table
 from tests.comparison import assert_rows, assert_same_rows, run_sql
 
 
@@ -64,3 +68,27 @@ def test_a_refresh_writes_only_what_its_edits_touch(spark, store):
     assert {row.year for row in written.collect()} == {2026, 2027}
     with pytest.raises(InputError, match="refresh_baseline"):
         merge_revisions(inputs, store)
+
+
+def test_a_batch_of_one_study_reads_only_that_studys_bucket(spark, store, tmp_path, monkeypatch):
+    studies, edit = combined(*map(study, range(1, 30))), revision(1, "north", 2026, 900.0, 0)
+    refresh_baseline(tables(spark, **studies, stock_revisions=[]), store)
+    inputs, scan, files = tables(spark, **studies, stock_revisions=[edit]), TableStore._scan, []
+
+    def buckets(paths):
+        return set(re.findall(r"(\w+)/bucket=(\d+)", " ".join(paths)))
+
+    def recorded_scan(*arguments):
+        rows = scan(*arguments)
+        files.extend(rows.inputFiles())
+        return rows
+
+    assert len(buckets(store.read("fuel_rates").inputFiles())) >= 4
+    monkeypatch.setattr(TableStore, "_scan", recorded_scan)
+    refresh_baseline(inputs, store)
+    write_table(tmp_path / "inbox" / "1.parquet", "stock_revisions", [edit])
+    stream = stream_table(spark, str(tmp_path / "inbox"), "stock_revisions", files_per_batch=1)
+    alerts = TableStore(spark, str(tmp_path / "alerts"))
+    catch_up(screen_arriving_revisions(stream, inputs["stock"], alerts))
+    names = sorted(name for name, _ in buckets(files))
+    assert names == ["fuel_rates", "stock_cells", "stock_on_file", "zone_results"]

@@ -1,5 +1,6 @@
 """Publishing tables, scratch space, and reading with declared schemas."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthcast.errors import CommitConflict, InputError
-from hearthcast.sources.scratch import Scratch, checkpoint, shared_folder
+from hearthcast.sources.scratch import Scratch, checkpoint, lookup_table, shared_folder
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import read_table
 from tests import builders
@@ -85,6 +86,45 @@ def test_routing_may_leave_a_side_empty(store, pairs):
     assert_rows(store.read("low"), [("a", 1), ("b", None)])
 
 
+def test_a_commit_names_few_folders_however_many_batches_came(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr("hearthcast.sources.store.PIECES_PER_MERGE", 3)
+    for number in range(11):
+        with TableStore(spark, store.root).commit() as commit:
+            rows = pairs((str(number % 2), number)).coalesce(1)
+            commit.route(rows, F.col("value") > 5, into="high", otherwise="low")
+            commit.upsert("latest", rows, ["key"])
+    tables = json.loads(max(Path(store.root, "commits").glob("*.json")).read_text())["tables"]
+    assert {len(table["folders"] + table["changes"]) for table in tables.values()} == {3}
+    read = TableStore(spark, store.root).read
+    assert_rows(read("low").union(read("high")), [(str(n % 2), n) for n in range(11)])
+    assert_rows(read("latest"), [("0", 10), ("1", 9)])
+
+
+def test_only_the_buckets_of_the_given_studies_are_read(spark, store):
+    studies = spark.range(100).selectExpr("id as study_id", "0 as value")
+    one = studies.where("study_id = 7")
+    with store.commit() as commit:
+        commit.replace("t", studies, buckets=8)
+    for changed in (one, studies.where("study_id = 8")):
+        with store.commit() as commit:
+            commit.upsert("t", changed.withColumn("value", F.lit(1)), ["study_id"])
+    for _ in ("in pieces", "compacted"):
+        near = store.read("t", near=one)
+        assert len({Path(file).parent.name for file in near.inputFiles()}) == 1
+        assert_rows(near.where("study_id = 7"), [(7, 1)])
+        assert near.count() < 30 and store.read("t").count() == 100
+        store.compact()
+    assert_rows(store.read("t", near=one.limit(0)), [])
+
+
+@pytest.mark.parametrize("size", [10, 11])
+def test_only_a_table_counted_as_small_is_broadcast(spark, monkeypatch, configure, capsys, size):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("hearthcast.sources.scratch.BROADCAST_ROWS", 10)
+    spark.range(100).join(lookup_table(spark.range(size)), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (size == 10)
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_the_job_ends(spark, pairs):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = checkpoint(pairs(("a", 1)))

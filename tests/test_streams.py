@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hearthcast.sources.store import TableStore
 from hearthcast.streaming import revisions
 from hearthcast.streaming.delivery import catch_up, stream_table
-from hearthcast.streaming.workbooks import take_in_workbooks
+from hearthcast.streaming.workbooks import take_in_workbooks, watch_workbook_folder
 from tests import builders
 from tests.builders import EMISSIONS, HOMES, SCENARIO_MMBTU, revision, upload, xlsx
 from tests.comparison import assert_rows
@@ -127,3 +127,23 @@ def test_workbook_intake(spark, store, deliver, stop_at_version):
         ],
     )
     assert_rows(store.read("quarantine").select("file_id"), [(3,), (4,)])
+
+
+def test_a_watched_folder_reports_every_file_under_its_own_path(spark, store, tmp_path):
+    valid, inbox = xlsx(builders.workbook()), tmp_path / "inbox"
+    contents = {"north/in.xlsx": valid, "south/in.xlsx": b"", "_draft.xlsx": valid}
+    for name, content in contents.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (1, 1))
+
+    def look():
+        restarted = TableStore(spark, store.root)
+        catch_up(watch_workbook_folder(str(inbox), restarted))
+        rows = restarted.read("workbooks").collect()
+        return {row.file_path.removeprefix(f"file://{inbox}/"): row[1:4] for row in rows}
+
+    expected = dict.fromkeys(contents, (1, 0, "ok"))
+    assert look() == expected | {"south/in.xlsx": (1, 1, "unreadable")}
+    (inbox / "south/in.xlsx").write_bytes(valid)
+    assert look() == expected | {"south/in.xlsx": (2, 1, "ok")}

@@ -8,10 +8,17 @@ import pytest
 from hearthcast import Assumptions
 from hearthcast.errors import InputError
 from hearthcast.plans import workbook_catalog
+from hearthcast.plans.screening import unseen_files
 from hearthcast.plans.workbook_run import run_workbooks
 from hearthcast.queries import uploads
+from hearthcast.sources.scratch import Scratch
 from hearthcast.sources.store import TableStore
-from hearthcast.sources.workbooks import read_uploads, read_workbook_folder
+from hearthcast.sources.workbooks import (
+    DecodedFiles,
+    decode_workbooks,
+    read_uploads,
+    read_workbook_folder,
+)
 from tests import builders
 from tests.brute_force import Uploads
 from tests.builders import EMISSIONS, HOMES, SCENARIO_MMBTU, YEARS, upload, workbook, xlsx
@@ -139,11 +146,33 @@ def test_a_file_that_is_saved_again_gets_a_new_id(spark, inbox):
     assert [Path(file.file_path).name for file in ids() - before] == ["2.xlsx"]
 
 
-def test_an_oversized_file_is_listed_without_its_bytes(spark, inbox, monkeypatch):
-    monkeypatch.setattr("hearthcast.sources.workbooks.MAX_FILE_BYTES", 500)
+def test_a_file_larger_than_a_spark_row_is_read(spark, tmp_path):
+    # A ZIP archive may begin with anything. Here that is a hole of 3 GiB, which takes no disk.
+    with (tmp_path / "_huge.xlsx").open("wb") as file:
+        file.seek(3 << 30)
+        file.write(xlsx({"A": [["x"]]}))
+    decoded = DecodedFiles(decode_workbooks(read_workbook_folder(spark, str(tmp_path))))
+    assert_rows(decoded.sheet_rows.drop("workbook_id"), [("A", 1, ["x"])])
+
+
+def test_a_restart_opens_no_old_file_and_a_storage_failure_is_not_blamed_on_one(
+    spark, inbox, store
+):
     files = read_workbook_folder(spark, str(inbox), ID_IN_NAME)
-    sizes = files.selectExpr("file_id", "length(file_bytes)")
-    assert_rows(sizes, [(1, None), (2, None), (3, None), (4, 500)])
+    with store.commit() as commit:
+        commit.replace("files", files.where("file_id = 2").select("file_id"))
+    (inbox / "2.xlsx").rename(inbox / "2.old")
+    (inbox / "2.xlsx").mkdir()
+    with Scratch(spark) as scratch:
+        decoded = DecodedFiles(decode_workbooks(unseen_files(files, store, scratch)))
+        assert_rows(decoded.files.select("file_id"), [(1,), (3,), (4,)])
+    with pytest.raises(Exception, match="StorageFailure"):
+        decode_workbooks(files).collect()
+
+
+def test_a_missing_folder_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="no folder"):
+        read_workbook_folder(spark, str(tmp_path / "absent"))
 
 
 def test_two_files_with_one_id_are_refused(spark, inbox):

@@ -1,5 +1,7 @@
 """Decoding single XLSX files. All files here, the broken ones too, are made up for the tests."""
 
+import io
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,10 @@ from tests.builders import zip_parts
 from tests.comparison import assert_rows
 
 
+def read_rows(content):
+    return xlsx.read_rows(io.BytesIO(content))
+
+
 def test_every_kind_of_cell():
     strings = "<si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     cells = [
@@ -25,23 +31,45 @@ def test_every_kind_of_cell():
     ]
     content = zip_parts({"Data": f'<row r="3">{"".join(cells)}</row><row/>', "Empty": ""}, strings)
     values = ["rich", "", None, "a\rb_x0041_ &", "TRUE", None, "2.50E0", "x", *[None] * 18, "7"]
-    assert list(xlsx.read_rows(content)) == [("Data", 3, values), ("Data", 4, []), ("Empty", 1, [])]
+    assert list(read_rows(content)) == [("Data", 3, values), ("Data", 4, []), ("Empty", 1, [])]
 
 
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.none() | st.text(" a<&\"é\n\t😀"), max_size=5), min_size=1, max_size=5))
 def test_text_survives_a_round_trip(rows):
-    assert [cells for _, _, cells in xlsx.read_rows(builders.xlsx({"Sheet": rows}))] == rows
+    for (_, _, cells), row in zip(read_rows(builders.xlsx({"Sheet": rows})), rows, strict=True):
+        assert cells + [None] * (len(row) - len(cells)) == row
+        assert not cells or cells[-1] is not None
+
 
+def test_a_large_table_of_shared_strings_is_read_in_any_order():
+    strings = "".join(f"<si><t>téxt {number}</t></si>" for number in range(5000))
+    order = [number * 7919 % 5000 for number in range(5000)]
+    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in order)
+    found = [cells for _, _, cells in read_rows(zip_parts({"A": rows}, strings))]
+    assert found == [[f"téxt {number}"] for number in order]
 
-def test_a_file_that_unpacks_too_large_is_refused(monkeypatch):
-    monkeypatch.setattr(xlsx, "MAX_UNPACKED_BYTES", 1000)
-    with pytest.raises(ValueError, match="unpacks"):
-        list(xlsx.read_rows(builders.xlsx(builders.workbook())))
+
+def test_batches_stay_small_however_wide_or_wordy_the_rows():
+    wide, wordy = '<row><c r="XFD1"><v>1</v></c></row>', '<row><c t="s"><v>0</v></c></row>'
+    content = zip_parts({"A": wide * 100, "B": wordy * 100}, f"<si><t>{'x' * 131_072}</t></si>")
+    assert [len(batch) for batch in xlsx.in_batches(read_rows(content), 1 << 20)] == [8] * 25
+
+
+def test_styled_empty_cells_in_the_last_column_cost_nothing(spark):
+    styled = '<row><c><v>1</v></c><c r="XFD1" s="3"/></row>' * 10_000
+    contents = [zip_parts({"A": styled}), zip_parts({"A": "<row><c><v>2</v></c></row>"})]
+    files = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
+    rows = DecodedFiles(decode_workbooks(files.coalesce(1))).sheet_rows
+    assert_rows(rows.groupBy("workbook_id", "cells").count(), [(0, ["1"], 10_000), (1, ["2"], 1)])
 
 
-def test_a_fault_in_a_later_sheet_voids_the_whole_file_and_no_other(spark):
-    sound = "<row><c><v>1</v></c></row>"
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 20], ids=["streamed", "held back"])
+def test_a_fault_in_a_later_sheet_voids_the_whole_file_and_no_other(
+    spark, monkeypatch, batch_bytes
+):
+    monkeypatch.setattr("hearthcast.sources.workbooks.BATCH_BYTES", batch_bytes)
+    sound = "<row><c><v>1</v></c></row>" * 30
     faults = [
         "<row><c>",
         '<row><c t="s"><v>5</v></c></row>',
@@ -51,5 +79,5 @@ def test_a_fault_in_a_later_sheet_voids_the_whole_file_and_no_other(spark):
     contents = [zip_parts({"A": sound})] + [zip_parts({"A": sound, "B": bad}) for bad in faults]
     files = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
     decoded = DecodedFiles(decode_workbooks(files.coalesce(1)))
-    assert_rows(decoded.sheet_rows, [(0, "A", 1, ["1"])])
+    assert_rows(decoded.sheet_rows, [(0, "A", row_no, ["1"]) for row_no in range(1, 31)])
     assert {row.file_id for row in decoded.files.collect() if row.error} == {1, 2, 3, 4}
