@@ -17,8 +17,8 @@ _FINITE = "if(abs({0}) < double('inf'), {0}, null)"
 _POSITIVE = "if({0} > 0 and {0} < double('inf'), {0}, null)"
 INVERSE = "if({0} = 0, double('inf'), try_divide(1d, {0}))"
 _TALLY = (
-    f"struct(double(count({_FINITE})) as n_finite, double(count(*) - count({_FINITE})) as n_blank,"
-    f" coalesce(sum({_FINITE}), 0d) as total)"
+    f"struct(count({_FINITE}) as n_finite, count(*) - count({_FINITE}) as n_blank,"
+    f" coalesce(sum({_FINITE}), 0d) as total, double(count({_FINITE})) as weight)"
 )
 
 

@@ -4,8 +4,9 @@ A *tally* `(n_finite, n_blank, total)` counts a group's finite terms and its oth
 the finite ones. The tally of all pairwise products, or sums, of two groups follows from their own
 two tallies. See `signed` for the same idea where infinities must be kept.
 
-Counts are doubles, which are exact up to 2^53. Keys that repeat in many tables can have more
-combinations than a long holds, and one such study must not fail the job for all others.
+Counts are exact. Keys that repeat in many tables can have more combinations than a long holds, and
+one such study must not fail the job for all others. Its counts become null, and its totals rest on
+`weight`, which is `n_finite` as a double.
 """
 
 from __future__ import annotations
@@ -15,29 +16,29 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.numeric import column, finite, or_zero
 
-_FIELDS = ["n_finite", "n_blank", "total"]
-
 
 def of_column(value: Column | str) -> Column:
     """Aggregate: the tally of a column."""
     usable = finite(value)
-    n_finite = F.count(usable).cast("double")
-    return _tally(n_finite, F.count("*") - n_finite, or_zero(F.sum(usable)))
+    n_finite = F.count(usable)
+    return _tally(n_finite, F.count("*") - n_finite, or_zero(F.sum(usable)), n_finite)
 
 
 def merged(tallies: Column | str) -> Column:
     """Aggregate: several tallies as one."""
-    return _tally(*(F.sum(column(tallies)[name]) for name in _FIELDS))
+    tallies = column(tallies)
+    counts = summed_count(tallies["n_finite"]), summed_count(tallies["n_blank"])
+    return _tally(*counts, F.sum(tallies["total"]), F.sum(tallies["weight"]))
 
 
 def summed_count(count: Column | str) -> Column:
-    """Aggregate: the sum of a tally's count as a long, null if it is too large for one."""
-    return F.sum(count).try_cast("long")
+    """Aggregate: the sum of a tally's count, null if it or any part is too large for a long."""
+    return F.when(F.count(count) == F.count("*"), F.try_sum(count))
 
 
 def or_blank(matched: Column | str) -> Column:
     """A tally after a left join, where no match stands for one row with a blank value."""
-    return F.coalesce(matched, _tally(F.lit(0.0), F.lit(1.0), F.lit(0.0)))
+    return F.coalesce(matched, _tally(*map(F.lit, (0, 1, 0.0, 0.0))))
 
 
 def of_products(left: Column | str, right: Column | str) -> Column:
@@ -49,15 +50,23 @@ def of_products(left: Column | str, right: Column | str) -> Column:
 def of_sums(left: Column | str, right: Column | str) -> Column:
     """The tally of every left term plus every right term."""
     left, right = column(left), column(right)
-    added = left["total"] * right["n_finite"] + right["total"] * left["n_finite"]
-    return _paired(left, right, added)
+    return _paired(left, right, left["total"] * right["weight"] + right["total"] * left["weight"])
 
 
 def _paired(left: Column, right: Column, total: Column) -> Column:
-    with_blank_left = left["n_blank"] * (right["n_finite"] + right["n_blank"])
-    n_blank = with_blank_left + left["n_finite"] * right["n_blank"]
-    return _tally(left["n_finite"] * right["n_finite"], n_blank, total)
-
-
-def _tally(*values: Column) -> Column:
-    return F.struct(*(value.alias(name) for value, name in zip(values, _FIELDS)))
+    def pairs(ours: str, theirs: str) -> Column:
+        has_none = (left[ours] == 0) | (right[theirs] == 0)
+        return F.when(has_none, 0).otherwise(F.try_multiply(left[ours], right[theirs]))
+
+    half_blank = F.try_add(pairs("n_blank", "n_finite"), pairs("n_finite", "n_blank"))
+    n_blank = F.try_add(half_blank, pairs("n_blank", "n_blank"))
+    return _tally(pairs("n_finite", "n_finite"), n_blank, total, left["weight"] * right["weight"])
+
+
+def _tally(n_finite: Column, n_blank: Column, total: Column, weight: Column) -> Column:
+    return F.struct(
+        n_finite.cast("long").alias("n_finite"),
+        n_blank.cast("long").alias("n_blank"),
+        total.alias("total"),
+        weight.cast("double").alias("weight"),
+    )

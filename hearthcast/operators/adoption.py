@@ -11,15 +11,16 @@ baseline. A plan keeps its rows, with nulls, when its technology has no partner
 
 from __future__ import annotations
 
+import operator
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series, signed, tallies
-from hearthcast.functions.numeric import finite, ieee_divide, or_zero, total
+from hearthcast.functions.numeric import INFINITY, finite, ieee_divide, or_zero, total
 from hearthcast.operators.baseline import (
     PAIR,
     consumption_rows,
@@ -29,12 +30,16 @@ from hearthcast.operators.baseline import (
     zone_needs,
 )
 from hearthcast.operators.emissions import emission_factor
-from hearthcast.operators.joins import join_on_labels, salted_left_join
+from hearthcast.operators.joins import in_lots, join_on_labels, salted_join, salted_left_join
 from hearthcast.operators.keys import SCENARIO, SERVICE, SERVICE_FUEL, TECHNOLOGY, ZONE
 from hearthcast.operators.years import by_year
+from hearthcast.sources.scratch import lookup_table
 from hearthcast.sources.tables import Tables
 
 _FORECAST = [*SCENARIO, "technology", "year", "sector", "service_demand", "fuel_type", "saturation"]
+# What tells apart the plans for one technology.
+_PLAN = ["scenario_id", "annual_increase", "lot"]
+_ENDS = ["low", "high", "bottom", "top"]
 
 
 def years_elapsed(assumptions: Assumptions) -> Column:
@@ -54,13 +59,7 @@ def uniform_plans(studies: DataFrame, assumptions: Assumptions = DEFAULTS) -> Da
 
 def starting_market_share(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each technology's share of its whole service in the base year, if its fuel is in the mix."""
-    pairs = join_on_labels(
-        tables["tech_characteristics"], _base_year_mix(tables, assumptions), SERVICE_FUEL
-    )
-    share = F.col("share") * F.col("starting_saturation")
-    return pairs.select(
-        *TECHNOLOGY, "sector", "service_demand", "fuel_type", share.alias("starting_share")
-    )
+    return _starting_shares(tables["tech_characteristics"], tables, assumptions)
 
 
 def adoption_ramp(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -81,7 +80,8 @@ def tech_energy_input(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Da
         *TECHNOLOGY, series.cells(assumptions.years).alias("efficiency")
     )
     # Zones are joined last, so the multiplied rows are never shuffled.
-    planned = join_on_labels(_planned_shares(tables, assumptions), efficiencies, TECHNOLOGY, "left")
+    shares, plans = _planned_shares(tables, assumptions), tables["adoption_plans"]
+    planned = salted_join(shares, efficiencies, TECHNOLOGY, _PLAN, keys_of_many=plans, how="left")
     zones, needed = stock_with_scales(tables, assumptions), _needed_services(tables, assumptions)
     in_zones = salted_left_join(planned, zones, SERVICE, PAIR, keys_of_many=needed)
     need = F.col("saturation") * (F.col("stock") * F.col("scale"))
@@ -97,20 +97,22 @@ def tech_energy_input(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Da
     )
 
 
-def scenario_consumption(
-    forecast: DataFrame, tables: Tables, assumptions: Assumptions = DEFAULTS
-) -> DataFrame:
-    """The fuel that a saturation forecast implies, by scenario, zone, year, service and fuel.
+def scenario_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The fuel that the saturation forecast implies, by scenario, zone, year, service and fuel.
 
-    Technologies and demands are summed before scenarios meet zones, so that join yields the
-    result rows themselves.
+    Every table is summed per key first, so the rows of that forecast are never formed, and the
+    join of scenarios and zones yields the result rows themselves. The zones of studies without a
+    plan are dropped before any sum.
     """
+    studies = lookup_table(tables["adoption_plans"].select("study_id").distinct())
+    zones = {n: tables[n].join(studies, "study_id", "semi") for n in ("stock", "demand_scaling")}
+    tables = ChainMap(zones, tables)
     years, keys = assumptions.years, [*SCENARIO, "service_demand", "fuel_type"]
     shares = signed.sums(years, "share", "if(year = {1}, saturation, null)")
     inverses = signed.inverse_sums(years, "inverse")
     rates = (
         join_on_labels(
-            forecast.groupBy(*keys, "technology").agg(*shares),
+            _condensed_forecast(tables, assumptions).groupBy(*keys, "technology").agg(*shares),
             tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(*inverses),
             TECHNOLOGY,
             "left",
@@ -156,7 +158,7 @@ def adoption_rate_sweep(
     """
     technologies = tables["tech_characteristics"].select(*TECHNOLOGY).dropna().distinct()
     at_start = F.col("starting_share.total") * F.col("whole_market.total")
-    per_gain = F.col("starting_share.n_finite") * F.col("whole_market.total")
+    per_gain = F.col("starting_share.weight") * F.col("whole_market.total")
     factor = emission_factor(assumptions)
     grid = (
         _in_markets(technologies, tables, assumptions)
@@ -195,7 +197,7 @@ def saturation_overflows(tables: Tables, assumptions: Assumptions = DEFAULTS) ->
         .agg(
             tallies.summed_count("saturation.n_finite").alias("n_rows"),
             F.round(F.sum("saturation.total"), 9).alias("total_saturation"),
-            F.round(F.min(F.col("least_share") + least_increase), 9).alias("min_saturation"),
+            F.round(F.min(F.col("shares.low") + least_increase), 9).alias("min_saturation"),
         )
         .where((F.col("total_saturation") > 1) | (F.col("min_saturation") < 0))
     )
@@ -217,13 +219,29 @@ def _needed_services(tables: Tables, assumptions: Assumptions) -> DataFrame:
     return join_on_labels(scaling, zones, ZONE, "left_semi")
 
 
+def _starting_shares(listed: DataFrame, tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """`starting_market_share` for some rows of `tech_characteristics`."""
+    own = ["technology", "sector", "starting_saturation"]
+    pairs = salted_join(
+        in_lots(listed.select(*SERVICE_FUEL, *own)),
+        _base_year_mix(tables, assumptions),
+        SERVICE_FUEL,
+        spread_by=[*own, "lot"],
+        keys_of_many=tables["tech_characteristics"],
+    )
+    share = F.col("share") * F.col("starting_saturation")
+    return pairs.select(
+        *TECHNOLOGY, "sector", "service_demand", "fuel_type", share.alias("starting_share")
+    )
+
+
 def _planned_shares(tables: Tables, assumptions: Assumptions) -> DataFrame:
     """Each plan with its starting shares. Technologies without a plan are never paired."""
     plans = tables["adoption_plans"]
     planned = plans.select(*TECHNOLOGY).distinct()
     listed = join_on_labels(tables["tech_characteristics"], planned, TECHNOLOGY, "left_semi")
-    shares = starting_market_share(ChainMap({"tech_characteristics": listed}, tables), assumptions)
-    return join_on_labels(plans, shares, TECHNOLOGY, "left")
+    shares = _starting_shares(listed, tables, assumptions)
+    return salted_join(in_lots(plans), shares, TECHNOLOGY, _PLAN, keys_of_many=plans, how="left")
 
 
 def _with_saturation(planned: DataFrame, assumptions: Assumptions, *yearly: str) -> DataFrame:
@@ -232,8 +250,30 @@ def _with_saturation(planned: DataFrame, assumptions: Assumptions, *yearly: str)
     return rows.withColumn("saturation", F.col("starting_share") + increase)
 
 
-def _finite_range(value: str) -> Column:
-    return F.struct(F.min(finite(value)).alias("low"), F.max(finite(value)).alias("high"))
+def _range(value: str) -> Column:
+    """Aggregate: the finite `low` and `high` end, and `bottom` and `top` with infinities."""
+    number = _unless_nan(F.col(value))
+    return _ends(F.min(finite(value)), F.max(finite(value)), F.min(number), F.max(number))
+
+
+def _range_of_pairs(left: str, right: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """The `_range` of all pairs of two groups, for a function that is linear in each argument."""
+
+    def corners(*ends: str) -> list[Column]:
+        pairs = ((F.col(left)[ours], F.col(right)[theirs]) for ours in ends for theirs in ends)
+        return [_unless_nan(combine(*pair)) for pair in pairs]
+
+    inner, outer = corners("low", "high"), corners("bottom", "top")
+    low, high = F.least(*inner), F.greatest(*inner)
+    return _ends(low, high, F.least(low, *outer), F.greatest(high, *outer))
+
+
+def _ends(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, _ENDS)))
+
+
+def _unless_nan(value: Column) -> Column:
+    return F.nanvl(value, F.lit(None).cast("double"))
 
 
 def _rate_tallies(tables: Tables) -> DataFrame:
@@ -241,28 +281,24 @@ def _rate_tallies(tables: Tables) -> DataFrame:
     plans = tables["adoption_plans"].groupBy(*SCENARIO, "technology")
     return plans.agg(
         tallies.of_column("annual_increase").alias("rate"),
-        _finite_range("annual_increase").alias("rates"),
+        _range("annual_increase").alias("rates"),
     )
 
 
 def _starting_tallies(tables: Tables, assumptions: Assumptions) -> DataFrame:
-    """The tally `starting_share` and the `least_share` of each technology, service and fuel."""
+    """The tally `starting_share` and the range `shares` of each technology, service and fuel."""
     listed = tables["tech_characteristics"].groupBy(*SERVICE_FUEL, "technology")
     saturations = listed.agg(
         tallies.of_column("starting_saturation").alias("saturation"),
-        _finite_range("starting_saturation").alias("saturations"),
+        _range("starting_saturation").alias("saturations"),
     )
     mix = _base_year_mix(tables, assumptions).groupBy(*SERVICE_FUEL)
-    shares = mix.agg(
-        tallies.of_column("share").alias("share"), _finite_range("share").alias("shares")
-    )
-    ends = ["low", "high"]
-    corners = (F.col("saturations")[a] * F.col("shares")[b] for a in ends for b in ends)
+    shares = mix.agg(tallies.of_column("share").alias("share"), _range("share").alias("shares"))
     return join_on_labels(saturations, shares, SERVICE_FUEL).select(
         *SERVICE_FUEL,
         "technology",
         tallies.of_products("saturation", "share").alias("starting_share"),
-        F.least(*corners).alias("least_share"),
+        _range_of_pairs("saturations", "shares", operator.mul).alias("shares"),
     )
 
 
@@ -272,6 +308,35 @@ def _saturation_tally(assumptions: Assumptions) -> Column:
     return tallies.of_sums("starting_share", increase)
 
 
+def _condensed_forecast(tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """At most four rows per key and year that stand for all of its `saturation_forecast` rows.
+
+    Fuel use depends on those rows only through their finite total, their infinities, and which
+    signs occur, since a zero efficiency turns each sign into an infinity of its own.
+    """
+    planned = join_on_labels(
+        _rate_tallies(tables), _starting_tallies(tables, assumptions), TECHNOLOGY, "left"
+    )
+    elapsed = years_elapsed(assumptions)
+    rows = (
+        by_year(planned, assumptions.years)
+        .withColumn("elapsed", _ends(*[elapsed] * 4))
+        .withColumn("increases", _range_of_pairs("rates", "elapsed", operator.mul))
+        .withColumn("ends", _range_of_pairs("shares", "increases", operator.add))
+        .withColumn("total", _saturation_tally(assumptions)["total"])
+    )
+    low, high, bottom, top = (F.col("ends")[end] for end in _ENDS)
+    zero = F.lit(0.0)
+    cancelled = F.greatest(F.least(high, -low), zero)
+    parts = F.array(
+        F.when(high > 0, F.greatest("total", zero) + cancelled),
+        F.when(low < 0, F.least("total", zero) - cancelled),
+        F.when(top == INFINITY, top),
+        F.when(bottom == -INFINITY, bottom),
+    )
+    return rows.withColumn("saturation", F.explode(parts))
+
+
 def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumptions) -> DataFrame:
     """Spread rows that name a technology over its services, fuels and years, with two tallies.
 

@@ -23,11 +23,14 @@ from hearthcast.operators.sheets import (
     data_rows,
     lacking_headers,
     named_sheet,
+    outlines_of_parts,
     raw_cell_at,
     read_columns,
     sheet_outlines,
+    sheet_parts,
 )
 from hearthcast.sources import sheet_specs as specs
+from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.sheet_specs import AnnualSheet
 from hearthcast.sources.tables import LABELS, Tables
 
@@ -62,9 +65,13 @@ class Catalog:
 def load_catalog(
     sheet_rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Catalog:
-    """The catalogs of all workbooks. Jobs that read them repeatedly pass `Scratch.keep`."""
-    outlines = keep(sheet_outlines(sheet_rows))
-    layouts = keep(table_layouts(manifest_entries(sheet_rows, outlines), outlines))
+    """The catalogs of all workbooks. Jobs that read them repeatedly pass `Scratch.keep`.
+
+    The rows are read twice: now, for all outlines and manifests, and once more for their data.
+    """
+    parts = checkpoint(sheet_parts(sheet_rows, specs.MANIFEST_SHEET))
+    outlines, manifests = outlines_of_parts(parts), parts.select(*SHEET, "row_no", "cells")
+    layouts = keep(table_layouts(manifest_entries(manifests, outlines), outlines))
     return Catalog(outlines, layouts, keep(table_rows(sheet_rows, layouts)))
 
 

@@ -9,11 +9,8 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import signed
 from hearthcast.functions.numeric import is_finite, look_up, or_zero, total
 from hearthcast.operators.joins import join_on_labels
-from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import by_year
 
-MAX_INLINE_FACTOR_SETS = 1000
-
 
 def emission_factor(assumptions: Assumptions) -> Column:
     """The factor of a row's `fuel_type`, null if the fuel has none."""
@@ -40,14 +37,12 @@ def yearly_emissions(
 
 
 def emissions_by_factor_set(
-    wide: DataFrame,
-    factors: DataFrame,
-    assumptions: Assumptions = DEFAULTS,
-    max_inline_sets: int = MAX_INLINE_FACTOR_SETS,
+    wide: DataFrame, factors: DataFrame, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
     """The yearly emissions of `baseline.fuel_use` under each factor set, and the fuel it misses.
 
-    Zones and services are summed away first, so the sets multiply only one row per fuel.
+    Zones and services are summed away first, so the sets multiply only one row per fuel. They are
+    a fixed list that does not grow with the studies, so their names fit one array.
     """
     years = assumptions.years
     sides = {
@@ -55,7 +50,9 @@ def emissions_by_factor_set(
         "minus": signed.as_series(years, "fuel", "{minus}"),
     }
     fuels = wide.groupBy("study_id", "fuel_type").agg(*signed.sums(years, "fuel"))
-    in_sets = _for_each_set(fuels.withColumns(sides), factors, max_inline_sets)
+    names = [name for (name,) in factors.select("factor_set").distinct().collect()]
+    sets = F.lit(names).cast("array<string>")
+    in_sets = fuels.withColumns(sides).withColumn("factor_set", F.explode(sets))
     factored = join_on_labels(in_sets, factors, ["factor_set", "fuel_type"], "left")
     plus, minus, factor = F.col("plus"), F.col("minus"), F.col("emissions_factor")
     return (
@@ -66,14 +63,3 @@ def emissions_by_factor_set(
             or_zero(F.sum(F.when(factor.isNull(), plus + minus))).alias("unfactored_mmbtu"),
         )
     )
-
-
-def _for_each_set(rows: DataFrame, factors: DataFrame, max_inline_sets: int) -> DataFrame:
-    """Repeat the rows for every `factor_set`: by name if the sets are few, else by number."""
-    sets = factors.select("factor_set").distinct()
-    names = [row.factor_set for row in sets.limit(max_inline_sets + 1).collect()]
-    if len(names) <= max_inline_sets:
-        return rows.withColumn("factor_set", F.explode(F.lit(names).cast("array<string>")))
-    numbered = over_earlier_rows(sets, [], ["factor_set"], set_no=(F.sum, F.lit(1))).fillna(0)
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(numbered.count() - 1)))
-    return join_on_labels(rows.withColumn("set_no", numbers), numbered, ["set_no"]).drop("set_no")

@@ -13,6 +13,7 @@ MAX_SLICES = 4096
 _ROWS_PER_SLICE = 64
 # This bounds the one table that is broadcast. No key beyond it has a thousandth of all rows.
 _MAX_SALTED_KEYS = 1000
+_NEVER_NULL = {"study_id", "scenario_id", "year"}
 
 
 def join_on_labels(
@@ -28,11 +29,14 @@ def join_on_labels(
 
     Spark hashes null-safe keys differently from grouping keys, so a side that was just aggregated
     still gets a shuffle of its own. That is what lets adaptive execution split the partitions of
-    a very large study, or broadcast a side after measuring it.
+    a very large study, or broadcast a side after measuring it. One such key is enough, so beside a
+    label, ids and years are compared plainly, and a filter on them reaches both sides.
     """
     keys = on if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {key: f"_right_{key}" for key in keys.values()}
-    matches = F.expr(" and ".join(f"`{own}` <=> `{hidden[other]}`" for own, other in keys.items()))
+    plain = set() if _NEVER_NULL.issuperset(keys) else _NEVER_NULL
+    tests = (f"`{own}` {'=' if own in plain else '<=>'} `{hidden[keys[own]]}`" for own in keys)
+    matches = F.expr(" and ".join(tests))
     if condition is not None:
         matches &= condition
     return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
@@ -44,8 +48,9 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     keys_of_many: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner `join_on_labels` that spreads the commonest keys of `many` over several tasks.
+    """An inner or left `join_on_labels` that spreads the commonest keys of `many` over tasks.
 
     Adaptive execution splits a partition by the size of its input, which misses a join that
     multiplies its rows. Here the rows of a common key are dealt into slices by a hash of
@@ -67,7 +72,16 @@ def salted_join(
     copied = join_on_labels(few, common, on, "left").withColumn(
         "_slices", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     )
-    return join_on_labels(dealt, copied, [*on, "_slices"]).drop("_slices")
+    return join_on_labels(dealt, copied, [*on, "_slices"], how).drop("_slices")
+
+
+def in_lots(rows: DataFrame) -> DataFrame:
+    """The same rows with a number, `lot`, that lets a salt deal out even exact copies."""
+    lots = count_by(rows, rows.columns).withColumn(
+        "lot", F.expr(f"explode(sequence(0, n_rows - 1, {_ROWS_PER_SLICE}))")
+    )
+    copies = F.expr(f"explode(array_repeat(lot, int(least(n_rows - lot, {_ROWS_PER_SLICE}))))")
+    return lots.select(*rows.columns, copies.alias("lot"))
 
 
 def salted_left_join(

@@ -12,9 +12,9 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import finite, or_zero, positive
 from hearthcast.operators.adoption import adoption_ramp
-from hearthcast.operators.baseline import fuel_use_with_need, study_households
+from hearthcast.operators.baseline import fuel_use_with_need, modelled_stock, study_households
 from hearthcast.operators.joins import join_on_labels, salted_join, union_all
-from hearthcast.operators.keys import SCENARIO, SERVICE, TECHNOLOGY, ZONE
+from hearthcast.operators.keys import SCENARIO, TECHNOLOGY, ZONE
 from hearthcast.operators.measures import listed_measures, measure_impacts, saving, unit_prices
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import at_year, by_year
@@ -73,40 +73,68 @@ def fuel_switch(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFram
     """Each zone's use of each fuel under a scenario, beside the baseline's.
 
     A scenario keeps a part of each baseline fuel use, and adds fuel in proportion to each service
-    need. Both are a zone's amount times a weight that is the same in all zones. So the weights are
-    worked out per study, and meet the zones in one join that carries all years in one row.
+    need. Both are a zone's amount times a weight that is the same in all zones. So each zone's
+    amounts and each scenario's weights are packed into one row, the two meet in one join, and array
+    functions finish the sums. Nothing is shuffled once zones and scenarios have multiplied.
     """
     years = assumptions.years
-    both_kinds = F.expr("stack(2, false, fuel_type, fuel, true, null, need)")
-    amounts = (
-        fuel_use_with_need(tables, assumptions)
-        .withColumn("fuel", series.finite_cells(years))
-        .withColumn("need", series.each(years, "nvl2({0}, {1}, null)", "fuel", "finite_need"))
-        .select(*ZONE, "service_demand", both_kinds.alias("is_need", "fuel_type", "amount"))
-        .groupBy(*ZONE, "service_demand", "is_need", "fuel_type")
-        .agg(series.each(years, "max({0})", "amount").alias("amount"))
+    pairs = salted_join(
+        _zone_amounts(tables, assumptions),
+        _switch_weights(tables, assumptions),
+        ["study_id"],
+        spread_by=["climate_zone"],
+        keys_of_many=modelled_stock(tables["stock"], assumptions),
     )
-    kinds = tables["demand_scaling"].withColumn("is_need", F.explode(F.lit([False, True])))
-    weights = _switch_weights(tables, assumptions)
-    fuel = F.when(F.col("is_need"), F.col("new_fuel")).otherwise(F.col("fuel_type"))
-    zones = (
-        salted_join(amounts, weights, [*SERVICE, "is_need"], ["climate_zone"], keys_of_many=kinds)
-        .groupBy(*SCENARIO, "climate_zone", fuel.alias("fuel_type"))
-        .agg(
-            series.each(years, "sum(if(is_need, 0d, {0}))", "amount").alias("baseline_mmbtu"),
-            series.each(years, "sum({0} * {1})", "amount", "weight").alias("scenario_mmbtu"),
+
+    def summed(items: str, term: str) -> Column:
+        """Each year's sum of a SQL term over the items of the row's fuel; null without any."""
+        terms = (term.format(index) for index in range(len(years)))
+        sums = (f"coalesce(sums[{i}] + {new}, sums[{i}], {new})" for i, new in enumerate(terms))
+        return F.expr(
+            f"aggregate(filter({items}, it -> it.fuel_type <=> fuel_type),"
+            f" array_repeat(double(null), {len(years)}), (sums, it) -> array({', '.join(sums)}))"
+        )
+
+    totals = {
+        "baseline": summed("uses", "it.fuel[{0}]"),
+        "remaining": summed("uses", "it.fuel[{0}] * coalesce(kept[it.service_demand][{0}], 1d)"),
+        "added": summed("additions", "it.weight[{0}] * needs[it.service_demand][{0}]"),
+    }
+    fuels = F.explode(F.array_union("uses.fuel_type", "additions.fuel_type"))
+    return (
+        by_year(pairs.withColumn("fuel_type", fuels).withColumns(totals), years, *totals)
+        .where(F.coalesce("remaining", "added").isNotNull())
+        .select(
+            *SCENARIO,
+            "climate_zone",
+            "year",
+            "fuel_type",
+            or_zero("baseline").alias("baseline_mmbtu"),
+            (or_zero("remaining") + or_zero("added")).alias("scenario_mmbtu"),
         )
     )
+
+
+def _zone_amounts(tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """Per zone, its `uses` of each fuel by each service, and the `needs` of its named services.
+
+    A need is null in the years in which its service has no finite fuel use.
+    """
+    years = assumptions.years
+    need = series.each(years, "max(nvl2({0}, {1}, null))", "fuel", "finite_need").alias("need")
     return (
-        by_year(zones, years, "baseline_mmbtu", "scenario_mmbtu")
-        .where(F.col("scenario_mmbtu").isNotNull())
-        .withColumn("baseline_mmbtu", or_zero("baseline_mmbtu"))
-        .select(*SCENARIO, "climate_zone", "year", "fuel_type", "baseline_mmbtu", "scenario_mmbtu")
+        fuel_use_with_need(tables, assumptions)
+        .repartition(*ZONE)
+        .withColumn("fuel", series.finite_cells(years))
+        .groupBy(*ZONE, "service_demand")
+        .agg(F.collect_list(F.struct("service_demand", "fuel_type", "fuel")).alias("uses"), need)
+        .groupBy(*ZONE)
+        .agg(F.flatten(F.collect_list("uses")).alias("uses"), _by_service("need").alias("needs"))
     )
 
 
 def _switch_weights(tables: Tables, assumptions: Assumptions) -> DataFrame:
-    """The series `weight` per scenario and service: the part kept, and each new fuel per need.
+    """Per scenario, the part `kept` of each service that it changes, and its `additions` per need.
 
     Where the gains of a service total more than 1, today's equipment is gone and the planned
     technologies share the service in proportion.
@@ -114,31 +142,39 @@ def _switch_weights(tables: Tables, assumptions: Assumptions) -> DataFrame:
     years, market = assumptions.years, [*SCENARIO, "service_demand"]
     gains = planned_gains(tables, assumptions).where(F.col("gain").isNotNull())
     measures = join_on_labels(gains, listed_measures(tables, years), TECHNOLOGY)
-    new_fuels = (
-        at_year(measures, years, "efficiency")
-        .where(F.col("efficiency").isNotNull())
-        .groupBy(*market, "year", F.col("fuel_type").alias("new_fuel"))
-        .agg(F.sum("gain").alias("gain"), F.expr("sum(gain / efficiency)").alias("fuel_per_need"))
-    )
-    markets = join_on_labels(
-        tables["adoption_plans"].select(*SCENARIO).distinct(),
-        tables["fuel_mix"].select(*SERVICE).distinct(),
-        ["study_id"],
-    )
-    whole_gain = F.round(or_zero(F.sum("gain").over(Window.partitionBy(*market, "year"))), 9)
-    is_need = F.col("new_fuel").isNotNull()
-    weight = F.when(is_need, F.col("fuel_per_need") / F.greatest("gain", F.lit(1.0))).otherwise(
-        F.greatest(1 - F.col("gain"), F.lit(0.0))
-    )
+    planned = at_year(measures, years, "efficiency").where(F.col("efficiency").isNotNull())
+    addition = F.when(F.isnotnull("fuel_type"), F.struct("service_demand", "fuel_type", "weight"))
     return (
-        union_all([new_fuels, by_year(markets, years)])
-        .withColumn("gain", whole_gain)
-        .withColumn("weight", weight)
-        .groupBy(*market, is_need.alias("is_need"), "new_fuel")
-        .agg(series.gathered(years, "weight").alias("weight"))
+        # A row without service and fuel keeps the scenarios that change nothing.
+        union_all([planned, tables["adoption_plans"].select(*SCENARIO)])
+        .groupBy(*market, "fuel_type", "year")
+        .agg(F.sum("gain").alias("gain"), F.expr("sum(gain / efficiency)").alias("fuel_per_need"))
+        .repartition(*SCENARIO)
+        .withColumn("gain", F.round(F.sum("gain").over(Window.partitionBy(*market, "year")), 9))
+        .groupBy(*market, "fuel_type")
+        .agg(
+            series.gathered(years, "fuel_per_need / greatest(gain, 1d)").alias("weight"),
+            series.gathered(years, "greatest(1d - gain, 0d)").alias("kept"),
+        )
+        .groupBy(*market)
+        .agg(
+            F.collect_list(addition).alias("additions"),
+            series.each(years, "max({0})", "kept").alias("kept"),
+        )
+        .groupBy(*SCENARIO)
+        .agg(
+            F.flatten(F.collect_list("additions")).alias("additions"),
+            _by_service("kept").alias("kept"),
+        )
     )
 
 
+def _by_service(value: str) -> Column:
+    """Aggregate: a map from each named service to its value."""
+    entry = F.when(F.isnotnull("service_demand"), F.struct("service_demand", value))
+    return F.map_from_entries(F.collect_list(entry))
+
+
 def scenario_cost(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The units that each scenario installs in every year after the base year, and their cost."""
     years = assumptions.later_years

@@ -26,22 +26,43 @@ def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
 
     The width is the last position with a value in any row, and the header is padded to it.
     """
-    positions = F.transform("cells", lambda cell, index: F.when(has_text(cell), index + 1))
-    filled_row = F.when(F.col("width").isNotNull(), F.col("row_no"))
+    return outlines_of_parts(_as_parts(sheet_rows))
+
+
+def sheet_parts(sheet_rows: DataFrame, whole_sheet: str) -> DataFrame:
+    """One pass that keeps the rows of the named sheet, and sums up each other sheet in one row."""
+    is_whole = F.col("sheet_name") == whole_sheet
+    parts = _as_parts(sheet_rows).withColumn("row_no", F.when(is_whole, F.col("row_no")))
+    return _merged(parts, "row_no")
+
+
+def outlines_of_parts(parts: DataFrame) -> DataFrame:
+    """The `sheet_outlines` from `sheet_parts`."""
     padded = F.transform(
-        F.array_repeat(F.lit(0), "width"), lambda _, index: clean_cell(F.get("header", index))
+        F.array_repeat(F.lit(0), "width"), lambda _, index: clean_cell(F.get("cells", index))
     )
-    return (
-        sheet_rows.withColumn("width", F.array_max(positions))
-        .groupBy(*SHEET)
-        .agg(
-            F.min(filled_row).alias("header_row"),
-            F.max(filled_row).alias("last_row"),
-            F.min_by("cells", filled_row).alias("header"),
-            F.coalesce(F.max("width"), F.lit(0)).alias("width"),
-            F.greatest(F.count("width") - 1, F.lit(0)).alias("n_data_rows"),
-        )
-        .withColumn("header", padded)
+    n_data_rows = F.greatest(F.col("n_filled") - 1, F.lit(0)).alias("n_data_rows")
+    return _merged(parts).select(
+        *SHEET, "header_row", "last_row", padded.alias("header"), "width", n_data_rows
+    )
+
+
+def _as_parts(sheet_rows: DataFrame) -> DataFrame:
+    positions = F.transform("cells", lambda cell, index: F.when(has_text(cell), index + 1))
+    is_filled = F.col("width").isNotNull()
+    filled_row = F.when(is_filled, F.col("row_no"))
+    return sheet_rows.withColumn("width", F.array_max(positions)).withColumns(
+        {"header_row": filled_row, "last_row": filled_row, "n_filled": is_filled.cast("long")}
+    )
+
+
+def _merged(parts: DataFrame, *apart: str) -> DataFrame:
+    return parts.groupBy(*SHEET, *apart).agg(
+        F.min("header_row").alias("header_row"),
+        F.max("last_row").alias("last_row"),
+        F.min_by("cells", "header_row").alias("cells"),
+        F.coalesce(F.max("width"), F.lit(0)).alias("width"),
+        F.sum("n_filled").alias("n_filled"),
     )
 
 

@@ -184,8 +184,9 @@ def study_findings(verdicts: DataFrame) -> DataFrame:
 
 
 def accepted_studies(tables: Tables, statuses: DataFrame) -> Tables:
-    """The tables with only the stock of accepted studies; every baseline row starts from stock."""
-    return ChainMap({"stock": only_accepted(tables["stock"], statuses, "study_id")}, tables)
+    """The tables without the zones of rejected studies; every baseline row starts from a zone."""
+    zones = {n: only_accepted(tables[n], statuses, "study_id") for n in ("stock", "demand_scaling")}
+    return ChainMap(zones, tables)
 
 
 def _repeated_labels(tables: Tables, name: str) -> DataFrame:

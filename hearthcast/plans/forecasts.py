@@ -69,10 +69,10 @@ def run_scenarios(
 
         refused = commit.written("rejected_scenarios").select(*SCENARIO).distinct()
         sound = {"adoption_plans": join_on_labels(plans, refused, SCENARIO, "left_anti")}
-        forecast = saturation_forecast(ChainMap(sound, tables), assumptions)
+        inputs = ChainMap(sound, tables)
+        forecast = saturation_forecast(inputs, assumptions)
         commit.upsert("saturation_forecast", forecast, SCENARIO, clearing=scenarios)
-
-        fuel = scenario_consumption(commit.written("saturation_forecast"), tables, assumptions)
+        fuel = scenario_consumption(inputs, assumptions)
         commit.upsert("scenario_consumption", fuel, SCENARIO, clearing=scenarios)
     return store.read("scenario_consumption")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.numeric import or_zero, total
-from hearthcast.operators.adoption import saturation_forecast, scenario_consumption, uniform_plans
+from hearthcast.operators.adoption import scenario_consumption, uniform_plans
 from hearthcast.operators.baseline import fuel_consumption
 from hearthcast.operators.catalog import model_tables, table_summary, year_coverage
 from hearthcast.operators.emissions import with_emissions, yearly_emissions
@@ -61,7 +61,7 @@ def model_workbooks(screening: Screening, assumptions: Assumptions) -> tuple[Dat
         **model_tables(screening.accepted_catalog(), assumptions.years),
         "adoption_plans": uniform_plans(studies, assumptions),
     }
-    scenario = scenario_consumption(saturation_forecast(tables, assumptions), tables, assumptions)
+    scenario = scenario_consumption(tables, assumptions)
     return by_file(fuel_consumption(tables, assumptions)), by_file(scenario)
 
 

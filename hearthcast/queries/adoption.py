@@ -37,8 +37,7 @@ def tech_energy_input(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """The fuel use of every scenario by zone, year, service and fuel, without any checks."""
-    tables = TableFolder(spark, folder)
-    return adoption.scenario_consumption(adoption.saturation_forecast(tables), tables)
+    return adoption.scenario_consumption(TableFolder(spark, folder))
 
 
 def scenario_emissions(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthcast import Assumptions
 from hearthcast.errors import InputError
 from hearthcast.functions import numeric, text
-from hearthcast.operators.joins import join_on_labels, salted_join, salted_left_join
+from hearthcast.operators.joins import in_lots, join_on_labels, salted_join, salted_left_join
 from hearthcast.operators.outliers import exact_medians
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import header_years, unpivot_years
@@ -80,6 +80,16 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark):
     assert_same_rows(salted_left_join(few, many, ["key"], ["zone"]), plain)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_lots_let_a_salt_spread_exact_copies(spark):
+    copies = spark.range(30_001).selectExpr("if(id = 0, 5, null) as key")
+    few = spark.createDataFrame([(None, "a"), (None, "b")], "key int, value string")
+    joined = salted_join(in_lots(copies), few, ["key"], ["lot"], copies, "left").drop("lot")
+    assert_same_rows(joined, join_on_labels(copies, few, ["key"], "left"))
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_spark_can_split_identical_rows_that_meet_an_aggregate(spark, configure, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

@@ -10,7 +10,6 @@ from hearthcast.operators import adoption, baseline, outliers
 from hearthcast.operators.emissions import emissions_by_factor_set, yearly_emissions
 from hearthcast.plans import forecasts
 from hearthcast.plans.publishing import publish_inventory
-from hearthcast.queries.baseline_sql import ANNUAL_EMISSIONS_SQL
 from hearthcast.queries.checks_sql import SCALE_OUTLIERS_SQL
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import TableFolder
@@ -101,11 +100,26 @@ def test_more_combinations_than_a_long_holds_do_not_fail_the_job(spark):
     assert_rows(adoption.scenario_emissions(inputs), expected)
 
 
-def test_many_factor_sets_give_the_same_emissions_as_few(spark, hostile_folder):
-    inputs = TableFolder(spark, hostile_folder)
-    wide, factors = baseline.fuel_use(inputs), inputs["emission_factors"]
-    by_number = emissions_by_factor_set(wide, factors, max_inline_sets=2)
-    assert_same_rows(by_number, run_sql(ANNUAL_EMISSIONS_SQL, hostile_folder))
+def test_counts_stay_exact_beyond_what_a_double_holds(spark):
+    blank = study() | {"tech_efficiency": [steady(1, "pump", None)]}
+    copies, single = 1001, blank | {"adoption_plans": [(1, 1, "pump", 0.0)]}
+    inputs = tables(spark, **{name: rows * copies for name, rows in single.items()})
+    assert {row.n_skipped for row in adoption.scenario_emissions(inputs).collect()} == {copies**6}
+
+
+def test_copies_of_a_technology_and_a_plan_are_summed_without_pairing_them(spark):
+    copies = 50_000
+    listed = {"tech_characteristics": study()["tech_characteristics"] * copies}
+    inputs = tables(spark, **study() | listed, adoption_plans=[(1, 1, "pump", 0.02)] * copies)
+    fuel = adoption.scenario_consumption(inputs).select("year", "consumption_mmbtu")
+    assert_rows(fuel, [(year, (25.0 + 5 * (year - 2025)) * copies**2) for year in YEARS])
+
+
+def test_each_of_many_factor_sets_gets_its_emissions(spark):
+    factors = [(str(number), "Electricity", float(number)) for number in range(1500)]
+    inputs = tables(spark, **study(), emission_factors=factors)
+    found = emissions_by_factor_set(baseline.fuel_use(inputs), inputs["emission_factors"])
+    assert_rows(found, [(1, name, y, 500 * f, 625.0) for name, _, f in factors for y in YEARS])
 
 
 def test_large_groups_give_the_same_outliers_as_small_ones(spark, folder):

@@ -9,8 +9,8 @@ from hearthcast.queries import adoption, baseline, checks, inputs, scenarios, sh
 
 @pytest.fixture
 def plan(spark, data_dir, capsys):
-    def explain(query):
-        query(spark, str(data_dir / "sf0.001")).explain("formatted")
+    def explain(query, mode="formatted"):
+        query(spark, str(data_dir / "sf0.001")).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -53,3 +53,31 @@ def test_the_top_zones_are_limited_before_the_shuffle(plan):
 )
 def test_row_by_row_work_does_not_shuffle(plan, query):
     assert "Exchange" not in plan(query)
+
+
+def test_nothing_is_shuffled_after_zones_meet_scenarios(plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    above, _, below = plan(scenarios.scenario_fuel_switch, "simple").partition("Join")
+    assert "_slices" in below.splitlines()[0]
+    assert "Exchange" not in above and "Aggregate" not in above
+
+
+def test_loading_the_listed_sheets_adds_one_scan_to_that_of_the_outlines(plan):
+    assert plan(sheets.manifest_load, "simple").count("FileScan") == 1
+
+
+def test_a_filter_on_the_study_reaches_both_sides_of_a_join(plan):
+    def one_study(spark, folder):
+        return inputs.derived_baseline_efficiency(spark, folder).where("study_id = 7")
+
+    assert plan(one_study).count("EqualTo(study_id,7)") == 3
+
+
+def test_unplanned_studies_are_dropped_before_any_shuffle(plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = plan(adoption.scenario_consumption, "simple").splitlines()
+    scans = [at for at, line in enumerate(lines) if "FileScan" in line and "climate_zone" in line]
+    for at in scans:
+        step = next(line for line in lines[at::-1] if re.search("Join|Exchange|Aggregate", line))
+        assert "LeftSemi" in step
+    assert len(scans) >= 2
