@@ -56,8 +56,8 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
         return connection.sql(f"SELECT * FROM unsorted ORDER BY {order}").to_arrow_table()
 
 
-def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """`assert_same_rows` for plain tuples, in the order and of the types of the actual columns."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     rows = [dict(zip(table.schema.names, row, strict=True)) for row in expected]
     assert_same_rows(table, pa.Table.from_pylist(rows, table.schema))
