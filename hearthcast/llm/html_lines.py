@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
 _WORD = re.compile("[a-z]+")
+# Eight digits already exceed every code point, and thousands would make Python refuse the number.
+_LONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 
 _PAGE, _MAIN, _STORY, _FRAME, _ASIDE, _HIDDEN = range(6)
 
@@ -51,8 +53,8 @@ def visible_lines(html: str) -> tuple[list[str], list[int]]:
     that lies outside a page's only article or its main element. Unclosed and stray tags are
     tolerated, and time is linear in the length of the page.
     """
-    page = _Page()
-    position = 0
+    html = _LONG_NUMBER.sub(r"&#\1", html)
+    page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         start, end = markup.span()
         if start > position:
