@@ -155,6 +155,7 @@ class _NgramHasher:
     """Turns texts into blocks of a sparse matrix with a row per text and a column per bucket.
 
     Letters are lowered, and digits, punctuation and white space all read as a gap between words.
+    An n-gram never reaches into the word before, so the kind and length of a gap mean nothing.
     """
 
     def __init__(self, max_order: int, hash_bits: int) -> None:
@@ -188,13 +189,13 @@ class _NgramHasher:
         points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         letters = np.where(points >> 16, points, self._folded.take(points, mode="clip"))
         starts = np.cumsum([0, *map(len, pieces[:-1])])
-        counted = letters != _GAP
-        counted[1:] |= letters[:-1] != _GAP
+        in_word = letters != _GAP
+        counted = in_word | np.roll(in_word, 1)
         counted[starts[:, None] + np.arange(self._max_order)] = False
 
         buckets = np.empty((self._max_order, len(letters)), np.intp)
         hashes = np.zeros_like(letters)
-        for order in buckets:
-            hashes[1:] = (hashes[:-1] + letters[1:]) * _MIXER
-            order[:] = ((hashes >> self._shift) + 1) * counted
+        for order, entries in enumerate(buckets):
+            hashes[1:] = (hashes[:-1] * in_word[:-1] + letters[1:] + (order << 24)) * _MIXER
+            entries[:] = ((hashes >> self._shift) + 1) * counted
         return starts, buckets

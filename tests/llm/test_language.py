@@ -31,9 +31,9 @@ def guesses(spark, model, texts):
 
 
 def ngrams(text):
-    padded = " " * 4 + re.sub(r"[\W\d_]", " ", text.lower()) + " "
-    ends = [at + 1 for at in range(4, len(padded)) if padded[at - 1 : at + 1] != "  "]
-    return [padded[end - order : end] for end in ends for order in (1, 2, 3, 4)]
+    words = [f"   {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    ends = [(word, end) for word in words for end in range(4, len(word) + 1)]
+    return [word[end - order : end] for word, end in ends for order in (1, 2, 3, 4)]
 
 
 def test_held_out_accuracy(spark, sample_folder):
