@@ -3,6 +3,9 @@
 Pages of one host come from the same templates, and the closer their paths, the more so. Sorting a
 host's pages by path puts the nearest one right before or after each page. The lines of the two are
 aligned by their longest common subsequence, and the aligned lines are the template.
+
+A host may also mix several templates under the same paths. So the nearest page that opens with the
+same line is preferred, and the nearest of all is taken only if there is none.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)(
 # A line's signature holds its checksum, its length and its kind, from the high bits to the low.
 _KIND_BITS, _LENGTH_BITS = 2, 29
 _PAIRS_AT_ONCE = 512
+# What opening with the same line adds to the closeness of two paths: more than any path can.
+_SAME_OPENING = 1 << 40
 
 _PARSED = pa.struct({"signatures": pa.list_(pa.int64()), "packed": pa.binary()})
 _MAIN_TEXT = pa.struct({"text": pa.string(), "n_shared": pa.int32(), "n_marked": pa.int32()})
@@ -37,7 +42,7 @@ _MATCH = pa.schema(
     {
         "host": pa.int64(),
         "content": pa.int64(),
-        "closeness": pa.int32(),
+        "closeness": pa.int64(),
         "shared": pa.list_(pa.int32()),
     }
 )
@@ -163,15 +168,19 @@ def _weight(signature: int) -> int:
 def _shared_lines(outlines: DataFrame, copy_share: float) -> DataFrame:
     """For each host and content, the numbers of the lines `shared` with its nearest neighbour.
 
-    A host's pages are sorted in blocks of similar size, so one host may have most of them.
+    Each page is sorted twice: among all pages of its host, and among those with its `opening` line.
+    The sorting is done in blocks of similar size, so one host may have most of the pages.
     """
     distinct = (
         outlines.where(F.size("signatures") > 0)
         .groupBy("host", "content", "signatures")
         .agg(F.min("path").alias("path"))
+        .withColumn("opening", F.explode(F.array(F.lit(None), F.col("signatures")[0])))
     )
     page = F.struct("path", "content", "signatures")
-    pairs = over_earlier_rows(distinct, ["host"], ["path", "content"], before=(F.max, page))
+    pairs = over_earlier_rows(
+        distinct, ["host", "opening"], ["path", "content"], before=(F.max, page)
+    )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,6 +191,7 @@ def _shared_lines(outlines: DataFrame, copy_share: float) -> DataFrame:
 
     return checkpoint(
         pairs.where("before IS NOT NULL")
+        .where("opening IS NOT NULL OR signatures[0] != before.signatures[0]")
         .select("host", "before", page.alias("after"))
         .mapInArrow(align, from_arrow_schema(_MATCH))
         .groupBy("host", "content")
@@ -194,6 +204,7 @@ def _matches(copy_share: float, host: int, before: dict, after: dict) -> Iterato
     texts = ([line >> _KIND_BITS for line in page["signatures"]] for page in (before, after))
     pairs = common_subsequence(*texts)
     closeness = 2 * len(commonprefix([before["path"], after["path"]]))
+    closeness += _SAME_OPENING * (before["signatures"][0] == after["signatures"][0])
     for side, page in enumerate((before, after)):
         shared = [pair[side] for pair in pairs]
         weights = list(map(_weight, page["signatures"]))

@@ -77,6 +77,13 @@ def test_the_nearest_page_of_the_same_host_gives_the_template(spark, either_join
     assert texts_of(spark, pages) == expected
 
 
+def test_a_page_that_opens_alike_is_preferred_and_the_nearest_serves_otherwise(spark):
+    designs = [("Old menu", "Old footer"), ("New menu", "New footer")] * 2
+    pages = [(f"//a.example/{n}", bare(a, f"story {n}", b)) for n, (a, b) in enumerate(designs)]
+    pages += [(f"//a.example/print/{n}", bare(f"story {n}", "Printed")) for n in (4, 5)]
+    assert texts_of(spark, pages) == [f"story {n}" for n in range(6)]
+
+
 def test_a_large_host_is_paired_across_its_blocks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     stories = [f"story number {number}" for number in range(400)]
