@@ -86,23 +86,31 @@ def fuel_switch(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFram
         keys_of_many=modelled_stock(tables["stock"], assumptions),
     )
 
+    def of_fuel(items: str, own: str, lookup: str) -> Column:
+        """The items of the row's fuel: their own series `a`, and their service's `b`."""
+        return F.expr(
+            f"transform(filter({items}, it -> it.fuel_type <=> fuel_type),"
+            f" it -> struct(it.{own} as a, {lookup}[it.service_demand] as b))"
+        )
+
     def summed(items: str, term: str) -> Column:
-        """Each year's sum of a SQL term over the items of the row's fuel; null without any."""
+        """Each year's sum of a SQL term over the items; null without any."""
         terms = (term.format(index) for index in range(len(years)))
         sums = (f"coalesce(sums[{i}] + {new}, sums[{i}], {new})" for i, new in enumerate(terms))
-        return F.expr(
-            f"aggregate(filter({items}, it -> it.fuel_type <=> fuel_type),"
-            f" array_repeat(double(null), {len(years)}), (sums, it) -> array({', '.join(sums)}))"
-        )
+        nothing = f"array_repeat(double(null), {len(years)})"
+        return F.expr(f"aggregate({items}, {nothing}, (sums, it) -> array({', '.join(sums)}))")
 
+    fuels = F.explode(F.array_union("uses.fuel_type", "additions.fuel_type"))
+    by_fuel = pairs.withColumn("fuel_type", fuels).withColumns(
+        {"old": of_fuel("uses", "fuel", "kept"), "new": of_fuel("additions", "weight", "needs")}
+    )
     totals = {
-        "baseline": summed("uses", "it.fuel[{0}]"),
-        "remaining": summed("uses", "it.fuel[{0}] * coalesce(kept[it.service_demand][{0}], 1d)"),
-        "added": summed("additions", "it.weight[{0}] * needs[it.service_demand][{0}]"),
+        "baseline": summed("old", "it.a[{0}]"),
+        "remaining": summed("old", "it.a[{0}] * coalesce(it.b[{0}], 1d)"),
+        "added": summed("new", "it.a[{0}] * it.b[{0}]"),
     }
-    fuels = F.explode(F.array_union("uses.fuel_type", "additions.fuel_type"))
     return (
-        by_year(pairs.withColumn("fuel_type", fuels).withColumns(totals), years, *totals)
+        by_year(by_fuel.withColumns(totals), years, *totals)
         .where(F.coalesce("remaining", "added").isNotNull())
         .select(
             *SCENARIO,
