@@ -120,24 +120,11 @@ def hamming_components(prints: DataFrame, max_distance: int) -> DataFrame:
     n_prints = prints.count()
     segments = plan_segments(n_prints, max_distance)
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = max(partitions, math.ceil(2 * n_prints / TILE[0]))
-
-    def keyed(number: int, segment: Segment, masks: list[int]) -> DataFrame:
-        top = F.shiftleft("print", 64 - segment.shift - segment.width)
-        own = F.shiftrightunsigned(top, 64 - segment.width)
-        key = own.bitwiseXOR(F.col("mask"))
-        cell = F.pmod(F.xxhash64(key), F.lit(cells)) + number * cells
-        # Of two different keys, only the greater needs to look for the other.
-        return (
-            prints.withColumn("mask", F.explode(F.lit(masks)))
-            .where(key <= own)
-            .select(F.col("print").alias("id"), key.alias("key"), cell.alias("cell"))
-        )
-
-    table, probes = keyed(0, segments[0], [0]), keyed(0, segments[0], segments[0].ball())
-    for number, segment in enumerate(segments[1:], 1):
-        table = table.union(keyed(number, segment, [0]))
-        probes = probes.union(keyed(number, segment, segment.ball()))
+    # A usual cell fills at most half a tile, so only those of hot keys need to be cut.
+    load = max(2 / TILE[0], len(segments[0].ball()) / TILE[1])
+    cells = max(partitions, math.ceil(n_prints * load))
+    table = _keys(prints, [segment._replace(radius=0) for segment in segments], cells)
+    probes = _keys(prints, segments, cells)
     verify = partial(_verify_matches, max_distance=max_distance)
     links = compare_in_tiles(table, probes, verify, _LINKS, TILE)
     return connected_components(links).withColumnRenamed("node", "print")
@@ -169,6 +156,26 @@ def plan_segments(n_prints: int, max_distance: int) -> list[Segment]:
     return min(map(cut, range(1 + (max_distance > 0), (max_distance + 1) // 2 + 2)), key=cost)
 
 
+def _keys(prints: DataFrame, segments: list[Segment], cells: int) -> DataFrame:
+    """The keys in the ball around each segment of each fingerprint, in `cells` cells per segment.
+
+    Of two different keys only the greater needs to look for the other, so half of a ball will do.
+    """
+    values = (
+        F.shiftrightunsigned(F.shiftleft("print", 64 - shift - width), 64 - width)
+        for shift, width, _ in segments
+    )
+    masks = F.lit([segment.ball() for segment in segments])[F.col("segment")]
+    key = F.col("own").bitwiseXOR(F.col("mask"))
+    cell = F.pmod(F.xxhash64(key), F.lit(cells)) * len(segments) + F.col("segment")
+    return (
+        prints.select("print", F.posexplode(F.array(*values)).alias("segment", "own"))
+        .withColumn("mask", F.explode(masks))
+        .where(key <= F.col("own"))
+        .select(F.col("print").alias("id"), key.alias("key"), cell.alias("cell"))
+    )
+
+
 def _with_leaders(
     documents: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
@@ -183,8 +190,9 @@ def _with_leaders(
         prints.groupBy("print").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
     )
     roots = hamming_components(distinct.select("print"), max_distance)
-    members = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    members = checkpoint(members)
+    members = checkpoint(
+        distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    )
     leaders = (
         members.groupBy("root")
         .agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
