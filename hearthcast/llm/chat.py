@@ -6,7 +6,8 @@ conversation legal by merging turns, relabelling them and inserting empty ones.
 
 A conversation is worked on in parts of bounded size. Each part of a long one is summed up by its
 cost from every state to every state. The same dynamic programme over those summaries fixes the
-states at which the parts meet, so the repair is the cheapest for the whole conversation.
+states at which the parts meet, so the repair is the cheapest for the whole conversation. Summaries
+that are too many for one task are themselves summed up in groups, and so on.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hearthcast.llm.frames import column, valid_text
-from hearthcast.sources.scratch import lookup_table
+from hearthcast.operators.running import over_earlier_rows
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 ROLES = ("system", "user", "assistant")
 # Other common names of the three roles.
@@ -46,6 +48,7 @@ _FOLLOWERS = {
 }
 _MISSING_AT_END = {_SYSTEM: (_USER, _ASSISTANT), _USER: (_ASSISTANT,), _ASSISTANT: ()}
 
+_BORDERS = ("part", "first_state", "last_state")
 _COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
 _RENDERED = pa.struct(
     {
@@ -85,10 +88,11 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    A conversation of up to `part_turns` rows gives one row. A longer one gives `n_parts` rows,
-    whose texts in the order of `part` make up the whole. Each row has the rendered `text`, the
-    repaired `roles` of its turns, the `reply_spans` that the assistant's turns take in the text (in
-    code points, for a loss mask), and `n_turns`, `n_merged`, `n_relabelled`, `n_inserted`, `cost`.
+    A conversation of up to `part_turns` rows gives one row. A longer one gives several, whose
+    texts make up the whole from `part` 0 to the one that `is_last`. Each row has the rendered
+    `text`, the repaired `roles` of its turns, the `reply_spans` that the assistant's turns take in
+    the text (in code points, for a loss mask), and `n_turns`, `n_merged`, `n_relabelled`,
+    `n_inserted` and `cost`.
 
     Turns are ordered by number, with nulls last; ties by role and then by a checksum of the text.
     Rows equal in all of these count once. Roles ignore case and surrounding spaces, and a null or
@@ -96,8 +100,8 @@ def format_chats(
     Rows with a null `conv_id` are one conversation. Other columns are ignored, and an empty table
     gives no rows.
     """
-    if part_turns < 1:
-        raise ValueError("A part needs at least one turn")
+    if part_turns < 2:
+        raise ValueError("A part must have room for two turns")
     repair = _Repair(costs, template)
     placed = _place_in_parts(turns, part_turns)
     order = F.col("turn").isNull().alias("unnumbered"), "turn", "label", "checksum"
@@ -107,7 +111,7 @@ def format_chats(
         return rows.groupBy("key").agg(gathered.alias("turns"))
 
     long_parts = in_parts(placed.where("is_long").withColumn("text", F.xxhash64("text")))
-    borders = _plan_borders(long_parts.select("key", F.col("turns.label").alias("labels")), repair)
+    borders = _plan_borders(long_parts, repair, part_turns)
 
     @F.arrow_udf(from_arrow_type(_RENDERED))
     def render_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -128,10 +132,10 @@ def format_chats(
         .select(
             "key.conv_id",
             F.coalesce("part", F.lit(0)).alias("part"),
-            F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+            F.isnull("last_state").alias("is_last"),
             render_part(part).alias("rendered"),
         )
-        .select("conv_id", "part", "n_parts", "rendered.*")
+        .select("conv_id", "part", "is_last", "rendered.*")
     )
 
 
@@ -177,39 +181,63 @@ def _place_in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
-def _plan_borders(parts: DataFrame, repair: _Repair) -> DataFrame:
-    """Number the parts of long conversations, and fix the states before and after each.
-
-    A conversation's task sees sixteen numbers per part, and neither turns nor texts.
-    """
+def _plan_borders(parts: DataFrame, repair: _Repair, group_size: int) -> DataFrame:
+    """Number the parts of long conversations, and fix the states before and after each."""
 
     @F.arrow_udf("array<double>")
     def part_costs(labels: pa.Array) -> pa.Array:
-        summaries = [repair.summary(part.as_py()).ravel() for part in labels]
-        return pa.array(summaries, pa.list_(pa.float64()))
-
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("key")
-        steps = summaries["costs"].combine_chunks().flatten().to_numpy().reshape(-1, 4, 4)
-        states = repair.cheapest_path(steps, _START, None)[:-1]
-        return pa.table(
-            {
-                "key": summaries["key"],
-                "part": np.arange(len(steps)),
-                "n_parts": np.full(len(steps), len(steps)),
-                "first_state": [_START, *states],
-                "last_state": pa.array([*states, None], pa.int64()),
-            }
-        )
+        return pa.array([_in_sequence(repair.steps[part.as_py()]) for part in labels])
 
-    numbers = T.StructType.fromDDL("part long, n_parts long, first_state long, last_state long")
-    return (
-        parts.select("key.conv_id", "key", part_costs("labels").alias("costs"))
-        .groupBy("conv_id")
-        .applyInArrow(chain, T.StructType([parts.schema["key"], *numbers]))
+    chat = F.struct("key.conv_id").alias("chat")
+    summaries = checkpoint(parts.select(chat, "key", part_costs("turns.label").alias("costs")))
+    if summaries.isEmpty():
+        return summaries.withColumns(dict.fromkeys(_BORDERS, F.lit(None).cast("long"))).limit(0)
+    numbered = over_earlier_rows(summaries, ["chat"], ["key"], part=(F.sum, F.lit(1)))
+    steps = checkpoint(numbered.fillna({"part": 0}))
+    return steps.join(_border_states(steps, repair, group_size), ["chat", "part"])
+
+
+def _border_states(steps: DataFrame, repair: _Repair, group_size: int) -> DataFrame:
+    """The `_BORDERS` of each `chat`, from the `costs` of each `part`. Its end has no state."""
+
+    def matrices(group: pa.ListScalar) -> np.ndarray:
+        return group.values.flatten().to_numpy().reshape(-1, 4, 4)
+
+    @F.arrow_udf("array<double>")
+    def group_costs(groups: pa.Array) -> pa.Array:
+        return pa.array([_in_sequence(matrices(group)) for group in groups])
+
+    @F.arrow_udf("array<struct<first_state: long, last_state: long>>")
+    def inner_borders(groups: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        borders = []
+        for group, first, last in zip(groups, firsts.to_pylist(), lasts.to_pylist()):
+            states = [first, *repair.cheapest_path(matrices(group), first, last)[:-1], last]
+            borders.append(list(pairwise(states)))
+        return pa.array(borders, pa.list_(pa.struct(dict.fromkeys(_BORDERS[1:], pa.int64()))))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"]
+    groups = (
+        steps.groupBy("chat", F.expr(f"part DIV {group_size}").alias("group"))
+        .agg(in_order.alias("members"))
+        .withColumnRenamed("group", "part")
+    )
+    if steps.where(F.col("part") >= group_size).isEmpty():
+        ends = {"first_state": F.lit(_START), "last_state": F.lit(None).cast("long")}
+        groups = groups.withColumns(ends)
+    else:
+        coarse = checkpoint(groups.select("chat", "part", group_costs("members").alias("costs")))
+        groups = groups.join(_border_states(coarse, repair, group_size), ["chat", "part"])
+    inner = F.posexplode(inner_borders("members", *_BORDERS[1:])).alias("at", "states")
+    return groups.select("chat", "part", inner).select(
+        "chat", (F.col("part") * group_size + F.col("at")).alias("part"), "states.*"
     )
 
 
+def _in_sequence(steps: np.ndarray) -> np.ndarray:
+    """The least cost of all steps in turn, from each state to each state, as sixteen numbers."""
+    return reduce(lambda so_far, step: (so_far[:, :, None] + step).min(axis=1), steps).ravel()
+
+
 class _Repair:
     """The automaton with its costs. Reading a turn is a 4 x 4 matrix of costs between states."""
 
@@ -217,7 +245,7 @@ class _Repair:
         self._template = template
         # The empty messages that lead from a state to a role, or None to merge with the last one.
         self._bridges: dict[tuple[int, int], tuple[int, ...] | None] = {}
-        self._steps = np.full((4, 4, 4), np.inf)
+        self.steps = np.full((4, 4, 4), np.inf)
         for state, followers in _FOLLOWERS.items():
             bridges = {role: (filler,) for filler in followers for role in _FOLLOWERS[filler]}
             bridges |= dict.fromkeys(followers, ())
@@ -226,17 +254,13 @@ class _Repair:
             for role, bridge in bridges.items():
                 self._bridges[state, role] = bridge
                 edit = costs.merge if bridge is None else costs.insert * len(bridge)
-                self._steps[:, state, role] = edit + costs.relabel
-                self._steps[_UNKNOWN, state, role] = edit + costs.label_unknown
-                self._steps[role, state, role] = edit
+                self.steps[:, state, role] = edit + costs.relabel
+                self.steps[_UNKNOWN, state, role] = edit + costs.label_unknown
+                self.steps[role, state, role] = edit
         self._ending = np.full(4, np.inf)
         for state, missing in _MISSING_AT_END.items():
             self._ending[state] = costs.insert * len(missing)
 
-    def summary(self, labels: Sequence[int]) -> np.ndarray:
-        """The least cost of reading the turns, from each state to each state."""
-        return reduce(lambda sofar, step: (sofar[:, :, None] + step).min(1), self._steps[labels])
-
     def cheapest_path(self, steps: np.ndarray, first: int, last: int | None) -> list[int]:
         """The state after each step. Without a `last` state, the conversation ends there."""
         costs = np.where(np.arange(4) == first, 0, np.inf)
@@ -253,7 +277,7 @@ class _Repair:
         self, labels: list[int], texts: list[str], first_state: int, last_state: int | None
     ) -> dict:
         """A row of `_RENDERED`. A message stays open until the next begins or the chat ends."""
-        roles = self.cheapest_path(self._steps[labels], first_state, last_state)
+        roles = self.cheapest_path(self.steps[labels], first_state, last_state)
         states = [first_state, *roles[:-1]]
         bridges = [self._bridges[move] for move in zip(states, roles)]
         pieces, spans, length = [], [], 0
@@ -266,7 +290,7 @@ class _Repair:
             if role == _ASSISTANT and text:
                 spans.append({"start": length - len(text), "end": length})
         ending = _MISSING_AT_END[roles[-1]] if last_state is None else ()
-        cost = self._steps[labels, states, roles].sum()
+        cost = self.steps[labels, states, roles].sum()
         if last_state is None:
             pieces.append(self._close(roles[-1], ending))
             cost += self._ending[roles[-1]]

@@ -72,15 +72,14 @@ def test_the_repair_is_legal_and_none_is_cheaper(spark, costs):
 
 def test_parts_of_a_long_chat_cost_what_the_whole_does(spark, either_join):
     draw = random.Random(2)
-    rows = numbered(1, draw.choices([*ROLES, None], k=300))
+    rows = numbered(1, draw.choices([*ROLES, None], k=600))
     rows += [(2, draw.choice([-3, 7, None]), draw.choice(ROLES), f"t{n}") for n in range(300)]
     whole, cut = (parts_by_chat(spark, rows, part_turns=size) for size in (1000, 8))
     for conv_id in (1, 2):
         (one,), parts = whole[conv_id], cut[conv_id]
         text = "".join(part.text for part in parts)
-        assert [(part.part, part.n_parts) for part in parts] == [
-            (number, len(parts)) for number in range(len(parts))
-        ]
+        assert [part.part for part in parts] == list(range(len(parts)))
+        assert [part for part in parts if part.is_last] == parts[-1:]
         assert max(part.n_turns for part in parts) <= 16
         assert sum(part.cost for part in parts) == one.cost
         assert LEGAL.fullmatch(text)
