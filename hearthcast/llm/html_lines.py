@@ -38,7 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
-_WORD = re.compile("[a-z]+")
+# A word may end in digits, as in `ad2`. Letters among digits, as in `css-1ad3f`, are no word.
+_WORD = re.compile("(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
 # Eight digits already exceed every code point, and thousands would make Python refuse the number.
 _LONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 

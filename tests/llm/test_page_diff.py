@@ -51,6 +51,7 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
     [
         ("<p>a &amp;lt; <b>b</b>c\n &#233;&nbsp;x<br>1 < 2", ["a &lt; bc é x", "1 < 2"]),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
+        ('<div class="css-1ad3f">a</div><div id="top_ad2">b</div>', ["a"]),
         ('<title>t</title><script>s="</p>"</script><STYLE>p{}</STYLE><!-- <p>c -->a', ["a"]),
         ('<p title="a>b">c<p class="ad">d<p>e<p hidden>f<p>g<select><option>h', ["c", "e", "g"]),
         ("<nav>a</nav><header>b</header>c<aside>d</aside><form>e</form><footer>f</footer>", ["c"]),
