@@ -80,7 +80,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines whose template recurs in other documents."""
-    documents = read_corpus_table(spark, folder, "documents")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
     return drop_template_lines(documents.select("doc_id", "text"))
 
 
