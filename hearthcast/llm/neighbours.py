@@ -8,6 +8,7 @@ the queries that reached it together, where exact distances rank the candidates.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from hearthcast.sources.scratch import checkpoint
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _LEAST_SAMPLE_PER_LEAF = 8
+_WALKS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -148,11 +150,11 @@ def nearest_neighbours(
     tuning = sample_rows(asked, n_asked, settings.tuning_queries, settings.seed)
     wanted = _leaves_of_exact_neighbours(index, tuning, forest.matrix(tuning["vector"]), k)
     visits, recall = _tune(forest, tuning, wanted, settings.target_recall)
-    walks = checkpoint(asked.withColumn("leaves", _visited_leaves(shared, visits, k)))
 
     # Neighbouring leaves form a cell of about half a tile, so a query is sent to each cell once.
     cell_leaves = max(1, settings.tile[0] * forest.sampled.shape[1] // (2 * n_stored))
     cell_leaves = min(cell_leaves, forest.sampled.shape[1])
+    walks = checkpoint(asked.withColumn("cells", _visited_leaves(shared, visits, k, cell_leaves)))
     found = _rerank(index, walks, cell_leaves, forest.directions.shape[2], k, settings.tile)
     return Search(_best(found, k), visits, recall)
 
@@ -164,8 +166,14 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _thin_copies(stored: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie, so their `k + 1` smallest ids stand for them all in every result."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    return stored.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    by_id = Window.partitionBy("vector").orderBy("id")
+    return (
+        stored.withColumn("place", F.dense_rank().over(by_id))
+        .where(F.col("place") <= k + 1)
+        .withColumn("before", F.lag("id").over(by_id))
+        .where("id IS DISTINCT FROM before")
+        .select("id", "vector")
+    )
 
 
 def _fit(sample: np.ndarray, n_rows: int, settings: ForestSettings) -> _Forest:
@@ -202,12 +210,20 @@ def _home_leaves(shared: Broadcast) -> Column:
     return home_leaves("vector")
 
 
-def _visited_leaves(shared: Broadcast, visits: int, k: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def visited_leaves(vectors: pa.Array) -> pa.Array:
+def _visited_leaves(shared: Broadcast, visits: int, k: int, cell_leaves: int) -> Column:
+    """The leaves that a query visits, in one list per cell."""
+
+    def by_cell(leaves: list[int]) -> list[list[int]]:
+        cells = itertools.groupby(sorted(leaves), lambda leaf: leaf // cell_leaves)
+        return [list(cell) for _, cell in cells]
+
+    @F.arrow_udf("array<array<long>>")
+    def visited_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forest = _Forest(*shared.value)
-        walks = [np.array(forest.visit(point, visits, k)) for point in forest.matrix(vectors)]
-        return pa.array(walks, pa.list_(pa.int64()))
+        for vectors in batches:
+            for points in itertools.batched(forest.matrix(vectors), _WALKS_AT_ONCE):
+                walks = [by_cell(forest.visit(point, visits, k)) for point in points]
+                yield pa.array(walks, pa.list_(pa.list_(pa.int64())))
 
     return visited_leaves("vector")
 
@@ -252,20 +268,17 @@ def _rerank(
     index: DataFrame, walks: DataFrame, cell_leaves: int, width: int, k: int, tile: tuple[int, int]
 ) -> DataFrame:
     """For each query and tile, the `k` nearest vectors in the leaves that the query visited."""
-
-    def cell_of(leaf: Column) -> Column:
-        return F.floor(leaf / cell_leaves)
-
     stored = index.select("id", "vector", F.explode("leaves").alias("leaf"))
-    probes = walks.withColumn("cell", F.explode(F.array_distinct(F.transform("leaves", cell_of))))
-    in_cell = F.filter("leaves", lambda leaf: cell_of(leaf) == F.col("cell"))
+    stored = stored.withColumn("cell", F.expr(f"leaf DIV {cell_leaves}"))
+    probes = walks.select("id", "vector", F.explode("cells").alias("leaves"))
+    probes = probes.withColumn("cell", F.expr(f"leaves[0] DIV {cell_leaves}"))
 
     def rank(stored: pa.Table, probes: pa.Table) -> list:
         stored = stored.sort_by("leaf")
         vectors, points = as_matrix(stored["vector"], width), as_matrix(probes["vector"], width)
         visited = probes["leaves"].combine_chunks()
-        visitor, leaf_visited = pc.list_parent_indices(visited).to_numpy(), visited.flatten()
-        leaf_visited = leaf_visited.to_numpy()
+        visitor = pc.list_parent_indices(visited).to_numpy()
+        leaf_visited = visited.flatten().to_numpy()
         rough = np.full((len(points), len(vectors)), np.inf)
         leaves = np.unique(stored["leaf"].to_numpy(), return_index=True, return_counts=True)
         for leaf, start, size in zip(*leaves):
@@ -273,8 +286,7 @@ def _rerank(
             rough[asking, members] = _rough_distances(points[asking], vectors[members])
         return _nearest(rough, probes["id"].to_numpy(), points, stored["id"].to_numpy(), vectors, k)
 
-    stored = stored.withColumn("cell", cell_of(F.col("leaf")))
-    return compare_in_tiles(stored, probes.withColumn("leaves", in_cell), rank, _FOUND, tile)
+    return compare_in_tiles(stored, probes, rank, _FOUND, tile)
 
 
 def _rough_distances(points: np.ndarray, vectors: np.ndarray) -> np.ndarray:
