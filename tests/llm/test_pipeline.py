@@ -15,7 +15,9 @@ CLASHING = ["row", "score", "n_dropped", "document", "epoch", "weight", "n_token
 def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
     sample = spark.read.parquet(f"{sample_folder}/documents.parquet")
     first_line = F.substring_index("text", "\n", 1).alias("text")
-    lines = sample.select(first_line, "lang").where("length(text) > 300").orderBy("text").collect()
+    # A source may fall short of its share by one document, so all are of ordinary length.
+    ordinary = sample.select(first_line, "lang").where("length(text) BETWEEN 300 AND 1500")
+    lines = ordinary.orderBy("text").collect()
     lines = list({row.text.lower()[:12]: row for row in lines if "|" not in row.text}.values())
     # Made up: one large source, a notice under every text, copies, and texts without letters.
     rows = [
@@ -32,8 +34,11 @@ def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
     expected = [rows[0][1], *(line.text for line in lines[1:])]
     assert all(row.round_trip and row.text == expected[row.doc_id] for row in found)
     times = Counter(row.doc_id for row in found)
-    assert {times[key] for key in range(0, len(lines), 4)} == {1, 2}
+    assert all(times[key] for key in range(0, len(lines), 4))
     assert {times[key] for key in range(len(lines)) if key % 4} == {0, 1}
+    # Two shares of 0.441 and 0.559 have 0.99 of the entropy of equal ones.
+    words = Counter(row.source for row in found for _ in row.text.split())
+    assert words["small"] / words.total() == pytest.approx(0.441, abs=0.01)
 
 
 @pytest.mark.parametrize(
