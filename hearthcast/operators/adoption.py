@@ -12,7 +12,6 @@ baseline. A plan keeps its rows, with nulls, when its technology has no partner
 from __future__ import annotations
 
 import operator
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -97,20 +96,21 @@ def tech_energy_input(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Da
     )
 
 
-def scenario_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def scenario_consumption(
+    tables: Tables,
+    assumptions: Assumptions = DEFAULTS,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The fuel that the saturation forecast implies, by scenario, zone, year, service and fuel.
 
     Every table is summed per key first, so the rows of that forecast are never formed, and the
     join of scenarios and zones yields the result rows themselves. The zones of studies without a
-    plan are dropped before any sum.
+    plan are dropped before any sum. The scenarios' side is read twice, so jobs pass `Scratch.keep`.
     """
-    studies = lookup_table(tables["adoption_plans"].select("study_id").distinct())
-    zones = {n: tables[n].join(studies, "study_id", "semi") for n in ("stock", "demand_scaling")}
-    tables = ChainMap(zones, tables)
     years, keys = assumptions.years, [*SCENARIO, "service_demand", "fuel_type"]
     shares = signed.sums(years, "share", "if(year = {1}, saturation, null)")
     inverses = signed.inverse_sums(years, "inverse")
-    rates = (
+    rates = keep(
         join_on_labels(
             _condensed_forecast(tables, assumptions).groupBy(*keys, "technology").agg(*shares),
             tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(*inverses),
@@ -121,8 +121,12 @@ def scenario_consumption(tables: Tables, assumptions: Assumptions = DEFAULTS) ->
         .groupBy(*keys)
         .agg(*signed.totals(years, "rate"))
     )
-    stock, scaling = (modelled_stock(tables[n], assumptions) for n in ("stock", "demand_scaling"))
-    needs, needed = zone_needs(stock, scaling, years), _needed_services(tables, assumptions)
+    studies = lookup_table(tables["adoption_plans"].select("study_id").distinct())
+    zones = {
+        name: modelled_stock(tables[name], assumptions).join(studies, "study_id", "left_semi")
+        for name in ("stock", "demand_scaling")
+    }
+    needs, needed = zone_needs(*zones.values(), years), _needed_services(zones, assumptions)
     wide = salted_left_join(rates, needs, SERVICE, ["climate_zone"], keys_of_many=needed).select(
         *keys, "climate_zone", *signed.product_values(years, "need", "rate")
     )

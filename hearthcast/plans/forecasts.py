@@ -18,7 +18,7 @@ from hearthcast.operators.findings import OK, stop_on_findings
 from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.keys import SCENARIO
 from hearthcast.operators.measures import measure_table, service_baselines
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import Scratch, checkpoint
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
 
@@ -62,17 +62,17 @@ def run_scenarios(
     """
     plans = tables["adoption_plans"]
     scenarios = plans.select(*SCENARIO).distinct()
-    with store.commit() as commit:
+    with Scratch(store.spark) as scratch, store.commit() as commit:
         statuses = _write_gate(commit, tables, assumptions)
         refusals = _scenario_findings(scenarios, statuses, tables)
         commit.upsert("rejected_scenarios", refusals, SCENARIO, clearing=scenarios)
 
         refused = commit.written("rejected_scenarios").select(*SCENARIO).distinct()
-        sound = {"adoption_plans": join_on_labels(plans, refused, SCENARIO, "left_anti")}
-        inputs = ChainMap(sound, tables)
+        sound = scratch.keep(join_on_labels(plans, refused, SCENARIO, "left_anti"))
+        inputs = ChainMap({"adoption_plans": sound}, tables)
         forecast = saturation_forecast(inputs, assumptions)
         commit.upsert("saturation_forecast", forecast, SCENARIO, clearing=scenarios)
-        fuel = scenario_consumption(inputs, assumptions)
+        fuel = scenario_consumption(inputs, assumptions, scratch.keep)
         commit.upsert("scenario_consumption", fuel, SCENARIO, clearing=scenarios)
     return store.read("scenario_consumption")
 

@@ -27,7 +27,7 @@ def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed annual sheet in long form, each by its own start column and value name."""
-    return catalog.long_rows(_catalog(spark, folder).rows)
+    return catalog.long_rows(catalog.load_catalog(_rows_to_parse(spark, folder)).rows)
 
 
 def tech_table_load(spark: SparkSession, folder: str) -> DataFrame:
