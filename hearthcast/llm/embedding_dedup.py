@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hearthcast.llm.batches import as_lists
 from hearthcast.llm.components import connected_components, unite
 from hearthcast.llm.frames import column
-from hearthcast.llm.tiles import compare_in_tiles
+from hearthcast.llm.tiles import compare_within_cells
 from hearthcast.llm.vectors import as_matrix, is_usable, sample_rows, unit_rows
 from hearthcast.sources.scratch import checkpoint, lookup_table
 
@@ -141,14 +141,21 @@ def _link_within_cells(distinct: DataFrame, threshold: float, settings: CellSett
     near_cells = _near_cells(spark.sparkContext.broadcast(centroids), reach)
     placed = checkpoint(distinct.withColumn("cells", near_cells))
 
-    def in_cell(centroid: Column) -> DataFrame:
-        located = placed.withColumn("centroid", centroid)
-        return located.withColumn("cell", F.struct("label", "centroid")).drop("label", "centroid")
-
-    residents, everyone = in_cell(F.col("cells.home")), in_cell(F.explode("cells.near"))
+    at_home = F.col("centroid") == F.col("cells.home")
+    in_cells = placed.withColumn("centroid", F.explode("cells.near")).select(
+        "id",
+        "vector",
+        "copies",
+        "digest",
+        "cells.home",
+        F.when(at_home, F.col("cells.near")).alias("near"),
+        F.struct("label", "centroid").alias("cell"),
+        at_home.alias("is_stored"),
+        F.lit(True).alias("is_probe"),
+    )
     compare = partial(_link_tile, threshold=threshold, width=width)
     tile = settings.tile_rows, settings.tile_rows
-    return checkpoint(compare_in_tiles(residents, everyone, compare, _LINKED, tile))
+    return checkpoint(compare_within_cells(in_cells, compare, _LINKED, tile))
 
 
 def _near_cells(shared: Broadcast, reach: float) -> Column:
@@ -178,10 +185,9 @@ def _link_tile(residents: pa.Table, probes: pa.Table, threshold: float, width: i
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
     digests = rows["digest"].combine_chunks()
     order = pc.rank(digests.field("high"), tiebreaker="dense").to_numpy()
-    cells = rows["cells"].combine_chunks()
-    home, near = cells.field("home").to_numpy(), cells.field("near")
+    home, near = rows["home"].to_numpy(), residents["near"].combine_chunks()
     visited = near.flatten().to_numpy()
-    visits = np.zeros((len(rows), visited.max() + 1), bool)
+    visits = np.zeros((len(residents), max(visited.max(), home.max()) + 1), bool)
     visits[pc.list_parent_indices(near).to_numpy(), visited] = True
 
     n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))

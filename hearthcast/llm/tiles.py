@@ -20,42 +20,58 @@ def compare_in_tiles(
     result: pa.Schema,
     tile: tuple[int, int],
 ) -> DataFrame:
-    """Call `compare(stored, probes)` so that each pair of rows of one `cell` meets exactly once.
+    """Like `compare_within_cells`, for stored rows and probes in two tables."""
+    stored = stored.withColumns({"is_stored": F.lit(True), "is_probe": F.lit(False)})
+    probes = probes.withColumns({"is_stored": F.lit(False), "is_probe": F.lit(True)})
+    rows = stored.unionByName(probes, allowMissingColumns=True)
+    return compare_within_cells(rows, compare, result, tile)
 
-    Both inputs have the columns `cell` and `id`; `compare` returns the columns of `result`. A cell
-    with more rows than `tile` allows on a side is cut into slices by a hash of `id`, and every
-    slice of one side is sent to every slice of the other. Only rows are copied: pairs exist inside
-    `compare` alone.
+
+def compare_within_cells(
+    rows: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], list],
+    result: pa.Schema,
+    tile: tuple[int, int],
+) -> DataFrame:
+    """Call `compare(stored, probes)` so that each such pair of one `cell` meets exactly once.
+
+    The rows have the columns `cell`, `id`, `is_stored` and `is_probe`; `compare` returns the
+    columns of `result`. A cell with more rows than `tile` allows on a side is cut into slices by a
+    hash of `id`, and every slice of one side is sent to every slice of the other. A row that is on
+    both sides of a tile is sent there once. Only rows are copied: pairs exist in `compare` alone.
     """
     stored_rows, probe_rows = tile
-    is_stored = F.col("is_stored")
-    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        probes.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
-    )
+    is_stored, is_probe = F.col("is_stored"), F.col("is_probe")
     crowded = lookup_table(
         rows.groupBy("cell")
         .agg(
             F.ceil(F.count_if(is_stored) / stored_rows).alias("stored_slices"),
-            F.ceil(F.count_if(~is_stored) / probe_rows).alias("probe_slices"),
+            F.ceil(F.count_if(is_probe) / probe_rows).alias("probe_slices"),
         )
         .where("stored_slices > 1 OR probe_slices > 1")
     )
     across, down = (F.greatest(name, F.lit(1)) for name in ("stored_slices", "probe_slices"))
-    own = F.pmod(F.xxhash64("id"), F.when(is_stored, across).otherwise(down))
-    others = F.sequence(F.lit(0), F.when(is_stored, down).otherwise(across) - 1)
-    other = F.col("other")
-    number = F.when(is_stored, own * down + other).otherwise(other * down + own)
+    stored_slice, probe_slice = (F.pmod(F.xxhash64("id"), slices) for slices in (across, down))
+    first, last = stored_slice * down, (stored_slice + 1) * down - 1
+    as_stored, as_probe = F.sequence(first, last), F.sequence(probe_slice, across * down - 1, down)
+    as_both = F.array_union(as_stored, as_probe)
+    numbers = F.when(~is_stored, as_probe).when(~is_probe, as_stored).otherwise(as_both)
+    in_own_slice = {
+        "is_stored": is_stored & F.col("tile").between(first, last),
+        "is_probe": is_probe & (F.col("tile") % down == probe_slice),
+    }
 
     def compare_tile(table: pa.Table) -> pa.Table:
-        sides = table.filter(table["is_stored"]), table.filter(pc.invert(table["is_stored"]))
+        sides = table.filter(table["is_stored"]), table.filter(table["is_probe"])
         if not all(side.num_rows for side in sides):
             return result.empty_table()
         return pa.table(compare(*sides), schema=result)
 
     return (
         rows.join(crowded, "cell", "left")
-        .withColumn("other", F.explode(others))
-        .select(*rows.columns, number.alias("tile"))
+        .withColumn("tile", F.explode(numbers))
+        .withColumns(in_own_slice)
+        .select(*rows.columns, "tile")
         .groupBy("cell", "tile")
         .applyInArrow(compare_tile, from_arrow_schema(result))
     )

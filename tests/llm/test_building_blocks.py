@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthcast.llm import frames
 from hearthcast.llm.batches import runs_within
 from hearthcast.llm.components import connected_components, unite
-from hearthcast.llm.tiles import compare_in_tiles
+from hearthcast.llm.tiles import compare_in_tiles, compare_within_cells
 from tests.llm.plain import least_reachable
 
 
@@ -38,7 +39,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, either_join):
     assert sorted(found.collect()) == sorted(pair for pair in least.items() if pair[0] != pair[1])
 
 
-def test_each_pair_of_a_crowded_cell_meets_once_in_a_small_tile(spark):
+@pytest.mark.parametrize("one_table", [False, True])
+def test_each_pair_of_a_crowded_cell_meets_once_in_a_small_tile(spark, one_table):
     rows = spark.range(300).withColumn("cell", F.when(F.col("id") < 280, -1).otherwise(F.col("id")))
     result = pa.schema({"left": pa.int64(), "right": pa.int64(), "tile_rows": pa.int64()})
 
@@ -46,7 +48,11 @@ def test_each_pair_of_a_crowded_cell_meets_once_in_a_small_tile(spark):
         left, right = np.meshgrid(stored["id"], probes["id"])
         return [left.ravel(), right.ravel(), np.full(left.size, len(stored) + len(probes))]
 
-    met = compare_in_tiles(rows, rows.where("id % 2 = 0"), pairs, result, (40, 20)).collect()
+    if one_table:
+        sides = rows.selectExpr("*", "true AS is_stored", "id % 2 = 0 AS is_probe")
+        met = compare_within_cells(sides, pairs, result, (40, 20)).collect()
+    else:
+        met = compare_in_tiles(rows, rows.where("id % 2 = 0"), pairs, result, (40, 20)).collect()
     expected = [(a, b) for a in range(300) for b in range(0, 300, 2) if max(a, b) < 280 or a == b]
     assert Counter((row.left, row.right) for row in met) == Counter(expected)
     assert max(row.tile_rows for row in met) < 100
