@@ -3,6 +3,9 @@
 The trees are fitted on a sample and broadcast. Every vector then goes to one leaf of each tree,
 and every query walks all trees through one priority queue. Spark brings the vectors of a leaf and
 the queries that reached it together, where exact distances rank the candidates.
+
+A table may need more leaves than a sample can fit. Below the fitted levels, all nodes of a level
+share one random direction, so the trees deepen with the table while the broadcast barely grows.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ from hearthcast.llm.vectors import as_matrix, is_usable, sample_rows, unit_rows
 from hearthcast.sources.scratch import checkpoint
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_LEAST_SAMPLE_PER_LEAF = 8
+_LEAST_SAMPLE_PER_BRANCH = 8
+# Where the target recall takes a longer walk than this, fewer and larger leaves are cheaper.
+_LONG_WALK = 2048
 _WALKS_AT_ONCE = 64
 
 
@@ -37,10 +42,11 @@ _WALKS_AT_ONCE = 64
 class ForestSettings:
     """The shape of the forest, and how hard it is searched.
 
-    `sample_size` bounds the vectors that the trees are fitted on, and so the broadcast: a tree has
-    at most one leaf per eight of them. `tuning_queries` bounds the queries whose exact neighbours
-    are computed, to find how many leaves a query must visit for `target_recall`. `tile` is the
-    number of vectors and of queries that a task compares at once.
+    `sample_size` bounds the vectors that the trees are fitted on, and so the broadcast. A leaf has
+    about `leaf_rows` vectors, or more where the vectors have too little structure for small leaves
+    to pay. `tuning_queries` bounds the queries whose exact neighbours are computed, to find how
+    many leaves a query must visit for `target_recall`. `tile` is the number of vectors and of
+    queries that a task compares at once.
     """
 
     trees: int = 8
@@ -58,59 +64,80 @@ class ForestSettings:
 
 
 class Search(NamedTuple):
-    """The neighbours, the leaves that each query visited, and the tuning queries' recall."""
+    """The neighbours, each query's `visits` of all `leaves`, and the tuning queries' recall."""
 
     neighbours: DataFrame
     visits: int
+    leaves: int
     recall: float
 
 
 class _Forest(NamedTuple):
     """Complete binary trees: node 1 is the root, and node `n` has the children `2n` and `2n + 1`.
 
-    All arrays start with the axes (tree, node), or (tree, leaf) for the sample's count per leaf.
+    The fitted levels have a direction and a threshold per (tree, node), and end in branches. The
+    lower levels have a direction per (tree, level) and a threshold per (tree, branch, level).
     """
 
     directions: np.ndarray
     thresholds: np.ndarray
-    sampled: np.ndarray
+    lower_directions: np.ndarray
+    lower_thresholds: np.ndarray
+
+    @property
+    def lower_levels(self) -> int:
+        return self.lower_directions.shape[1]
+
+    @property
+    def leaves(self) -> int:
+        """The leaves of one tree."""
+        return self.thresholds.shape[1] << self.lower_levels
+
+    def pruned(self, levels: int) -> _Forest:
+        """Without the last `levels` lower levels, so that leaf `n` lies in leaf `n >> levels`."""
+        kept = slice(self.lower_levels - levels)
+        return self._replace(
+            lower_directions=self.lower_directions[:, kept],
+            lower_thresholds=self.lower_thresholds[:, :, kept],
+        )
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return as_matrix(vectors, self.directions.shape[2])
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """Each point's leaf in each tree. Leaves are numbered through the whole forest."""
-        trees, leaves = self.thresholds.shape
+        trees, branches = self.thresholds.shape
         nodes = np.ones((trees, len(points)), np.int64)
         for tree, at in enumerate(nodes):
-            for _ in range(leaves.bit_length() - 1):
+            for _ in range(branches.bit_length() - 1):
                 along = (points * self.directions[tree, at]).sum(axis=1)
                 at[:] = 2 * at + (along > self.thresholds[tree, at])
-        return nodes.T + leaves * (np.arange(trees) - 1)
+            along = points @ self.lower_directions[tree].T
+            for side in (along > self.lower_thresholds[tree, at - branches]).T:
+                at[:] = 2 * at + side
+        return nodes.T + self.leaves * (np.arange(trees) - 1)
 
     def walk(self, point: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the squared distances to the planes crossed to reach them."""
-        trees, leaves = self.thresholds.shape
+        (trees, branches), leaves = self.thresholds.shape, self.leaves
+        along = self.lower_directions @ point
+
+        def margin_at(tree: int, node: int) -> float:
+            if node < branches:
+                return self.directions[tree, node].dot(point) - self.thresholds[tree, node]
+            level = node.bit_length() - branches.bit_length()
+            branch = (node >> level) - branches
+            return along[tree, level] - self.lower_thresholds[tree, branch, level]
+
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < leaves:
-                margin = float(self.directions[tree, node].dot(point) - self.thresholds[tree, node])
+                margin = float(margin_at(tree, node))
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * leaves + node
 
-    def visit(self, point: np.ndarray, visits: int, k: int) -> list[int]:
-        """The first `visits` leaves of the walk, and more until they surely hold over `k` rows."""
-        held = [0] * len(self.sampled)
-        found = []
-        for leaf in self.walk(point):
-            found.append(leaf)
-            held[leaf // self.sampled.shape[1]] += self.sampled.item(leaf)
-            if len(found) >= visits and max(held) > k:
-                break
-        return found
-
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -124,7 +151,8 @@ def nearest_neighbours(
     """Find each query's `k` nearest vectors: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A vector
-    with the query's own id is no candidate; with fewer than `k` candidates, all are returned.
+    with the query's own id is no candidate. A query whose leaves hold fewer than `k` is compared
+    with all vectors, so it gets fewer only if the table has no more.
 
     Rows take no part if the id is null or the vector is null, empty, zero or not wholly finite.
     Shorter vectors are padded with zeros. A repeated row counts once, and different vectors under
@@ -140,7 +168,7 @@ def nearest_neighbours(
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (stored, asked)
     )
     if not n_stored or not n_asked:
-        return Search(_best(spark.createDataFrame(_FOUND.empty_table()), k), 0, 1.0)
+        return Search(_best(spark.createDataFrame(_FOUND.empty_table()), k), 0, 0, 1.0)
 
     sample = sample_rows(stored, n_stored, settings.sample_size, settings.seed)
     forest = _fit(as_matrix(sample["vector"], max(stored_width, asked_width)), n_stored, settings)
@@ -149,14 +177,17 @@ def nearest_neighbours(
 
     tuning = sample_rows(asked, n_asked, settings.tuning_queries, settings.seed)
     wanted = _leaves_of_exact_neighbours(index, tuning, forest.matrix(tuning["vector"]), k)
-    visits, recall = _tune(forest, tuning, wanted, settings.target_recall)
+    pruned, visits, recall = _tune(forest, tuning, wanted, settings.target_recall)
+    leaves, width = forest.leaves >> pruned, forest.directions.shape[2]
+    index = index.withColumn("leaves", F.transform("leaves", lambda n: F.shiftright(n, pruned)))
 
     # Neighbouring leaves form a cell of about half a tile, so a query is sent to each cell once.
-    cell_leaves = max(1, settings.tile[0] * forest.sampled.shape[1] // (2 * n_stored))
-    cell_leaves = min(cell_leaves, forest.sampled.shape[1])
-    walks = checkpoint(asked.withColumn("cells", _visited_leaves(shared, visits, k, cell_leaves)))
-    found = _rerank(index, walks, cell_leaves, forest.directions.shape[2], k, settings.tile)
-    return Search(_best(found, k), visits, recall)
+    cell_leaves = min(max(1, settings.tile[0] * leaves // (2 * n_stored)), leaves)
+    cells = _visited_leaves(shared, pruned, visits, cell_leaves)
+    walks = checkpoint(asked.withColumn("cells", cells))
+    found = checkpoint(_best(_rerank(index, walks, cell_leaves, width, k, settings.tile), k))
+    neighbours = _fill_up(found, index, asked, width, k, settings.tile)
+    return Search(neighbours, visits, leaves * settings.trees, recall)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -177,18 +208,34 @@ def _thin_copies(stored: DataFrame, k: int) -> DataFrame:
 
 
 def _fit(sample: np.ndarray, n_rows: int, settings: ForestSettings) -> _Forest:
-    """Split each node at the median, along the line through two random points of its sample."""
-    wanted = min(n_rows / settings.leaf_rows, len(sample) / _LEAST_SAMPLE_PER_LEAF)
-    leaves = 1 << int(math.log2(max(wanted, 2)))
+    """Split each node at the median, along the line through two random points of its sample.
+
+    Where the sample runs out, the planes of all lower levels pass through their branch's mean.
+    """
+    sample = np.unique(sample, axis=0)
+    depth = int(math.log2(max(n_rows / settings.leaf_rows, 2)))
+    fitted = min(depth, int(math.log2(max(len(sample) / _LEAST_SAMPLE_PER_BRANCH, 2))))
+    trees, branches, width = settings.trees, 1 << fitted, sample.shape[1]
     random = np.random.default_rng(settings.seed)
-    shape = settings.trees, leaves
-    directions = unit_rows(random.normal(size=(settings.trees * leaves, sample.shape[1])))
-    forest = _Forest(directions.reshape(*shape, -1), np.zeros(shape), np.zeros(shape, np.int64))
-    for tree in range(settings.trees):
+
+    def random_directions(count: int) -> np.ndarray:
+        return unit_rows(random.normal(size=(trees * count, width))).reshape(trees, count, width)
+
+    forest = _Forest(
+        random_directions(branches),
+        np.zeros((trees, branches)),
+        random_directions(depth - fitted),
+        np.zeros((trees, branches, depth - fitted)),
+    )
+    for tree in range(trees):
         pending = [(1, sample)]
         while pending:
             node, points = pending.pop()
-            if node >= leaves or not len(points):
+            if not len(points):
+                continue
+            if node >= branches:
+                middle = forest.lower_directions[tree] @ points.mean(axis=0)
+                forest.lower_thresholds[tree, node - branches] = middle
                 continue
             line = np.diff(points[random.integers(len(points), size=2)], axis=0)
             if line.any():
@@ -196,7 +243,6 @@ def _fit(sample: np.ndarray, n_rows: int, settings: ForestSettings) -> _Forest:
             along = (points * forest.directions[tree, node]).sum(axis=1)
             forest.thresholds[tree, node] = middle = np.median(along)
             pending += [(2 * node, points[along <= middle]), (2 * node + 1, points[along > middle])]
-    np.add.at(forest.sampled.reshape(-1), forest.leaves_of(sample).ravel(), 1)
     return forest
 
 
@@ -210,19 +256,20 @@ def _home_leaves(shared: Broadcast) -> Column:
     return home_leaves("vector")
 
 
-def _visited_leaves(shared: Broadcast, visits: int, k: int, cell_leaves: int) -> Column:
+def _visited_leaves(shared: Broadcast, pruned: int, visits: int, cell_leaves: int) -> Column:
     """The leaves that a query visits, in one list per cell."""
 
-    def by_cell(leaves: list[int]) -> list[list[int]]:
-        cells = itertools.groupby(sorted(leaves), lambda leaf: leaf // cell_leaves)
+    def by_cell(walk: Iterator[int]) -> list[list[int]]:
+        leaves = sorted(itertools.islice(walk, visits))
+        cells = itertools.groupby(leaves, lambda leaf: leaf // cell_leaves)
         return [list(cell) for _, cell in cells]
 
     @F.arrow_udf("array<array<long>>")
     def visited_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        forest = _Forest(*shared.value)
+        forest = _Forest(*shared.value).pruned(pruned)
         for vectors in batches:
             for points in itertools.batched(forest.matrix(vectors), _WALKS_AT_ONCE):
-                walks = [by_cell(forest.visit(point, visits, k)) for point in points]
+                walks = [by_cell(forest.walk(point)) for point in points]
                 yield pa.array(walks, pa.list_(pa.list_(pa.int64())))
 
     return visited_leaves("vector")
@@ -246,22 +293,47 @@ def _leaves_of_exact_neighbours(
     return located.groupBy("query_id", "id").agg(F.min("leaves")).drop("id").collect()
 
 
-def _tune(forest: _Forest, tuning: pa.Table, wanted: list, target: float) -> tuple[int, float]:
-    """The fewest leaves per query that hold the target share of true neighbours, and that share."""
+def _tune(forest: _Forest, tuning: pa.Table, wanted: list, target: float) -> tuple[int, int, float]:
+    """The lower levels to prune, the leaves to visit per query, and the recall that this gives.
+
+    Levels go, two at a time, until a short walk meets the target. Once only the fitted levels are
+    left, the walk is as long as the target needs.
+    """
+    for pruned in [*range(0, forest.lower_levels, 2), forest.lower_levels]:
+        places = [[(query, leaf >> pruned) for leaf in leaves] for query, leaves in wanted]
+        recalls = _recall_by_visit(forest.pruned(pruned), tuning, places)
+        longest = _LONG_WALK if pruned < forest.lower_levels else None
+        for visits, recall in enumerate(itertools.islice(recalls, longest), 1):
+            if recall >= target and visits >= len(forest.thresholds):
+                return pruned, visits, recall
+    raise AssertionError("A walk through all leaves reaches every neighbour")
+
+
+def _recall_by_visit(forest: _Forest, tuning: pa.Table, places: list) -> Iterator[float]:
+    """The share of neighbours reached after each leaf, given each one's places `(query, leaf)`."""
     holders: dict[tuple[int, int], list[int]] = {}
-    for neighbour, (query, leaves) in enumerate(wanted):
-        for leaf in leaves:
-            holders.setdefault((query, leaf), []).append(neighbour)
+    for neighbour, own in enumerate(places):
+        for place in own:
+            holders.setdefault(place, []).append(neighbour)
     query_ids = tuning["id"].to_pylist()
     reached: set[int] = set()
-    visits = 0
     for leaves in zip(*map(forest.walk, forest.matrix(tuning["vector"]))):
-        visits += 1
         for place in zip(query_ids, leaves):
             reached.update(holders.get(place, ()))
-        if len(reached) >= target * len(wanted) and visits >= len(forest.sampled):
-            break
-    return visits, len(reached) / len(wanted) if wanted else 1.0
+        yield len(reached) / len(places) if places else 1.0
+
+
+def _fill_up(
+    found: DataFrame, index: DataFrame, asked: DataFrame, width: int, k: int, tile: tuple[int, int]
+) -> DataFrame:
+    """Search again for the queries that found fewer than `k`, with all vectors in one leaf."""
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(complete, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    leaf = F.array(F.lit(0).cast("long"))
+    index, short = index.withColumn("leaves", leaf), short.withColumn("cells", F.array(leaf))
+    return _best(found.drop("rank").unionByName(_rerank(index, short, 1, width, k, tile)), k)
 
 
 def _rerank(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthcast.llm import neighbours
 from hearthcast.llm.neighbours import ForestSettings, nearest_neighbours
 from hearthcast.llm.queries import embedding_neighbours
 
@@ -50,6 +51,38 @@ def test_recall_holds_beyond_the_samples_and_needs_few_leaves_on_clustered_data(
     assert recall_of(search.neighbours.collect(), points, range(0, 8000, 20)) >= 0.9
 
 
+def test_trees_deepen_with_the_table_however_small_the_sample(spark):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(820, 24)).repeat(20, axis=0) + random.normal(0, 0.1, (16_400, 24))
+    vectors, settings = table_of(spark, points), ForestSettings(sample_size=64, tuning_queries=60)
+    search = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), settings=settings)
+    assert search.leaves == settings.trees * 512
+    assert search.visits < 40
+    assert recall_of(search.neighbours.collect(), points, range(0, 16_400, 50)) >= 0.9
+
+
+def test_leaves_grow_instead_of_walks_on_noise(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LONG_WALK", 100)
+    points = np.random.default_rng(3).normal(size=(8200, 32))
+    vectors, settings = table_of(spark, points), ForestSettings(sample_size=32, tuning_queries=60)
+    search = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), settings=settings)
+    assert settings.trees * 4 < search.leaves < settings.trees * 256
+    assert search.visits <= 100
+    assert recall_of(search.neighbours.collect(), points, range(0, 8200, 50)) >= 0.9
+
+
+def test_a_query_whose_leaves_hold_too_few_is_compared_with_all(spark):
+    points = np.random.default_rng(4).normal(size=(600, 16))
+    vectors = table_of(spark, points)
+    settings = ForestSettings(trees=1, leaf_rows=2, target_recall=0.001, tile=(100, 2))
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 5"), 100, settings).neighbours
+    assert sorted(row[:3] for row in found.collect()) == [
+        (query, rank, at)
+        for query in range(5)
+        for rank, at in enumerate(true_neighbours(points, query, 100), 1)
+    ]
+
+
 def test_copies_tie_by_id_and_close_vectors_are_told_apart(spark):
     random = np.random.default_rng(1)
     points = random.normal(size=(900, 4))
