@@ -1,16 +1,16 @@
 """Removing boilerplate lines with a log-template tree, in Spark SQL alone.
 
 The tree has a fixed depth, as in Drain (He et al., 2017): a line's token count and its leading
-tokens lead to a leaf. Drain then compares lines in the order of arrival. Here the lines of a leaf
-vote on each position instead, so the templates do not depend on any order and a leaf of any size
-is handled by aggregates.
+tokens lead to a leaf. Drain then compares lines in the order of arrival. Here each line proposes
+patterns of its common tokens instead, and lines that propose the same one share a template. So the
+templates do not depend on any order, and a leaf may hold any number of lines and of templates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.llm.frames import column, document_key, pack, unpack
@@ -32,22 +32,20 @@ class TemplateRules:
 
     - Tokens with a digit, provided that the others are at least `similarity` of the line. Rows of
       bare numbers therefore stay as they are.
-    - Tokens that lose the vote: they stand at their position in fewer than `min_documents`
-      documents, or in less than `min_share` of the leaf's different lines. This applies only if at
-      least `similarity` of the tokens after the leading ones win, so prose that merely begins
-      alike stays as it is.
+    - Tokens in which lines with a pattern in common differ. A pattern fixes `similarity` of the
+      tokens after the leading ones, so prose that merely begins alike stays as it is. Only common
+      tokens can be part of it: those that stand at their position in `min_documents` documents.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.5
-    min_share: float = 0.1
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1:
             raise ValueError("A template needs two documents and a leading token at least")
-        if not (0 < self.similarity <= 1 and 0 < self.min_share <= 1):
-            raise ValueError("Similarity and share must lie within (0, 1]")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("Similarity must lie within (0, 1]")
 
 
 def drop_template_lines(
@@ -60,16 +58,17 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove every line whose template recurs, and add `n_lines` and `n_dropped`.
 
-    With `keep_first`, a template's lines stay in the document with the least id, so that a much
-    copied text survives once.
+    With `keep_first`, a line stays if no document with a lesser id holds its template, so that a
+    much copied text survives once.
 
     Lines end at a line feed, and tokens at ASCII white space. Other lines, blank ones included,
     stay exactly as they are. Every row stays, with an empty text if all its lines go; a null text
     stays null and has no lines. Rows equal in id and text count as one document, also if the id is
     null. Other columns are kept, unless named like the two new ones. An empty table gives no rows.
     """
-    occurrences, _ = _parse(documents, rules, id_col, text_col)
-    dropped = occurrences.join(lookup_table(_recurring(occurrences, rules)), _TEMPLATE)
+    occurrences, shapes = _parse(documents, rules, id_col, text_col)
+    chosen, _ = _find_templates(occurrences, shapes, rules)
+    dropped = occurrences.join(lookup_table(chosen.select(*_SHAPE, "first")), _SHAPE)
     if keep_first:
         dropped = dropped.where("document != first")
     dropped = dropped.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
@@ -98,15 +97,26 @@ def recurring_templates(
     text_col: str = "text",
 ) -> DataFrame:
     """Each `template` that `drop_template_lines` would remove, with its `n_documents`."""
-    occurrences, templates = _parse(documents, rules, id_col, text_col)
-    wording = templates.select(*_TEMPLATE, "template").distinct()
-    return wording.join(_recurring(occurrences, rules), _TEMPLATE).select("template", "n_documents")
+    occurrences, shapes = _parse(documents, rules, id_col, text_col)
+    chosen, members = _find_templates(occurrences, shapes, rules)
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
+    return (
+        members.join(chosen.select(*_TEMPLATE, "n_documents").distinct(), _TEMPLATE)
+        .join(shapes.select(*_SHAPE, "tokens"), _SHAPE)
+        .select(*_TEMPLATE, "n_documents", F.posexplode("tokens").alias("position", "token"))
+        .groupBy(*_TEMPLATE, "n_documents", "position")
+        .agg(agreed.alias("token"))
+        .groupBy(*_TEMPLATE, "n_documents")
+        .agg(F.array_join(in_order, " ").alias("template"))
+        .select("template", "n_documents")
+    )
 
 
 def _parse(
     documents: DataFrame, rules: TemplateRules, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The template id of every line that could recur, and the template of every such shape.
+    """The shape of every line that could recur, and the tokens of every such shape.
 
     A shape is a line with its digit tokens masked. Lines travel as hashes. Only leaves with enough
     lines can hold a recurring template, and only one example of each of their shapes is read again.
@@ -125,15 +135,13 @@ def _parse(
         )
     )
     busy = routed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
-    routed = routed.join(lookup_table(busy.select("leaf")), "leaf", "left_semi")
+    routed = checkpoint(routed.join(lookup_table(busy.select("leaf")), "leaf", "left_semi"))
 
     examples = routed.groupBy(*_SHAPE).agg(
         F.count_distinct("document").alias("n_documents"),
         F.min(F.struct("document", "line_no")).alias("example"),
     )
-    templates = checkpoint(_generalise(_read_examples(texts, examples, rules), rules))
-    ids = lookup_table(templates.select(*_SHAPE, "template_id"))
-    return checkpoint(routed.join(ids, _SHAPE).drop("shape")), templates
+    return routed, _read_examples(texts, examples, rules)
 
 
 def _with_masked(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -161,41 +169,103 @@ def _read_examples(texts: DataFrame, examples: DataFrame, rules: TemplateRules)
     return checkpoint(distinct).withColumn("tokens", F.split("masked", " "))
 
 
-def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each shape's `template` and its id. At most `1 / min_share` tokens win at any position."""
-    sizes = lookup_table(shapes.groupBy("leaf").count().where("count > 1"))
-    wins = (F.col("n_documents") >= rules.min_documents) & (
-        F.col("n_shapes") >= F.col("count") * rules.min_share
+def _find_templates(
+    occurrences: DataFrame, shapes: DataFrame, rules: TemplateRules
+) -> tuple[DataFrame, DataFrame]:
+    """The most widespread recurring template of each shape that has one, and all memberships."""
+    common = checkpoint(_common_tokens(shapes, rules))
+    alone = shapes.where(F.col("n_documents") >= rules.min_documents).select(
+        *_SHAPE, F.col("shape").alias("template_id")
+    )
+    members = checkpoint(_sharing_patterns(common, rules).unionByName(alone).distinct())
+    return _most_widespread(occurrences, members, rules), members
+
+
+def _common_tokens(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The shapes with as many common tokens as are `needed` for a pattern.
+
+    A slot is the hash of a token at its position in its leaf. `slots` has the common ones, rarest
+    first, and `running[n]` is the exclusive or of the first `n`.
+    """
+    varied = lookup_table(shapes.groupBy("leaf").count().where("count > 1").select("leaf"))
+    rest = F.slice("tokens", rules.leading_tokens + 1, F.array_size("tokens"))
+    about = [*_SHAPE, "n_documents", "needed"]
+    slots = (
+        shapes.join(varied, "leaf", "left_semi")
+        .withColumn("rest", rest)
+        .withColumn("needed", F.ceil(F.array_size("rest") * rules.similarity).cast("int"))
+        .select(*about, F.posexplode("rest").alias("position", "token"))
+        .withColumn("slot", F.xxhash64("leaf", "position", "token"))
     )
     winners = (
-        shapes.join(sizes, "leaf")
-        .select("leaf", "count", "n_documents", F.posexplode("tokens").alias("position", "token"))
-        .groupBy("leaf", "count", "position", "token")
-        .agg(F.count("*").alias("n_shapes"), F.sum("n_documents").alias("n_documents"))
-        .groupBy("leaf", "position")
-        .agg(F.collect_list(F.when(wins, F.col("token"))).alias("winners"))
-        .groupBy("leaf")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "winners"))).alias("votes"))
-    )
-
-    def if_winner(token: Column, vote: Column) -> Column:
-        return F.when(F.array_contains(vote["winners"], token), token)
-
-    rest = F.slice("agreed", rules.leading_tokens + 1, F.array_size("agreed"))
-    alike = F.array_size(F.array_compact(rest)) >= F.array_size(rest) * rules.similarity
-    general = alike & (F.array_size(rest) > 0)
-    template = F.when(general, F.array_join("agreed", " ", WILDCARD)).otherwise(F.col("masked"))
+        slots.groupBy("slot")
+        .agg(F.count("*").alias("n_shapes"), F.sum("n_documents").alias("at_most"))
+        .where(F.col("at_most") >= rules.min_documents)
+        .select("slot", "n_shapes")
+    )
+    so_far = (
+        Window.partitionBy(*_SHAPE)
+        .orderBy("n_shapes", "position")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("n_shapes", "position", "slot", "running")))
     return (
-        shapes.join(checkpoint(winners), "leaf", "left")
-        .withColumn("agreed", F.zip_with("tokens", "votes", if_winner))
-        .select(*_SHAPE, template.alias("template"))
-        .withColumn("template_id", F.xxhash64("template"))
+        slots.join(lookup_table(winners), "slot")
+        .withColumn("running", F.bit_xor("slot").over(so_far))
+        .groupBy(*about)
+        .agg(ranked.alias("ranked"))
+        .where(F.array_size("ranked") >= F.col("needed"))
+        .select(
+            *about,
+            F.col("ranked.slot").alias("slots"),
+            F.array_prepend("ranked.running", F.lit(0).cast("long")).alias("running"),
+        )
     )
 
 
-def _recurring(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
-    return (
-        occurrences.groupBy(*_TEMPLATE)
+def _sharing_patterns(common: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The shapes that propose one pattern, under a `template_id` that stands for that set of them.
+
+    A shape proposes every run of `needed` slots, going on from its most frequent to its rarest. The
+    fixed words of a template are about equally frequent, so some run leaves out the variable field
+    whether its value is rarer than they are or not. The work is linear in the tokens.
+    """
+    size, running = F.array_size("slots"), F.col("running")
+
+    def run_from(start: Column) -> Column:
+        end = start + F.col("needed")
+        wrapped = running[F.greatest(end - size, F.lit(0))]
+        return running[start].bitwiseXOR(running[F.least(end, size)]).bitwiseXOR(wrapped)
+
+    starts = F.sequence(F.lit(0), F.when(size > F.col("needed"), size - 1).otherwise(0))
+    proposals = common.select(
+        *_SHAPE, "n_documents", F.explode(F.transform(starts, run_from)).alias("pattern")
+    )
+    shared = (
+        proposals.groupBy("leaf", "pattern")
+        .agg(
+            F.bit_xor("shape").alias("template_id"),
+            F.count("*").alias("n_shapes"),
+            F.sum("n_documents").alias("at_most"),
+        )
+        .where((F.col("n_shapes") > 1) & (F.col("at_most") >= rules.min_documents))
+        .select(*_TEMPLATE, "pattern")
+    )
+    return proposals.join(lookup_table(shared), ["leaf", "pattern"]).select(*_SHAPE, "template_id")
+
+
+def _most_widespread(occurrences: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Of each shape's recurring templates, the one with most `n_documents`, and its `first`."""
+    recurring = (
+        occurrences.join(lookup_table(members), _SHAPE)
+        .groupBy(*_TEMPLATE)
         .agg(F.count_distinct("document").alias("n_documents"), F.min("document").alias("first"))
         .where(F.col("n_documents") >= rules.min_documents)
     )
+    preference = F.struct(-F.col("n_documents"), "first", "template_id", "n_documents")
+    return (
+        members.join(lookup_table(recurring), _TEMPLATE)
+        .groupBy(*_SHAPE)
+        .agg(F.min(preference).alias("top"))
+        .select(*_SHAPE, "top.template_id", "top.n_documents", "top.first")
+    )

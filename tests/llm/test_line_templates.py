@@ -1,5 +1,6 @@
 """Recurring line templates. The bylines, notices and log lines are made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -23,26 +24,26 @@ def plain_cleaning(texts, rules=TemplateRules()):
     for key, text in texts.items():
         for shape in filter(None, map(shape_of, text.split("\n"))):
             leaves[len(shape), shape[: rules.leading_tokens]][shape].add(key)
-    templates, holders = {}, defaultdict(set)
+    recurring = set()
     for shapes in leaves.values():
-        lines, documents = Counter(), Counter()
+        slots = {shape: set(list(enumerate(shape))[rules.leading_tokens :]) for shape in shapes}
+        needed = math.ceil(max(map(len, slots.values())) * rules.similarity)
+        lines, documents, proposers = Counter(), Counter(), defaultdict(set)
         for shape, keys in shapes.items():
-            lines.update(enumerate(shape))
-            documents.update(dict.fromkeys(enumerate(shape), len(keys)))
-        for shape, keys in shapes.items():
-            wins = [
-                documents[slot] >= rules.min_documents
-                and lines[slot] >= len(shapes) * rules.min_share
-                for slot in enumerate(shape)
-            ]
-            rest = wins[rules.leading_tokens :]
-            is_alike = rest and sum(rest) >= len(rest) * rules.similarity
-            general = tuple(token if won else "<*>" for token, won in zip(shape, wins))
-            templates[shape] = general if is_alike else shape
-            holders[templates[shape]] |= keys
+            lines.update(slots[shape])
+            documents.update(dict.fromkeys(slots[shape], len(keys)))
+        for shape in shapes:
+            common = [slot for slot in slots[shape] if documents[slot] >= rules.min_documents]
+            common.sort(key=lambda slot: (lines[slot], slot))
+            proposers[shape].add(shape)
+            for start in range(len(common) if len(common) >= needed else 0):
+                proposers[frozenset((common * 2)[start : start + needed])].add(shape)
+        for group in set(map(frozenset, proposers.values())):
+            if len(set().union(*map(shapes.get, group))) >= rules.min_documents:
+                recurring |= group
 
     def stays(line):
-        return len(holders[templates.get(shape_of(line))]) < rules.min_documents
+        return shape_of(line) not in recurring
 
     return {key: "\n".join(filter(stays, text.split("\n"))) for key, text in texts.items()}
 
@@ -52,6 +53,10 @@ def cleaned(spark, rows, **options):
     return dict(result.select("doc_id", "text").collect())
 
 
+def word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def test_variable_fields_generalise_and_prose_and_numbers_stay(spark):
     own = [f"It was {w} {w}s {w}ed {w}ly\n\n{n} {n + 1}.5" for n, w in enumerate(NAMES)]
     rows = [
@@ -65,6 +70,25 @@ def test_variable_fields_generalise_and_prose_and_numbers_stay(spark):
     ]
 
 
+def test_a_hot_template_hides_no_other_of_its_leaf(spark):
+    lines = [f"Posted by {word(n)} in the news section" for n in range(1000)]
+    lines += [f"Posted by {word(n)} via our mobile app" for n in range(9500)]
+    found = recurring_templates(spark.createDataFrame(enumerate(lines), DOCUMENTS))
+    assert sorted(found.collect()) == [
+        ("Posted by <*> in the news section", 1000),
+        ("Posted by <*> via our mobile app", 9500),
+    ]
+
+
+def test_eleven_templates_in_one_leaf_all_go_whether_or_not_they_share_names(spark):
+    ends = [f"in the {word(n)}ish {word(n)}room" for n in range(11)]
+    lines = [f"Posted by {name} {end}" for end in ends for name in NAMES]
+    lines += [f"Written by {word(n)} {ends[n % 11]}" for n in range(66)]
+    prose = "Posted by mistake and never read again"
+    found = cleaned(spark, list(enumerate([*lines, prose])))
+    assert Counter(found.values()) == {"": 132, prose: 1}
+
+
 def test_only_different_documents_count(spark):
     rows = [(1, "again\n" * 50), *[(2, "one row six times")] * 6]
     rows += [(key, "in four documents") for key in range(10, 14)]
@@ -86,7 +110,7 @@ def test_random_lines_equal_the_plain_version(spark, either_join):
         return draw.choice([" ", "\t ", " "]).join(tokens)
 
     texts = {key: "\n".join(line() for _ in range(draw.randint(1, 6))) for key in range(400)}
-    rules = TemplateRules(min_documents=3, min_share=0.2)
+    rules = TemplateRules(min_documents=3)
     expected = plain_cleaning(texts, rules)
     assert 50 < sum(expected[key] != texts[key] for key in texts) and any(expected.values())
     assert cleaned(spark, texts.items(), rules=rules) == expected
