@@ -35,6 +35,9 @@ class TemplateRules:
     - Tokens in which lines with a pattern in common differ. A pattern fixes `similarity` of the
       tokens after the leading ones, so prose that merely begins alike stays as it is. Only common
       tokens can be part of it: those that stand at their position in `min_documents` documents.
+
+    A line without a recurring template of its own joins any in its leaf whose fixed tokens make up
+    `similarity` of its tokens after the leading ones. So rare variants go with their template.
     """
 
     min_documents: int = 5
@@ -172,12 +175,18 @@ def _read_examples(texts: DataFrame, examples: DataFrame, rules: TemplateRules)
 def _find_templates(
     occurrences: DataFrame, shapes: DataFrame, rules: TemplateRules
 ) -> tuple[DataFrame, DataFrame]:
-    """The most widespread recurring template of each shape that has one, and all memberships."""
+    """The most widespread recurring template of each shape that has one, and their members."""
     common = checkpoint(_common_tokens(shapes, rules))
     alone = shapes.where(F.col("n_documents") >= rules.min_documents).select(
         *_SHAPE, F.col("shape").alias("template_id")
     )
     members = checkpoint(_sharing_patterns(common, rules).unionByName(alone).distinct())
+    settled = checkpoint(_most_widespread(occurrences, members, rules))
+
+    in_use = settled.select(*_TEMPLATE).union(alone.select(*_TEMPLATE)).distinct()
+    members = checkpoint(members.join(lookup_table(in_use), _TEMPLATE, "left_semi"))
+    variants = _variants(common.join(settled, _SHAPE, "left_anti"), _fixed_slots(members, common))
+    members = checkpoint(members.unionByName(variants))
     return _most_widespread(occurrences, members, rules), members
 
 
@@ -254,6 +263,40 @@ def _sharing_patterns(common: DataFrame, rules: TemplateRules) -> DataFrame:
     return proposals.join(lookup_table(shared), ["leaf", "pattern"]).select(*_SHAPE, "template_id")
 
 
+def _fixed_slots(members: DataFrame, common: DataFrame) -> DataFrame:
+    """The `slots` that all shapes of each template have, rarest first."""
+    sizes = members.groupBy(*_TEMPLATE).agg(F.count("*").alias("n_members"))
+    return (
+        members.join(common, _SHAPE)
+        .select(*_TEMPLATE, "needed", F.posexplode("slots").alias("rank", "slot"))
+        .groupBy(*_TEMPLATE, "needed", "slot")
+        .agg(F.count("*").alias("n_members"), F.min("rank").alias("rank"))
+        .join(lookup_table(sizes), [*_TEMPLATE, "n_members"])
+        .groupBy(*_TEMPLATE, "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "slot")))["slot"].alias("slots"))
+    )
+
+
+def _variants(shapes: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each shape with each template with which it shares `needed` slots.
+
+    The rarest slot that they share has `needed - 1` more after it in both. So the most frequent
+    slots, which would pair nearly everything in a leaf, are left out of the search at no loss.
+    """
+    templates = checkpoint(templates)
+    rare = F.explode(F.slice("slots", 1, F.array_size("slots") - F.col("needed") + 1)).alias("slot")
+    return (
+        shapes.select(*_SHAPE, rare)
+        .join(templates.select(*_TEMPLATE, rare), ["leaf", "slot"])
+        .select(*_SHAPE, "template_id")
+        .distinct()
+        .join(templates.select(*_TEMPLATE, F.col("slots").alias("fixed")), _TEMPLATE)
+        .join(shapes, _SHAPE)
+        .where(F.array_size(F.array_intersect("slots", "fixed")) >= F.col("needed"))
+        .select(*_SHAPE, "template_id")
+    )
+
+
 def _most_widespread(occurrences: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
     """Of each shape's recurring templates, the one with most `n_documents`, and its `first`."""
     recurring = (

@@ -40,7 +40,8 @@ def plain_cleaning(texts, rules=TemplateRules()):
                 proposers[frozenset((common * 2)[start : start + needed])].add(shape)
         for group in set(map(frozenset, proposers.values())):
             if len(set().union(*map(shapes.get, group))) >= rules.min_documents:
-                recurring |= group
+                fixed = set.intersection(*map(slots.get, group))
+                recurring |= {shape for shape in shapes if len(slots[shape] & fixed) >= needed}
 
     def stays(line):
         return shape_of(line) not in recurring
@@ -89,6 +90,18 @@ def test_eleven_templates_in_one_leaf_all_go_whether_or_not_they_share_names(spa
     assert Counter(found.values()) == {"": 132, prose: 1}
 
 
+def test_a_rare_variant_counts_and_goes_with_its_template(spark):
+    notice = "This site uses small cookies to count visits"
+    variant, prose = notice.replace("small", "tiny"), "This site was a quarry to begin with"
+    scattered = "This site sets small files to log visits"
+    rows = list(enumerate([scattered, variant, prose, *[notice] * 5]))
+    assert sorted(recurring_templates(spark.createDataFrame(rows, DOCUMENTS)).collect()) == [
+        ("This site <*> small <*> to <*> visits", 6),
+        ("This site uses <*> cookies to count visits", 6),
+    ]
+    assert {key: text for key, text in cleaned(spark, rows).items() if text} == {2: prose}
+
+
 def test_only_different_documents_count(spark):
     rows = [(1, "again\n" * 50), *[(2, "one row six times")] * 6]
     rows += [(key, "in four documents") for key in range(10, 14)]
