@@ -15,7 +15,7 @@ from hearthcast.llm.language import fit_language_model, keep_identified
 from hearthcast.llm.line_templates import drop_template_lines
 from hearthcast.llm.mixing import mix_sources, word_tokens
 from hearthcast.llm.pieces import encode, load_vocabulary
-from hearthcast.llm.queries import read_corpus_table
+from hearthcast.llm.queries import EVEN_MIX, read_corpus_table
 from hearthcast.llm.simhash import drop_near_copies
 from hearthcast.sources.scratch import Scratch, fresh_path
 
@@ -43,7 +43,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones. A document drawn twice has two equal rows."""
     rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
-    return unpack(mix_sources(rows, word_tokens(F.col("row.text"))))
+    return unpack(mix_sources(rows, word_tokens(F.col("row.text")), EVEN_MIX))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def solve_exponent(sizes: np.ndarray, repeats: np.ndarray, target: MixTarget) ->
 
     if not fresh_enough(1.0):
         raise InputError(f"{target.max_epochs} epochs of {total:.0f} tokens are less than {budget}")
-    return max(_nearest_that(flat_enough, 1.0, 0.0), _nearest_that(fresh_enough, 0.0, 1.0))
+    # The entropy is so flat at its peak that bisection would stop short of equal weights.
+    flat = 0.0 if target.entropy == 1 else _nearest_that(flat_enough, 1.0, 0.0)
+    return max(flat, _nearest_that(fresh_enough, 0.0, 1.0))
 
 
 def mix_sources(

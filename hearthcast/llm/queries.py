@@ -9,7 +9,7 @@ from hearthcast.llm.chat import format_chats
 from hearthcast.llm.embedding_dedup import embedding_groups
 from hearthcast.llm.language import fit_language_model, identify_language
 from hearthcast.llm.line_templates import drop_template_lines
-from hearthcast.llm.mixing import mix_sources, word_tokens
+from hearthcast.llm.mixing import MixTarget, mix_sources, word_tokens
 from hearthcast.llm.neighbours import nearest_neighbours
 from hearthcast.llm.page_diff import extract_main_text
 from hearthcast.llm.pieces import encode, load_vocabulary
@@ -19,6 +19,8 @@ from hearthcast.sources.scratch import checkpoint
 from hearthcast.sources.tables import spread_over_cores
 
 N_SHARDS = 24
+# As even as the limit on epochs allows. A lower entropy leaves nearly even sources unmixed.
+EVEN_MIX = MixTarget(entropy=1)
 
 EMBEDDING_DUPLICATES_SQL = """
 WITH RECURSIVE usable AS (
@@ -75,7 +77,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = read_corpus_table(spark, folder, "documents").select(
         "doc_id", "source", word_tokens(F.col("text")).alias("n_tokens")
     )
-    return mix_sources(checkpoint(sizes), F.col("n_tokens"))
+    return mix_sources(checkpoint(sizes), F.col("n_tokens"), EVEN_MIX)
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthcast.llm.pieces import decode, load_vocabulary
+from hearthcast.llm.queries import source_mix
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["row", "score", "n_dropped", "document", "epoch", "weight", "n_tokens", "tie"]
@@ -36,9 +37,8 @@ def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
     times = Counter(row.doc_id for row in found)
     assert all(times[key] for key in range(0, len(lines), 4))
     assert {times[key] for key in range(len(lines)) if key % 4} == {0, 1}
-    # Two shares of 0.441 and 0.559 have 0.99 of the entropy of equal ones.
     words = Counter(row.source for row in found for _ in row.text.split())
-    assert words["small"] / words.total() == pytest.approx(0.441, abs=0.01)
+    assert words["small"] / words.total() == pytest.approx(0.5, abs=0.01)
 
 
 @pytest.mark.parametrize(
@@ -70,6 +70,14 @@ def test_removing_lines_updates_the_length(spark):
     assert dict(found.select("doc_id", "n_chars").collect()) == {1: 8, 2: 2, 3: 3, 4: 4, 5: 5}
 
 
+def test_nearly_even_sources_are_evened_out(spark, tmp_path):
+    rows = [(key, "word", "en", "a" if key < 52 else "b", 4) for key in range(100)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for drawn in (source_mix(spark, str(tmp_path)), corpus_pipeline.mix(spark, docs, "")):
+        assert Counter(row.source for row in drawn.collect()) == {"a": 50, "b": 50}
+
+
 def test_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
