@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.chat import format_chats
 from hearthcast.llm.embedding_dedup import embedding_groups
+from hearthcast.llm.filter_audit import audit_filters, quality_flags, with_labels
+from hearthcast.llm.infilling import fill_in_middle, restore_text
 from hearthcast.llm.language import fit_language_model, identify_language
+from hearthcast.llm.licenses import BASE_NOTICES, exact_matches, labels_of, scan_licenses
 from hearthcast.llm.line_templates import drop_template_lines
 from hearthcast.llm.mixing import MixTarget, mix_sources, word_tokens
 from hearthcast.llm.neighbours import nearest_neighbours
@@ -45,6 +48,68 @@ FROM reached
 GROUP BY vec_id
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), flagged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS is_gone
+    FROM flagged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+       count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+       count(*) FILTER (fails AND NOT is_gone) AS removed,
+       count(*) FILTER (fails AND is_gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
+INFILLING_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(
+               body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           len(units) AS n,
+           [('0x' || substr(sha256('42:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(units[1:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS tail,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """`<folder>/<name>.parquet`, in enough partitions to keep all cores busy."""
@@ -119,3 +184,40 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and group of near copies."""
     documents = read_corpus_table(spark, folder, "documents")
     return simhash_groups(documents, shingle_words=4, max_distance=4)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each language, at each step of each order."""
+    flags = quality_flags(read_corpus_table(spark, folder, "documents"))
+    return audit_filters(with_labels(flags, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license notices, and apart from them where base notices stand unchanged."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    base = exact_matches(F.col("matches"), BASE_NOTICES)
+    return scan_licenses(documents).select(
+        "doc_id",
+        "n_words",
+        F.array_size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "matches",
+    )
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle cuts, and digests of the output and of its inverse."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return fill_in_middle(documents).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

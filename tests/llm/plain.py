@@ -1,5 +1,8 @@
 """Slow and obvious versions of what several operators compute."""
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -14,3 +17,11 @@ def least_reachable(nodes, links) -> dict:
 
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def corpus_sql(sql: str, folder: str, *names: str) -> pa.Table:
+    """The result of DuckDB SQL over the named tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in names:
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(sql).to_arrow_table()
