@@ -72,7 +72,7 @@ def screen_files(
         F.lit("unreadable").alias("check"),
         F.format_string("The file is no XLSX workbook (%s)", "error").alias("message"),
     )
-    catalog = load_catalog(decoded.sheet_rows, scratch.keep)
+    catalog = load_catalog(scratch.keep(decoded.sheet_rows), scratch.keep)
     all_findings = union_all([workbook_findings(catalog, assumptions), unreadable])
     findings = scratch.keep(_in_few_files(all_findings))
     statuses = scratch.keep(

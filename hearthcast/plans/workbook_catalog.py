@@ -20,11 +20,11 @@ from hearthcast.sources.workbooks import DecodedFiles, decode_workbooks
 
 def scan_workbooks(files: DataFrame, store: TableStore) -> DataFrame:
     """Return the cells of all sheets with their headers, and publish the `unreadable` files."""
-    with store.commit() as commit:
-        commit.replace("decoded", decode_workbooks(files))
-        decoded = DecodedFiles(commit.written("decoded"))
+    with Scratch(store.spark) as scratch, store.commit() as commit:
+        decoded = DecodedFiles(scratch.keep(decode_workbooks(files)))
+        commit.replace("sheet_rows", decoded.sheet_rows)
         commit.replace("unreadable", decoded.files.where(F.col("error").isNotNull()))
-    return by_file(cells_with_headers(decoded.sheet_rows))
+    return by_file(cells_with_headers(store.read("sheet_rows")))
 
 
 def ingest_workbooks(

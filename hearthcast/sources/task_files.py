@@ -7,6 +7,8 @@ Those are mounted folders, HDFS, S3, Google Cloud Storage and Azure. Paths are w
 from __future__ import annotations
 
 import io
+import itertools
+import os
 import sys
 from collections.abc import Iterator
 from datetime import datetime
@@ -20,6 +22,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 1 << 18
+_NAMES_AT_ONCE = 1000
 
 
 class StorageFailure(RuntimeError):
@@ -34,8 +37,7 @@ class TaskFiles:
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool, datetime | None, int | None]]:
         """Each entry of a folder: its path, whether it is a folder itself, its time and size."""
-        system, path = self._locate(folder)
-        for entry in system.get_file_info(fs.FileSelector(path)):
+        for entry in _folder_entries(*self._locate(folder)):
             is_folder = entry.type == fs.FileType.Directory
             yield f"{folder.rstrip('/')}/{entry.base_name}", is_folder, entry.mtime, entry.size
 
@@ -59,6 +61,17 @@ class TaskFiles:
         return system, f"{base.rstrip('/')}/{inner}"
 
 
+def _folder_entries(system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is streamed. Arrow lists others whole, so they should have subfolders."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(path))
+        return
+    with os.scandir(path) as names:
+        for some in itertools.batched(names, _NAMES_AT_ONCE):
+            entries = system.get_file_info([name.path for name in some])
+            yield from (entry for entry in entries if entry.type != fs.FileType.NotFound)
+
+
 class _StoredFile(io.RawIOBase):
     """Tells failures of the storage apart from those that a broken file causes in its reader."""
 

@@ -1,7 +1,7 @@
 """Workbook files as Spark tables: listing a folder of them, and decoding them on the executors.
 
-A table of files has at least `file_id`, and either `file_bytes` or the `location` at which a task
-can open the file. Its other columns describe the upload.
+A table of files has at least a unique `file_id`, and either `file_bytes` or the `location` at which
+a task can open the file. Its other columns describe the upload.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthcast.errors import InputError
 from hearthcast.sources import xlsx
@@ -29,7 +29,16 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 BATCH_BYTES = 4 << 20
 _FILE_BYTES_PER_TASK = 16 << 20
-_BATCHES_HELD = 8
+_ENTRY = pa.struct(
+    {
+        "number": pa.int64(),
+        "text": pa.string(),
+        "sheet_name": pa.string(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+        "shared": pa.list_(pa.struct({"index": pa.int32(), "string_no": pa.int64()})),
+    }
+)
 
 
 def read_workbook_folder(
@@ -64,48 +73,60 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DecodedFiles:
-    """The output of `decode_workbooks`, which should be stored since both parts are read."""
+    """The output of `decode_workbooks`, which should be stored since it is read several times."""
 
-    rows: DataFrame
+    entries: DataFrame
 
     @property
     def files(self) -> DataFrame:
         """One row per file with its own columns but the bytes, and `error` if it is unreadable."""
-        return self.rows.where(F.col("sheet_name").isNull()).select("upload.*", "error")
+        return self.entries.where(F.col("number").isNull()).select("upload.*", "error")
 
     @property
     def sheet_rows(self) -> DataFrame:
-        """The rows of all readable files, in the form of the table `sheet_rows`."""
-        return self.rows.where(F.col("sheet_name").isNotNull()).select(
-            F.col("file_id").alias("workbook_id"), "sheet_name", "row_no", "cells"
+        """The rows of all readable files, in the form of the table `sheet_rows`.
+
+        A cell meets its shared string in a join on the file and the string's number, so the strings
+        of one workbook spread over all tasks. A file that fails anywhere has no rows at all.
+        """
+        unreadable = self.entries.where(F.col("error").isNotNull()).select("file_id")
+        rows = self.entries.where(F.col("sheet_name").isNotNull())
+        strings = self.entries.where(F.col("text").isNotNull()).select(
+            "file_id", F.col("number").alias("string_no"), "text"
+        )
+        texts = (
+            rows.select("file_id", "number", F.inline("shared"))
+            .join(strings, ["file_id", "string_no"])
+            .groupBy("file_id", "number")
+            .agg(F.map_from_entries(F.collect_list(F.struct("index", "text"))).alias("texts"))
+        )
+        cells = F.transform("cells", lambda cell, index: F.coalesce(cell, F.col("texts")[index]))
+        return (
+            rows.join(texts, ["file_id", "number"], "left")
+            .join(unreadable, "file_id", "left_anti")
+            .withColumns({"workbook_id": F.col("file_id"), "cells": cells})
+            .select("workbook_id", "sheet_name", "row_no", "cells")
         )
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every file into its sheet rows and one more row that describes the file.
+    """Decode every file into a row for each `xlsx.Entry`, and one more that describes the file.
 
-    A file that fails anywhere yields no sheet rows at all, and never fails the job. So it is read
-    to its end before any row leaves, and read once more if its rows were too many to hold back.
+    Each file is read once, in batches of bounded size. A broken one never fails the job: its
+    entries end at the fault, which its description names.
     """
     is_stored = "location" in files.columns
     source = F.col("location.path" if is_stored else "file_bytes")
     upload = F.struct(*files.drop("location", "file_bytes").columns).alias("upload")
     inputs = (_spread_by_size(files) if is_stored else files).select("file_id", upload, source)
-    schema = StructType.fromDDL("file_id long, sheet_name string, row_no int, cells array<string>")
+    schema = from_arrow_schema(pa.schema([("file_id", pa.int64()), *_ENTRY]))
     schema.add("upload", inputs.schema["upload"].dataType).add("error", "string")
-    row_types = [pa.string(), pa.int32(), pa.list_(pa.string())]
-
-    def sheet_batches(file_id: pa.Scalar, file: BinaryIO, upload_type: pa.DataType) -> Iterator:
-        for rows in xlsx.in_batches(xlsx.read_rows(file), BATCH_BYTES):
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), row_types)]
-            blanks = [pa.nulls(len(rows), kind) for kind in (upload_type, pa.string())]
-            yield pa.record_batch([pa.repeat(file_id, len(rows)), *columns, *blanks], schema.names)
 
-    def all_or_none(file_id: pa.Scalar, file: BinaryIO, upload_type: pa.DataType) -> Iterator:
-        held = []
-        for number, rows in enumerate(sheet_batches(file_id, file, upload_type)):
-            held = [*held, rows] if number < _BATCHES_HELD else []
-        yield from held or sheet_batches(file_id, file, upload_type)
+    def entry_batches(file_id: pa.Scalar, file: BinaryIO, upload_type: pa.DataType) -> Iterator:
+        for some in xlsx.in_batches(xlsx.read_entries(file), BATCH_BYTES):
+            columns = pa.array(some, _ENTRY).flatten()
+            blanks = [pa.nulls(len(some), kind) for kind in (upload_type, pa.string())]
+            yield pa.record_batch([pa.repeat(file_id, len(some)), *columns, *blanks], schema.names)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_file = TaskFiles().open if is_stored else io.BytesIO
@@ -115,14 +136,14 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
             for file_id, origin in zip(ids, sources):
                 try:
                     with open_file(origin.as_py()) as file:
-                        yield from all_or_none(file_id, file, uploads.type)
+                        yield from entry_batches(file_id, file, uploads.type)
                 except (MemoryError, StorageFailure):
                     raise
                 except Exception as error:
                     errors.append(f"{type(error).__name__}: {error}")
                 else:
                     errors.append(None)
-            blanks = [pa.nulls(len(ids), kind) for kind in row_types]
+            blanks = [pa.nulls(len(ids), field.type) for field in _ENTRY]
             described = [ids, *blanks, uploads, pa.array(errors, pa.string())]
             yield pa.record_batch(described, schema.names)
 

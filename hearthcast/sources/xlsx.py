@@ -1,64 +1,75 @@
 """The stored cell values of one XLSX file (ECMA-376), for which Spark has no reader.
 
-This only turns bytes into rows of text. Headers, trimming, types and checks are left to Spark.
+This only turns bytes into rows. Looking up shared strings is left to Spark, as are headers,
+trimming, types and checks.
 """
 
 from __future__ import annotations
 
-import bisect
-import functools
-import json
+import itertools
 import posixpath
 import re
 import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 
 # The last column that the format has is XFD.
 _MAX_COLUMNS = 16_384
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_STRING_BLOCK_BYTES = 1 << 16
-_OPEN_STRING_BLOCKS = 1024
+_CHUNK_BYTES = 1 << 16
 _OBJECT_BYTES = 64
 
-SheetRow = tuple[str, int, list[str | None]]
 
+class Entry(NamedTuple):
+    """A shared string with its `text`, or else a sheet row. Each kind is numbered from 0.
 
-def read_rows(file: BinaryIO) -> Iterator[SheetRow]:
-    """The sheet name, row number and cells of every row. An empty sheet gives one empty row.
+    A row's `cells` end at its last value. Those that refer to a shared string are None, and
+    `shared` has the index of each with the number of its string.
+    """
+
+    number: int
+    text: str | None = None
+    sheet_name: str | None = None
+    row_no: int | None = None
+    cells: Sequence[str | None] = ()
+    shared: Sequence[tuple[int, int]] = ()
+
+
+def read_entries(file: BinaryIO) -> Iterator[Entry]:
+    """Every shared string, and then every row. An empty sheet gives one empty row.
 
-    A row ends at its last value. The file is streamed, so it may be of any size. Raises whatever
-    the archive or XML parser raises if it is no workbook.
+    The file is streamed and nothing of it is kept, so it may be of any size. Raises whatever the
+    archive or XML parser raises if it is no workbook.
     """
     with zipfile.ZipFile(file) as archive:
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
-        strings_part = dict(links.values()).get("sharedStrings")
-        strings = _SharedStrings(map(_text, _elements(archive, strings_part, "si")))
-        sheets = [
-            {_local(key): value for key, value in sheet.attrib.items()}
-            for sheet in _elements(archive, book, "sheet")
-        ]
-        if not sheets:
-            raise ValueError("it has no sheets")
-        for sheet in sheets:
+        n_strings, numbers = 0, itertools.count()
+        if strings_part := dict(links.values()).get("sharedStrings"):
+            for n_strings, item in enumerate(_elements(archive, strings_part, "si"), start=1):
+                yield Entry(n_strings - 1, _text(item))
+        for tab in _elements(archive, book, "sheets", "sheet"):
+            sheet = {_local(key): value for key, value in tab.attrib.items()}
             row_no = 0
-            for row in _elements(archive, links[sheet["id"]][1], "row"):
+            for row in _elements(archive, links[sheet["id"]][1], "sheetData", "row"):
                 row_no = int(row.get("r", row_no + 1))
-                yield sheet["name"], row_no, _cells(row, strings)
+                if row_no.bit_length() > 31:
+                    raise ValueError(f"{row_no} is no row")
+                yield Entry(next(numbers), None, sheet["name"], row_no, *_cells(row, n_strings))
             if row_no == 0:
-                yield sheet["name"], 1, []
+                yield Entry(next(numbers), None, sheet["name"], 1)
+        if next(numbers) == 0:
+            raise ValueError("it has no sheets")
 
 
-def in_batches(rows: Iterable[SheetRow], batch_bytes: int) -> Iterator[list[SheetRow]]:
-    """The rows in lists of about `batch_bytes`, however wide or wordy they are."""
+def in_batches(entries: Iterable[Entry], batch_bytes: int) -> Iterator[list[Entry]]:
+    """The entries in lists of about `batch_bytes`, however wide or wordy they are."""
     batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += _OBJECT_BYTES + 8 * len(row[2]) + sum(map(len, filter(None, row[2])))
+    for entry in entries:
+        batch.append(entry)
+        size += _OBJECT_BYTES * (1 + len(entry.shared)) + 8 * len(entry.cells)
+        size += len(entry.text or "") + sum(map(len, filter(None, entry.cells)))
         if size >= batch_bytes:
             yield batch
             batch, size = [], 0
@@ -66,35 +77,6 @@ def in_batches(rows: Iterable[SheetRow], batch_bytes: int) -> Iterator[list[Shee
         yield batch
 
 
-class _SharedStrings:
-    """The table of shared strings, in packed blocks that are about as small as in the file."""
-
-    def __init__(self, texts: Iterable[str]) -> None:
-        packed: list[bytes] = []
-        self._starts, self._last_block, size = [0], [], 0
-        for text in texts:
-            self._last_block.append(text)
-            size += _OBJECT_BYTES + len(text)
-            if size >= _STRING_BLOCK_BYTES:
-                packed.append(zlib.compress(json.dumps(self._last_block).encode(), 1))
-                self._starts.append(self._starts[-1] + len(self._last_block))
-                self._last_block, size = [], 0
-
-        @functools.lru_cache(_OPEN_STRING_BLOCKS)
-        def unpack(block: int) -> list[str]:
-            return json.loads(zlib.decompress(packed[block]))
-
-        self._unpack = unpack
-
-    def __getitem__(self, number: int) -> str:
-        if number >= self._starts[-1]:
-            return self._last_block[number - self._starts[-1]]
-        if number < 0:
-            raise IndexError(f"there is no shared string {number}")
-        block = bisect.bisect(self._starts, number) - 1
-        return self._unpack(block)[number - self._starts[block]]
-
-
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that `part` refers to, by relationship id."""
     folder, name = posixpath.split(part)
@@ -107,31 +89,46 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, dropping the content of each after its turn."""
-    if part is None:
-        return
+def _elements(archive: zipfile.ZipFile, part: str, *path: str) -> Iterator[Element]:
+    """Stream the elements at a path below a part's root, dropping each after its turn."""
+    *parents, name = (f"{{*}}{step}" for step in path)
+    builder = TreeBuilder()
+    # The parser hands over its tree only at the end, so that tree is built inside one held here.
+    document = builder.start("document", {})
+    parser, has_more = XMLParser(target=builder), True
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(name) and _local(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _cells(row: Element, strings: _SharedStrings) -> list[str | None]:
+        while has_more:
+            if has_more := bool(chunk := stream.read(_CHUNK_BYTES)):
+                parser.feed(chunk)
+            else:
+                parser.close()
+            for parent in document.findall("/".join(["*", *parents])):
+                found = parent.findall(name)
+                parent[:] = [found.pop()] if has_more and found else []
+                yield from found
+
+
+def _cells(row: Element, n_strings: int) -> tuple[list[str | None], list[tuple[int, int]]]:
     namespace = row.tag.removesuffix("row")
-    cells: list[str | None] = []
-    position = 0
+    values, position = {}, 0
     for cell in row.findall(f"{namespace}c"):
         address = cell.get("r")
         position = _column_number(address.rstrip("0123456789")) if address else position + 1
-        if (value := _value(cell, namespace, strings)) is not None:
-            cells.extend([None] * (position - len(cells)))
-            cells[position - 1] = value
-    return cells
-
-
-def _value(cell: Element, namespace: str, strings: _SharedStrings) -> str | None:
+        if (value := _value(cell, namespace)) is not None:
+            values[position - 1] = value
+    cells, shared = [None] * (max(values, default=-1) + 1), []
+    for index, value in values.items():
+        if isinstance(value, str):
+            cells[index] = value
+        elif 0 <= value < n_strings:
+            shared.append((index, value))
+        else:
+            raise IndexError(f"there is no shared string {value}")
+    return cells, shared
+
+
+def _value(cell: Element, namespace: str) -> str | int | None:
+    """A cell's text, or the number of its shared string."""
     kind = cell.get("t")
     if kind == "inlineStr":
         inline = cell.find(f"{namespace}is")
@@ -140,7 +137,7 @@ def _value(cell: Element, namespace: str, strings: _SharedStrings) -> str | None
     if not stored or kind == "e":
         return None
     if kind == "s":
-        return strings[int(stored)]
+        return int(stored)
     if kind == "b":
         return "TRUE" if stored in ("1", "true") else "FALSE"
     return _unescape(stored) if kind == "str" else stored

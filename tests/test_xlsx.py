@@ -1,6 +1,7 @@
 """Decoding single XLSX files. All files here, the broken ones too, are made up for the tests."""
 
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -14,10 +15,20 @@ from tests.comparison import assert_rows
 
 
 def read_rows(content):
-    return xlsx.read_rows(io.BytesIO(content))
+    """The rows of a file, with their shared strings looked up in a plain list."""
+    entries = list(xlsx.read_entries(io.BytesIO(content)))
+    for row in entries:
+        if row.text is None:
+            texts = {index: entries[number].text for index, number in row.shared}
+            yield row.sheet_name, row.row_no, [texts.get(*cell) for cell in enumerate(row.cells)]
 
 
-def test_every_kind_of_cell():
+def decoded(spark, contents):
+    files = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
+    return DecodedFiles(decode_workbooks(files.coalesce(1)))
+
+
+def test_every_kind_of_cell(spark):
     strings = "<si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     cells = [
         '<c r="A3" t="s"><v>0</v></c>',
@@ -31,7 +42,8 @@ def test_every_kind_of_cell():
     ]
     content = zip_parts({"Data": f'<row r="3">{"".join(cells)}</row><row/>', "Empty": ""}, strings)
     values = ["rich", "", None, "a\rb_x0041_ &", "TRUE", None, "2.50E0", "x", *[None] * 18, "7"]
-    assert list(read_rows(content)) == [("Data", 3, values), ("Data", 4, []), ("Empty", 1, [])]
+    expected = [(0, "Data", 3, values), (0, "Data", 4, []), (0, "Empty", 1, [])]
+    assert_rows(decoded(spark, [content]).sheet_rows, expected)
 
 
 @settings(database=None, deadline=None, derandomize=True)
@@ -42,42 +54,65 @@ def test_text_survives_a_round_trip(rows):
         assert not cells or cells[-1] is not None
 
 
-def test_a_large_table_of_shared_strings_is_read_in_any_order():
-    strings = "".join(f"<si><t>téxt {number}</t></si>" for number in range(5000))
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_file_finds_its_own_shared_strings_in_any_order(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     order = [number * 7919 % 5000 for number in range(5000)]
-    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in order)
-    found = [cells for _, _, cells in read_rows(zip_parts({"A": rows}, strings))]
-    assert found == [[f"téxt {number}"] for number in order]
+    rows = "".join(f'<row><c t="s"><v>{n}</v></c><c/><c t="s"><v>0</v></c></row>' for n in order)
+    tables = ["".join(f"<si><t>é{file} {n}</t></si>" for n in range(5000)) for file in (0, 1)]
+    assert_rows(
+        decoded(spark, [zip_parts({"A": rows}, strings) for strings in tables]).sheet_rows,
+        [
+            (file, "A", row_no, [f"é{file} {number}", None, f"é{file} 0"])
+            for file in (0, 1)
+            for row_no, number in enumerate(order, start=1)
+        ],
+    )
+
+
+def test_memory_does_not_grow_with_strings_or_rows():
+    def peak(size):
+        strings = "".join(f"<si><t>text {number}</t></si>" for number in range(size))
+        file = io.BytesIO(zip_parts({"A": '<row><c t="s"><v>7</v></c></row>' * size}, strings))
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in xlsx.read_entries(file)) == 2 * size
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(60_000) < 1.2 * peak(10_000)
 
 
 def test_batches_stay_small_however_wide_or_wordy_the_rows():
-    wide, wordy = '<row><c r="XFD1"><v>1</v></c></row>', '<row><c t="s"><v>0</v></c></row>'
-    content = zip_parts({"A": wide * 100, "B": wordy * 100}, f"<si><t>{'x' * 131_072}</t></si>")
-    assert [len(batch) for batch in xlsx.in_batches(read_rows(content), 1 << 20)] == [8] * 25
+    wide, words = '<row><c r="XFD1"><v>1</v></c></row>', f"<t>{'x' * 131_072}</t>"
+    wordy = f'<row><c t="inlineStr"><is>{words}</is></c></row>'
+    content = zip_parts({"A": wide * 100, "B": wordy * 100}, f"<si>{words}</si>" * 40)
+    batches = xlsx.in_batches(xlsx.read_entries(io.BytesIO(content)), 1 << 20)
+    assert [len(batch) for batch in batches] == [8] * 30
 
 
 def test_styled_empty_cells_in_the_last_column_cost_nothing(spark):
     styled = '<row><c><v>1</v></c><c r="XFD1" s="3"/></row>' * 10_000
     contents = [zip_parts({"A": styled}), zip_parts({"A": "<row><c><v>2</v></c></row>"})]
-    files = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
-    rows = DecodedFiles(decode_workbooks(files.coalesce(1))).sheet_rows
+    rows = decoded(spark, contents).sheet_rows
     assert_rows(rows.groupBy("workbook_id", "cells").count(), [(0, ["1"], 10_000), (1, ["2"], 1)])
 
 
-@pytest.mark.parametrize("batch_bytes", [1, 1 << 20], ids=["streamed", "held back"])
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 20], ids=["many batches", "one batch"])
 def test_a_fault_in_a_later_sheet_voids_the_whole_file_and_no_other(
     spark, monkeypatch, batch_bytes
 ):
     monkeypatch.setattr("hearthcast.sources.workbooks.BATCH_BYTES", batch_bytes)
-    sound = "<row><c><v>1</v></c></row>" * 30
+    sound, strings = '<row><c t="s"><v>0</v></c></row>' * 30, "<si><t>1</t></si>"
     faults = [
         "<row><c>",
-        '<row><c t="s"><v>5</v></c></row>',
+        '<row><c t="s"><v>1</v></c></row>',
+        '<row><c t="s"><v>-1</v></c></row>',
         '<row><c r="ZZZZZZ1"/></row>',
         '<row r="99999999999"/>',
     ]
-    contents = [zip_parts({"A": sound})] + [zip_parts({"A": sound, "B": bad}) for bad in faults]
-    files = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
-    decoded = DecodedFiles(decode_workbooks(files.coalesce(1)))
-    assert_rows(decoded.sheet_rows, [(0, "A", row_no, ["1"]) for row_no in range(1, 31)])
-    assert {row.file_id for row in decoded.files.collect() if row.error} == {1, 2, 3, 4}
+    books = [{"A": sound}, *({"A": sound, "B": bad} for bad in faults)]
+    found = decoded(spark, [zip_parts(book, strings) for book in books])
+    assert_rows(found.sheet_rows, [(0, "A", row_no, ["1"]) for row_no in range(1, 31)])
+    assert {row.file_id for row in found.files.collect() if row.error} == {1, 2, 3, 4, 5}
