@@ -24,7 +24,7 @@ from hearthcast.plans.workbook_run import run_workbooks
 from hearthcast.session import build_session
 from hearthcast.sources import workbooks
 from hearthcast.sources.sheet_specs import ANNUAL_SHEETS
-from hearthcast.sources.store import TableStore
+from hearthcast.sources.store import DEFAULT_BUCKETS, TableStore
 from hearthcast.sources.tables import SHEET_YEARS, TableFolder, Tables, read_table_at
 from hearthcast.streaming import revisions
 from hearthcast.streaming.delivery import catch_up, stream_table
@@ -44,8 +44,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         args.uptake = Uptake(**_given(args, Uptake))
     except ValueError as error:
         parser.error(str(error))
-    store = TableStore(build_session(f"hearthcast {args.command}", dict(args.conf)), args.output)
+    spark = build_session(f"hearthcast {args.command}", dict(args.conf))
     try:
+        store = TableStore(spark, args.output, args.buckets)
         args.job(args, store)
     except (InputError, CommitConflict, AnalysisException) as error:
         print(error, file=sys.stderr)
@@ -65,6 +66,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("input", help=source)
             _add_assumptions(command)
         command.add_argument("output", help="the folder of the table store")
+        command.add_argument(
+            "--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of upserted tables"
+        )
         command.add_argument(
             "--conf", type=_pair, action="append", default=[], help="a Spark setting, as KEY=VALUE"
         )

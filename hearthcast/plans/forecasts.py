@@ -64,16 +64,16 @@ def run_scenarios(
     scenarios = plans.select(*SCENARIO).distinct()
     with Scratch(store.spark) as scratch, store.commit() as commit:
         statuses = _write_gate(commit, tables, assumptions)
-        refusals = _scenario_findings(scenarios, statuses, tables)
-        commit.upsert("rejected_scenarios", refusals, SCENARIO, clearing=scenarios)
+        refusals = scratch.keep(_scenario_findings(scenarios, statuses, tables))
+        commit.upsert("rejected_scenarios", refusals, SCENARIO, replacing=scenarios)
 
-        refused = commit.written("rejected_scenarios").select(*SCENARIO).distinct()
+        refused = refusals.select(*SCENARIO).distinct()
         sound = scratch.keep(join_on_labels(plans, refused, SCENARIO, "left_anti"))
         inputs = ChainMap({"adoption_plans": sound}, tables)
         forecast = saturation_forecast(inputs, assumptions)
-        commit.upsert("saturation_forecast", forecast, SCENARIO, clearing=scenarios)
+        commit.upsert("saturation_forecast", forecast, SCENARIO, replacing=scenarios)
         fuel = scenario_consumption(inputs, assumptions, scratch.keep)
-        commit.upsert("scenario_consumption", fuel, SCENARIO, clearing=scenarios)
+        commit.upsert("scenario_consumption", fuel, SCENARIO, replacing=scenarios)
     return store.read("scenario_consumption")
 
 

@@ -1,8 +1,8 @@
 """Jobs that merge planners' edits into the stored stock, and keep its baseline results current.
 
-A batch is one commit. It writes only the cells and results that it changes, together with the ids
-of its revisions, so a restart picks up exactly the revisions that are left. The stored tables are
-partitioned into buckets of studies, and a batch reads only the buckets that its edits fall in.
+A batch is one commit. It upserts the cells and results that it changes, together with the ids of
+its revisions, so a restart picks up exactly the revisions that are left. The stored tables are
+partitioned into buckets of studies, and a batch reads and writes only those that its edits fall in.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from hearthcast.operators.joins import join_on_labels
 from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.operators.reports import summed_measures
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
-from hearthcast.sources.store import Commit, TableStore, buckets_for
+from hearthcast.sources.scratch import Scratch
+from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
 
 _STUDY_YEAR = ["study_id", "year"]
@@ -35,9 +36,10 @@ def merge_revisions(
     if "stock_cells" not in store:
         with store.commit() as commit:
             _start_cells(commit, tables["stock"])
-    for batch in arrival_batches(_new_revisions(tables, store), n_batches):
-        with store.commit() as commit:
-            _merge_batch(commit, batch)
+    with Scratch(store.spark) as scratch:
+        for batch in arrival_batches(_new_revisions(tables, store, scratch), n_batches):
+            with store.commit() as commit:
+                _merge_batch(commit, batch, scratch)
     return edits.live_cells(store.read("stock_cells"))
 
 
@@ -60,47 +62,51 @@ def refresh_baseline(
             if "stock_cells" not in store:
                 _start_cells(commit, tables["stock"])
             _start_results(commit, tables, assumptions)
-    for batch in arrival_batches(_new_revisions(tables, store), n_batches):
-        with store.commit() as commit:
-            _merge_batch(commit, batch)
-            _refresh_results(commit, commit.written("stock_cells"), assumptions)
+    with Scratch(store.spark) as scratch:
+        for batch in arrival_batches(_new_revisions(tables, store, scratch), n_batches):
+            with store.commit() as commit:
+                _refresh_results(commit, _merge_batch(commit, batch, scratch), assumptions)
     return store.read("baseline_totals")
 
 
-def _new_revisions(tables: Tables, store: TableStore) -> DataFrame:
-    return store.not_yet_in("applied_revisions", tables["stock_revisions"], "revision_id")
+def _new_revisions(tables: Tables, store: TableStore, scratch: Scratch) -> DataFrame:
+    """The revisions that are left, as a stored table of which each batch is a plain filter."""
+    if "applied_revisions" not in store:
+        return tables["stock_revisions"]
+    left = store.not_yet_in("applied_revisions", tables["stock_revisions"], "revision_id")
+    return scratch.keep(left)
 
 
 def _start_cells(commit: Commit, stock: DataFrame) -> None:
-    commit.replace("stock_cells", edits.unedited_cells(stock), buckets_for(stock))
+    commit.replace("stock_cells", edits.unedited_cells(stock), bucketed_by="study_id")
 
 
 def _start_results(commit: Commit, tables: Tables, assumptions: Assumptions) -> None:
-    buckets = buckets_for(tables["demand_scaling"])
-    commit.replace("fuel_rates", fuel_rates(tables, assumptions), buckets)
+    commit.replace("fuel_rates", fuel_rates(tables, assumptions), bucketed_by="study_id")
     cells = commit.read("stock_cells").where(edits.touches_baseline(assumptions, "year"))
     results = inventory_of_cells(edits.live_cells(cells), commit.read("fuel_rates"), assumptions)
-    commit.replace("zone_results", results, buckets)
-    commit.replace("baseline_totals", _totals(commit.read("zone_results")))
+    commit.replace("zone_results", results, bucketed_by="study_id")
+    commit.replace("baseline_totals", _totals(commit.read("zone_results")), bucketed_by="study_id")
 
 
-def _merge_batch(commit: Commit, batch: DataFrame) -> None:
+def _merge_batch(commit: Commit, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """Apply a batch to `stock_cells`, and return the cells that it changes."""
     commit.append("quarantine", batch.where(edits.has_bad_year()).distinct())
     commit.append("applied_revisions", batch.select("revision_id").distinct())
-    changes = edits.effective_edits(batch, commit.read("stock_cells", near=batch))
+    changes = scratch.keep(edits.effective_edits(batch, commit.read("stock_cells", near=batch)))
     commit.upsert("stock_cells", changes, CELL)
+    return changes
 
 
 def _refresh_results(commit: Commit, changed: DataFrame, assumptions: Assumptions) -> None:
     cells = changed.where(edits.touches_baseline(assumptions, "year"))
     rates = commit.read("fuel_rates", near=cells)
     results = inventory_of_cells(edits.live_cells(cells), rates, assumptions)
-    commit.upsert("zone_results", results, [*ZONE, "year"], clearing=cells)
+    commit.upsert("zone_results", results, [*ZONE, "year"], replacing=cells)
 
     touched = cells.select(*_STUDY_YEAR).distinct()
-    zones = commit.read("zone_results", near=cells)
-    totals = _totals(join_on_labels(zones, touched, _STUDY_YEAR, "left_semi"))
-    commit.upsert("baseline_totals", totals, _STUDY_YEAR, clearing=touched)
+    zones = join_on_labels(commit.written("zone_results"), touched, _STUDY_YEAR, "left_semi")
+    commit.upsert("baseline_totals", _totals(zones), _STUDY_YEAR, replacing=touched)
 
 
 def _totals(zone_results: DataFrame) -> DataFrame:

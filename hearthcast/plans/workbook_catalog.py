@@ -82,7 +82,7 @@ def _merge_uploads(
 ) -> None:
     contenders = batch
     if "files" in store:
-        holders = store.read("files").where(F.col("state") == "current").drop("state")
+        holders = store.read("files", near=batch).where(F.col("state") == "current").drop("state")
         paths = batch.select("file_path").distinct()
         contenders = union_all([batch, join_on_labels(holders, paths, ["file_path"], "left_semi")])
     winners = versions.current_versions(contenders).withColumnRenamed("file_id", "winner")
@@ -92,17 +92,17 @@ def _merge_uploads(
         .otherwise("superseded")
     )
     judged = join_on_labels(contenders, winners, ["file_path"], "left").withColumn("state", state)
-    in_batch = batch.select("file_id")
+    judged, in_batch = scratch.keep(judged.drop("winner")), batch.select("file_id")
     with store.commit() as commit:
-        commit.upsert("files", judged.drop("winner"), ["file_id"])
+        commit.upsert("files", judged, ["file_path", "file_id"])
         findings = by_file(screening.findings)
         commit.append("quarantine", join_on_labels(findings, in_batch, ["file_id"], "left_semi"))
-        current = commit.written("files").where(F.col("state") == "current")
+        current = judged.where(F.col("state") == "current")
         new_holders = join_on_labels(current, in_batch, ["file_id"], "left_semi")
         promoted = scratch.keep(new_holders.select("file_id", "file_path"))
         for name, rows in stored_tables(screening.catalog).items():
             newer = join_on_labels(rows, promoted, ["file_id"])
-            commit.upsert(name, newer, ["file_path"], clearing=promoted)
+            commit.upsert(name, newer, ["file_path"], replacing=promoted)
 
 
 def diff_versions(

@@ -23,10 +23,6 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether any path matches a glob pattern."""
-        return bool(self._system.globStatus(self._path(pattern)))
-
     def existing_folder(self, folder: str) -> str:
         """A folder's path as `scheme://host/path`. It is an `InputError` if there is none."""
         path = self._system.makeQualified(self._path(folder))
@@ -92,9 +88,9 @@ class Files:
 class OwnFolder(Files):
     """A folder under a new, unique name. The library never removes any other folder."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
         super().__init__(spark, parent)
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
 
     def remove(self) -> None:
         """Remove the folder with everything that this run wrote into it."""

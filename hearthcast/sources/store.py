@@ -1,11 +1,11 @@
 """Publishing several Parquet tables together, so that readers never see a run half done.
 
 A run writes into a new folder under `data/`, and then publishes one small file under `commits/`
-that names the folders making up each table. Readers follow the latest commit. Published data is
-never changed or removed: an upsert writes only the changed rows, which hide older rows with the
-same key when the table is read. A store takes one writer at a time.
+that names the folders of each table. Readers follow the latest commit. Published files are never
+changed or removed, and a store takes one writer at a time.
 
-A table may be partitioned into buckets of studies, so that work on a few studies reads little.
+Tables that are kept current are partitioned by `bucket`, a hash of one column. An upsert writes the
+partitions that it touches anew: their old rows without the replaced keys, and the new rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,33 +28,49 @@ from hearthcast.operators.joins import join_on_labels
 from hearthcast.sources.files import Files, OwnFolder, escape_glob
 from hearthcast.sources.scratch import fresh_path
 
+DEFAULT_BUCKETS = 16
+
 _CONCURRENT_WRITES = 6
-# This many pieces of a table are merged into one, and so are this many merged ones, and so on.
-PIECES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are. Rows in `changes` replace earlier rows with the same `key`."""
+    """Where a table's rows are. If it is `bucketed_by` a column, it has one folder per bucket."""
 
     schema: dict
     folders: list[str]
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    buckets: int = 0
-    n_added: int = 0
+    bucketed_by: str | None = None
 
     @property
     def is_in_pieces(self) -> bool:
-        return len(self.folders) + len(self.changes) > 1
+        return len(set(self.folders)) > 1
+
+    def bucket(self) -> Column:
+        label = F.col(self.bucketed_by).cast("string")
+        return F.pmod(F.xxhash64(label), F.lit(len(self.folders))).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.select(self.bucket()).distinct().collect()}
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        if self.bucketed_by:
+            rows = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        rows.write.parquet(path, partitionBy="bucket" if self.bucketed_by else None)
 
 
 class TableStore:
-    """The published tables under one folder."""
+    """The published tables under one folder.
+
+    A partitioned table keeps the number of `buckets` with which it was first written. They bound
+    what one small edit rewrites, so choose them for a few gigabytes each in the largest table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        if buckets < 1:
+            raise InputError("A store needs at least one bucket")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._files = Files(spark, root)
         latest = self._latest_version()
         state = json.loads(self._files.read_text(self._commit_path(latest))) if latest else {}
@@ -73,7 +89,7 @@ class TableStore:
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """A table as of the latest commit that this object has made or found when opened.
 
-        Of a table in buckets, `near` reads only those that hold the studies of the given rows.
+        Of a partitioned table, `near` keeps only the buckets that the given rows fall in.
         """
         return self._read(self._published(name), near)
 
@@ -84,11 +100,12 @@ class TableStore:
             raise InputError(f"Table {name} lies in several folders; compact the store first")
         return f"{self.root}/{table.folders[0]}"
 
-    def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose id the named table does not hold: the work that a restart has left."""
+    def not_yet_in(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key the named table does not hold: the work that a restart has left."""
         if name not in self:
             return rows
-        return join_on_labels(rows, self.read(name).select(key), [key], "left_anti")
+        near = rows if self._tables[name].bucketed_by in key else None
+        return join_on_labels(rows, self.read(name, near).select(*key), key, "left_anti")
 
     def pin(self, assumptions: Assumptions) -> None:
         """Record the assumptions of a job that adds to earlier results, and refuse other ones."""
@@ -101,7 +118,7 @@ class TableStore:
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Publish all writes of the `with` block together, or none if anything fails."""
-        folder = OwnFolder(self.spark, f"{self.root}/data")
+        folder = OwnFolder(self.spark, f"{self.root}/data", prefix="written_by=")
         try:
             with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
                 commit = Commit(self, folder.path.removeprefix(f"{self.root}/"), pool)
@@ -112,12 +129,12 @@ class TableStore:
             raise
         self._publish(tables, self.last_batch if batch_id is None else batch_id)
 
-    def compact(self, names: Sequence[str] | None = None) -> None:
-        """Rewrite the named tables, or all, as one folder each if they have grown in pieces."""
+    def compact(self) -> None:
+        """Rewrite each table that lies in the folders of several runs as one."""
         with self.commit() as commit:
             for name, table in self._tables.items():
-                if table.is_in_pieces and (names is None or name in names):
-                    commit.replace(name, self._read(table), table.buckets)
+                if table.is_in_pieces:
+                    commit.replace(name, self._read(table), table.bucketed_by)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
@@ -150,33 +167,26 @@ class TableStore:
             raise CommitConflict(f"Another run has published version {version} of {self.root}")
         self.version, self.last_batch, self._tables = version, last_batch, tables
 
-    def _scan(self, schema: StructType, folders: list[str], only: str = "") -> DataFrame:
-        """The rows of some folders, or of those of their subfolders that match `only`."""
-        paths = [escape_glob(f"{self.root}/{folder}") + only for folder in folders]
-        if only:
-            paths = list(filter(self._files.any_match, paths))
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _scan_changes(self, table: _Table, folders: list[str], only: str = "") -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("_version", "long").add("_gone", "boolean")
-        return self._scan(schema, folders, only)
-
     def _read(self, table: _Table, near: DataFrame | None = None) -> DataFrame:
-        only = ""
-        if table.buckets and near is not None:
-            touched = near.select(_bucket(table.buckets)).distinct().collect()
-            if len(touched) < table.buckets:
-                only = f"/bucket={{{','.join(str(number) for (number,) in touched)}}}"
-        base = self._scan(StructType.fromJson(table.schema), table.folders, only)
-        if not table.changes:
-            return base
-        changes = self._scan_changes(table, table.changes, only)
-        rows = base.withColumn("_version", F.lit(0)).unionByName(
-            changes.where(~F.col("_gone")).drop("_gone")
-        )
-        return _not_replaced(rows, changes, table.key).drop("_version")
+        if not table.bucketed_by:
+            reader = self.spark.read.schema(StructType.fromJson(table.schema))
+            return reader.parquet(*self._paths(table), recursiveFileLookup=True)
+        return self._read_buckets(table, None if near is None else table.buckets_of(near))
+
+    def _read_buckets(self, table: _Table, buckets: set[int] | None) -> DataFrame:
+        """One scan, whose partition filters pick each wanted bucket from its latest run."""
+        schema = StructType.fromJson(table.schema)
+        partitions = StructType.fromDDL("written_by string, written_as string, bucket int")
+        reader = self.spark.read.schema(StructType([*schema, *partitions]))
+        rows = reader.option("basePath", f"{self.root}/data").parquet(*self._paths(table))
+        latest = F.split(F.lit("\n".join(table.folders)), "\n")[F.col("bucket")]
+        rows = rows.where(latest.contains(F.col("written_by")))
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop(*partitions.names)
+
+    def _paths(self, table: _Table) -> list[str]:
+        return [escape_glob(f"{self.root}/{folder}") for folder in dict.fromkeys(table.folders)]
 
 
 def fresh_store(spark: SparkSession, name: str) -> TableStore:
@@ -184,11 +194,6 @@ def fresh_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, fresh_path(spark, name))
 
 
-def buckets_for(table: DataFrame) -> int:
-    """A number of buckets for tables that grow with this input: one per task that reads it."""
-    return max(4, table.rdd.getNumPartitions())
-
-
 class Commit:
     """The writes of one commit, at most one per table. They run side by side in the background."""
 
@@ -199,20 +204,23 @@ class Commit:
         self._tables = dict(store._tables)
         self._writes: dict[str, Future] = {}
 
-    def replace(self, name: str, rows: DataFrame, buckets: int = 0) -> None:
-        """Make the rows the whole table, in `buckets` by a hash of `study_id` if there are any."""
-        folder = self._start([name], rows, _parquet_writer(buckets))
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], buckets=buckets)
+    def replace(self, name: str, rows: DataFrame, bucketed_by: str | None = None) -> None:
+        """Make the rows the whole table, partitioned by a hash of `bucketed_by` if it is given."""
+        earlier = self._tables.get(name)
+        buckets = len(earlier.folders) if earlier and earlier.bucketed_by else self._store.buckets
+        folders = [self._folder_of(name)] * (buckets if bucketed_by else 1)
+        self._tables[name] = _Table(rows.schema.jsonValue(), folders, bucketed_by)
+        self._start([name], rows, self._tables[name].write)
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Replace a folder of files in any format; `write` is given the rows and a new path."""
-        folder = self._start([name], rows, write)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._folder_of(name)])
+        self._start([name], rows, write)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows to the table."""
-        write = _parquet_writer(self._tables[name].buckets if name in self._tables else 0)
-        self._add_folder(name, rows, self._start([name], rows, write))
+        self._add_folder(name, rows, self._folder_of(name))
+        self._start([name], rows, self._tables[name].write)
 
     def route(self, rows: DataFrame, condition: Column, into: str, otherwise: str) -> None:
         """Append each row to one of two tables, in a single pass."""
@@ -223,25 +231,31 @@ class Commit:
             for name in (into, otherwise):
                 self._store._files.make_folder(f"{path}/destination={name}")
 
-        folder = self._start([into, otherwise], routed, write)
         for name in (into, otherwise):
-            self._add_folder(name, rows, f"{folder}/destination={name}")
+            self._add_folder(name, rows, f"{self._folder_of(into)}/destination={name}")
+        self._start([into, otherwise], routed, write)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], clearing: DataFrame | None = None
+        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
-        """Replace all stored rows whose key occurs in `rows` or in `clearing` by `rows`."""
+        """Put the rows in place of all stored ones with their keys. The first key is the bucket's.
+
+        To delete keys too, give all that go as `replacing`, those of the rows included. Whichever
+        names the keys is read three times, so it should be stored.
+        """
         table = self._to_extend(name, rows)
         if table is None:
-            self.replace(name, rows)
+            self.replace(name, rows, bucketed_by=key[0])
             return
-        changes = rows.withColumn("_gone", F.lit(False))
-        if clearing is not None:
-            gone = clearing.select(*key, F.lit(True).alias("_gone"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self._store.version + 1).cast("long"))
-        folders = [*table.changes, self._start([name], changes, _parquet_writer(table.buckets))]
-        self._tables[name] = replace(table, changes=folders, key=[*key], n_added=table.n_added + 1)
+        if table.bucketed_by != key[0]:
+            raise InputError(f"Table {name} is not partitioned by {key[0]}")
+        keys = (rows if replacing is None else replacing).select(*key)
+        touched = table.buckets_of(keys)
+        kept = join_on_labels(self._store._read_buckets(table, touched), keys, key, "left_anti")
+        new = self._folder_of(name)
+        folders = [new if bucket in touched else old for bucket, old in enumerate(table.folders)]
+        self._tables[name] = replace(table, folders=folders)
+        self._start([name], kept.unionByName(rows), table.write)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """Like `TableStore.read`, but as the table will be once this commit is published."""
@@ -250,38 +264,20 @@ class Commit:
         return self._store._read(self._tables[name], near)
 
     def written(self, name: str) -> DataFrame:
-        """Only the rows that this commit wrote to a table, read back from their files."""
+        """Only the rows that this commit wrote to a table; after an upsert, whole buckets."""
         self._writes[name].result()
         table = self._tables[name]
-        if not table.changes:
-            return self._store._scan(StructType.fromJson(table.schema), table.folders[-1:])
-        changes = self._store._scan_changes(table, table.changes[-1:])
-        return changes.where(~F.col("_gone")).drop("_gone", "_version")
+        own = [folder for folder in table.folders if folder.startswith(self._folder)]
+        return self._store._read(_Table(table.schema, own or [self._folder_of(name)]))
 
     def finish(self) -> dict[str, _Table]:
         """Wait for all writes, raising the first failure."""
-        for name, write in self._writes.items():
+        for write in self._writes.values():
             write.result()
-            self._merge_pieces(name)
         return self._tables
 
-    def _merge_pieces(self, name: str) -> None:
-        """Merge like a counter carries: pieces and rewrites grow with the log of the commits."""
-        table, n_pieces = self._tables[name], 1
-        count = table.n_added
-        while count and count % PIECES_PER_MERGE == 0:
-            count, n_pieces = count // PIECES_PER_MERGE, n_pieces + PIECES_PER_MERGE - 1
-        if n_pieces == 1:
-            return
-        merged = f"{self._folder}/{name}.merged"
-        if table.changes:
-            changes = self._store._scan_changes(table, table.changes[-n_pieces:])
-            rows = _not_replaced(changes, changes, table.key)
-            self._tables[name] = replace(table, changes=[*table.changes[:-n_pieces], merged])
-        else:
-            rows = self._store._scan(StructType.fromJson(table.schema), table.folders[-n_pieces:])
-            self._tables[name] = replace(table, folders=[*table.folders[:-n_pieces], merged])
-        _parquet_writer(table.buckets)(rows, f"{self._store.root}/{merged}")
+    def _folder_of(self, name: str) -> str:
+        return f"{self._folder}/written_as={name}"
 
     def _to_extend(self, name: str, rows: DataFrame) -> _Table | None:
         """The table that the rows are about to join, if there is one yet."""
@@ -291,40 +287,16 @@ class Commit:
         return table
 
     def _add_folder(self, name: str, rows: DataFrame, folder: str) -> None:
-        earlier = self._to_extend(name, rows)
-        if earlier and earlier.changes:
+        table = self._to_extend(name, rows) or _Table(rows.schema.jsonValue(), [])
+        if table.bucketed_by:
             raise ValueError(f"Table {name} is kept by upserts and cannot be appended to")
-        self._tables[name] = (
-            replace(earlier, folders=[*earlier.folders, folder], n_added=earlier.n_added + 1)
-            if earlier
-            else _Table(rows.schema.jsonValue(), [folder])
-        )
+        self._tables[name] = replace(table, folders=[*table.folders, folder])
 
     def _start(
         self, names: list[str], rows: DataFrame, write: Callable[[DataFrame, str], None]
-    ) -> str:
+    ) -> None:
         if any(name in self._writes for name in names):
             raise ValueError(f"This commit has already written to {' or '.join(names)}")
-        folder = f"{self._folder}/{names[0]}"
         task = inheritable_thread_target(self._store.spark)(write)
-        started = self._pool.submit(task, rows, f"{self._store.root}/{folder}")
+        started = self._pool.submit(task, rows, f"{self._store.root}/{self._folder_of(names[0])}")
         self._writes.update(dict.fromkeys(names, started))
-        return folder
-
-
-def _not_replaced(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    newest = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
-    return join_on_labels(rows, newest, key, "left_anti", F.col("_version") < F.col("_newest"))
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("study_id").cast("long")), F.lit(buckets))
-
-
-def _parquet_writer(buckets: int) -> Callable[[DataFrame, str], None]:
-    def write(rows: DataFrame, path: str) -> None:
-        if buckets:
-            rows = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-        rows.write.parquet(path, partitionBy="bucket" if buckets else None)
-
-    return write

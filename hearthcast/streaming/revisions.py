@@ -18,7 +18,7 @@ from hearthcast.operators.baseline import fuel_rates, inventory_of_cells
 from hearthcast.operators.joins import union_all
 from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.sources.scratch import Scratch
-from hearthcast.sources.store import Commit, TableStore, buckets_for
+from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
 from hearthcast.streaming.delivery import commit_each_batch
 
@@ -28,11 +28,11 @@ def track_latest_stock(
 ) -> DataStreamWriter:
     """Keep `latest_stock`: the deciding edit of every edited cell, and its number of revisions."""
 
-    def write(changed: DataFrame, commit: Commit, _: Scratch) -> None:
-        commit.upsert("latest_stock", changed.drop("edited_at"), CELL)
+    def write(changed: DataFrame, commit: Commit, scratch: Scratch) -> None:
+        commit.upsert("latest_stock", scratch.keep(changed.drop("edited_at")), CELL)
 
     distinct = _once_each(revisions.drop("edit_note"), forget_after)
-    return commit_each_batch(edits.latest_edits(distinct), store, write, compact=["latest_stock"])
+    return commit_each_batch(edits.latest_edits(distinct), store, write)
 
 
 def track_daily_activity(
@@ -45,12 +45,12 @@ def track_daily_activity(
     """Keep `daily_activity`: each study's edits per day. A late edit corrects its own day."""
     store.pin(assumptions)
 
-    def write(changed: DataFrame, commit: Commit, _: Scratch) -> None:
-        commit.upsert("daily_activity", changed, ["study_id", "edit_day"])
+    def write(changed: DataFrame, commit: Commit, scratch: Scratch) -> None:
+        commit.upsert("daily_activity", scratch.keep(changed), ["study_id", "edit_day"])
 
     distinct = _once_each(revisions.drop("edit_note"), forget_after)
     days = edits.daily_activity(distinct, assumptions)
-    return commit_each_batch(days, store, write, compact=["daily_activity"])
+    return commit_each_batch(days, store, write)
 
 
 def track_zone_emissions(
@@ -63,8 +63,7 @@ def track_zone_emissions(
     """
     store.pin(assumptions)
     with store.commit() as commit:
-        buckets = buckets_for(tables["demand_scaling"])
-        commit.replace("fuel_rates", fuel_rates(tables, assumptions), buckets)
+        commit.replace("fuel_rates", fuel_rates(tables, assumptions), bucketed_by="study_id")
     key = [*ZONE, "year"]
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
@@ -79,10 +78,10 @@ def track_zone_emissions(
                 total("emissions").alias("emissions"),
             )
         )
-        commit.upsert("zone_emissions", results, key, clearing=changed.where("is_delete"))
+        commit.upsert("zone_emissions", results, key, replacing=changed)
 
     cells = edits.latest_edits(revisions.where(edits.touches_baseline(assumptions)))
-    return commit_each_batch(cells.drop("n_revisions"), store, write, compact=["zone_emissions"])
+    return commit_each_batch(cells.drop("n_revisions"), store, write)
 
 
 def screen_arriving_revisions(
@@ -93,7 +92,7 @@ def screen_arriving_revisions(
     A batch reads only those buckets of the stock on file that hold its own studies.
     """
     with store.commit() as commit:
-        commit.replace("stock_on_file", edits.stock_on_file(stock), buckets_for(stock))
+        commit.replace("stock_on_file", edits.stock_on_file(stock), bucketed_by="study_id")
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         # Joined as a stored batch, since a stateful stream's own joins get no skew handling.

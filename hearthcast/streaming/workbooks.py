@@ -21,6 +21,8 @@ from hearthcast.sources.tables import spread_over_cores
 from hearthcast.sources.workbooks import read_workbook_folder
 from hearthcast.streaming.delivery import commit_each_batch
 
+_FILE = ["file_path", "file_id"]
+
 
 def take_in_workbooks(
     uploads: DataFrame, store: TableStore, assumptions: Assumptions = DEFAULTS
@@ -29,15 +31,16 @@ def take_in_workbooks(
 
     Every upload is recorded in `files`, and a rejected one also in `quarantine`. A path's row is
     rebuilt from all of its recorded files, so an older version that arrives late changes only the
-    counts. The stream itself holds no state.
+    counts. Both tables are partitioned by a hash of the path, so a batch reads only the buckets of
+    its own workbooks. The stream itself holds no state.
     """
     store.pin(assumptions)
 
     def write(batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         delivered = spread_over_cores(batch, "file_id").dropDuplicates(["file_id"])
-        _take_in(store.not_yet_in("files", delivered, "file_id"), commit, scratch, assumptions)
+        _take_in(store.not_yet_in("files", delivered, *_FILE), commit, scratch, assumptions)
 
-    return commit_each_batch(uploads, store, write, compact=["workbooks"])
+    return commit_each_batch(uploads, store, write)
 
 
 def watch_workbook_folder(
@@ -91,8 +94,9 @@ def _take_in(
     yearly = yearly_results(files, *model_workbooks(screening, assumptions), assumptions)
     sums = (total(name).alias(name) for name in ("emissions", "scenario_mmbtu"))
     totals = accepted(yearly).groupBy("file_id").agg(*sums)
-    commit.append("files", join_on_labels(files, totals, ["file_id"], "left"))
+    recorded = join_on_labels(files, totals, ["file_id"], "left")
+    commit.upsert("files", recorded, _FILE, replacing=files)
 
     paths = files.select("file_path").distinct()
-    versions = join_on_labels(commit.read("files"), paths, ["file_path"], "left_semi")
-    commit.upsert("workbooks", workbook_overview(versions), ["file_path"])
+    versions = join_on_labels(commit.written("files"), paths, ["file_path"], "left_semi")
+    commit.upsert("workbooks", workbook_overview(versions), ["file_path"], replacing=paths)

@@ -1,7 +1,5 @@
 """Merging edits in batches: late and repeated edits, stops and restarts."""
 
-import re
-
 import pytest
 
 from hearthcast.errors import InputError
@@ -11,6 +9,7 @@ from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import TableFolder
 from hearthcast.streaming.delivery import catch_up, stream_table
 from hearthcast.streaming.revisions import screen_arriving_revisions
+from tests.buckets import only_bucket_of
 from tests.builders import combined, revision, study, tables, write_table
 from tests.comparison import assert_rows, assert_same_rows, run_sql
 
@@ -53,42 +52,30 @@ def test_a_stopped_refresh_resumes_with_the_revisions_that_are_left(
     assert resumed.read("applied_revisions").count() == n_revisions
 
 
-def test_a_refresh_writes_only_what_its_edits_touch(spark, store):
-    refresh_baseline(tables(spark, **study(), stock_revisions=[]), store)
-    earlier_files = set(store.read("baseline_totals").inputFiles())
+def test_a_refresh_reads_and_writes_only_the_bucket_that_its_edits_touch(spark, store):
+    studies = combined(*map(study, range(1, 30)))
+    refresh_baseline(tables(spark, **studies, stock_revisions=[]), store)
 
     edits = [revision(1, "north", 2026, 200.0, 0), revision(2, "north", 2027, 0.0, 0, delete=True)]
-    inputs = tables(spark, **study(), stock_revisions=edits)
-    totals = refresh_baseline(inputs, store)
-    electricity = totals.where("fuel_type = 'Electricity'").select("year", "consumption_mmbtu")
-    unchanged = [(year, 500.0) for year in (2025, 2028, 2029, 2030)]
-    assert_rows(electricity, [(2026, 1000.0), *unchanged])
-
-    written = spark.read.parquet(*set(totals.inputFiles()) - earlier_files)
-    assert {row.year for row in written.collect()} == {2026, 2027}
+    inputs = tables(spark, **studies, stock_revisions=edits)
+    with only_bucket_of(store, "stock_cells", "study_id = 1"):
+        refresh_baseline(inputs, store)
+    totals = store.read("baseline_totals")
+    expected = {(number, year): 500.0 for number in range(1, 30) for year in range(2025, 2031)}
+    expected[1, 2026] = 1000.0
+    del expected[1, 2027]
+    electricity = totals.where("fuel_type = 'Electricity'").drop("fuel_type", "emissions")
+    assert_rows(electricity, [(*key, value) for key, value in expected.items()])
     with pytest.raises(InputError, match="refresh_baseline"):
         merge_revisions(inputs, store)
 
 
-def test_a_batch_of_one_study_reads_only_that_studys_bucket(spark, store, tmp_path, monkeypatch):
-    studies, edit = combined(*map(study, range(1, 30))), revision(1, "north", 2026, 900.0, 0)
-    refresh_baseline(tables(spark, **studies, stock_revisions=[]), store)
-    inputs, scan, files = tables(spark, **studies, stock_revisions=[edit]), TableStore._scan, []
-
-    def buckets(paths):
-        return set(re.findall(r"(\w+)/bucket=(\d+)", " ".join(paths)))
-
-    def recorded_scan(*arguments):
-        rows = scan(*arguments)
-        files.extend(rows.inputFiles())
-        return rows
-
-    assert len(buckets(store.read("fuel_rates").inputFiles())) >= 4
-    monkeypatch.setattr(TableStore, "_scan", recorded_scan)
-    refresh_baseline(inputs, store)
+def test_screening_reads_only_the_bucket_of_its_edits(spark, store, tmp_path):
+    stock = tables(spark, **combined(*map(study, range(1, 30))))["stock"]
+    edit = revision(1, "north", 2026, 900.0, 0)
     write_table(tmp_path / "inbox" / "1.parquet", "stock_revisions", [edit])
     stream = stream_table(spark, str(tmp_path / "inbox"), "stock_revisions", files_per_batch=1)
-    alerts = TableStore(spark, str(tmp_path / "alerts"))
-    catch_up(screen_arriving_revisions(stream, inputs["stock"], alerts))
-    names = sorted(name for name, _ in buckets(files))
-    assert names == ["fuel_rates", "stock_cells", "stock_on_file", "zone_results"]
+    writer = screen_arriving_revisions(stream, stock, store)
+    with only_bucket_of(store, "stock_on_file", "study_id = 1"):
+        catch_up(writer)
+    assert_rows(store.read("alerts").select("value_on_file", "problem"), [(100.0, "jump")])

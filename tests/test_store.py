@@ -1,6 +1,6 @@
 """Publishing tables, scratch space, and reading with declared schemas."""
 
-import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,18 +25,21 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, store, pairs):
     with store.commit() as commit:
         commit.upsert("t", pairs(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)), ["key"])
     with store.commit() as commit:
-        commit.upsert("t", pairs(("a", 6), (None, 7)), ["key"], clearing=pairs(("b", 0), ("a", 0)))
-        assert_rows(commit.written("t"), [("a", 6), (None, 7)])
+        rows = pairs(("a", 6), (None, 7))
+        commit.upsert("t", rows, ["key"], replacing=rows.union(pairs(("b", 0), ("a", 0))))
         assert_rows(commit.read("t"), [("a", 6), (None, 7), ("c", 5)])
     with store.commit() as commit:
-        commit.upsert("t", pairs(("b", 8)), ["key"], clearing=pairs((None, 0)))
+        commit.upsert("t", pairs(("b", 8)), ["key"], replacing=pairs(("b", 0), (None, 0)))
+    with store.commit() as commit:
+        commit.upsert("t", pairs(), ["key"])
+        assert_rows(commit.written("t"), [])
 
     expected = [("a", 6), ("b", 8), ("c", 5)]
     assert_rows(TableStore(spark, store.root).read("t"), expected)
     with pytest.raises(InputError, match="compact"):
         store.location("t")
     store.compact()
-    assert_rows(spark.read.parquet(store.location("t")), expected)
+    assert_rows(spark.read.parquet(store.location("t")).drop("bucket"), expected)
 
 
 def test_a_failed_write_publishes_no_table_and_leaves_no_files(spark, store, pairs):
@@ -86,31 +89,33 @@ def test_routing_may_leave_a_side_empty(store, pairs):
     assert_rows(store.read("low"), [("a", 1), ("b", None)])
 
 
-def test_a_commit_names_few_folders_however_many_batches_came(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr("hearthcast.sources.store.PIECES_PER_MERGE", 3)
-    for number in range(11):
-        with TableStore(spark, store.root).commit() as commit:
-            rows = pairs((str(number % 2), number)).coalesce(1)
-            commit.route(rows, F.col("value") > 5, into="high", otherwise="low")
-            commit.upsert("latest", rows, ["key"])
-    tables = json.loads(max(Path(store.root, "commits").glob("*.json")).read_text())["tables"]
-    assert {len(table["folders"] + table["changes"]) for table in tables.values()} == {3}
-    read = TableStore(spark, store.root).read
-    assert_rows(read("low").union(read("high")), [(str(n % 2), n) for n in range(11)])
-    assert_rows(read("latest"), [("0", 10), ("1", 9)])
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    root, studies = str(tmp_path / "odd [name]"), spark.range(100).selectExpr("id", "0 as value")
+    with TableStore(spark, root, buckets=8).commit() as commit:
+        commit.upsert("t", studies.limit(0), ["id"])
+    store, files = TableStore(spark, root), []
+    for rows in (studies, spark.sql("select 7 as id, 1 as value")):
+        with store.commit() as commit:
+            commit.upsert("t", rows, ["id"])
+        files.append({file for (file,) in store.read("t").select(F.input_file_name()).collect()})
+    assert len(files[0]) == len(files[1]) == 8 and len(files[1] - files[0]) == 1
+    assert_rows(store.read("t"), [(number, int(number == 7)) for number in range(100)])
 
 
-def test_only_the_buckets_of_the_given_studies_are_read(spark, store):
+def test_a_read_is_one_scan_that_spark_prunes_to_the_wanted_buckets(spark, store, capsys):
     studies = spark.range(100).selectExpr("id as study_id", "0 as value")
     one = studies.where("study_id = 7")
     with store.commit() as commit:
-        commit.replace("t", studies, buckets=8)
+        commit.replace("t", studies, bucketed_by="study_id")
     for changed in (one, studies.where("study_id = 8")):
         with store.commit() as commit:
             commit.upsert("t", changed.withColumn("value", F.lit(1)), ["study_id"])
     for _ in ("in pieces", "compacted"):
         near = store.read("t", near=one)
-        assert len({Path(file).parent.name for file in near.inputFiles()}) == 1
+        near.explain("formatted")
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters:.*bucket#\d+ = \d+", plan)
+        assert not re.search("Join|Union|Exchange", plan)
         assert_rows(near.where("study_id = 7"), [(7, 1)])
         assert near.count() < 30 and store.read("t").count() == 100
         store.compact()

@@ -11,6 +11,7 @@ from hearthcast.streaming import revisions
 from hearthcast.streaming.delivery import catch_up, stream_table
 from hearthcast.streaming.workbooks import take_in_workbooks, watch_workbook_folder
 from tests import builders
+from tests.buckets import only_bucket_of
 from tests.builders import EMISSIONS, HOMES, SCENARIO_MMBTU, revision, upload, xlsx
 from tests.comparison import assert_rows
 
@@ -71,9 +72,9 @@ def test_latest_stock(run_with_a_stop):
     )
 
 
-def test_a_stream_compacts_its_table_as_it_goes(spark, store, deliver, monkeypatch):
-    monkeypatch.setattr("hearthcast.streaming.delivery.BATCHES_PER_COMPACTION", 1)
+def test_a_streams_table_is_plain_parquet_once_compacted(spark, store, deliver):
     catch_up(revisions.track_latest_stock(deliver("stock_revisions", DELIVERIES), store))
+    store.compact()
     cells = spark.read.parquet(store.location("latest_stock"))
     assert_rows(cells.select("revision_id", "n_revisions"), [(1, 1), (3, 3), (4, 1)])
 
@@ -129,6 +130,16 @@ def test_workbook_intake(spark, store, deliver, stop_at_version):
     assert_rows(store.read("quarantine").select("file_id"), [(3,), (4,)])
 
 
+def test_the_intake_reads_only_the_buckets_of_arriving_paths(spark, store, deliver):
+    first = [upload(number, f"plan {number}", 0, 0, b"") for number in range(20)]
+    catch_up(take_in_workbooks(deliver("workbook_files", [first]), store))
+    with only_bucket_of(store, "files", "file_id = 7"):
+        stream = deliver("workbook_files", [first, [first[7], upload(99, "plan 7", 1, 1, b"")]])
+        catch_up(take_in_workbooks(stream, store))
+    counts = [(f"plan {number}", 1 + (number == 7)) for number in range(20)]
+    assert_rows(store.read("workbooks").select("file_path", "n_files"), counts)
+
+
 def test_a_watched_folder_reports_every_file_under_its_own_path(spark, store, tmp_path):
     valid, inbox = xlsx(builders.workbook()), tmp_path / "inbox"
     contents = {"north/in.xlsx": valid, "south/in.xlsx": b"", "_draft.xlsx": valid}
