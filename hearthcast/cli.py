@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ from hearthcast.operators.targets import CUT_PERCENTS
 from hearthcast.operators.uptake import Uptake
 from hearthcast.plans import exported_sheets, forecasts, publishing, stock_updates, workbook_catalog
 from hearthcast.plans.batches import DEFAULT_BATCHES
+from hearthcast.plans.stock_history import record_history, reproduce_baseline
 from hearthcast.plans.stored_catalog import stored_studies
+from hearthcast.plans.study_repair import repair_studies, with_repairs
 from hearthcast.plans.workbook_run import run_workbooks
 from hearthcast.session import build_session
 from hearthcast.sources import workbooks
@@ -91,16 +94,28 @@ def _parser() -> ArgumentParser:
     scenarios.add_argument("--plans", help="a Parquet table to use in place of adoption_plans")
     least_cost = add("least-cost", _least_cost, tables)
     least_cost.add_argument("--cuts", type=int, nargs="+", default=CUT_PERCENTS, metavar="PERCENT")
-    for command in (
+    forecasting = [
         scenarios,
         least_cost,
         add("baseline", _baseline, tables),
         add("inventory", _inventory, tables),
         add("export", _export, tables),
-    ):
+    ]
+    for command in forecasting:
         command.add_argument(
             "--from-catalog", action="store_true", help="the input is a store of ingested workbooks"
         )
+    add("repair", _repair, tables)
+    impacts = add("uptake-impacts", _uptake_impacts, tables)
+    impacts.add_argument("--default-lifetime", type=float, help="years, where a study states none")
+    for command in (*forecasting, impacts):
+        command.add_argument("--repairs", help="a store of the job repair, whose sheets to use")
+    add("record-history", _record_history, tables)
+    past = add("baseline-as-of", _baseline_as_of, None)
+    past.add_argument("--history", required=True, help="a store of the job record-history")
+    past.add_argument(
+        "--at", required=True, type=datetime.fromisoformat, help="an ISO time, by default in UTC"
+    )
     uptake = add("uptake", _uptake, tables)
     for field in dataclasses.fields(Uptake):
         option = f"--{field.name.replace('_', '-')}"
@@ -170,9 +185,13 @@ def _assumptions(args: Namespace) -> Assumptions:
 
 def _tables(args: Namespace, store: TableStore) -> Tables:
     if getattr(args, "from_catalog", False):
-        return stored_studies(TableStore(store.spark, args.input), args.assumptions)
-    years = [*SHEET_YEARS, *args.assumptions.years]
-    return TableFolder(store.spark, args.input, range(min(years), max(years) + 1))
+        tables = stored_studies(TableStore(store.spark, args.input), args.assumptions)
+    else:
+        years = [*SHEET_YEARS, *args.assumptions.years]
+        tables = TableFolder(store.spark, args.input, range(min(years), max(years) + 1))
+    if getattr(args, "repairs", None):
+        return with_repairs(tables, TableStore(store.spark, args.repairs))
+    return tables
 
 
 def _files(args: Namespace, store: TableStore) -> DataFrame:
@@ -249,6 +268,27 @@ def _uptake(args: Namespace, store: TableStore) -> None:
     exported_sheets.forecast_uptake(rows, store, args.assumptions, args.uptake)
 
 
+def _uptake_impacts(args: Namespace, store: TableStore) -> None:
+    """Validate the studies, let equipment turn over, and compare fuel, emissions and spending."""
+    lifetime = args.uptake.default_lifetime
+    forecasts.run_uptake(_tables(args, store), store, args.assumptions, lifetime)
+
+
+def _repair(args: Namespace, store: TableStore) -> None:
+    """Clean the baseline sheets, log every change, and validate the studies again."""
+    repair_studies(_tables(args, store), store, args.assumptions)
+
+
+def _record_history(args: Namespace, store: TableStore) -> None:
+    """Store every version of every stock cell, and how each edit moved the emissions."""
+    record_history(_tables(args, store), store, args.assumptions)
+
+
+def _baseline_as_of(args: Namespace, store: TableStore) -> None:
+    """Reproduce the yearly baseline emissions of a past moment from the stored history."""
+    reproduce_baseline(TableStore(store.spark, args.history), store, args.at)
+
+
 def _load_csv(args: Namespace, store: TableStore) -> None:
     """Load an annual sheet from CSV files into long form."""
     publishing.load_csv_sheet(args.input, store, _SHEETS[args.sheet])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
@@ -25,7 +25,13 @@ def fill_stock_gaps(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Data
     labels = ["study_id", "stock_name", "climate_zone"]
     neighbours = series.nearest_known(assumptions.years, sheet_years(stock)).alias("known")
     rows = by_year(stock.select(*labels, neighbours), assumptions.years, "known")
-    year, before, after = F.col("year"), F.col("known.before"), F.col("known.after")
+    filled = rows.withColumn("filled", filled_cell(F.col("known"), F.col("year")))
+    return filled.select(*labels, "year", "filled.*")
+
+
+def filled_cell(known: Column, year: Column) -> Column:
+    """A year's `stock_value` and `method`, from its element of `series.nearest_known`."""
+    before, after = known["before"], known["after"]
     is_given = before["year"] == year
     is_between = before["year"] < after["year"]
     progress = F.try_divide(year - before["year"], after["year"] - before["year"])
@@ -38,7 +44,7 @@ def fill_stock_gaps(tables: Tables, assumptions: Assumptions = DEFAULTS) -> Data
         .otherwise("missing")
     )
     value = F.when(is_between, on_line).otherwise(nearest)
-    return rows.select(*labels, "year", value.alias("stock_value"), method.alias("method"))
+    return F.struct(value.alias("stock_value"), method.alias("method"))
 
 
 def rescale_fuel_mix(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:

@@ -4,11 +4,12 @@ A household chooses when it is new, or when its equipment wears out, which happe
 `lifetime` each year. If a share of the choosers pick a technology, its market share moves toward
 that share at the pace of those choices:
 
-    choosers        = new customers + (1 - new customers) / lifetime
-    annual increase = choosers x (sales share - market share so far)
+    turnover share  = new customers + (1 - new customers) / lifetime
+    annual increase = turnover share x (sales share - market share so far)
 
-The increase is held between a least and a greatest rate, and ends at the whole market. Each path
-shows one technology being promoted on its own.
+The increase is held between a least and a greatest rate, and the share between none and the whole
+of the market. Equipment is replaced once a year at most, and no share moves before its technology
+is available.
 """
 
 from __future__ import annotations
@@ -69,37 +70,58 @@ def adoption_paths(
 ) -> DataFrame:
     """Each named technology's market share in every year, and what its growth is `limited_by`.
 
+    Each path shows one technology being promoted on its own, as `uptake` describes.
+    """
+    starts = starting_points(tables["tech_characteristics"], tables, assumptions)
+    rows = join_on_labels(starts, lifetimes, TECHNOLOGY, "left").withColumns(
+        {
+            "available_year": F.lit(assumptions.first_year),
+            "sales_share": F.lit(uptake.sales_share),
+            "least_rate": F.lit(uptake.least_rate),
+            "greatest_rate": F.lit(uptake.greatest_rate),
+        }
+    )
+    return follow_paths(rows.fillna({"lifetime": uptake.default_lifetime}), assumptions.years)
+
+
+def starting_points(technologies: DataFrame, tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """Each named measure once, with its market share `start` and its study's `households`.
+
     Paths begin in the horizon's first year. One without a usable starting share begins at 0.
     """
-    years = assumptions.years
     listed = (
-        tables["tech_characteristics"]
-        .where(F.col("technology").isNotNull())
+        technologies.where(F.col("technology").isNotNull())
         .groupBy(*MEASURE)
         .agg(F.max(finite("starting_saturation")).alias("starting_saturation"))
     )
-    share = F.max(finite(year_column(years.start))).alias("share")
+    share = F.max(finite(year_column(assumptions.first_year))).alias("share")
     mix = tables["fuel_mix"].groupBy(*SERVICE_FUEL).agg(share)
     rows = join_on_labels(listed, mix, SERVICE_FUEL, "left")
-    rows = join_on_labels(rows, lifetimes, TECHNOLOGY, "left")
     rows = join_on_labels(rows, study_households(tables, assumptions), ["study_id"], "left")
     start = _between(or_zero(F.col("share") * F.col("starting_saturation")), 0.0, 1.0)
-    first = _point(F.lit(years.start), F.lit(0.0), F.lit(0.0), start, F.lit("start"))
+    return rows.select(*MEASURE, start.alias("start"), "households")
+
+
+def follow_paths(rows: DataFrame, years: range) -> DataFrame:
+    """Step `starting_points` through the years, each within its own row.
+
+    The rows also need `lifetime` and `sales_share`, and `available_year`, `least_rate` and
+    `greatest_rate`, which are null if there is none.
+    """
+    first = _point(F.lit(years.start), *[F.lit(0.0)] * 3, F.col("start"), F.lit("start"))
     path = F.aggregate(
         year_list(years[1:]),
         F.array(first).cast(f"array<{_POINT}>"),
         lambda so_far, year: F.array_append(
-            so_far, _next_point(F.element_at(so_far, -1)["saturation"], year, years, uptake)
+            so_far, _next_point(F.element_at(so_far, -1)["saturation"], year, years)
         ),
     )
-    return rows.fillna({"lifetime": uptake.default_lifetime}).select(
-        *MEASURE, "lifetime", F.inline(path)
-    )
+    return rows.select(*MEASURE, "lifetime", F.inline(path))
 
 
 _POINT = (
-    "struct<year int, new_customer_share double, annual_increase double, saturation double,"
-    " limited_by string>"
+    "struct<year int, new_customer_share double, turnover_share double, annual_increase double,"
+    " saturation double, limited_by string>"
 )
 
 
@@ -107,21 +129,24 @@ def _point(*fields: Column) -> Column:
     return F.struct(*fields).cast(_POINT)
 
 
-def _next_point(share: Column, year: Column, years: range, uptake: Uptake) -> Column:
+def _next_point(share: Column, year: Column, years: range) -> Column:
     now, before = (F.get("households", year - years.start - back) for back in (0, 1))
     newcomers = F.when((before > 0) & (now > before), 1 - before / now).otherwise(0.0)
-    choosers = newcomers + (1 - newcomers) / F.greatest("lifetime", F.lit(1.0))
-    natural = choosers * (uptake.sales_share - share)
-    allowed = _between(natural, uptake.least_rate, uptake.greatest_rate)
-    increase = F.least(allowed, 1 - share)
+    turnover = newcomers + (1 - newcomers) / F.greatest("lifetime", F.lit(1.0))
+    natural = turnover * (F.col("sales_share") - share)
+    allowed = _between(natural, F.col("least_rate"), F.col("greatest_rate"))
+    is_early = year < F.col("available_year")
+    increase = F.when(is_early, 0.0).otherwise(_between(allowed, -share, 1 - share))
     limit = (
-        F.when(allowed > 1 - share, "full_market")
-        .when(natural > uptake.greatest_rate, "greatest_rate")
-        .when(natural < uptake.least_rate, "least_rate")
+        F.when(is_early, "not_available")
+        .when(allowed > 1 - share, "full_market")
+        .when(allowed < -share, "empty_market")
+        .when(allowed < natural, "greatest_rate")
+        .when(allowed > natural, "least_rate")
         .otherwise("turnover")
     )
-    return _point(year, newcomers, increase, share + increase, limit)
+    return _point(year, newcomers, turnover, increase, share + increase, limit)
 
 
-def _between(value: Column, low: float, high: float) -> Column:
+def _between(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

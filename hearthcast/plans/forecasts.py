@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions.text import listed
-from hearthcast.operators import study_checks, targets
+from hearthcast.operators import study_checks, targets, turnover
 from hearthcast.operators.adoption import saturation_forecast, scenario_consumption
 from hearthcast.operators.baseline import fuel_consumption
 from hearthcast.operators.emissions import yearly_emissions
-from hearthcast.operators.findings import OK, stop_on_findings
+from hearthcast.operators.findings import OK, only_accepted, stop_on_findings
 from hearthcast.operators.joins import join_on_labels, union_all
 from hearthcast.operators.keys import SCENARIO
 from hearthcast.operators.measures import measure_table, service_baselines
+from hearthcast.operators.uptake import Uptake
 from hearthcast.sources.scratch import Scratch, checkpoint
 from hearthcast.sources.store import Commit, TableStore
 from hearthcast.sources.tables import Tables
@@ -31,7 +32,7 @@ def gate_studies(
     In `strict` mode any finding then raises an `InputError`, which stops whatever would run next.
     """
     with store.commit() as commit:
-        _write_gate(commit, tables, assumptions)
+        write_gate(commit, tables, assumptions)
     if strict:
         stop_on_findings(store.read("study_findings"), "study_id")
     return store.read("study_status")
@@ -45,7 +46,7 @@ def run_baseline(
     The results and the gate's tables replace those of any earlier run, all at the same moment.
     """
     with store.commit() as commit:
-        accepted = study_checks.accepted_studies(tables, _write_gate(commit, tables, assumptions))
+        accepted = study_checks.accepted_studies(tables, write_gate(commit, tables, assumptions))
         commit.replace("baseline_consumption", fuel_consumption(accepted, assumptions))
         consumption = commit.written("baseline_consumption")
         commit.replace("yearly_emissions", yearly_emissions(consumption, assumptions))
@@ -63,7 +64,7 @@ def run_scenarios(
     plans = tables["adoption_plans"]
     scenarios = plans.select(*SCENARIO).distinct()
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        statuses = _write_gate(commit, tables, assumptions)
+        statuses = write_gate(commit, tables, assumptions)
         refusals = scratch.keep(_scenario_findings(scenarios, statuses, tables))
         commit.upsert("rejected_scenarios", refusals, SCENARIO, replacing=scenarios)
 
@@ -77,6 +78,29 @@ def run_scenarios(
     return store.read("scenario_consumption")
 
 
+def run_uptake(
+    tables: Tables,
+    store: TableStore,
+    assumptions: Assumptions = DEFAULTS,
+    default_lifetime: float = Uptake.default_lifetime,
+) -> DataFrame:
+    """Publish the accepted studies' `adoption_paths` by turnover, and return `uptake_impacts`.
+
+    The results and the gate's tables replace those of any earlier run, all at the same moment.
+    """
+    with Scratch(store.spark) as scratch, store.commit() as commit:
+        statuses = write_gate(commit, tables, assumptions)
+        paths = turnover.study_adoption_paths(tables, assumptions, default_lifetime)
+        commit.replace("adoption_paths", only_accepted(paths, statuses, "study_id"))
+
+        accepted = study_checks.accepted_studies(tables, statuses)
+        services = scratch.keep(turnover.service_totals(accepted, assumptions))
+        paths = commit.written("adoption_paths")
+        impacts = turnover.uptake_impacts(services, paths, tables, assumptions)
+        commit.replace("uptake_impacts", impacts)
+    return store.read("uptake_impacts")
+
+
 def plan_least_cost(
     tables: Tables,
     store: TableStore,
@@ -98,7 +122,8 @@ def plan_least_cost(
     return store.read("least_cost_plans")
 
 
-def _write_gate(commit: Commit, tables: Tables, assumptions: Assumptions) -> DataFrame:
+def write_gate(commit: Commit, tables: Tables, assumptions: Assumptions) -> DataFrame:
+    """Write `study_status` and the rejected studies' `study_findings`, and return the statuses."""
     verdicts = checkpoint(study_checks.study_verdicts(tables, assumptions))
     commit.replace("study_status", study_checks.study_statuses(verdicts))
     commit.replace("study_findings", study_checks.study_findings(verdicts))

@@ -15,10 +15,10 @@ from hearthcast.queries.common_sql import (
 HOUSEHOLD_CELLS = f"(SELECT * FROM {long_form('stock')} WHERE stock_name = {HOUSEHOLDS})"
 
 
-def consumption_of(stock_cells: str) -> str:
-    """Fuel use per stock type, from every combination of rows, for stock in long form."""
+def consumption_of(stock_cells: str, per: str = "stock_name") -> str:
+    """Fuel use `per` some column of the stock in long form, from every combination of rows."""
     return f"""(
-    SELECT s.study_id, s.stock_name, s.climate_zone, s.year, d.service_demand, m.fuel_type,
+    SELECT s.study_id, s.{per}, s.climate_zone, s.year, d.service_demand, m.fuel_type,
            {total(divided("s.v * d.v * m.v", "e.v"))} AS consumption_mmbtu
     FROM {stock_cells} s
     JOIN {long_form("demand_scaling")} d ON {same("s", "d", "stock_name climate_zone year")}
@@ -27,11 +27,11 @@ def consumption_of(stock_cells: str) -> str:
     WHERE d.demand <> 'Residential Lighting' GROUP BY ALL)"""
 
 
-def inventory_of(stock_cells: str) -> str:
+def inventory_of(stock_cells: str, per: str = "stock_name") -> str:
     """The finite rows of `consumption_of`, with emissions."""
     return f"""(
     SELECT *, consumption_mmbtu * coalesce({FACTOR}, 0) AS emissions
-    FROM {consumption_of(stock_cells)} WHERE isfinite(consumption_mmbtu))"""
+    FROM {consumption_of(stock_cells, per)} WHERE isfinite(consumption_mmbtu))"""
 
 
 SERVICE_NEED_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.operators import imputation, profiles, repairs, sampling, study_checks, trends
 from hearthcast.plans.publishing import cluster_zones, publish_long_table
+from hearthcast.plans.study_repair import repair_studies
 from hearthcast.sources.sheet_specs import SCALING
 from hearthcast.sources.store import fresh_store
 from hearthcast.sources.tables import TableFolder, read_table, spread_over_cores
@@ -28,6 +29,11 @@ def fuel_mix_rescale(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.rescale_fuel_mix(TableFolder(spark, folder))
 
 
+def study_repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study's status and emissions before and after its baseline sheets are cleaned."""
+    return repair_studies(TableFolder(spark, folder), fresh_store(spark, "repaired-studies"))
+
+
 def derived_baseline_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline efficiency that the technologies imply, beside the stated one."""
     return repairs.derive_baseline_efficiency(TableFolder(spark, folder))

@@ -1,10 +1,12 @@
 """The reshaped, repaired and fitted inputs, stated in plain DuckDB SQL."""
 
+from hearthcast.queries.baseline_sql import EMISSIONS_INVENTORY_SQL
+from hearthcast.queries.checks_sql import STUDY_GATE_SQL, ZONE_SPELLING_CHECK_SQL
 from hearthcast.queries.common_sql import ALL_YEARS, long_form, same
 
 UNPIVOT_YEARS_SQL = f"SELECT * RENAME (v AS scale) FROM {long_form('demand_scaling', ALL_YEARS)}"
 
-STOCK_GAP_FILL_SQL = f"""
+_FILLED_CELLS = f"""
 WITH cells AS (
   SELECT *, if(isfinite(v), year, NULL) AS known_year
   FROM {long_form("(SELECT *, row_number() OVER () AS row_id FROM stock)", ALL_YEARS)}),
@@ -13,13 +15,14 @@ neighbours AS (
          min(known_year) OVER down AS y1, arg_min(v, known_year) OVER down AS v1
   FROM cells
   WINDOW up AS (PARTITION BY row_id ORDER BY year), down AS (PARTITION BY row_id ORDER BY -year))
-SELECT study_id, stock_name, climate_zone, year,
+SELECT row_id, study_id, stock_name, climate_zone, year,
        CASE WHEN y0 < y1 THEN v0 + (v1 - v0) * (year - y0) / (y1 - y0)
             ELSE coalesce(v0, v1) END AS stock_value,
        CASE WHEN isfinite(v) THEN 'given' WHEN y0 < y1 THEN 'interpolated'
             WHEN coalesce(y0, y1) IS NOT NULL THEN 'carried' ELSE 'missing' END AS method
 FROM neighbours WHERE year BETWEEN 2025 AND 2030
 """
+STOCK_GAP_FILL_SQL = f"SELECT * EXCLUDE (row_id) FROM ({_FILLED_CELLS})"
 
 FUEL_MIX_RESCALE_SQL = f"""
 SELECT *, raw_share / nullif(sum(raw_share) OVER (PARTITION BY study_id, service_demand, year), 0)
@@ -29,6 +32,45 @@ FROM (SELECT study_id, service_demand, fuel_type, year,
       FROM {long_form("fuel_mix")} GROUP BY ALL)
 """
 
+_OUTCOMES = f"""
+SELECT study_id, status, if(status = 'ok', coalesce(sum(emissions), 0), NULL) AS emissions
+FROM ({STUDY_GATE_SQL}) LEFT JOIN ({EMISSIONS_INVENTORY_SQL}) USING (study_id) GROUP BY 1, 2"""
+_RESPELLED = """
+SELECT DISTINCT t.* REPLACE (coalesce(preferred_zone, t.climate_zone) AS climate_zone)
+FROM {} t LEFT JOIN slips USING (study_id, climate_zone)"""
+_WIDE = ", ".join(f"max({{0}}) FILTER (year = {year}) AS y{year}" for year in ALL_YEARS)
+
+
+def _n_rows(*tables: str) -> str:
+    counts = (f"(SELECT count(*) FROM {table} WHERE study_id = b.study_id)" for table in tables)
+    return f"({' + '.join(counts)})"
+
+
+STUDY_REPAIR_RUN_SQL = f"""
+WITH slips AS (SELECT * FROM ({ZONE_SPELLING_CHECK_SQL}) WHERE climate_zone <> preferred_zone),
+new_stock AS ({_RESPELLED.format("stock")}),
+new_scaling AS ({_RESPELLED.format("demand_scaling")}),
+new_mix AS (SELECT DISTINCT * FROM fuel_mix),
+new_efficiency AS (SELECT DISTINCT * FROM baseline_efficiency),
+filled AS (WITH stock AS (FROM new_stock) FROM ({_FILLED_CELLS})),
+rescaled AS (WITH fuel_mix AS (FROM new_mix) FROM ({FUEL_MIX_RESCALE_SQL})),
+repaired AS (
+  WITH stock AS (SELECT study_id, stock_name, climate_zone, {_WIDE.format("stock_value")}
+                 FROM filled GROUP BY row_id, 1, 2, 3),
+       fuel_mix AS (SELECT study_id, service_demand, fuel_type, {_WIDE.format("share")}
+                    FROM rescaled GROUP BY 1, 2, 3),
+       demand_scaling AS (FROM new_scaling), baseline_efficiency AS (FROM new_efficiency)
+  FROM ({_OUTCOMES}))
+SELECT study_id, b.status AS status_before, a.status AS status_after,
+       {_n_rows("stock JOIN slips USING (study_id, climate_zone)")}
+         + {_n_rows("demand_scaling JOIN slips USING (study_id, climate_zone)")} AS n_respelled,
+       {_n_rows("stock", "demand_scaling", "fuel_mix", "baseline_efficiency")}
+         - {_n_rows("new_stock", "new_scaling", "new_mix", "new_efficiency")} AS n_dropped,
+       {_n_rows("(FROM filled WHERE method IN ('interpolated', 'carried'))")} AS n_filled,
+       b.emissions AS emissions_before, a.emissions AS emissions_after
+FROM ({_OUTCOMES}) b JOIN repaired a USING (study_id)
+"""
+
 DERIVED_BASELINE_EFFICIENCY_SQL = f"""
 WITH e AS (SELECT study_id, technology, year, max(v) AS efficiency
            FROM {long_form("tech_efficiency")} WHERE isfinite(v) AND v > 0 GROUP BY ALL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthcast.plans.stock_history import record_history
 from hearthcast.plans.stock_updates import merge_revisions, refresh_baseline
 from hearthcast.sources.store import fresh_store
 from hearthcast.sources.tables import TableFolder
@@ -17,3 +18,8 @@ def stock_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stored fuel use and emissions by study, year and fuel, refreshed batch by batch."""
     return refresh_baseline(TableFolder(spark, folder), fresh_store(spark, "revised-baseline"))
+
+
+def baseline_history_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edit's period of validity, and how it moved its cell and its study's emissions."""
+    return record_history(TableFolder(spark, folder), fresh_store(spark, "stock-history"))

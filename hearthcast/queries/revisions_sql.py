@@ -28,3 +28,33 @@ SELECT study_id, year, fuel_type, sum(consumption_mmbtu) AS consumption_mmbtu,
        sum(emissions) AS emissions
 FROM {inventory_of(_REVISED)} GROUP BY ALL
 """
+
+_VERSIONS_INVENTORY = inventory_of(f"(FROM versions WHERE stock_name = {HOUSEHOLDS})", "version_no")
+BASELINE_HISTORY_RUN_SQL = f"""
+WITH numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY valid_from NULLS FIRST, revision_id) AS version_no
+  FROM (SELECT DISTINCT revision_id, study_id, stock_name, climate_zone, stock_year AS year,
+               edited_at AS valid_from, if(is_delete, NULL, stock_value) AS v
+        FROM stock_revisions WHERE stock_year BETWEEN 1900 AND 2100
+        UNION ALL BY NAME SELECT * RENAME (on_file AS v) FROM {CELLS_ON_FILE})),
+versions AS (
+  SELECT *, lead(version_no) OVER cell AS next_no, lead(valid_from) OVER cell AS valid_to,
+         lag(v) OVER cell AS old_value
+  FROM numbered
+  WINDOW cell AS (PARTITION BY study_id, stock_name, climate_zone, year ORDER BY version_no)),
+parts AS (
+  SELECT study_id, year, version_no, next_no, sum(emissions) AS emissions
+  FROM {_VERSIONS_INVENTORY} JOIN versions USING (study_id, year, version_no) GROUP BY ALL),
+totals AS (
+  SELECT revision_id,
+         sum(emissions) FILTER (p.version_no < e.version_no) AS earlier,
+         sum(emissions) FILTER (p.next_no IS DISTINCT FROM e.version_no) AS later
+  FROM versions e JOIN parts p USING (study_id, year)
+  WHERE revision_id IS NOT NULL
+    AND e.version_no BETWEEN p.version_no AND coalesce(p.next_no, e.version_no)
+  GROUP BY ALL)
+SELECT revision_id, study_id, stock_name, climate_zone, year, valid_from, valid_to, old_value,
+       v AS new_value, if(abs(earlier) >= 0.001, earlier, 0) AS emissions_before,
+       if(abs(later) >= 0.001, later, 0) AS emissions_after
+FROM versions LEFT JOIN totals USING (revision_id) WHERE revision_id IS NOT NULL
+"""

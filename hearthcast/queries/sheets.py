@@ -77,7 +77,7 @@ def workbook_gate(spark: SparkSession, folder: str) -> DataFrame:
     return exported_sheets.gate_workbooks(rows, fresh_store(spark, "workbook-gate"))
 
 
-def turnover_limited_adoption(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each technology can spread, given worn-out equipment and new customers."""
+def workbook_adoption_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each workbook's technologies can spread if they are promoted."""
     rows = _rows_to_parse(spark, folder)
     return exported_sheets.forecast_uptake(rows, fresh_store(spark, "uptake"))

@@ -182,7 +182,7 @@ REQUIRED_COLUMNS_CHECK_SQL = f"{SHEET_TABLES} SELECT * FROM absent_columns"
 
 WORKBOOK_GATE_SQL = f"{SHEET_TABLES} SELECT * FROM statuses"
 
-TURNOVER_LIMITED_ADOPTION_SQL = f"""{SHEET_TABLES},
+WORKBOOK_ADOPTION_PATHS_SQL = f"""{SHEET_TABLES},
 households AS (
   SELECT workbook_id, year, sum(value) AS now,
          lag(now) OVER (PARTITION BY workbook_id ORDER BY year) AS earlier
@@ -194,7 +194,7 @@ lifetimes AS (
 paths AS (
   SELECT t.workbook_id, t.technology, service_demand, fuel_type,
          coalesce(max(stated), 15) AS lifetime, 2025 AS year, 0e0 AS new_customer_share,
-         0e0 AS annual_increase,
+         0e0 AS turnover_share, 0e0 AS annual_increase,
          least(greatest(max(starting_saturation) * max(value), 0), 1) AS saturation,
          'start' AS limited_by
   FROM technologies t JOIN statuses USING (workbook_id)
@@ -205,11 +205,12 @@ paths AS (
   WHERE status = 'ok' AND t.technology IS NOT NULL GROUP BY 1, 2, 3, 4
   UNION ALL
   SELECT workbook_id, technology, service_demand, fuel_type, lifetime, year + 1, newcomers,
-         least(allowed, 1 - saturation), least(saturation + allowed, 1),
+         choosers, least(allowed, 1 - saturation), least(saturation + allowed, 1),
          CASE WHEN allowed > 1 - saturation THEN 'full_market' WHEN pull > 0.04 THEN 'greatest_rate'
               WHEN pull < 0.002 THEN 'least_rate' ELSE 'turnover' END
   FROM (SELECT p.*, if(earlier > 0 AND now > earlier, 1 - earlier / now, 0) AS newcomers,
-               (newcomers + (1 - newcomers) / greatest(lifetime, 1)) * (0.5 - saturation) AS pull,
+               newcomers + (1 - newcomers) / greatest(lifetime, 1) AS choosers,
+               choosers * (0.5 - saturation) AS pull,
                least(greatest(pull, 0.002), 0.04) AS allowed
         FROM paths p LEFT JOIN households h
           ON h.workbook_id = p.workbook_id AND h.year = p.year + 1

@@ -49,6 +49,15 @@ _OTHER_TABLES = {
         "received_at": _TIME,
         "edit_note": _TEXT,
     },
+    "tech_turnover": {
+        "study_id": _ID,
+        "technology": _TEXT,
+        "lifetime_years": _NUMBER,
+        "available_year": T.IntegerType(),
+        "sales_share": _NUMBER,
+        "min_increase": _NUMBER,
+        "max_increase": _NUMBER,
+    },
     "sheet_rows": {
         "workbook_id": _ID,
         "sheet_name": _TEXT,

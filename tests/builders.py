@@ -189,6 +189,11 @@ def steady(study: int, *labels_and_value: object) -> tuple:
     return study, *labels, *[value] * len(SHEET_YEARS)
 
 
+def yearly(study: int, *labels: object, **values: float) -> tuple:
+    """A row of an annual typed sheet that is blank in all years but the named ones."""
+    return study, *labels, *(values.get(f"y{year}") for year in SHEET_YEARS)
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = to_arrow_schema(declared_schema(name))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

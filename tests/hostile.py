@@ -45,6 +45,7 @@ def write_tables(folder: Path, seed: int) -> None:
     content["stock_revisions"] = _revisions(random)
     content["sheet_rows"] = builders.sheet_rows(books)
     content["workbook_files"] = _uploads(random, books)
+    content["tech_turnover"] = _turnover(Random(seed))
     for name, rows in content.items():
         random.shuffle(rows)
         builders.write_table(folder / f"{name}.parquet", name, rows)
@@ -124,6 +125,25 @@ def _revisions(random: Random) -> list[tuple]:
     return rows
 
 
+def _turnover(random: Random) -> list[tuple]:
+    def value(*usual: float | None) -> float | None:
+        return random.choice(_ODD_NUMBERS if random.random() < 0.2 else usual)
+
+    return [
+        (
+            number,
+            technology,
+            value(0.5, 4.0, 8.0, 16.0, 96.0),
+            random.choice([None, 2020, 2026, 2028, 27, 20_270]),
+            value(0.125, 0.25, 0.5, 1.0, 75.0),
+            value(None, -1 / 4, -1 / 64, 1 / 128, 1 / 4),
+            value(None, -1 / 8, 1 / 64, 1 / 2),
+        )
+        for number in range(1, 56)
+        for technology in random.choices([*_TECHNOLOGIES, "unknown"], k=7)
+    ]
+
+
 def _uploads(random: Random, books: dict[int, Workbook]) -> list[tuple]:
     contents = {number: builders.xlsx(book) for number, book in books.items()}
     contents |= {1001: b"", 1002: b"Stock;Zone\r\n", 1003: contents[1][:700]}

@@ -12,6 +12,7 @@ from tests.comparison import assert_rows
 def inputs(tmp_path):
     content = builders.study() | {
         "adoption_plans": [(1, 1, "pump", 0.02)],
+        "tech_turnover": [(1, "pump", None, None, 0.5, None, None)],
         "stock_revisions": [builders.revision(1, "north", 2025, 300.0, edited=0)],
         "sheet_rows": builders.sheet_rows({1: builders.workbook()}),
         "workbook_files": [builders.upload(1, "plan", 0, 0, builders.xlsx(builders.workbook()))],
@@ -53,6 +54,7 @@ def test_scenarios_take_other_plans(run, tmp_path):
         ("inventory", "emissions_inventory", 12),
         ("least-cost --cuts 5 99", "chosen_shares", 1),
         ("uptake --sales-share 0.8", "adoption_paths", 18),
+        ("uptake-impacts --default-lifetime 10", "uptake_impacts", 6),
         ("update-catalog", "stock", 21),
         ("merge-revisions", "stock_cells", 12),
         ("refresh-baseline --batches 1", "baseline_totals", 12),
@@ -70,6 +72,22 @@ def test_scenarios_run_on_ingested_workbooks(spark, run, tmp_path):
     assert_rows(fuel.sum("consumption_mmbtu"), list(zip(builders.YEARS, builders.SCENARIO_MMBTU)))
 
 
+def test_the_baseline_runs_on_repaired_sheets(spark, run, inputs, tmp_path):
+    builders.write_table(inputs / "stock.parquet/copy.parquet", "stock", builders.study()["stock"])
+    repairs, output = run("repair").root, str(tmp_path / "baseline")
+    assert main(["baseline", str(inputs), output, "--repairs", repairs]) == 0
+    emissions = TableStore(spark, output).read("yearly_emissions")
+    assert_rows(emissions, [(1, year, 4875) for year in builders.YEARS])
+
+
+def test_a_past_baseline_comes_from_the_recorded_history(spark, run, tmp_path):
+    history, output = run("record-history").root, str(tmp_path / "past")
+    for moment, households in (("2025-01-01T00:59+01:00", 100), ("2025-01-01", 300)):
+        assert main(["baseline-as-of", output, "--history", history, "--at", moment]) == 0
+        emissions = TableStore(spark, output).read("past_emissions").where("year = 2025")
+        assert_rows(emissions, [(1, 2025, households * 48.75)])
+
+
 def test_a_stream_of_edits_can_be_run_once(run, inputs):
     inbox = inputs / "stock_revisions.parquet"
     store = run("watch-revisions", "--inbox", inbox, "--keep", "alerts", "--once")

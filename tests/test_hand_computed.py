@@ -10,19 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hearthcast.queries import adoption, baseline, inputs, scenarios, views
-from tests.builders import HOMES, steady, write_table
+from tests.builders import HOMES, steady, write_table, yearly
 from tests.comparison import assert_rows
 
 WATER, POWER, GAS = "Water Heating", "Electricity", "Natural Gas"
 HOT, LIGHT = "Residential Water Heating", "Residential Lighting"
 SHOPS = "Commercial Floor Area"
 
-
-def yearly(study, *labels, **values):
-    """A row of an annual typed sheet that is blank in all years but the named ones."""
-    return study, *labels, *(values.get(f"y{year}") for year in range(2021, 2033))
-
-
 TABLES = {
     "stock": [
         yearly(1, HOMES, "CZ1", **{f"y{2025 + n}": 1000 + 10 * n for n in range(6)}),
