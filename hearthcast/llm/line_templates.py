@@ -1,9 +1,13 @@
 """Removing boilerplate lines with a log-template tree, in Spark SQL alone.
 
 The tree has a fixed depth, as in Drain (He et al., 2017): a line's token count and its leading
-tokens lead to a leaf. Drain then compares lines in the order of arrival. Here each line proposes
-patterns of its common tokens instead, and lines that propose the same one share a template. So the
-templates do not depend on any order, and a leaf may hold any number of lines and of templates.
+tokens lead to a leaf. Drain then compares lines in the order of arrival. Here lines of a leaf share
+a template if they agree on enough tokens, so nothing depends on any order, and a leaf may hold any
+number of lines and of templates.
+
+The search runs on shapes: distinct lines, with digit tokens masked. Each keeps only its few least
+documents, which is enough to tell exactly whether a template recurs, and where it does so first. A
+shape takes part in a bounded number of templates, and settles on one before it meets its lines.
 """
 
 from __future__ import annotations
@@ -17,10 +21,16 @@ from hearthcast.llm.frames import column, document_key, pack, unpack
 from hearthcast.sources.scratch import checkpoint, lookup_table
 
 WILDCARD = "<*>"
+# The tokens after the leading ones are cut into this many stretches, and every subset is tried.
+STRETCHES = 8
+# A longer line is also held against the first holders of this many of its rarest tokens.
+ANCHORS = 3
+# Up to this many shared tokens may be boilerplate, even if they are most of two short documents.
+LONGEST_BOILERPLATE = 50
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*"
 _SHAPE = ["leaf", "shape"]
-_TEMPLATE = ["leaf", "template_id"]
+_BITMAP_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -32,17 +42,20 @@ class TemplateRules:
 
     - Tokens with a digit, provided that the others are at least `similarity` of the line. Rows of
       bare numbers therefore stay as they are.
-    - Tokens in which lines with a pattern in common differ. A pattern fixes `similarity` of the
-      tokens after the leading ones, so prose that merely begins alike stays as it is. Only common
-      tokens can be part of it: those that stand at their position in `min_documents` documents.
-
-    A line without a recurring template of its own joins any in its leaf whose fixed tokens make up
-    `similarity` of its tokens after the leading ones. So rare variants go with their template.
+    - Tokens in which the lines of a template differ. All of those lines must agree on `similarity`
+      of the tokens after the leading ones, and on `min_fixed` tokens in all. So short sentences
+      that merely begin alike, such as 'He was a doctor' and 'He was a liar', stay.
+
+    No line goes unless it meets these rules. The search for templates is exhaustive in lines of up
+    to `STRETCHES` tokens after the leading ones. In longer lines, where that would be exponential,
+    it finds every template whose variable fields leave enough stretches untouched, and every one
+    that the first holders of a line's rarest tokens share with it.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.5
+    min_fixed: int = 4
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1:
@@ -56,31 +69,38 @@ def drop_template_lines(
     rules: TemplateRules = TemplateRules(),
     *,
     keep_first: bool = False,
+    drop_remnants: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Remove every line whose template recurs, and add `n_lines` and `n_dropped`.
 
-    With `keep_first`, a line stays if no document with a lesser id holds its template, so that a
-    much copied text survives once.
-
-    Lines end at a line feed, and tokens at ASCII white space. Other lines, blank ones included,
-    stay exactly as they are. Every row stays, with an empty text if all its lines go; a null text
-    stays null and has no lines. Rows equal in id and text count as one document, also if the id is
-    null. Other columns are kept, unless named like the two new ones. An empty table gives no rows.
+    With `keep_first`, a line stays if no document with a lesser id holds a template of it, so that
+    a much copied text survives once. Of its near copies only the altered lines would be left, which
+    nothing could recognise as copies any more. `drop_remnants` removes such a document altogether:
+    one whose lines from a single first document are over half of both texts, and have more than
+    `LONGEST_BOILERPLATE` tokens.
+
+    Lines end at a line feed, and tokens at ASCII white space. Texts and lines may be of any length.
+    Other lines, blank ones included, stay exactly as they are. Every other row stays, with an empty
+    text if all its lines go; a null text stays null and has no lines. Rows equal in id and text
+    count as one document, also if the id is null, and a hash of the text orders ids that tie. Other
+    columns are kept, unless named like the two new ones. An empty table gives no rows.
     """
-    occurrences, shapes = _parse(documents, rules, id_col, text_col)
-    chosen, _ = _find_templates(occurrences, shapes, rules)
-    dropped = occurrences.join(lookup_table(chosen.select(*_SHAPE, "first")), _SHAPE)
+    document = _document(id_col, text_col)
+    occurrences, shapes = _parse(documents, rules, document, text_col)
+    firsts = _memberships(shapes, rules).groupBy(*_SHAPE).agg(F.min("first").alias("first"))
+    dropped = occurrences.join(lookup_table(firsts), _SHAPE)
     if keep_first:
         dropped = dropped.where("document != first")
-    dropped = dropped.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
 
     rows = (
-        pack(documents, document=document_key(id_col, text_col))
-        .join(dropped, "document", "left")
+        pack(documents, document=document)
+        .join(_per_document(dropped), "document", "left")
         .withColumn("lines", F.split(F.col("row")[text_col], "\n"))
     )
+    if drop_remnants:
+        rows = rows.where("is_remnant IS NOT TRUE")
     n_lines = F.array_size("lines")
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
     text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
@@ -99,52 +119,69 @@ def recurring_templates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each `template` that `drop_template_lines` would remove, with its `n_documents`."""
-    occurrences, shapes = _parse(documents, rules, id_col, text_col)
-    chosen, members = _find_templates(occurrences, shapes, rules)
+    """The earliest `template` of each line that would be dropped, with its `n_documents`."""
+    occurrences, shapes = _parse(documents, rules, _document(id_col, text_col), text_col)
+    members = checkpoint(_memberships(shapes, rules))
+    earliest = F.min_by("pattern", F.struct("first", -F.col("n_seen"), "pattern")).alias("pattern")
+    members = members.join(members.groupBy(*_SHAPE).agg(earliest), "pattern", "left_semi")
+    n_documents = F.count_distinct("document").alias("n_documents")
     agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     return (
-        members.join(chosen.select(*_TEMPLATE, "n_documents").distinct(), _TEMPLATE)
-        .join(shapes.select(*_SHAPE, "tokens"), _SHAPE)
-        .select(*_TEMPLATE, "n_documents", F.posexplode("tokens").alias("position", "token"))
-        .groupBy(*_TEMPLATE, "n_documents", "position")
+        members.join(shapes, _SHAPE)
+        .select("pattern", F.posexplode("tokens").alias("position", "token"))
+        .groupBy("pattern", "position")
         .agg(agreed.alias("token"))
-        .groupBy(*_TEMPLATE, "n_documents")
+        .groupBy("pattern")
         .agg(F.array_join(in_order, " ").alias("template"))
+        .join(occurrences.join(members, _SHAPE).groupBy("pattern").agg(n_documents), "pattern")
         .select("template", "n_documents")
+        .distinct()
     )
 
 
+def _document(id_col: str, text_col: str) -> Column:
+    return document_key(id_col, text_col).withField("n_bytes", F.octet_length(column(text_col)))
+
+
 def _parse(
-    documents: DataFrame, rules: TemplateRules, id_col: str, text_col: str
+    documents: DataFrame, rules: TemplateRules, document: Column, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The shape of every line that could recur, and the tokens of every such shape.
+    """The shape of every line that could recur, and each shape's least `documents` and `tokens`.
 
-    A shape is a line with its digit tokens masked. Lines travel as hashes. Only leaves with enough
-    lines can hold a recurring template, and only one example of each of their shapes is read again.
+    Lines travel as hashes. Only leaves with enough lines can hold a recurring template, and only
+    one example of each of their shapes is read again.
     """
-    texts = documents.select(
-        document_key(id_col, text_col).alias("document"), column(text_col).alias("text")
-    )
+    texts = documents.select(document.alias("document"), column(text_col).alias("text"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     leading = F.substring_index("masked", " ", rules.leading_tokens)
     routed = checkpoint(
         _with_masked(lines.where(F.col("line").rlike(r"\S")), rules).select(
             "document",
             "line_no",
+            "n_tokens",
+            F.octet_length("line").alias("n_bytes"),
             F.xxhash64("n_tokens", leading).alias("leaf"),
             F.xxhash64("masked").alias("shape"),
         )
     )
     busy = routed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
     routed = checkpoint(routed.join(lookup_table(busy.select("leaf")), "leaf", "left_semi"))
-
-    examples = routed.groupBy(*_SHAPE).agg(
-        F.count_distinct("document").alias("n_documents"),
-        F.min(F.struct("document", "line_no")).alias("example"),
+    summaries = checkpoint(
+        _in_least_documents(routed, _SHAPE, rules)
+        .groupBy(*_SHAPE)
+        .agg(
+            F.collect_set("document").alias("documents"),
+            F.min(F.struct("document", "line_no")).alias("example"),
+        )
     )
-    return routed, _read_examples(texts, examples, rules)
+    return routed, _read_examples(lines, summaries, rules)
+
+
+def _in_least_documents(rows: DataFrame, key: list[str], rules: TemplateRules) -> DataFrame:
+    """Spark applies this limit within each task before it shuffles, so a key may be hot."""
+    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy("document"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= rules.min_documents).drop("rank")
 
 
 def _with_masked(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -163,152 +200,152 @@ def _with_masked(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _read_examples(texts: DataFrame, examples: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each shape with its masked `tokens`."""
-    wanted = lookup_table(examples.select(*_SHAPE, "n_documents", "example.*"))
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    found = _with_masked(lines.join(wanted, ["document", "line_no"]), rules)
-    distinct = found.select(*_SHAPE, "n_documents", "masked").distinct()
-    return checkpoint(distinct).withColumn("tokens", F.split("masked", " "))
+def _read_examples(lines: DataFrame, summaries: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Add each shape's `tokens`. A bitmap of fixed size keeps most other lines out of the join."""
+    digest = F.xxhash64("example")
+    word, bit = F.pmod(digest, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(digest, 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    found = (
+        lines.select(F.struct("document", "line_no").alias("example"), "line")
+        .withColumn("word", word)
+        .join(F.broadcast(summaries.groupBy(word.alias("word")).agg(bits)), "word")
+        .where(F.bit_get("bits", bit) == 1)
+        .select("example", "line")
+        .dropDuplicates(["example"])
+        .join(summaries, "example")
+    )
+    masked = _with_masked(found, rules).select(*_SHAPE, "documents", "masked")
+    return checkpoint(masked).withColumn("tokens", F.split("masked", " "))
 
 
-def _find_templates(
-    occurrences: DataFrame, shapes: DataFrame, rules: TemplateRules
-) -> tuple[DataFrame, DataFrame]:
-    """The most widespread recurring template of each shape that has one, and their members."""
+def _memberships(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each shape with the `pattern` and the `first` document of each of its recurring templates."""
     common = checkpoint(_common_tokens(shapes, rules))
-    alone = shapes.where(F.col("n_documents") >= rules.min_documents).select(
-        *_SHAPE, F.col("shape").alias("template_id")
+    alone = shapes.where(F.array_size("documents") >= rules.min_documents).select(
+        *_SHAPE, "documents", F.col("shape").alias("pattern")
+    )
+    settled = checkpoint(_recurring(_stretch_patterns(common).unionByName(alone), rules))
+    left = common.where(F.col("n_rest") > STRETCHES).join(
+        settled.select(*_SHAPE).distinct(), _SHAPE, "left_anti"
     )
-    members = checkpoint(_sharing_patterns(common, rules).unionByName(alone).distinct())
-    settled = checkpoint(_most_widespread(occurrences, members, rules))
+    anchored = checkpoint(_anchored_patterns(checkpoint(left), common, rules))
+    return settled.unionByName(_recurring(anchored, rules))
 
-    in_use = settled.select(*_TEMPLATE).union(alone.select(*_TEMPLATE)).distinct()
-    members = checkpoint(members.join(lookup_table(in_use), _TEMPLATE, "left_semi"))
-    variants = _variants(common.join(settled, _SHAPE, "left_anti"), _fixed_slots(members, common))
-    members = checkpoint(members.unionByName(variants))
-    return _most_widespread(occurrences, members, rules), members
+
+def _recurring(proposals: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The proposals whose `pattern` recurs, judged by the least `documents` of their shapes."""
+    patterns = (
+        proposals.select("pattern", F.explode("documents").alias("document"))
+        .distinct()
+        .groupBy("pattern")
+        .agg(F.count("*").alias("n_seen"), F.min("document").alias("first"))
+        .where(F.col("n_seen") >= rules.min_documents)
+    )
+    return proposals.drop("documents").join(patterns, "pattern")
 
 
 def _common_tokens(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The shapes with as many common tokens as are `needed` for a pattern.
+    """The shapes with as many common tokens as are `needed` of the `n_rest` after the leading ones.
 
-    A slot is the hash of a token at its position in its leaf. `slots` has the common ones, rarest
-    first, and `running[n]` is the exclusive or of the first `n`.
+    A slot is the hash of a token at its position in its leaf. It is common if enough documents may
+    have it, and no other can be fixed in a recurring template. `slots` has the common ones, rarest
+    first. `hash_<n>` and `size_<n>` sum up those of each stretch.
     """
     varied = lookup_table(shapes.groupBy("leaf").count().where("count > 1").select("leaf"))
-    rest = F.slice("tokens", rules.leading_tokens + 1, F.array_size("tokens"))
-    about = [*_SHAPE, "n_documents", "needed"]
+    rest, n_rest = F.slice("tokens", rules.leading_tokens + 1, F.size("tokens")), F.col("n_rest")
     slots = (
         shapes.join(varied, "leaf", "left_semi")
-        .withColumn("rest", rest)
-        .withColumn("needed", F.ceil(F.array_size("rest") * rules.similarity).cast("int"))
-        .select(*about, F.posexplode("rest").alias("position", "token"))
+        .select(*_SHAPE, "documents", rest.alias("rest"))
+        .withColumn("n_rest", F.array_size("rest"))
+        .select(*_SHAPE, "documents", n_rest, F.posexplode("rest").alias("position", "token"))
         .withColumn("slot", F.xxhash64("leaf", "position", "token"))
     )
-    winners = (
+    frequent = (
         slots.groupBy("slot")
-        .agg(F.count("*").alias("n_shapes"), F.sum("n_documents").alias("at_most"))
-        .where(F.col("at_most") >= rules.min_documents)
-        .select("slot", "n_shapes")
-    )
-    so_far = (
-        Window.partitionBy(*_SHAPE)
-        .orderBy("n_shapes", "position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .agg(F.sum(F.array_size("documents")).alias("n_seen"))
+        .where(F.col("n_seen") >= rules.min_documents)
     )
-    ranked = F.sort_array(F.collect_list(F.struct("n_shapes", "position", "slot", "running")))
+    stretch = F.expr(f"{STRETCHES}L * position DIV greatest(n_rest, {STRETCHES})")
+    within = [F.when(stretch == number, F.col("slot")) for number in range(STRETCHES)]
+    fewest = F.lit(rules.min_fixed - rules.leading_tokens)
+    ranked = F.sort_array(F.collect_list(F.struct("n_seen", "position", "slot")))["slot"]
     return (
-        slots.join(lookup_table(winners), "slot")
-        .withColumn("running", F.bit_xor("slot").over(so_far))
-        .groupBy(*about)
-        .agg(ranked.alias("ranked"))
-        .where(F.array_size("ranked") >= F.col("needed"))
-        .select(
-            *about,
-            F.col("ranked.slot").alias("slots"),
-            F.array_prepend("ranked.running", F.lit(0).cast("long")).alias("running"),
+        slots.join(lookup_table(frequent), "slot")
+        .groupBy(*_SHAPE, n_rest)
+        .agg(
+            ranked.alias("slots"),
+            *(F.bit_xor(slot).alias(f"hash_{number}") for number, slot in enumerate(within)),
+            *(F.count(slot).alias(f"size_{number}") for number, slot in enumerate(within)),
         )
+        .withColumn("needed", F.greatest(F.ceil(n_rest * rules.similarity), fewest))
+        .where(F.array_size("slots") >= F.col("needed"))
+        .join(shapes.select(*_SHAPE, "documents"), _SHAPE)
     )
 
 
-def _sharing_patterns(common: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The shapes that propose one pattern, under a `template_id` that stands for that set of them.
+def _stretch_patterns(common: DataFrame) -> DataFrame:
+    """A `pattern` for each subset of stretches that fixes the tokens needed, with none to spare.
 
-    A shape proposes every run of `needed` slots, going on from its most frequent to its rarest. The
-    fixed words of a template are about equally frequent, so some run leaves out the variable field
-    whether its value is rarer than they are or not. The work is linear in the tokens.
+    No such subset contains another, so eight stretches have at most 70 (Sperner's theorem).
     """
-    size, running = F.array_size("slots"), F.col("running")
-
-    def run_from(start: Column) -> Column:
-        end = start + F.col("needed")
-        wrapped = running[F.greatest(end - size, F.lit(0))]
-        return running[start].bitwiseXOR(running[F.least(end, size)]).bitwiseXOR(wrapped)
-
-    starts = F.sequence(F.lit(0), F.when(size > F.col("needed"), size - 1).otherwise(0))
-    proposals = common.select(
-        *_SHAPE, "n_documents", F.explode(F.transform(starts, run_from)).alias("pattern")
-    )
-    shared = (
-        proposals.groupBy("leaf", "pattern")
-        .agg(
-            F.bit_xor("shape").alias("template_id"),
-            F.count("*").alias("n_shapes"),
-            F.sum("n_documents").alias("at_most"),
-        )
-        .where((F.col("n_shapes") > 1) & (F.col("at_most") >= rules.min_documents))
-        .select(*_TEMPLATE, "pattern")
-    )
-    return proposals.join(lookup_table(shared), ["leaf", "pattern"]).select(*_SHAPE, "template_id")
 
+    def chosen(name: str) -> list[Column]:
+        bits = (F.bit_get("subset", F.lit(number)) for number in range(STRETCHES))
+        return [F.when(bit == 1, F.col(f"{name}_{number}")) for number, bit in enumerate(bits)]
 
-def _fixed_slots(members: DataFrame, common: DataFrame) -> DataFrame:
-    """The `slots` that all shapes of each template have, rarest first."""
-    sizes = members.groupBy(*_TEMPLATE).agg(F.count("*").alias("n_members"))
+    fixed, needed = sum(size.otherwise(0) for size in chosen("size")), F.col("needed")
     return (
-        members.join(common, _SHAPE)
-        .select(*_TEMPLATE, "needed", F.posexplode("slots").alias("rank", "slot"))
-        .groupBy(*_TEMPLATE, "needed", "slot")
-        .agg(F.count("*").alias("n_members"), F.min("rank").alias("rank"))
-        .join(lookup_table(sizes), [*_TEMPLATE, "n_members"])
-        .groupBy(*_TEMPLATE, "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "slot")))["slot"].alias("slots"))
+        common.withColumn("subset", F.explode(F.sequence(F.lit(1), F.lit(2**STRETCHES - 1))))
+        .where((fixed >= needed) & (fixed - F.least(*chosen("size")) < needed))
+        .select(*_SHAPE, "documents", F.xxhash64(*chosen("hash")).alias("pattern"))
     )
 
 
-def _variants(shapes: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each shape with each template with which it shares `needed` slots.
+def _anchored_patterns(left: DataFrame, common: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Templates for the shapes that are `left`, whose variable fields may lie in every stretch.
 
-    The rarest slot that they share has `needed - 1` more after it in both. So the most frequent
-    slots, which would pair nearly everything in a leaf, are left out of the search at no loss.
+    A rare slot stands for the tokens on which its holders in the least documents agree. If a shape
+    has enough of those, it shares that `pattern` with them.
     """
-    templates = checkpoint(templates)
-    rare = F.explode(F.slice("slots", 1, F.array_size("slots") - F.col("needed") + 1)).alias("slot")
-    return (
-        shapes.select(*_SHAPE, rare)
-        .join(templates.select(*_TEMPLATE, rare), ["leaf", "slot"])
-        .select(*_SHAPE, "template_id")
-        .distinct()
-        .join(templates.select(*_TEMPLATE, F.col("slots").alias("fixed")), _TEMPLATE)
-        .join(shapes, _SHAPE)
-        .where(F.array_size(F.array_intersect("slots", "fixed")) >= F.col("needed"))
-        .select(*_SHAPE, "template_id")
+    asking = left.withColumn("pattern", F.explode(F.slice("slots", 1, ANCHORS)))
+    holding = (
+        common.select(*_SHAPE, "documents", F.explode("slots").alias("pattern"))
+        .join(lookup_table(asking.select("pattern").distinct()), "pattern", "left_semi")
+        .select("pattern", *_SHAPE, F.explode("documents").alias("document"))
+    )
+    holders = checkpoint(
+        _in_least_documents(holding, ["pattern"], rules)
+        .groupBy("pattern", "leaf", "document")
+        .agg(F.min("shape").alias("shape"))
+        .join(common.select(*_SHAPE, "documents", "slots"), _SHAPE)
     )
+    theirs = F.collect_list("slots")
+    fixed = F.aggregate(theirs, theirs[0], lambda both, own: F.array_intersect(both, own))
+    matched = asking.join(holders.groupBy("pattern").agg(fixed.alias("fixed")), "pattern").where(
+        F.array_size(F.array_intersect("slots", "fixed")) >= F.col("needed")
+    )
+    proposal = [*_SHAPE, "documents", "pattern"]
+    witnesses = holders.join(matched.select("pattern").distinct(), "pattern", "left_semi")
+    return matched.select(*proposal).union(witnesses.select(*proposal))
+
 
+def _per_document(dropped: DataFrame) -> DataFrame:
+    """The numbers of each document's `dropped` lines, and whether what is left `is_remnant`."""
 
-def _most_widespread(occurrences: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Of each shape's recurring templates, the one with most `n_documents`, and its `first`."""
-    recurring = (
-        occurrences.join(lookup_table(members), _SHAPE)
-        .groupBy(*_TEMPLATE)
-        .agg(F.count_distinct("document").alias("n_documents"), F.min("document").alias("first"))
-        .where(F.col("n_documents") >= rules.min_documents)
+    def summed(name: str) -> Column:
+        return F.aggregate(f"lines.{name}", F.lit(0).cast("long"), lambda total, n: total + n)
+
+    is_copy = (
+        (F.col("document") != F.col("first"))
+        & (2 * summed("n_bytes") > F.greatest("document.n_bytes", "first.n_bytes"))
+        & (summed("n_tokens") > LONGEST_BOILERPLATE)
     )
-    preference = F.struct(-F.col("n_documents"), "first", "template_id", "n_documents")
     return (
-        members.join(lookup_table(recurring), _TEMPLATE)
-        .groupBy(*_SHAPE)
-        .agg(F.min(preference).alias("top"))
-        .select(*_SHAPE, "top.template_id", "top.n_documents", "top.first")
+        dropped.groupBy("document", "first")
+        .agg(F.collect_set(F.struct("line_no", "n_tokens", "n_bytes")).alias("lines"))
+        .groupBy("document")
+        .agg(
+            F.flatten(F.collect_list("lines.line_no")).alias("dropped"),
+            F.bool_or(is_copy).alias("is_remnant"),
+        )
     )

@@ -1,10 +1,12 @@
 """Recurring line templates. The bylines, notices and log lines are made up for the tests."""
 
+import itertools
 import math
 import random
 import re
 from collections import Counter, defaultdict
 
+from hearthcast.llm import line_templates
 from hearthcast.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from hearthcast.llm.queries import documents_without_boilerplate
 
@@ -12,7 +14,31 @@ DOCUMENTS = "doc_id long, text string"
 NAMES = ["ada", "bo", "cy", "dee", "eli", "fay"]
 
 
-def plain_cleaning(texts, rules=TemplateRules()):
+def by_token_subsets(documents, needed, min_documents):
+    """The lines of a leaf that recur, by trying every subset of their tokens."""
+    holders = defaultdict(set)
+    for line, keys in documents.items():
+        for fixed in itertools.combinations(line, needed):
+            holders[fixed] |= keys
+    recurring = {fixed for fixed, keys in holders.items() if len(keys) >= min_documents}
+    return [line for line in documents if recurring & {*itertools.combinations(line, needed)}]
+
+
+def by_line_subsets(documents, needed, min_documents):
+    """The same by trying every set of lines, which also works where they are long."""
+
+    def recurs(fixed, keys, others):
+        near = [other for other in others if len(fixed.intersection(other)) >= needed]
+        return len(keys) >= min_documents or any(
+            recurs(fixed.intersection(other), keys | documents[other], near[at + 1 :])
+            for at, other in enumerate(near)
+            if documents[other] - keys
+        )
+
+    return [line for line, keys in documents.items() if recurs(set(line), keys, documents)]
+
+
+def plain_cleaning(texts, search, rules=TemplateRules()):
     def shape_of(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
         literal = [token for token in tokens if not re.search("[0-9]", token)]
@@ -25,23 +51,12 @@ def plain_cleaning(texts, rules=TemplateRules()):
         for shape in filter(None, map(shape_of, text.split("\n"))):
             leaves[len(shape), shape[: rules.leading_tokens]][shape].add(key)
     recurring = set()
-    for shapes in leaves.values():
-        slots = {shape: set(list(enumerate(shape))[rules.leading_tokens :]) for shape in shapes}
-        needed = math.ceil(max(map(len, slots.values())) * rules.similarity)
-        lines, documents, proposers = Counter(), Counter(), defaultdict(set)
-        for shape, keys in shapes.items():
-            lines.update(slots[shape])
-            documents.update(dict.fromkeys(slots[shape], len(keys)))
-        for shape in shapes:
-            common = [slot for slot in slots[shape] if documents[slot] >= rules.min_documents]
-            common.sort(key=lambda slot: (lines[slot], slot))
-            proposers[shape].add(shape)
-            for start in range(len(common) if len(common) >= needed else 0):
-                proposers[frozenset((common * 2)[start : start + needed])].add(shape)
-        for group in set(map(frozenset, proposers.values())):
-            if len(set().union(*map(shapes.get, group))) >= rules.min_documents:
-                fixed = set.intersection(*map(slots.get, group))
-                recurring |= {shape for shape in shapes if len(slots[shape] & fixed) >= needed}
+    for (length, start), shapes in leaves.items():
+        lines = {tuple(enumerate(shape[len(start) :])): keys for shape, keys in shapes.items()}
+        rest = length - len(start)
+        needed = min(rest, max(math.ceil(rest * rules.similarity), rules.min_fixed - len(start)))
+        found = search(lines, needed, rules.min_documents)
+        recurring |= {(*start, *dict(line).values()) for line in found}
 
     def stays(line):
         return shape_of(line) not in recurring
@@ -58,8 +73,17 @@ def word(number):
     return "".join(chr(ord("a") + int(digit)) for digit in str(number))
 
 
+def near_copies(draw, n_copies, n_words, altered):
+    words = [word(draw.randrange(10**6)) for _ in range(n_words)]
+    return [
+        " ".join(word(draw.randrange(10**6)) if draw.random() < altered else w for w in words)
+        for _ in range(n_copies)
+    ]
+
+
 def test_variable_fields_generalise_and_prose_and_numbers_stay(spark):
     own = [f"It was {w} {w}s {w}ed {w}ly\n\n{n} {n + 1}.5" for n, w in enumerate(NAMES)]
+    own = [f"{text}\nHe was a {name}" for text, name in zip(own, NAMES)]
     rows = [
         (n, f"Posted by {name} on 2024-01-0{n} in news\n{own[n]}\n  Page {n}\tof  9\r")
         for n, name in enumerate(NAMES)
@@ -114,26 +138,58 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert cleaned(spark, rows, keep_first=True) == expected
 
 
-def test_random_lines_equal_the_plain_version(spark, either_join):
+def test_short_random_lines_equal_an_exhaustive_search(spark, either_join):
     draw = random.Random(6)
     words = ["a", "a", "a", "b", "7", "x1", *(f"w{letter}" for letter in "cdefghijklmnop")]
 
     def line():
-        tokens = ["a", *draw.choices(words, k=draw.randint(0, 5))]
+        tokens = ["a", *draw.choices(words, k=draw.randint(0, 9))]
         return draw.choice([" ", "\t ", " "]).join(tokens)
 
     texts = {key: "\n".join(line() for _ in range(draw.randint(1, 6))) for key in range(400)}
     rules = TemplateRules(min_documents=3)
-    expected = plain_cleaning(texts, rules)
+    expected = plain_cleaning(texts, by_token_subsets, rules)
     assert 50 < sum(expected[key] != texts[key] for key in texts) and any(expected.values())
     assert cleaned(spark, texts.items(), rules=rules) == expected
 
 
-def test_the_sample_documents_equal_the_plain_version(spark, sample_folder):
+def test_long_lines_with_scattered_fields_equal_an_exhaustive_search(spark):
+    draw = random.Random(1)
+    groups = itertools.product([4, 5, 6, 10, 30], [12, 30, 100])
+    texts = dict(enumerate(line for group in groups for line in near_copies(draw, *group, 0.05)))
+    expected = plain_cleaning(texts, by_line_subsets)
+    assert 10 < sum(map(bool, expected.values())) < len(texts) / 2
+    assert cleaned(spark, texts.items()) == expected
+
+
+def test_twice_the_near_copies_make_about_twice_the_joined_rows(spark, monkeypatch):
+    recurring, sizes = line_templates._recurring, Counter()
+
+    def counted(proposals, rules):
+        sizes[n_copies] += proposals.count()
+        return recurring(proposals, rules)
+
+    monkeypatch.setattr(line_templates, "_recurring", counted)
+    for n_copies in (500, 1000):
+        found = cleaned(spark, enumerate(near_copies(random.Random(2), n_copies, 100, 0.02)))
+        assert sum(map(bool, found.values())) < 0.06 * n_copies
+    assert 1.8 < sizes[1000] / sizes[500] < 2.2
+
+
+def test_only_remnants_of_copies_are_dropped_whole(spark):
+    (passage,), (story,) = (near_copies(random.Random(seed), 1, 60, 0) for seed in (1, 2))
+    rows = [(key, f"{story}\n{name}") for key, name in enumerate(NAMES)]
+    rows += [(10, f"{passage}\n{'long ' * 200}"), *((11 + n, passage) for n in range(5))]
+    rows += [(20 + n, f"{name}\nAll rights reserved") for n, name in enumerate(NAMES)]
+    found = cleaned(spark, rows, keep_first=True, drop_remnants=True)
+    assert sorted(found) == [0, *range(10, 16), *range(20, 26)] and found[0] == rows[0][1]
+
+
+def test_the_sample_documents_equal_an_exhaustive_search(spark, sample_folder):
     documents = spark.read.parquet(f"{sample_folder}/documents.parquet")
     found = documents_without_boilerplate(spark, sample_folder).collect()
     assert {row.doc_id: row.text for row in found} == plain_cleaning(
-        dict(documents.select("doc_id", "text").collect())
+        dict(documents.select("doc_id", "text").collect()), by_line_subsets
     )
     assert 0 < sum(row.n_dropped for row in found) < 0.2 * sum(row.n_lines for row in found)
 
