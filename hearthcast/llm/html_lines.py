@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 UNMARKED, ARTICLE, FURNITURE = range(3)
 
@@ -20,7 +22,7 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 _SIBLINGS = frozenset("dd dt li td th tr".split())
 
 # Words in element names, classes, ids and roles that mark what is not the article. Frames may also
-# wrap a whole page, so an article inside one still counts.
+# wrap a whole page.
 _ADVERTS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
 _ASIDES = _ADVERTS | frozenset(
     """aside breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
@@ -28,6 +30,14 @@ _ASIDES = _ADVERTS | frozenset(
     subscribe""".split()
 )
 _FRAMES = frozenset("banner form header masthead menu nav navbar navigation sidebar widget".split())
+# Words that name the content, and words that only say where or in what form something stands.
+_CONTENT = frozenset("article content entry main page post story".split())
+_LAYOUT = _CONTENT | frozenset(
+    """area articles bar block bottom box buttons container inline item left links list posts
+    primary reader right secondary section site slot social stories thread top unit user wrap
+    wrapper""".split()
+)
+_KNOWN_WORDS = _ASIDES | _FRAMES | _LAYOUT
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -37,22 +47,44 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
+_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 # A word may end in digits, as in `ad2`. Letters among digits, as in `css-1ad3f`, are no word.
 _WORD = re.compile("(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
 # Eight digits already exceed every code point, and thousands would make Python refuse the number.
 _LONG_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 
-_PAGE, _MAIN, _STORY, _FRAME, _ASIDE, _HIDDEN = range(6)
+# How firmly an element is called furniture: not at all, by one word in a longer name, as a frame,
+# by a whole name, or by its tag or role.
+_PLAIN, _HINTED, _FRAME, _NAMED, _DECLARED = range(5)
+# What holds the main text, in order of preference.
+_HOLDERS = ("article", "main")
+# Doubtful elements nested deeper share the fate of the one around them, which keeps time linear.
+_MAX_DOUBTS = 16
+
+
+class Line(NamedTuple):
+    """One block of text.
+
+    Attributes:
+        text: Its words, with character references decoded and joined by single spaces.
+        kind: `ARTICLE`, `FURNITURE` or `UNMARKED`.
+        box: A number that the lines in like containers share; 0 directly within the article.
+        doubts: The numbers of the elements around it that look like furniture but may hold the main
+            text, outermost first. Only a page without an article element has any.
+    """
+
+    text: str
+    kind: int
+    box: int
+    doubts: tuple[int, ...]
 
 
-def visible_lines(html: str) -> tuple[list[str], list[int]]:
-    """The text of each block in page order, and whether it is `ARTICLE`, `FURNITURE` or `UNMARKED`.
+def visible_lines(html: str) -> list[Line]:
+    """The lines of a page in order. Unclosed and stray tags are tolerated.
 
-    Character references are decoded and white space becomes single spaces. Furniture is what the
-    markup calls a menu, advert, comment or the like, a line of links outside the article, and all
-    that lies outside a page's only article or its main element. Unclosed and stray tags are
-    tolerated, and time is linear in the length of the page.
+    Furniture is what the markup calls a menu, advert, comment or the like, a line of links outside
+    the article, and all that lies outside a page's only article or its main element. No class or id
+    makes furniture of that element, or of any around it.
     """
     html = _LONG_NUMBER.sub(r"&#\1", html)
     page, position = _Page(), 0
@@ -68,29 +100,37 @@ def visible_lines(html: str) -> tuple[list[str], list[int]]:
             page.open(tag.lower(), attributes)
     page.add_text(html[position:])
     page.end_line()
+    return _judged(page)
 
-    kinds = {_STORY: ARTICLE}
-    if page.n_articles != 1 or _STORY not in page.zones:
-        kinds[_MAIN if _MAIN in page.zones else _PAGE] = UNMARKED
-    return page.lines, [kinds.get(zone, FURNITURE) for zone in page.zones]
+
+@dataclass(eq=False, slots=True)
+class _Block:
+    """A block element. `size` counts the characters within it, and `firmest` the marks around."""
+
+    parent: _Block | None = field(repr=False)
+    role: str
+    names: str = ""
+    mark: int = _PLAIN
+    firmest: int = _PLAIN
+    size: int = 0
+    has_title: bool = False
 
 
 class _Page:
-    """The lines so far, and the open elements with the zone of the page that each begins."""
+    """The block elements and lines so far, and the open elements: None for one that is hidden."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
-        self.zones: list[int] = []
-        self.n_articles = 0
-        self._stack = [("", _PAGE)]
+        self.blocks = [_Block(None, "")]
+        self.lines: list[tuple[str, _Block, bool]] = []
+        self._stack: list[tuple[str, _Block | None]] = [("", self.blocks[0])]
         self._n_open: dict[str, int] = defaultdict(int)
         self._texts: list[str] = []
-        self._line_zone = _PAGE
+        self._line_block = self.blocks[0]
         self._only_links = True
 
     def add_text(self, text: str) -> None:
-        if self._stack[-1][1] != _HIDDEN:
-            self._line_zone = self._stack[-1][1]
+        if block := self._stack[-1][1]:
+            self._line_block = block
             self._texts.append(unescape(text))
             if not self._n_open["a"] and text.strip(" \t\r\n|"):
                 self._only_links = False
@@ -99,13 +139,12 @@ class _Page:
         if not self._texts:
             return
         if line := " ".join("".join(self._texts).split()):
-            is_menu = self._only_links and self._line_zone == _PAGE
-            self.lines.append(line)
-            self.zones.append(_FRAME if is_menu else self._line_zone)
+            self.lines.append((line, self._line_block, self._only_links))
+            self._line_block.size += len(line)
         self._texts, self._only_links = [], True
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS and self._stack[-1][1] != _HIDDEN:
+        if tag in _BLOCKS and self._stack[-1][1]:
             self.end_line()
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
@@ -114,15 +153,16 @@ class _Page:
         if tag in _SIBLINGS and self._stack[-1][0] == tag:
             self.close(tag)
         outer = self._stack[-1][1]
-        zone = _zone(tag, attributes, outer)
-        self.n_articles += zone == _STORY != outer
-        self._stack.append((tag, zone))
+        block = outer and _block_of(tag, attributes, outer)
+        if block and block is not outer:
+            self.blocks.append(block)
+        self._stack.append((tag, block))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         while self._n_open[tag]:
-            inner = self._stack[-1][0]
-            if inner in _BLOCKS and self._stack[-1][1] != _HIDDEN:
+            inner, block = self._stack[-1]
+            if inner in _BLOCKS and block:
                 self.end_line()
             self._stack.pop()
             self._n_open[inner] -= 1
@@ -130,28 +170,110 @@ class _Page:
                 return
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    """The zone inside an element that stands in the zone `outer`."""
-    if outer == _HIDDEN or tag in _UNSEEN:
-        return _HIDDEN
-    words, role = {tag}, tag
+def _block_of(tag: str, attributes: str, outer: _Block) -> _Block | None:
+    """The block that an element's text belongs to, or None if that is not shown."""
+    role, names = tag, []
     if attributes and tag not in ("html", "body"):
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return _HIDDEN
+            return None
         role = "article" if values.get("itemprop") == "articlebody" else values.get("role", tag)
         # The id of a heading is made from its wording, and says nothing about its purpose.
-        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
-        if names := " ".join(values[key] for key in keys if key in values):
-            words.update(_WORD.findall(_STATE_CLASS.sub("", names)))
+        keys = ("class",) if tag[1:].isdigit() else ("class", "id")
+        listed = _STATE_CLASS.sub("", " ".join(values.get(key, "") for key in keys))
+        names = [words for name in listed.split() if (words := _WORD.findall(name))]
     if tag not in _BLOCKS:
-        return outer if _ADVERTS.isdisjoint(words) else _HIDDEN
-    if outer == _ASIDE or not _ASIDES.isdisjoint(words):
-        return _ASIDE
-    if "article" in (tag, role):
-        return _STORY
-    if outer == _STORY:
-        return _STORY if _FRAMES.isdisjoint(words - {"header"}) else _ASIDE
-    if "main" in (tag, role):
-        return _MAIN
-    return outer if _FRAMES.isdisjoint(words) else _FRAME
+        whole = (words for words in names if _KNOWN_WORDS.issuperset(words))
+        return None if tag in _UNSEEN or any(map(_ADVERTS.intersection, whole)) else outer
+    mark = _mark({tag, role}, names)
+    spelled = " ".join(map("-".join, names))
+    role = tag if tag in _HOLDERS else role
+    return _Block(outer, role, spelled, mark, max(mark, outer.firmest), has_title=tag == "h1")
+
+
+def _mark(roles: set[str], names: list[list[str]]) -> int:
+    if not _ASIDES.isdisjoint(roles):
+        return _DECLARED
+    mark = _PLAIN if _FRAMES.isdisjoint(roles) else _FRAME
+    is_content = any(map(_CONTENT.issuperset, names))
+    for words in names:
+        found = _NAMED if _ASIDES.intersection(words) else _FRAME * any(_FRAMES.intersection(words))
+        is_whole = _KNOWN_WORDS.issuperset(words) and not is_content
+        mark = max(mark, found if is_whole else min(found, _HINTED))
+    return mark
+
+
+class _Place(NamedTuple):
+    """What holds for all that lies within a block. `holder` is the best of `_HOLDERS` around."""
+
+    holder: str = ""
+    is_furniture: bool = False
+    box: int = 0
+    doubts: tuple[int, ...] = ()
+
+
+def _judged(page: _Page) -> list[Line]:
+    for block in reversed(page.blocks[1:]):
+        block.parent.size += block.size
+        block.parent.has_title |= block.has_title
+    holder = _spare_holder(page.blocks)
+    places = _places(page.blocks, has_holder=holder is not None)
+    outermost = [
+        block.role
+        for block in page.blocks[1:]
+        if places[block].holder != places[block.parent].holder and not places[block].is_furniture
+    ]
+    wanted = _HOLDERS if "main" in outermost else (*_HOLDERS, "")
+    if outermost.count("article") == 1 and holder and holder.firmest < _FRAME:
+        wanted = ("article",)
+
+    lines = []
+    for text, block, only_links in page.lines:
+        within, is_furniture, box, doubts = places[block]
+        is_furniture |= within not in wanted or (only_links and not within)
+        kind = FURNITURE if is_furniture else ARTICLE if within == "article" else UNMARKED
+        lines.append(Line(text, kind, box, doubts))
+    return lines
+
+
+def _spare_holder(blocks: list[_Block]) -> _Block | None:
+    """The article or main element that looks least like furniture. It and all around it are none.
+
+    One that only stands among comments or teasers is passed over if the page's title lies outside.
+    """
+    candidates = [
+        block
+        for block in blocks
+        if block.role in _HOLDERS and block.size and block.firmest < _DECLARED
+    ]
+    holder = around = min(
+        candidates,
+        key=lambda block: (max(block.firmest, _HINTED), _HOLDERS.index(block.role), -block.size),
+        default=None,
+    )
+    if holder and holder.firmest == _NAMED and not holder.has_title:
+        if any(block.role == "h1" and block.firmest == _PLAIN for block in blocks):
+            return None
+    while around:
+        around.mark, around = _PLAIN, around.parent
+    return holder
+
+
+def _places(blocks: list[_Block], has_holder: bool) -> dict[_Block, _Place]:
+    places, boxes = {blocks[0]: _Place()}, {}
+    for number, block in enumerate(blocks[1:]):
+        holder, is_furniture, box, doubts = places[block.parent]
+        is_heading = holder == "article" and "header" in f"{block.role} {block.names}"
+        tolerated = _FRAME if is_heading else _HINTED if holder else _PLAIN
+        if block.mark > max(tolerated, _HINTED * (block.role in _HOLDERS)):
+            may_hold_text = block.mark <= (_NAMED if block.has_title else _FRAME)
+            if may_hold_text and not has_holder and block.role not in ("header", "nav"):
+                doubts = (*doubts, number)[:_MAX_DOUBTS]
+            else:
+                is_furniture = True
+        if block.role in _HOLDERS and holder != "article":
+            holder, box = block.role, 0
+        elif block.names or block.role in ("div", "section"):
+            box = boxes.setdefault((box, block.role, block.names), len(boxes) + 1)
+        places[block] = _Place(holder, is_furniture, box, doubts)
+    return places

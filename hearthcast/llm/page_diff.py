@@ -10,8 +10,11 @@ same line is preferred, and the nearest of all is taken only if there is none.
 
 from __future__ import annotations
 
+import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from os.path import commonprefix
 
 import numpy as np
@@ -23,9 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from hearthcast.llm.batches import text_runs
 from hearthcast.llm.frames import column, valid_text
-from hearthcast.llm.html_lines import ARTICLE, FURNITURE, visible_lines
+from hearthcast.llm.html_lines import ARTICLE, FURNITURE, Line, visible_lines
 from hearthcast.operators.running import over_earlier_rows
-from hearthcast.sources.scratch import checkpoint
+from hearthcast.sources.scratch import checkpoint, lookup_table
 
 # The host without user and port, and the path with its query.
 _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^#]*)"
@@ -36,6 +39,9 @@ _PAIRS_AT_ONCE = 512
 # What opening with the same line adds to the closeness of two paths: more than any path can.
 _SAME_OPENING = 1 << 40
 
+# The fewest pages that prove running text to be template, and text with which articles close.
+_PROOF_PAGES, _CLOSING_PROOF_PAGES = 3, 2
+
 _PARSED = pa.struct({"signatures": pa.list_(pa.int64()), "packed": pa.binary()})
 _MAIN_TEXT = pa.struct({"text": pa.string(), "n_shared": pa.int32(), "n_marked": pa.int32()})
 _MATCH = pa.schema(
@@ -44,6 +50,7 @@ _MATCH = pa.schema(
         "content": pa.int64(),
         "closeness": pa.int64(),
         "shared": pa.list_(pa.int32()),
+        "quoted": pa.list_(pa.struct({"at": pa.int32(), "line": pa.int64(), "needs": pa.int32()})),
     }
 )
 
@@ -52,6 +59,7 @@ def extract_main_text(
     pages: DataFrame,
     *,
     copy_share: float = 0.9,
+    template_share: float = 0.8,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -63,13 +71,18 @@ def extract_main_text(
 
     - Two copies of an article share everything. Pages of equal content count as one, and a
       neighbour that shares over `copy_share` of a page's text, furniture aside, is passed over.
-    - Two articles may share a sentence. Lines inside an article element always stay.
+    - Two articles may share a sentence. Within an article element, a shared line therefore goes
+      only if its kind of container holds none of the page's own lines, or if the alignments of over
+      `template_share` of the host's pages have it.
     - Comments and adverts differ from page to page, and some pages have no neighbour. What is left
-      of the lines that the markup calls furniture goes too, and `n_marked` counts them.
+      of the lines that the markup calls furniture goes too, and `n_marked` counts them. Where the
+      markup is in doubt, the element with the most text of the page's own stays.
 
     Null or empty HTML gives an empty text, and a page without a host in its URL has no neighbour.
-    Of two neighbours equally near, the earlier is taken. Every row gives a row, whether or not its
-    id is null or repeated. Other columns are ignored, and an empty table gives no rows.
+    Of two neighbours equally near, the earlier is taken. Pages of any length are aligned whole, in
+    linear memory; the time is at worst quadratic in the lines that both have. Every row gives a
+    row, whether or not its id is null or repeated. Other columns are ignored, and an empty table
+    gives no rows.
     """
     host, path = (F.regexp_extract(valid_text(url_col), _URL, group) for group in (1, 2))
     host = F.when(host != "", F.xxhash64(F.lower(host))).alias("host")
@@ -88,9 +101,10 @@ def extract_main_text(
         host,
         _parse(valid_text(html_col), with_text=True).alias("page"),
     ).select("id", "url", "host", content, "page.packed")
+    aligned = _with_standing_lines(_shared_lines(outlines, copy_share), template_share)
     return (
-        parsed.join(_shared_lines(outlines, copy_share), ["host", "content"], "left")
-        .withColumn("main", _without_template(F.col("packed"), F.col("shared")))
+        parsed.join(aligned, ["host", "content"], "left")
+        .withColumn("main", _without_template(F.col("packed"), F.struct("shared", "standing")))
         .select(
             F.col("id").alias(id_col),
             F.col("url").alias(url_col),
@@ -111,6 +125,9 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> list[tuple[
         ours, theirs = pending.pop()
         while ours and theirs and left[ours[-1]] == right[theirs[-1]]:
             pairs.append((ours.pop(), theirs.pop()))
+        same = sum(1 for _ in takewhile(lambda at: left[at[0]] == right[at[1]], zip(ours, theirs)))
+        pairs += zip(ours[:same], theirs)
+        ours, theirs = ours[same:], theirs[same:]
         if len(ours) == 1:
             pairs += [(ours[0], at) for at in theirs if right[at] == left[ours[0]]][:1]
         elif ours and theirs:
@@ -140,11 +157,9 @@ def _parse(html: Column, *, with_text: bool) -> Column:
         compress = zstandard.ZstdCompressor(level=1).compress
 
         def parse(page: str | None) -> tuple:
-            lines, kinds = visible_lines(page or "")
-            lines = [line.encode() for line in lines]
-            tagged = (b"%d%b" % pair for pair in zip(kinds, lines))
-            packed = compress(b"\n".join(tagged)) if with_text else None
-            return list(map(_signature, lines, kinds)), packed
+            lines = visible_lines(page or "")
+            packed = compress(_serialised(lines)) if with_text else None
+            return [_signature(line.text.encode(), line.kind) for line in lines], packed
 
         for batch in batches:
             for run in text_runs(batch):
@@ -154,6 +169,12 @@ def _parse(html: Column, *, with_text: bool) -> Column:
     return parse_pages.asNondeterministic()(html)
 
 
+def _serialised(lines: list[Line]) -> bytes:
+    """Furniture goes whatever the alignment finds, so only its place is needed."""
+    slim = [None if line.kind == FURNITURE else line for line in lines]
+    return json.dumps(slim, ensure_ascii=False, separators=(",", ":")).encode()
+
+
 def _signature(line: bytes, kind: int) -> int:
     length = min(len(line), (1 << _LENGTH_BITS) - 1)
     return (zlib.crc32(line) << _LENGTH_BITS | length) << _KIND_BITS | kind
@@ -168,6 +189,7 @@ def _weight(signature: int) -> int:
 def _shared_lines(outlines: DataFrame, copy_share: float) -> DataFrame:
     """For each host and content, the numbers of the lines `shared` with its nearest neighbour.
 
+    `quoted` has those within an article, and the number of pages that each `needs` to be template.
     Each page is sorted twice: among all pages of its host, and among those with its `opening` line.
     The sorting is done in blocks of similar size, so one host may have most of the pages.
     """
@@ -195,10 +217,31 @@ def _shared_lines(outlines: DataFrame, copy_share: float) -> DataFrame:
         .select("host", "before", page.alias("after"))
         .mapInArrow(align, from_arrow_schema(_MATCH))
         .groupBy("host", "content")
-        .agg(F.max_by("shared", "closeness").alias("shared"))
+        .agg(F.max_by(F.struct("shared", "quoted"), "closeness").alias("nearest"))
+        .select("host", "content", "nearest.*")
     )
 
 
+def _with_standing_lines(aligned: DataFrame, template_share: float) -> DataFrame:
+    """Replace `quoted` by `standing`: the numbers of those that nearly all of the host shares."""
+    quoted = aligned.select("host", "content", F.inline("quoted"))
+    n_pages = aligned.groupBy("host").agg(F.count("*").alias("n_pages"))
+    widespread = (
+        aligned.select("host", F.explode(F.array_distinct("quoted.line")).alias("line"))
+        .groupBy("host", "line")
+        .count()
+        .join(n_pages, "host")
+        .where(F.col("count") > template_share * F.col("n_pages"))
+    )
+    standing = (
+        quoted.join(lookup_table(widespread), ["host", "line"])
+        .where("count >= needs")
+        .groupBy("host", "content")
+        .agg(F.collect_list("at").alias("standing"))
+    )
+    return aligned.drop("quoted").join(standing, ["host", "content"], "left")
+
+
 def _matches(copy_share: float, host: int, before: dict, after: dict) -> Iterator[dict]:
     """A row of `_MATCH` for each of two neighbours, unless the other is a copy of it."""
     texts = ([line >> _KIND_BITS for line in page["signatures"]] for page in (before, after))
@@ -209,24 +252,46 @@ def _matches(copy_share: float, host: int, before: dict, after: dict) -> Iterato
         shared = [pair[side] for pair in pairs]
         weights = list(map(_weight, page["signatures"]))
         if sum(weights[at] for at in shared) <= copy_share * sum(weights):
-            yield dict(zip(_MATCH.names, (host, page["content"], closeness + side, shared)))
+            quoted = _quoted(page["signatures"], shared)
+            yield dict(zip(_MATCH.names, (host, page["content"], closeness + side, shared, quoted)))
+
+
+def _quoted(signatures: list[int], shared: list[int]) -> list[tuple[int, int, int]]:
+    article = {at for at, line in enumerate(signatures) if line % (1 << _KIND_BITS) == ARTICLE}
+    last_own = max(article.difference(shared), default=len(signatures))
+    return [
+        (at, signatures[at], _CLOSING_PROOF_PAGES if at > last_own else _PROOF_PAGES)
+        for at in article.intersection(shared)
+    ]
 
 
-def _without_template(packed: Column, shared: Column) -> Column:
+def _without_template(packed: Column, alignment: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_MAIN_TEXT))
     def delete_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         decompress = zstandard.ZstdDecompressor().decompress
 
-        def main_text(page: bytes, template: list[int] | None) -> tuple:
-            lines = [(int(line[:1]), line[1:]) for line in decompress(page).splitlines()]
-            deleted = {at for at in template or () if lines[at][0] != ARTICLE}
-            own = [line for at, line in enumerate(lines) if at not in deleted]
-            kept = [text for kind, text in own if kind != FURNITURE]
-            return b"\n".join(kept), len(deleted), len(own) - len(kept)
+        def main_text(page: bytes, found: dict) -> tuple:
+            lines = [line and Line(*line) for line in json.loads(decompress(page))]
+            return _main_text(lines, *(set(numbers or ()) for numbers in found.values()))
 
-        for pages, templates in batches:
+        for pages, alignments in batches:
             for run in text_runs(pages):
-                found = map(main_text, pages[run].to_pylist(), templates[run].to_pylist())
+                found = map(main_text, pages[run].to_pylist(), alignments[run].to_pylist())
                 yield pa.array(found, _MAIN_TEXT)
 
-    return delete_lines(packed, shared)
+    return delete_lines(packed, alignment)
+
+
+def _main_text(lines: list[Line | None], shared: set[int], standing: set[int]) -> tuple:
+    """A row of `_MAIN_TEXT`. None stands for a line of furniture."""
+    article = {at: line.box for at, line in enumerate(lines) if line and line.kind == ARTICLE}
+    running = {0, *(box for at, box in article.items() if at not in shared)}
+    deleted = standing | {at for at in shared if article.get(at) not in running}
+    own = [line for at, line in enumerate(lines) if line and at not in deleted]
+
+    sizes = Counter({(): 0})
+    for line in own:
+        sizes[tuple(line.doubts)] += len(line.text)
+    cleared = set(max(sizes, key=sizes.get))
+    kept = [line.text for line in own if cleared.issuperset(line.doubts)]
+    return "\n".join(kept), len(deleted), len(lines) - len(deleted) - len(kept)

@@ -1,15 +1,16 @@
 """Main text by page differencing. All pages and addresses here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 from functools import cache
 from html import unescape
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hearthcast.llm.html_lines import FURNITURE, visible_lines
 from hearthcast.llm.page_diff import common_subsequence, extract_main_text
 from hearthcast.llm.queries import page_texts
 
@@ -46,11 +47,10 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
 
 
-@pytest.mark.parametrize(
-    ("html", "expected"),
-    [
+def test_what_the_markup_leaves(spark):
+    cases = [
         ("<p>a &amp;lt; <b>b</b>c\n &#233;&nbsp;x<br>1 < 2", ["a &lt; bc é x", "1 < 2"]),
-        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ('<div class="css-1ad3f">a</div><div id="top_ad2">b</div>', ["a"]),
         ('<title>t</title><script>s="</p>"</script><STYLE>p{}</STYLE><!-- <p>c -->a', ["a"]),
         ('<p title="a>b">c<p class="ad">d<p>e<p hidden>f<p>g<select><option>h', ["c", "e", "g"]),
@@ -60,10 +60,80 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
         ('<body class="sidebar"><form><main class="has-ads">a</main>b</form>', ["a"]),
         ('<li><a href="/">a</a> | <a href=/b/>b</a><li>c <a href="/">d</a></div>', ["c d"]),
         ('<h2 id="related-work">a</h2><p>b<i class="ad">c</i>d<p>e<a href="', ["a", "bd", "e"]),
-    ],
-)
-def test_what_the_markup_leaves(html, expected):
-    assert [line for line, kind in zip(*visible_lines(html)) if kind != FURNITURE] == expected
+        ('<h1>a</h1><div>b</div><div id="comments"><article>longer</article></div>', ["a", "b"]),
+        ('<div class="sidebar"><article>teaser</article></div><article>a</article>', ["a"]),
+        ('<article>a<div class="ad col-4">b</div></article><article class="comment">cc', ["a"]),
+        ('<div class="cookie-notice">a</div><nav>b</nav><article></article>', []),
+        ('<div class="gdpr-cookie-msg">a</div><p>story', ["story"]),
+    ]
+    found = texts_of(spark, [(None, html) for html, _ in cases])
+    assert found == ["\n".join(lines) for _, lines in cases]
+
+
+@pytest.mark.parametrize("n_pages", [1, 3])
+def test_no_class_or_id_removes_what_holds_the_article(spark, n_pages):
+    designs = [
+        '<article class="post tag-cookies"><p>{}<p>{}</article>',
+        '<article class="share"><p>{}<p>{}</article>',
+        '<div class="page comments-open"><article><p>{}<p>{}</article></div>',
+        '<div class="content-sidebar-wrap"><p>{}<p>{}<div class="sidebar">More</div></div>',
+        '<div class="related"><h1>{}</h1><p>{}</div>',
+        '<article><section id="related-work">{}</section><section id="market-share">{}</article>',
+    ]
+    pages = [
+        (f"//{host}.example/{n}", f"<nav>Home</nav>{design.format(f'one {n}', f'two {n}')}")
+        for host, design in enumerate(designs)
+        for n in range(n_pages)
+    ]
+    assert texts_of(spark, pages) == [f"one {n}\ntwo {n}" for n in range(n_pages)] * len(designs)
+
+
+def test_the_alignment_finds_notices_inside_articles_and_stories_inside_frames(spark):
+    notice = "Sign up for our weekly letter"
+    designs = {
+        f'<article><div class="x7">{notice}</div><p>STORY</article>': 2,
+        f"<article><p>STORY<p>{notice}</article>": 2,
+        f"<article><p>{notice}<p>STORY</article>": 3,
+        f'<div>{notice}</div><div class="sidebar-left">STORY</div>': 2,
+    }
+    keys = [(host, html, n) for host, html in enumerate(designs) for n in range(designs[html])]
+    pages = [(f"//{at}.example/{n}", html.replace("STORY", f"story {n}")) for at, html, n in keys]
+    assert texts_of(spark, pages) == [f"story {n}" for _, _, n in keys]
+
+
+def plain_differencing(pages):
+    """The main text of each bare page of one host, whose shared lines all come in one order."""
+    texts = {}
+    for path, lines in pages.items():
+        alike = [other for other in pages if pages[other][0] == lines[0]]
+        others = sorted(set(alike if len(alike) > 1 else pages) - {path})
+        beside = [other for other in others if other < path][-1:]
+        beside += [other for other in others if other > path][:1]
+        nearest = max(beside, key=lambda other: len(commonprefix([path, other])), default=None)
+        texts[path] = "\n".join(line for line in lines if line not in pages.get(nearest, []))
+    return texts
+
+
+def test_random_hosts_equal_the_plain_version(spark, either_join):
+    draw, pages, expected = random.Random(8), [], []
+    for host in range(30):
+        lines = {}
+        for path in ("".join(draw.choices("ab/", k=5)) for _ in range(draw.choice([1, 2, 5, 40]))):
+            lines[path] = [f"top {draw.randrange(4)}"]
+            lines[path] += [f"line {n}" for n in range(8) if draw.random() < 0.6]
+            lines[path].insert(draw.randint(1, len(lines[path])), f"the story at {path}")
+        pages += [(f"//{host}.example/{path}", bare(*lines[path])) for path in lines]
+        expected += plain_differencing(lines).values()
+    assert texts_of(spark, pages) == expected
+
+
+def test_two_long_pages_are_aligned_whole(spark):
+    shared = [f"shared {n}" for n in range(6000)]
+    orders = shared, shared[1000:] + shared[:1000]
+    pages = [[x for line in orders[n] for x in (line, f"own {n} {line}")] for n in (0, 1)]
+    found = texts_of(spark, [(f"//a.example/{n}", bare(*page)) for n, page in enumerate(pages)])
+    aligned = set(shared[1000:])
+    assert found == ["\n".join(line for line in page if line not in aligned) for page in pages]
 
 
 def test_the_nearest_page_of_the_same_host_gives_the_template(spark, either_join):
