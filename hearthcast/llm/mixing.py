@@ -7,10 +7,11 @@ the corpus as it is, and exponent 0 weighs all sources alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from hearthcast.sources.scratch import checkpoint, lookup_table
 
 _BISECTIONS = 40
 _ROUNDING = 1 + 1e-12
+_READING = ["source", "block", "epoch"]
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,14 @@ class MixTarget:
     `entropy` is the least entropy of the weights, as a fraction of that of equal weights. No source
     is read more than `max_epochs` times, and this limit wins if the two conflict: so entropy 1 asks
     for the flattest mix that the limit allows. `budget` is the most tokens to draw; by default, as
-    many as the corpus has.
+    many as the corpus has. A source whose long documents leave it short of its quota by more than
+    the fraction `shortfall` reads its other documents again, within `max_epochs`.
     """
 
     entropy: float = 0.99
     max_epochs: float = 4.0
     budget: int | None = None
+    shortfall: float = 0.01
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1 or self.max_epochs <= 0 or (self.budget or 0) < 0:
@@ -87,15 +91,18 @@ def mix_sources(
 
     Documents are hashed into blocks of about `block_rows`. Each epoch of a source is a new
     permutation of its blocks, and of the documents within them. The source is read in that order
-    until the next document would exceed its share of the budget, so its documents are drawn equally
-    often, give or take one. No step holds more of a source than a block.
+    up to its share of the budget, and a document that no longer fits is passed over. So no source
+    stays short while an unread document would fit, and unless it has to make up a `shortfall`, its
+    documents are drawn equally often, give or take one. No step holds a whole source.
 
     The rows keep their columns, and these are added or replaced: `n_tokens`, `epoch` (from 0),
-    `token_offset` (tokens read from the source before), `weight` and `exponent`.
+    `token_offset` (tokens read from the source before), the `exponent`, the source's target
+    `weight`, and the `share` of all drawn tokens that it really has.
 
-    A null source is a source of its own. A document counts as at least one token, even if `tokens`
-    is null. Repeated rows and rows without an id are documents like others. An empty table gives no
-    rows, and a budget beyond `max_epochs` of the corpus is an `InputError`.
+    Documents are never cut, so one longer than its source's quota is never drawn. One counts as at
+    least one token, even if `tokens` is null. A null source is a source of its own. Repeated rows
+    and rows without an id are documents like others, and a hash of the row orders ids that tie. An
+    empty table gives no rows, and a budget beyond `max_epochs` of the corpus is an `InputError`.
     """
     tie = row_hash(documents)
     rows = pack(
@@ -105,30 +112,35 @@ def mix_sources(
         tie=tie,
         n_tokens=F.greatest(tokens.cast("long"), F.lit(1)),
     )
-    n_blocks = rows.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    rows = rows.join(lookup_table(n_blocks), "source").withColumn(
-        "block", F.pmod(F.xxhash64("draw", F.lit(seed)), "n_blocks")
+    sizes = checkpoint(rows.drop("row"))
+    n_blocks = lookup_table(
+        sizes.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     )
-    blocks = checkpoint(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("size")))
+    block = F.pmod(F.xxhash64("draw", F.lit(seed)), "n_blocks")
+    rows = rows.join(n_blocks, "source").withColumn("block", block)
+    sizes = sizes.join(n_blocks, "source").withColumn("block", block)
+    totals = F.sum("n_tokens").alias("size"), F.max("n_tokens").alias("longest")
+    blocks = checkpoint(sizes.groupBy("source", "block").agg(*totals))
     quotas, exponent = _quotas(blocks, target)
-
-    in_block = (
-        Window.partitionBy("source", "block", "epoch")
-        .orderBy(F.xxhash64("draw", "epoch", F.lit(seed)), "tie")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    drawn = (
-        rows.join(_permuted_blocks(blocks, quotas, seed), ["source", "block"])
-        .withColumn("end", F.col("start") + F.sum("n_tokens").over(in_block))
-        .where("end <= quota")
+    readings = checkpoint(_permuted_blocks(blocks, quotas, seed))
+
+    unfinished = _in_order(sizes, readings.where("start + size > quota"), seed)
+    refills = checkpoint(_refills(checkpoint(unfinished.where("end > quota")), target))
+    moves = F.map_from_entries(F.collect_list(F.struct("end", "new_end"))).alias("moves")
+    plan = (
+        readings.join(refills.where("is_drawn").groupBy(*_READING).agg(moves), _READING, "left")
+        .where("start < quota OR moves IS NOT NULL")
+        .join(_shares(quotas, refills), "source")
     )
+    end = F.when(F.col("end") <= F.col("quota"), F.col("end")).otherwise(F.expr("moves[end]"))
     return unpack(
-        drawn,
+        _in_order(rows, plan, seed).where(end.isNotNull()),
         n_tokens=F.col("n_tokens"),
         epoch=F.col("epoch"),
-        token_offset=F.col("end") - F.col("n_tokens"),
+        token_offset=end - F.col("n_tokens"),
         weight=F.col("weight"),
         exponent=F.lit(exponent),
+        share=F.col("share"),
     )
 
 
@@ -143,30 +155,99 @@ def _nearest_that(holds: Callable[[float], bool], wanted: float, safe: float) ->
 
 
 def _quotas(blocks: DataFrame, target: MixTarget) -> tuple[DataFrame, float]:
-    """Each source's `supply` of tokens, `weight` and `quota`, and the exponent behind them.
+    """Each source's `weight`, `quota` and epochs, and the exponent behind them.
 
+    The quota ends in the `last_epoch`. Up to the `spare_epoch`, a shortfall may be made up.
     Only the distinct sizes of sources are collected. `n` different sizes take over `n * n / 2`
     tokens, so they are few however many sources there are.
     """
-    sources = blocks.groupBy("source").agg(F.sum("size").alias("supply"))
+    sources = blocks.groupBy("source").agg(
+        F.sum("size").alias("supply"), F.max("longest").alias("longest")
+    )
     found = sources.groupBy("supply").count().toArrow().sort_by("supply")
     sizes, repeats = (values.to_numpy().astype(float) for values in found.columns)
     exponent = solve_exponent(sizes, repeats, target) if len(found) else 1.0
     budget = float(sizes @ repeats if target.budget is None else target.budget)
     weight = F.pow("supply", F.lit(exponent)) / float(sizes**exponent @ repeats or 1)
     quota = F.least(weight * budget * _ROUNDING, F.col("supply") * target.max_epochs)
-    return sources.withColumns({"weight": weight, "quota": F.floor(quota)}), exponent
+    last = F.expr("(quota - 1) DIV supply").cast("int")
+    may_fall_short = F.col("longest") > target.shortfall * F.col("quota")
+    spare = F.greatest(last, F.when(may_fall_short, math.floor(target.max_epochs) - 1))
+    quotas = sources.withColumn("quota", F.floor(quota)).withColumns(
+        {"weight": weight, "last_epoch": last, "spare_epoch": spare}
+    )
+    return quotas.where("quota > 0").drop("supply", "longest"), exponent
 
 
 def _permuted_blocks(blocks: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Each reading of a block that begins within its source's quota, and its `start` there."""
-    last_epoch = F.expr("(quota - 1) DIV supply").cast("int")
+    """Each reading of a block, and its `start` if nothing before it were passed over."""
     readings = (
-        blocks.join(lookup_table(quotas.where("quota > 0")), "source")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", F.xxhash64("source", "block", "epoch", F.lit(seed)))
+        blocks.join(lookup_table(quotas), "source")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "spare_epoch")))
+        .withColumn("turn", F.xxhash64(*_READING, F.lit(seed)))
     )
     order = ["epoch", "turn", "block"]
     placed = over_earlier_rows(readings, ["source"], order, start=(F.sum, F.col("size")))
-    begun = placed.fillna({"start": 0}).where("start < quota")
-    return begun.select("source", "block", "epoch", "start", "quota", "weight")
+    return placed.fillna({"start": 0}).drop("turn", "longest", "spare_epoch")
+
+
+def _in_order(rows: DataFrame, readings: DataFrame, seed: int) -> DataFrame:
+    """The documents of some readings, each with its `end` if nothing before it were passed over."""
+    in_block = (
+        Window.partitionBy(*_READING)
+        .orderBy(F.xxhash64("draw", "epoch", F.lit(seed)), "tie", "n_tokens")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    end = F.col("start") + F.sum("n_tokens").over(in_block)
+    return rows.join(readings, ["source", "block"]).withColumn("end", end)
+
+
+def _refills(unread: DataFrame, target: MixTarget) -> DataFrame:
+    """Each later document that `is_drawn` into the gap left by the first that does not fit.
+
+    They get a `new_end`. That first one has a row too, whose `new_end` is where the gap begins.
+
+    Filling is sequential, but a gap of `g` tokens can only take the first `g / n` documents of `n`
+    tokens. So a task sees about `g log g` candidates at most, however large the source is.
+    """
+    gaps = unread.groupBy("source").agg(
+        F.max(F.expr("quota - end + n_tokens")).alias("gap"), F.min("end").alias("first_end")
+    )
+    small = unread.join(lookup_table(gaps), "source").where("n_tokens <= gap OR end = first_end")
+    ranked = over_earlier_rows(
+        small.select(*_READING, "end", "n_tokens", "gap", "quota", "last_epoch"),
+        ["source", "n_tokens"],
+        ["end"],
+        before=(F.sum, F.col("n_tokens")),
+    )
+    candidates = ranked.where("before IS NULL OR before + n_tokens <= gap")
+
+    def first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = epoch = gap = is_open = None
+        for batch in batches:
+            drawn, ends = [], []
+            for row in batch.to_pylist():
+                if row["source"] != source:
+                    source, epoch, gap = row["source"], None, row["gap"]
+                if row["epoch"] != epoch:
+                    epoch = row["epoch"]
+                    is_open = epoch <= row["last_epoch"] or gap > target.shortfall * row["quota"]
+                drawn.append(is_open and row["n_tokens"] <= gap)
+                gap -= row["n_tokens"] * drawn[-1]
+                ends.append(row["quota"] - gap)
+            keys = {name: batch[name] for name in (*_READING, "end")}
+            yield pa.record_batch(keys | {"is_drawn": drawn, "new_end": ends})
+
+    schema = "source long, block long, epoch int, end long, is_drawn boolean, new_end long"
+    in_order = candidates.repartition("source").sortWithinPartitions("source", "end")
+    return in_order.mapInArrow(first_fit, schema)
+
+
+def _shares(quotas: DataFrame, refills: DataFrame) -> DataFrame:
+    """Each source's `share` of the drawn tokens. One without refills has met its quota."""
+    filled = refills.groupBy("source").agg(F.max("new_end").alias("filled"))
+    drawn = lookup_table(
+        quotas.join(filled, "source", "left").selectExpr("source", "coalesce(filled, quota) AS n")
+    )
+    total = drawn.agg(F.sum("n")).first()[0] or 1
+    return drawn.select("source", (F.col("n") / total).alias("share"))

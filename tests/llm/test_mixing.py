@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hearthcast.errors import InputError
@@ -66,6 +67,60 @@ def test_each_source_fills_its_share_of_the_budget_evenly(corpus, either_join):
     assert first != second and sorted(first) == sorted(second)
 
 
+def spark_hash(*parts):
+    """Spark's `xxhash64` of texts, and of pairs of a number and its width in bytes."""
+    digest = 42
+    for part in parts:
+        is_text = isinstance(part, str)
+        raw = part.encode() if is_text else part[0].to_bytes(part[1], "little", signed=True)
+        digest = xxhash.xxh64_intdigest(raw, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_draw(source, sizes, quota, block_rows):
+    """Read one source document by document: the id, epoch and offset of each that fits."""
+    seed, n_blocks, used = (0, 4), math.ceil(len(sizes) / block_rows), 0
+
+    def turn(key, epoch):
+        draw = spark_hash(str(key)), 8
+        block = spark_hash(draw, seed) % n_blocks, 8
+        of_block = spark_hash((spark_hash(source), 8), block, (epoch, 4), seed)
+        return of_block, spark_hash(draw, (epoch, 4), seed)
+
+    for epoch in range(4):
+        if epoch * sum(sizes.values()) < quota or quota - used > 0.01 * quota:
+            for _, key in sorted((turn(key, epoch), key) for key in sizes):
+                if used + sizes[key] <= quota:
+                    yield key, epoch, used
+                    used += sizes[key]
+
+
+def test_the_draw_equals_a_plain_replay_with_very_long_documents(spark, either_join):
+    draw = random.Random(7)
+    long = {"a": [], "b": [20_000], "c": [60_000], "d": [9000] * 5, "e": [4000, 19_000], "f": []}
+    lengths = {name: long[name] + [draw.randint(1, 90) for _ in range(300)] for name in long}
+    rows = list(enumerate((name, size) for name in lengths for size in lengths[name]))
+    corpus = spark.createDataFrame([(key, *row) for key, row in rows], ["doc_id", "source", "n"])
+    drawn = mix_sources(corpus, F.col("n"), MixTarget(entropy=1), block_rows=16).collect()
+    quota, total = sum(map(sum, lengths.values())) // 6, sum(row.n for row in drawn)
+    for source in lengths:
+        sizes = {key: size for key, (name, size) in rows if name == source}
+        own = [row for row in drawn if row.source == source]
+        found = sorted((row.doc_id, row.epoch, row.token_offset) for row in own)
+        assert found == sorted(plain_draw(source, sizes, quota, 16))
+        tokens, unread = sum(row.n for row in own), sizes.keys() - {row.doc_id for row in own}
+        assert all(tokens + sizes[key] > quota for key in unread)
+        assert own[0].share == pytest.approx(tokens / total)
+        assert own[0].share == pytest.approx(1 / 6, rel=0.01)
+
+
+def test_the_share_tells_when_a_weight_cannot_be_met(spark):
+    rows = [(0, "long", 1000), (1, "long", 10), *((key, "short", 10) for key in range(2, 101))]
+    corpus = spark.createDataFrame(rows, ["doc_id", "source", "n"])
+    drawn = mix_sources(corpus, F.col("n"), MixTarget(entropy=1)).where("source = 'long'")
+    assert drawn.select("doc_id", "weight", "share").collect() == [(1, 0.5, 40 / 1040)] * 4
+
+
 def test_only_the_seed_changes_the_draw(corpus):
     def draw(rows, seed):
         return set(mix_sources(rows, F.col("size"), seed=seed).collect())
