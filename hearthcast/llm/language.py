@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.errors import InputError
 from hearthcast.llm.batches import each_text
 from hearthcast.llm.frames import pack, unpack, valid_text
+from hearthcast.operators.joins import union_all
 from hearthcast.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
-MAX_MODEL_BYTES = 256 << 20
+# The most weights that are collected and broadcast at once: those of 63 languages by default.
+BROADCAST_BYTES = 64 << 20
 
 _BLOCK_CHARS = 1 << 15
 # An odd multiplier near 2^32 divided by the golden ratio.
@@ -28,15 +31,21 @@ _GAP = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities with a row per n-gram bucket and a column per language.
+    """A table with a row per `lang`: its `log_prior`, and `weights` with a float per n-gram bucket.
 
-    Bucket 0 stands for no n-gram. It weighs nothing, like the buckets that no language has.
+    Weights are log-probabilities. Bucket 0 stands for no n-gram; it weighs nothing, like the
+    buckets that no language has. Priors are not normalised, since only their ratios matter.
     """
 
+    table: DataFrame
     languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
     max_order: int
+    hash_bits: int
+
+    def blocks(self) -> list[tuple[str, ...]]:
+        """The languages in order, in groups whose weights fit `BROADCAST_BYTES`."""
+        size = BROADCAST_BYTES // (4 * ((1 << self.hash_bits) + 1))
+        return list(itertools.batched(self.languages, max(size, 1)))
 
 
 def fit_language_model(
@@ -51,8 +60,8 @@ def fit_language_model(
     """Count the n-grams of up to `max_order` characters in all labelled texts, whole.
 
     Rows without a language or without a letter teach nothing, and a repeated row counts each time.
-    With nothing to learn from, the model has no languages. Labels so many that the model would
-    exceed `MAX_MODEL_BYTES` are an `InputError`.
+    With nothing to learn from, the model has no languages. It may have any number of them, as the
+    weights of each are built by a task and stay in the shared folder.
     """
     if max_order < 1 or not 1 <= hash_bits <= 24 or smoothing <= 0:
         raise ValueError("Order and smoothing must be positive, and hash_bits between 1 and 24")
@@ -79,20 +88,21 @@ def fit_language_model(
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
     )
-    most = MAX_MODEL_BYTES // (4 * n_buckets)
-    languages = sorted(row.lang for row in counts.where("bucket = 0").take(most + 1))
-    if len(languages) > most:
-        raise InputError(f"{hash_bits} hash bits leave room for only {most} languages")
-
-    found = counts.toArrow()
-    matrix = np.zeros((n_buckets, len(languages)))
-    columns = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
-    matrix[found["bucket"].to_numpy(), columns] = found["n"].to_numpy()
-    seen = 1 + np.flatnonzero(matrix[1:].any(axis=1))
-    smoothed = matrix[seen] + smoothing
-    weights = np.zeros(matrix.shape, np.float32)
-    weights[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    return LanguageModel(languages, np.log(matrix[0] / matrix[0].sum()), weights, max_order)
+    is_seen = np.zeros(n_buckets, bool)
+    is_seen[counts.where("bucket > 0").select("bucket").distinct().toArrow()[0].to_numpy()] = True
+
+    def weigh(found: pa.Table) -> pa.Table:
+        totals, weights = np.zeros(n_buckets), np.zeros(n_buckets, np.float32)
+        totals[found["bucket"].to_numpy()] = found["n"].to_numpy()
+        smoothed = totals[is_seen] + smoothing
+        weights[is_seen] = np.log(smoothed / smoothed.sum())
+        values = {"log_prior": np.log(totals[:1]), "weights": [weights.tobytes()]}
+        return pa.table({"lang": found["lang"][:1], **values})
+
+    schema = "lang string, log_prior double, weights binary"
+    table = checkpoint(counts.groupBy("lang").applyInArrow(weigh, schema))
+    languages = sorted(lang for (lang,) in table.select("lang").collect())
+    return LanguageModel(table, languages, max_order, hash_bits)
 
 
 def identify_language(
@@ -102,9 +112,9 @@ def identify_language(
 
     A text that is null or has no letter gets `und` and 0, as does every text under a model without
     languages. Ties go to the language that sorts first. All rows stay, repeated or not, and so do
-    all columns but those two.
+    all columns but those two. An empty table gives no rows.
     """
-    rows = pack(documents, guess=_guess(documents.sparkSession, model, text_col))
+    rows = _with_guess(documents, model, text_col)
     language = F.coalesce("guess.lang", F.lit(UNDETERMINED))
     return unpack(rows, lang_pred=language, score=F.col("guess.score"))
 
@@ -118,33 +128,70 @@ def keep_identified(
     """
     if not model.languages:
         return documents.where(valid_text(text_col).rlike(r"\p{L}"))
-    rows = pack(documents, guess=_guess(documents.sparkSession, model, text_col))
+    rows = _with_guess(documents, model, text_col)
     return unpack(rows.where(F.col("guess.lang").isNotNull() & (F.col("guess.score") >= min_score)))
 
 
-def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
+def _with_guess(documents: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """The packed rows with a `guess` of `lang` and `score`.
+
+    Each block of languages but the last reads the texts in a pass of its own, and leaves one small
+    verdict per distinct text. So no process ever holds the weights of two blocks.
+    """
     if not model.languages:
-        return F.struct(F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("score"))
-    shared = spark.sparkContext.broadcast(model.log_probabilities)
-    languages, log_priors, max_order = model.languages, model.log_priors, model.max_order
+        nothing = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("score"))
+        return pack(documents, guess=nothing)
+    text = valid_text(text_col)
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    *earlier, last = model.blocks()
+    passes = []
+    for block in earlier:
+        verdict, weights = _verdict(model, block, text)
+        passes.append(checkpoint(documents.select(digest, verdict.alias("verdict"))))
+        weights.destroy()
+
+    rows = pack(documents, digest=digest, verdicts=F.array(_verdict(model, last, text)[0]))
+    if passes:
+        once = (found.groupBy("digest").agg(F.min("verdict").alias("one")) for found in passes)
+        others = union_all(once).groupBy("digest").agg(F.collect_list("one").alias("others"))
+        merged = F.coalesce(F.concat("verdicts", "others"), "verdicts")
+        rows = rows.join(others, "digest", "left").withColumn("verdicts", merged)
+    best = F.array_min("verdicts")
+    mass = F.aggregate(
+        "verdicts", F.lit(0.0), lambda total, one: total + one.mass * F.exp(best.cost - one.cost)
+    )
+    score = F.when(best.lang.isNull(), 0.0).otherwise(1 / mass)
+    return rows.withColumn("guess", F.struct(best.lang.alias("lang"), score.alias("score")))
+
+
+def _verdict(model: LanguageModel, block: Sequence[str], text: Column) -> tuple[Column, Broadcast]:
+    """A text's best `lang` within a block, and the broadcast matrix by which it is found.
+
+    `cost` is that language's negative log-odds, and `mass` the odds of the block relative to it.
+    """
+    found = model.table.where(F.col("lang").isin(*block)).toArrow().sort_by("lang")
+    columns = [np.frombuffer(weights.as_buffer(), np.float32) for weights in found["weights"]]
+    shared = model.table.sparkSession.sparkContext.broadcast(np.stack(columns, axis=1))
+    log_priors, max_order = found["log_prior"].to_numpy(), model.max_order
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<cost: double, lang: string, mass: double>")
     def guess_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = shared.value
         hasher = _NgramHasher(max_order, len(weights).bit_length() - 1)
         for texts in batches:
-            evidence = np.zeros((len(texts), len(languages)))
+            evidence = np.zeros((len(texts), len(block)))
             for rows, starts, buckets in hasher.blocks(each_text(texts)):
                 by_position = sum(weights.take(order, axis=0) for order in buckets)
                 np.add.at(evidence, rows, np.add.reduceat(by_position, starts, dtype=np.float64))
             # Every order reads the same characters again, so the evidence is their mean.
             odds = evidence / max_order + log_priors
-            score = 1 / np.exp(odds - odds.max(axis=1, keepdims=True)).sum(axis=1)
+            top = odds.max(axis=1)
+            mass = np.exp(odds - top[:, None]).sum(axis=1)
             readable = _has_letter(texts).to_numpy(zero_copy_only=False)
-            best = pa.array(languages).take(pa.array(odds.argmax(axis=1), mask=~readable))
-            yield pa.StructArray.from_arrays([best, score * readable], ["lang", "score"])
+            best = pa.array(block).take(pa.array(odds.argmax(axis=1), mask=~readable))
+            yield pa.StructArray.from_arrays([-top, best, mass], ["cost", "lang", "mass"])
 
-    return guess_language(valid_text(text_col))
+    return guess_language(text), shared
 
 
 def _has_letter(texts: pa.Array) -> pa.BooleanArray:

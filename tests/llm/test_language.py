@@ -1,12 +1,13 @@
 """Naive Bayes language identification."""
 
 import math
+import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 
-from hearthcast.errors import InputError
 from hearthcast.llm import language
 from hearthcast.llm.language import fit_language_model, identify_language, keep_identified
 from hearthcast.llm.queries import document_languages
@@ -97,7 +98,35 @@ def test_without_labels_nothing_is_identified_and_little_rejected(spark):
     assert [row.doc_id for row in keep_identified(documents, blank).collect()] == [1]
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 5 << 18)
-    with pytest.raises(InputError, match="only 1 languages"):
-        fit_language_model(spark.createDataFrame(TRAINING, DOCUMENTS))
+def test_an_empty_table_gives_no_rows(spark, model):
+    assert guesses(spark, model, []) == []
+
+
+def test_three_hundred_languages_fit_and_predict(spark):
+    draw = random.Random(9)
+    words = [["".join(draw.choices("abcdefghijkl", k=7)) for _ in range(8)] for _ in range(300)]
+    rows = [(n, " ".join(some * 20), f"l{n}") for n, some in enumerate(words)]
+    model = fit_language_model(spark.createDataFrame(rows, DOCUMENTS))
+    unseen = [(n, " ".join(draw.choices(words[n], k=6)), lang) for n, _, lang in rows]
+    found = identify_language(spark.createDataFrame(unseen, DOCUMENTS), model)
+    assert len(model.blocks()) == 5 and found.where("lang_pred = lang").count() == 300
+
+
+def test_scoring_in_blocks_of_languages_changes_nothing(spark, monkeypatch):
+    twins = [(4, "le chat", "zz"), (5, "le chat", "aa")]
+    model = fit_language_model(spark.createDataFrame(TRAINING + twins, DOCUMENTS))
+    texts = [None, "", "a", "a", "le chat le chat", "the Katze", "die Küche"]
+    documents = spark.createDataFrame([(*row, None) for row in enumerate(texts)], DOCUMENTS)
+    whole = sorted(identify_language(documents, model).collect())
+    monkeypatch.setattr(language, "BROADCAST_BYTES", 1)
+    in_blocks = sorted(identify_language(documents, model).collect())
+    assert in_blocks == [(*row[:-1], pytest.approx(row.score)) for row in whole]
+    assert {row.lang_pred for row in whole} == {"und", "aa", "de", "en"}
+
+
+def test_the_held_out_fifth_follows_the_checksum_and_teaches_nothing(spark, tmp_path):
+    held_out = {key: zlib.crc32(str(key).encode()) % 5 == 0 for key in range(-20, 60)}
+    rows = [(key, "le chat", "fr") if out else (key, "cat", "en") for key, out in held_out.items()]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_languages(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(key, out, "en", 1.0) for key, out in held_out.items()]
