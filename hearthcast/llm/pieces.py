@@ -46,8 +46,10 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a model file; by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names.
 
     It must be a unigram or BPE model that loses nothing: with byte fallback, without normalisation,
-    and with no piece that runs on into another word. Any other is an `InputError`.
+    and with no piece that runs on into another word. Any other, or none, is an `InputError`.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise InputError(f"Give a model's path, or a folder with {DEFAULT_MODEL} as TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = ModelProto.FromString(file.read_bytes())
     training, normaliser = model.trainer_spec, model.normalizer_spec

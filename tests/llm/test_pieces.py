@@ -117,3 +117,9 @@ def test_a_model_that_loses_text_is_refused(model_file, tmp_path):
     (tmp_path / "model").write_bytes(model.SerializeToString())
     with pytest.raises(InputError, match="lossless"):
         load_vocabulary(str(tmp_path / "model"))
+
+
+def test_without_a_model_the_error_says_how_to_name_one(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(InputError, match="TOKENIZER_DIR"):
+        load_vocabulary()
