@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -49,13 +49,15 @@ _FOLLOWERS = {
 _MISSING_AT_END = {_SYSTEM: (_USER, _ASSISTANT), _USER: (_ASSISTANT,), _ASSISTANT: ()}
 
 _BORDERS = ("part", "first_state", "last_state")
-_COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
-_RENDERED = pa.struct(
+_PART = ["chat", "part"]
+# A turn takes one place in its part for every so many bytes, so that long texts make short parts.
+_BYTES_PER_PLACE = 1 << 14
+# What becomes of a turn, and the text that is rendered before and after its own.
+_EDIT = pa.struct(
     {
-        "text": pa.string(),
-        "roles": pa.list_(pa.string()),
-        "reply_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-        **dict.fromkeys(_COUNTS, pa.int64()),
+        **dict.fromkeys(("role", "lead", "trail"), pa.string()),
+        **dict.fromkeys(("is_merged", "is_relabelled"), pa.bool_()),
+        **dict.fromkeys(("n_inserted", "cost"), pa.int64()),
     }
 )
 
@@ -88,113 +90,109 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    A conversation of up to `part_turns` rows gives one row. A longer one gives several, whose
-    texts make up the whole from `part` 0 to the one that `is_last`. Each row has the rendered
-    `text`, the repaired `roles` of its turns, the `reply_spans` that the assistant's turns take in
-    the text (in code points, for a loss mask), and `n_turns`, `n_merged`, `n_relabelled`,
-    `n_inserted` and `cost`.
+    Every turn gives one row, in conversations of any length. The `text` of these rows, in the order
+    of `position` from 0, is the rendered conversation. Each holds its turn's message, with any
+    empty ones inserted before it or after the last; only merged turns share a message. A row also
+    has the repaired `role`, its edits (`is_merged`, `is_relabelled`, `n_inserted`) and their
+    `cost`, and for a loss mask the `reply_span` of an assistant's words, in code points.
 
     Turns are ordered by number, with nulls last; ties by role and then by a checksum of the text.
     Rows equal in all of these count once. Roles ignore case and surrounding spaces, and a null or
     unknown one takes whichever role fits. A null text is empty; texts are never cut or escaped.
     Rows with a null `conv_id` are one conversation. Other columns are ignored, and an empty table
-    gives no rows.
+    gives no rows. `part_turns` bounds what a task works on at once, and does not affect the cost.
     """
     if part_turns < 2:
         raise ValueError("A part must have room for two turns")
     repair = _Repair(costs, template)
-    placed = _place_in_parts(turns, part_turns)
-    order = F.col("turn").isNull().alias("unnumbered"), "turn", "label", "checksum"
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        gathered = F.sort_array(F.collect_set(F.struct(*order, "text")))
-        return rows.groupBy("key").agg(gathered.alias("turns"))
-
-    long_parts = in_parts(placed.where("is_long").withColumn("text", F.xxhash64("text")))
-    borders = _plan_borders(long_parts, repair, part_turns)
-
-    @F.arrow_udf(from_arrow_type(_RENDERED))
-    def render_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for parts in batches:
-            for start in range(0, len(parts), 256):
-                some = parts[start : start + 256].to_pylist()
-                yield pa.array([repair.render(**part) for part in some], _RENDERED)
-
-    part = F.struct(
-        F.col("turns.label").alias("labels"),
-        F.col("turns.text").alias("texts"),
-        F.coalesce("first_state", F.lit(_START)).alias("first_state"),
-        "last_state",
+    rows = _with_places(turns)
+    long_turns = _cut_long_chats(rows, part_turns)
+    parts = (
+        rows.join(lookup_table(long_turns.drop("position")), ["chat", "place"], "left")
+        .fillna({"part": 0})
+        .groupBy(*_PART)
+        .agg(F.sort_array(F.collect_set(F.struct("place", "text"))).alias("turns"))
+        .join(_plan_borders(long_turns, repair, part_turns), _PART, "left")
+        .fillna({"start": 0, "first_state": _START, "goes_on": False})
+        .withColumn("edits", _edits(repair, F.col("turns.place.label"), F.col("goes_on")))
     )
-    return (
-        in_parts(placed)
-        .join(borders, "key", "left")
-        .select(
-            "key.conv_id",
-            F.coalesce("part", F.lit(0)).alias("part"),
-            F.isnull("last_state").alias("is_last"),
-            render_part(part).alias("rendered"),
-        )
-        .select("conv_id", "part", "is_last", "rendered.*")
+    each = F.posexplode(F.arrays_zip("turns", "edits")).alias("at", "one")
+    text, edit = F.col("one.turns.text"), F.col("one.edits")
+    start = F.length(edit.lead).cast("long")
+    span = F.struct(start.alias("start"), (start + F.length(text)).alias("end"))
+    return parts.select("chat", "start", each).select(
+        "chat.conv_id",
+        (F.col("start") + F.col("at")).alias("position"),
+        "one.turns.place.turn",
+        "one.edits.role",
+        F.concat(edit.lead, text, edit.trail).alias("text"),
+        F.when((edit.role == ROLES[_ASSISTANT]) & (text != ""), span).alias("reply_span"),
+        *(f"one.edits.{name}" for name in ("is_merged", "is_relabelled", "n_inserted", "cost")),
     )
 
 
-def _place_in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn the `key` of its part. The keys of a conversation sort in reading order.
-
-    A long conversation is cut by turn number. Where numbers tie so often that a range of them is
-    still too large, each number stands alone and is cut by the order of its ties.
-    """
+def _with_places(turns: DataFrame) -> DataFrame:
+    """Each turn's `chat`, its `text`, and a `place` that sorts in reading order."""
     name = F.lower(F.trim(column("role").cast("string")))
     label = F.lit(_UNKNOWN)
     for number, role in enumerate(ROLES):
         names = [role, *(alias for alias in ALIASES if ALIASES[alias] == role)]
         label = F.when(name.isin(names), number).otherwise(label)
-    text = F.coalesce(valid_text("text"), F.lit(""))
-    rows = turns.select(
-        F.struct("conv_id").alias("chat"),
-        column("turn").cast("long").alias("turn"),
+    text, turn = F.coalesce(valid_text("text"), F.lit("")), column("turn").cast("long")
+    place = F.struct(
+        turn.isNull().alias("unnumbered"),
+        turn.alias("turn"),
         label.alias("label"),
-        F.crc32(text.cast("binary")).alias("checksum"),
-        text.alias("text"),
-    ).withColumn("range", F.struct(F.expr(f"turn DIV {part_turns}").alias("number")))
-
-    def larger_than_a_part(*keys: str, size: str) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias(size))
-        return lookup_table(sizes.where(F.col(size) > part_turns))
-
-    long_chats = larger_than_a_part("chat", size="chat_rows")
-    crowded_ranges = larger_than_a_part("chat", "range", size="range_rows")
-    is_long, is_crowded = F.col("chat_rows").isNotNull(), F.col("range_rows").isNotNull()
-    among_ties = F.col("label") + F.col("checksum") / 2.0**32
-    key = F.struct(
-        "chat.conv_id",
-        (is_long & F.col("turn").isNull()).alias("unnumbered"),
-        F.when(is_long, F.col("range.number")).alias("range"),
-        F.when(is_crowded, F.col("turn")).alias("turn"),
-        F.floor(among_ties * F.ceil(F.col("range_rows") / part_turns)).alias("slice"),
-    )
-    return (
-        rows.join(long_chats, "chat", "left")
-        .join(crowded_ranges, ["chat", "range"], "left")
-        .withColumns({"key": key, "is_long": is_long})
+        F.xxhash64(text).alias("checksum"),
     )
+    return turns.select(F.struct("conv_id").alias("chat"), place.alias("place"), text.alias("text"))
+
+
+def _cut_long_chats(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The `position` and `part` of each distinct turn of the chats that need several parts."""
+    size = F.least(F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1, F.lit(part_turns))
+    sized = rows.select("chat", "place", size.alias("size"))
+    totals = sized.groupBy("chat").agg(F.sum("size").alias("total"))
+    long_chats = lookup_table(totals.where(F.col("total") > part_turns).select("chat"))
+    ranked = over_earlier_rows(
+        sized.join(long_chats, "chat", "left_semi").distinct(),
+        ["chat"],
+        ["place"],
+        position=(F.sum, F.lit(1)),
+        taken=(F.sum, F.col("size")),
+    ).fillna({"position": 0, "taken": 0})
+    part = F.expr(f"taken DIV {part_turns}").alias("part")
+    return checkpoint(ranked.select("chat", "place", "position", part))
 
 
-def _plan_borders(parts: DataFrame, repair: _Repair, group_size: int) -> DataFrame:
-    """Number the parts of long conversations, and fix the states before and after each."""
+def _plan_borders(long_turns: DataFrame, repair: _Repair, group_size: int) -> DataFrame:
+    """Each part's `start`, its states before and after, and whether its last message `goes_on`."""
 
     @F.arrow_udf("array<double>")
     def part_costs(labels: pa.Array) -> pa.Array:
         return pa.array([_in_sequence(repair.steps[part.as_py()]) for part in labels])
 
-    chat = F.struct("key.conv_id").alias("chat")
-    summaries = checkpoint(parts.select(chat, "key", part_costs("turns.label").alias("costs")))
-    if summaries.isEmpty():
-        return summaries.withColumns(dict.fromkeys(_BORDERS, F.lit(None).cast("long"))).limit(0)
-    numbered = over_earlier_rows(summaries, ["chat"], ["key"], part=(F.sum, F.lit(1)))
-    steps = checkpoint(numbered.fillna({"part": 0}))
-    return steps.join(_border_states(steps, repair, group_size), ["chat", "part"])
+    labels = F.sort_array(F.collect_list("place"))["label"].alias("labels")
+    parts = long_turns.groupBy(*_PART).agg(F.min("position").alias("start"), labels)
+    steps = checkpoint(parts.withColumn("costs", part_costs("labels")))
+    planned = checkpoint(steps.drop("costs").join(_border_states(steps, repair, group_size), _PART))
+    merges = _edits(repair, F.col("labels"), F.lit(False))[0].is_merged.alias("goes_on")
+    following = planned.select("chat", (F.col("part") - 1).alias("part"), merges)
+    return planned.drop("labels").join(following, _PART, "left")
+
+
+def _edits(repair: _Repair, labels: Column, goes_on: Column) -> Column:
+    """The `_EDIT` of each turn of a part. Only roles reach Python, never the texts."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_EDIT)))
+    def plan_edits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        plan = lru_cache(256)(repair.edits)
+        for parts in batches:
+            for start in range(0, len(parts), 256):
+                some = map(dict.values, parts[start : start + 256].to_pylist())
+                yield pa.array([plan(tuple(own), *ends) for own, *ends in some], pa.list_(_EDIT))
+
+    return plan_edits(F.struct(labels.alias("labels"), *_BORDERS[1:], goes_on.alias("goes_on")))
 
 
 def _border_states(steps: DataFrame, repair: _Repair, group_size: int) -> DataFrame:
@@ -273,43 +271,27 @@ class _Repair:
             states.append(int(origin[states[-1]]))
         return states[::-1]
 
-    def render(
-        self, labels: list[int], texts: list[str], first_state: int, last_state: int | None
-    ) -> dict:
-        """A row of `_RENDERED`. A message stays open until the next begins or the chat ends."""
-        roles = self.cheapest_path(self.steps[labels], first_state, last_state)
+    def edits(
+        self, labels: Sequence[int], first_state: int, last_state: int | None, goes_on: bool
+    ) -> list[tuple]:
+        """An `_EDIT` for each turn. A message ends with its turn unless the next is merged."""
+        roles = self.cheapest_path(self.steps[list(labels)], first_state, last_state)
         states = [first_state, *roles[:-1]]
         bridges = [self._bridges[move] for move in zip(states, roles)]
-        pieces, spans, length = [], [], 0
-        for state, bridge, role, text in zip(states, bridges, roles, texts):
-            lead = self._template.joiner
-            if bridge is not None:
-                lead = self._close(state, bridge) + self._open(role)
-            pieces += lead, text
-            length += len(lead) + len(text)
-            if role == _ASSISTANT and text:
-                spans.append({"start": length - len(text), "end": length})
-        ending = _MISSING_AT_END[roles[-1]] if last_state is None else ()
-        cost = self.steps[labels, states, roles].sum()
-        if last_state is None:
-            pieces.append(self._close(roles[-1], ending))
-            cost += self._ending[roles[-1]]
-        return {
-            "text": "".join(pieces),
-            "roles": [ROLES[role] for role in roles],
-            "reply_spans": spans,
-            "n_turns": len(labels),
-            "n_merged": bridges.count(None),
-            "n_relabelled": sum(label != role for label, role in zip(labels, roles)),
-            "n_inserted": sum(len(bridge) for bridge in [*bridges, ending] if bridge),
-            "cost": int(cost),
-        }
+        merged = [*(bridge is None for bridge in bridges), goes_on]
+        found = []
+        for at, (label, state, role) in enumerate(zip(labels, states, roles)):
+            before, after, cost = bridges[at] or (), (), self.steps[label, state, role]
+            if last_state is None and at == len(roles) - 1:
+                after, cost = _MISSING_AT_END[role], cost + self._ending[role]
+            lead = self._template.joiner if merged[at] else self._empty(before) + self._open(role)
+            trail = "" if merged[at + 1] else self._template.closing + self._empty(after)
+            changes = merged[at], label != role, len(before + after), int(cost)
+            found.append((ROLES[role], lead, trail, *changes))
+        return found
 
     def _open(self, role: int) -> str:
         return self._template.opening.replace("{role}", ROLES[role])
 
-    def _close(self, state: int, empty_roles: Sequence[int]) -> str:
-        """End the open message, if there is one, and add the empty ones."""
-        closing = self._template.closing
-        empty = "".join(self._open(role) + closing for role in empty_roles)
-        return empty if state == _START else closing + empty
+    def _empty(self, roles: Sequence[int]) -> str:
+        return "".join(self._open(role) + self._template.closing for role in roles)

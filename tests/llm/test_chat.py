@@ -18,14 +18,23 @@ def numbered(conv_id, roles):
     return [(conv_id, turn, role, f"t{turn}") for turn, role in enumerate(roles)]
 
 
-def parts_by_chat(spark, rows, **options):
+def rows_by_chat(spark, rows, **options):
     found = defaultdict(list)
     result = format_chats(spark.createDataFrame(rows, TURNS), template=SHORT, **options)
-    for row in sorted(result.collect(), key=lambda row: row.part):
+    for row in sorted(result.collect(), key=lambda row: row.position):
+        assert row.position == len(found[row.conv_id])
         found[row.conv_id].append(row)
     return found
 
 
+def text_of(rows):
+    return "".join(row.text for row in rows)
+
+
+def total(rows, name):
+    return sum(row[name] for row in rows)
+
+
 def least_cost(roles, costs):
     """Try every way to deal the turns, in order, onto the messages of every legal conversation."""
     best = []
@@ -50,55 +59,64 @@ def test_each_kind_of_edit(spark):
         ("user", "assistant", "user"): ("<user>t0.<assistant>t1.<user>t2.<assistant>.", 3),
         (" Human ", None, "narrator", "BOT"): ("<user>t0.<assistant>t1.<user>t2.<assistant>t3.", 2),
     }
-    found = parts_by_chat(spark, [row for case in enumerate(cases) for row in numbered(*case)])
-    assert [(found[at][0].text, found[at][0].cost) for at in range(6)] == list(cases.values())
+    found = rows_by_chat(spark, [row for case in enumerate(cases) for row in numbered(*case)])
+    assert [(text_of(found[n]), total(found[n], "cost")) for n in range(6)] == [*cases.values()]
 
 
 @pytest.mark.parametrize("costs", [RepairCosts(), RepairCosts(merge=5, relabel=4, insert=1)])
 def test_the_repair_is_legal_and_none_is_cheaper(spark, costs):
     chats = [roles for n in (1, 2, 3, 4) for roles in itertools.product([*ROLES, None], repeat=n)]
     rows = [row for chat in enumerate(chats) for row in numbered(*chat)]
-    found = parts_by_chat(spark, rows, costs=costs)
+    found = rows_by_chat(spark, rows, costs=costs)
     for conv_id, roles in enumerate(chats):
-        (row,) = found[conv_id]
-        assert LEGAL.fullmatch(row.text)
-        assert re.findall(r"t\d", row.text) == [f"t{turn}" for turn in range(len(roles))]
-        assert row.cost == least_cost(roles, costs)
-        assert (row.n_merged, row.n_inserted) == (row.text.count("+"), row.text.count(">."))
-        assert row.n_relabelled == sum(old != new for old, new in zip(roles, row.roles))
-        replies = [f"t{turn}" for turn, role in enumerate(row.roles) if role == "assistant"]
-        assert [row.text[span.start : span.end] for span in row.reply_spans] == replies
+        turns, text = found[conv_id], text_of(found[conv_id])
+        assert LEGAL.fullmatch(text)
+        assert re.findall(r"t\d", text) == [f"t{turn}" for turn in range(len(roles))]
+        assert total(turns, "cost") == least_cost(roles, costs)
+        assert total(turns, "is_merged") == text.count("+")
+        assert total(turns, "n_inserted") == text.count(">.")
+        for old, row in zip(roles, turns, strict=True):
+            assert row.is_relabelled == (old != row.role)
+            reply = row.reply_span and row.text[slice(*row.reply_span)]
+            assert reply == (f"t{row.turn}" if row.role == "assistant" else None)
+
+
+def test_a_turn_is_a_row_at_every_size_and_with_sparse_numbers(spark):
+    sizes = {size: list(enumerate(["user", "assistant"] * (size // 2))) for size in (2, 256, 258)}
+    rows = [(size, 1000 * n, role, "x") for size in sizes for n, role in sizes[size]]
+    for size, turns in rows_by_chat(spark, rows).items():
+        expected = [(1000 * n, f"<{role}>x.") for n, role in sizes.pop(size)]
+        assert [(row.turn, row.text) for row in turns] == expected
+    assert not sizes
 
 
 def test_parts_of_a_long_chat_cost_what_the_whole_does(spark, either_join):
     draw = random.Random(2)
     rows = numbered(1, draw.choices([*ROLES, None], k=600))
     rows += [(2, draw.choice([-3, 7, None]), draw.choice(ROLES), f"t{n}") for n in range(300)]
-    whole, cut = (parts_by_chat(spark, rows, part_turns=size) for size in (1000, 8))
-    for conv_id in (1, 2):
-        (one,), parts = whole[conv_id], cut[conv_id]
-        text = "".join(part.text for part in parts)
-        assert [part.part for part in parts] == list(range(len(parts)))
-        assert [part for part in parts if part.is_last] == parts[-1:]
-        assert max(part.n_turns for part in parts) <= 16
-        assert sum(part.cost for part in parts) == one.cost
-        assert LEGAL.fullmatch(text)
-        assert re.findall(r"t\d+", text) == re.findall(r"t\d+", one.text)
+    rows += [(3, n, draw.choice(ROLES), f"t{n}" + "x" * 20_000 * (n % 9)) for n in range(30)]
+    whole, cut = (rows_by_chat(spark, rows, part_turns=size) for size in (1000, 8))
+    for conv_id in (1, 2, 3):
+        texts = [text_of(found[conv_id]) for found in (whole, cut)]
+        assert total(cut[conv_id], "cost") == total(whole[conv_id], "cost")
+        assert LEGAL.fullmatch(texts[1]) and ".+" not in texts[1]
+        assert re.findall(r"t\d+", texts[1]) == re.findall(r"t\d+", texts[0])
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "é" * 1_000_000
     rows = [(1, 0, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     rows += [(2, None, "assistant", long), (2, 5, "user", None), (None, None, None, "")]
-    found = parts_by_chat(spark, rows)
-    assert found[1][0].text == "<user>a.<assistant>b."
-    assert found[2][0].text == f"<user>.<assistant>{long}."
-    assert found[None][0].text == "<user>.<assistant>."
+    found = rows_by_chat(spark, rows)
+    assert text_of(found[1]) == "<user>a.<assistant>b."
+    assert text_of(found[2]) == f"<user>.<assistant>{long}."
+    assert text_of(found[None]) == "<user>.<assistant>."
 
 
 def test_other_columns_and_an_empty_table(spark):
     turns = spark.createDataFrame(numbered(1, ["user", "assistant"]), TURNS)
     wide = turns.selectExpr("*", "1 AS key", "2 AS label", "3 AS part", "4 AS cost")
-    expected = "<|im_start|>user\nt0<|im_end|>\n<|im_start|>assistant\nt1<|im_end|>\n"
-    assert format_chats(wide).select("text", "cost").collect() == [(expected, 0)]
+    expected = ["<|im_start|>user\nt0<|im_end|>\n", "<|im_start|>assistant\nt1<|im_end|>\n"]
+    found = sorted(format_chats(wide).select("position", "text", "cost").collect())
+    assert found == [(*row, 0) for row in enumerate(expected)]
     assert format_chats(turns.limit(0)).collect() == []
