@@ -21,14 +21,24 @@ from hearthcast.sources.scratch import Scratch, fresh_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are in no language that the labels teach."""
+    """Drop documents that are null, have no letter, or are in no language that the labels teach.
+
+    Texts are judged whole, however long. One for which two languages tie is too doubtful to stay.
+    Repeated rows each teach the model, and stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave recurring lines in their first document only; drop documents that had nothing else."""
+    """Leave recurring lines in their first document only; drop documents that had nothing else.
+
+    What is left of a near copy goes too, as the next stage could no longer tell that it is one.
+    Null and empty texts stay, and long ones are cleaned whole. Repeated rows count as one document
+    and fare alike, and a hash of the text orders ids that tie.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = drop_template_lines(docs.select(others, "doc_id", "text"), keep_first=True)
+    texts = docs.select(others, "doc_id", "text")
+    cleaned = drop_template_lines(texts, keep_first=True, drop_remnants=True)
     untouched = F.col("n_dropped") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
@@ -36,18 +46,28 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of equal or nearly equal texts: the one with the least id."""
+    """Keep one row of each group of equal or nearly equal texts: the one with the least id.
+
+    Texts count whole, and null and empty ones are one group. A hash of the row settles ties.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document drawn twice has two equal rows."""
+    """Thin out large sources and repeat small ones. A document drawn twice has two equal rows.
+
+    A null or empty text counts as one token, and one too long for its source's quota is passed
+    over. Repeated rows are drawn separately, and a hash of the row orders ids that tie.
+    """
     rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     return unpack(mix_sources(rows, word_tokens(F.col("row.text")), EVEN_MIX))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids: none for an empty text, and null for a null one."""
+    """Give every row its token ids: none for an empty text, and null for a null one.
+
+    Texts are encoded whole, however long, and each on its own, so ties and repeats do not matter.
+    """
     encoded = encode(docs, load_vocabulary())
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
