@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hearthcast.llm.pieces import decode, load_vocabulary
 from hearthcast.llm.queries import source_mix
+from hearthcast.sources.scratch import checkpoint
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["row", "score", "n_dropped", "document", "epoch", "weight", "n_tokens", "tie"]
@@ -16,7 +17,6 @@ CLASHING = ["row", "score", "n_dropped", "document", "epoch", "weight", "n_token
 def test_every_stage_takes_effect(spark, sample_folder, tmp_path):
     sample = spark.read.parquet(f"{sample_folder}/documents.parquet")
     first_line = F.substring_index("text", "\n", 1).alias("text")
-    # A source may fall short of its share by one document, so all are of ordinary length.
     ordinary = sample.select(first_line, "lang").where("length(text) BETWEEN 300 AND 1500")
     lines = ordinary.orderBy("text").collect()
     lines = list({row.text.lower()[:12]: row for row in lines if "|" not in row.text}.values())
@@ -64,6 +64,24 @@ def test_each_stage_on_odd_rows_and_columns(spark, name, ids):
         assert set(found) <= set(docs.collect())
 
 
+def test_one_of_many_near_copies_survives_whole(spark, sample_folder):
+    sample = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    lines = [row.line.split() for row in lines.where("length(line) > 300").sort("line").take(6)]
+    # Made up: each copy has one more word in one paragraph, and another word in the next.
+    texts = []
+    for copy in range(8):
+        altered = [list(words) for words in lines]
+        altered[copy % 6].insert(5, "x" * (copy + 1))
+        altered[(copy + 1) % 6][9] = "y" * (copy + 1)
+        texts.append("\n".join(map(" ".join, altered)))
+    rows = [(key, text, "en", "a", len(text)) for key, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = checkpoint(stage(spark, docs, ""))
+    assert docs.collect() == rows[:1]
+
+
 def test_removing_lines_updates_the_length(spark):
     rows = [(key, f"{'x' * key}\nfooter", "en", "a", key + 7) for key in range(1, 6)]
     found = corpus_pipeline.remove_boilerplate(spark, spark.createDataFrame(rows, DOCUMENTS), "")
