@@ -201,21 +201,26 @@ def _with_masked(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _read_examples(lines: DataFrame, summaries: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Add each shape's `tokens`. A bitmap of fixed size keeps most other lines out of the join."""
-    digest = F.xxhash64("example")
+    """Add each shape's `tokens`, and a short `number` for them to carry through shuffles."""
+    placed = lines.select(F.struct("document", "line_no").alias("example"), "line")
+    found = _sifted(placed, summaries, "example").dropDuplicates(["example"])
+    masked = _with_masked(found.join(summaries, "example"), rules).select(
+        *_SHAPE, "documents", "n_tokens", "masked", F.monotonically_increasing_id().alias("number")
+    )
+    return checkpoint(masked).withColumn("tokens", F.split("masked", " "))
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be wanted, by a bitmap of fixed size. It spares a join most others."""
+    digest = F.xxhash64(key)
     word, bit = F.pmod(digest, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(digest, 58).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
-    found = (
-        lines.select(F.struct("document", "line_no").alias("example"), "line")
-        .withColumn("word", word)
-        .join(F.broadcast(summaries.groupBy(word.alias("word")).agg(bits)), "word")
+    return (
+        rows.withColumn("word", word)
+        .join(F.broadcast(wanted.groupBy(word.alias("word")).agg(bits)), "word")
         .where(F.bit_get("bits", bit) == 1)
-        .select("example", "line")
-        .dropDuplicates(["example"])
-        .join(summaries, "example")
+        .select(*rows.columns)
     )
-    masked = _with_masked(found, rules).select(*_SHAPE, "documents", "masked")
-    return checkpoint(masked).withColumn("tokens", F.split("masked", " "))
 
 
 def _memberships(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -252,34 +257,36 @@ def _common_tokens(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     first. `hash_<n>` and `size_<n>` sum up those of each stretch.
     """
     varied = lookup_table(shapes.groupBy("leaf").count().where("count > 1").select("leaf"))
-    rest, n_rest = F.slice("tokens", rules.leading_tokens + 1, F.size("tokens")), F.col("n_rest")
+    shapes = shapes.withColumn("n_rest", F.col("n_tokens") - rules.leading_tokens)
+    rest = F.posexplode(F.slice("tokens", rules.leading_tokens + 1, F.col("n_tokens")))
+    stretch = F.expr(f"{STRETCHES}L * position DIV greatest(n_rest, {STRETCHES})").alias("stretch")
     slots = (
         shapes.join(varied, "leaf", "left_semi")
-        .select(*_SHAPE, "documents", rest.alias("rest"))
-        .withColumn("n_rest", F.array_size("rest"))
-        .select(*_SHAPE, "documents", n_rest, F.posexplode("rest").alias("position", "token"))
+        .select("number", "leaf", "n_rest", "documents", rest.alias("position", "token"))
         .withColumn("slot", F.xxhash64("leaf", "position", "token"))
+        .select("number", "documents", "slot", stretch)
     )
-    frequent = (
+    frequent = lookup_table(
         slots.groupBy("slot")
         .agg(F.sum(F.array_size("documents")).alias("n_seen"))
         .where(F.col("n_seen") >= rules.min_documents)
     )
-    stretch = F.expr(f"{STRETCHES}L * position DIV greatest(n_rest, {STRETCHES})")
-    within = [F.when(stretch == number, F.col("slot")) for number in range(STRETCHES)]
     fewest = F.lit(rules.min_fixed - rules.leading_tokens)
-    ranked = F.sort_array(F.collect_list(F.struct("n_seen", "position", "slot")))["slot"]
+    needed = F.greatest(F.ceil(F.col("n_rest") * rules.similarity), fewest).alias("needed")
+    within = [f"filter(ranked, found -> found.stretch = {n}).slot" for n in range(STRETCHES)]
     return (
-        slots.join(lookup_table(frequent), "slot")
-        .groupBy(*_SHAPE, n_rest)
-        .agg(
-            ranked.alias("slots"),
-            *(F.bit_xor(slot).alias(f"hash_{number}") for number, slot in enumerate(within)),
-            *(F.count(slot).alias(f"size_{number}") for number, slot in enumerate(within)),
+        _sifted(slots.drop("documents"), frequent, "slot")
+        .join(frequent, "slot")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(F.struct("n_seen", "slot", "stretch"))).alias("ranked"))
+        .join(shapes.select("number", *_SHAPE, "documents", "n_rest", needed), "number")
+        .where(F.array_size("ranked") >= F.col("needed"))
+        .selectExpr(
+            "* EXCEPT (number, ranked)",
+            "ranked.slot AS slots",
+            *(f"xxhash64({some}) AS hash_{n}" for n, some in enumerate(within)),
+            *(f"size({some}) AS size_{n}" for n, some in enumerate(within)),
         )
-        .withColumn("needed", F.greatest(F.ceil(n_rest * rules.similarity), fewest))
-        .where(F.array_size("slots") >= F.col("needed"))
-        .join(shapes.select(*_SHAPE, "documents"), _SHAPE)
     )
 
 
