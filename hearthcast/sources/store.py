@@ -255,7 +255,9 @@ class Commit:
         new = self._folder_of(name)
         folders = [new if bucket in touched else old for bucket, old in enumerate(table.folders)]
         self._tables[name] = replace(table, folders=folders)
-        self._start([name], kept.unionByName(rows), table.write)
+        # A row in any other bucket would be written, but never read.
+        guard = F.assert_true(table.bucket().isin(touched), "A row's key is not being replaced")
+        self._start([name], kept.unionByName(rows.where(guard.isNull())), table.write)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """Like `TableStore.read`, but as the table will be once this commit is published."""

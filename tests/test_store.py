@@ -81,6 +81,13 @@ def test_rows_of_another_shape_are_not_mixed_into_a_table(store, pairs):
         commit.append("t", pairs(("a", 1)).drop("value"))
 
 
+def test_an_upsert_never_loses_rows_whose_keys_it_was_not_given(store, pairs):
+    with store.commit() as commit:
+        commit.upsert("t", pairs(("a", 1)), ["key"])
+    with pytest.raises(Exception, match="not being replaced"), store.commit() as commit:
+        commit.upsert("t", pairs(("b", 2)), ["key"], replacing=pairs())
+
+
 def test_routing_may_leave_a_side_empty(store, pairs):
     for rows in (pairs(("a", 1), ("b", None)), pairs(("c", 9)), pairs()):
         with store.commit() as commit:
