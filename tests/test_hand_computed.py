@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hearthcast.queries import adoption, baseline, inputs, scenarios, views
+from hearthcast.queries import adoption, baseline, checks, inputs, scenarios, views
 from tests.builders import HOMES, steady, write_table, yearly
 from tests.comparison import assert_rows
 
@@ -183,30 +183,129 @@ CASES = [
     ),
     # The geometric mean of 1/2 and 1/8. The third study has only one year.
     (inputs.cost_decline_fit, "true", [("pump", "each", 2, 4, 0.25)]),
+    (
+        # The shops need 30 x 0.5, of which gas meets half at an efficiency of 0.8.
+        baseline.all_stock_emissions,
+        "year = 2026 and fuel_type = 'Natural Gas'",
+        [(1, HOMES, 2026, GAS, 2, 10_062.5, 50_312.5), (1, SHOPS, 2026, GAS, 1, 9.375, 46.875)],
+    ),
+    (baseline.lighting_electricity, "year = 2025", [(1, "CZ1", 2025, 2000, 6.824, 23.884)]),
+    (
+        baseline.zone_intensity,
+        "year = 2025",
+        [(1, "CZ1", 2025, 1000, 12.25, 45.25, 16 / 49), (1, "CZ2", 2025, 500, 14.7, 54.3, 16 / 49)],
+    ),
+    (
+        # 6,150 household years at 45.25, and 3,000 at 54.3.
+        baseline.top_emitting_zones,
+        "true",
+        [(1, 1, "CZ1", 278_287.5, 41 / 65), (1, 2, "CZ2", 162_900, 24 / 65)],
+    ),
+    (
+        baseline.emissions_trajectory,
+        "climate_zone = 'CZ1' and year in (2025, 2027)",
+        [
+            (1, "CZ1", 2025, 45_250, 45_250, None, 1),
+            (1, "CZ1", 2027, 46_155, 137_107.5, 102 / 101, 1.02),
+        ],
+    ),
 ]
 
+# Another made-up study, with one slip or more for each check to find.
+SLIPS = {
+    "stock": [
+        yearly(7, HOMES, "North", y2025=-1, y2026=float("inf"), y2028=0, y2029=5, y2030=5),
+        steady(7, HOMES, "south", 5),
+    ],
+    "demand_scaling": [
+        *[steady(7, HOT, WATER, " north", HOMES, 10)] * 2,
+        steady(7, LIGHT, "Lighting", "south", HOMES, 2),
+    ],
+    "fuel_mix": [steady(7, WATER, *fuel) for fuel in ((POWER, 3), (GAS, 0.75), (GAS, 0.25))],
+    "baseline_efficiency": [steady(7, WATER, POWER, 0)],
+    "tech_characteristics": [
+        (7, "pump", "Residential", WATER, POWER, 0.2),
+        (7, "coil", "Residential", WATER, POWER, 0.1),
+    ],
+    "tech_efficiency": [steady(7, "pump", 4), steady(7, "coil", 1)],
+    "tech_unit_cost": [],
+    "adoption_plans": [(1, 7, "pump", 0.1), (2, 7, "coil", -0.075), (3, 7, "pumb", 0.1)],
+}
 
-@pytest.fixture(scope="module")
-def study_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("study")
-    for name, rows in TABLES.items():
+SLIP_CASES = [
+    (
+        checks.zone_spelling_check,
+        "true",
+        [(7, "North", "north", 1, " north"), (7, " north", "north", 2, " north")],
+    ),
+    (
+        checks.value_range_check,
+        "year = 2025 or table_name = 'stock'",
+        [
+            ("stock", 7, [HOMES, "North"], 2025, -1, "negative"),
+            ("stock", 7, [HOMES, "North"], 2026, float("inf"), "not_finite"),
+            ("stock", 7, [HOMES, "North"], 2027, None, "blank"),
+            ("fuel_mix", 7, [WATER, POWER], 2025, 3, "share_above_one"),
+            ("baseline_efficiency", 7, [WATER, POWER], 2025, 0, "zero_efficiency"),
+        ],
+    ),
+    (
+        checks.orphan_keys_check,
+        "true",
+        [
+            (7, "stock_without_scaling", HOMES, "North", 1),
+            (7, "scaling_without_stock", HOMES, " north", 2),
+            (7, "scaling_without_mix", "Lighting", None, 1),
+            (7, "mix_without_efficiency", WATER, GAS, 2),
+            (7, "plan_without_tech", "pumb", None, 1),
+            (7, "plan_without_efficiency", "pumb", None, 1),
+        ],
+    ),
+    (
+        inputs.fuel_mix_rescale,
+        "year = 2027",
+        [(7, WATER, POWER, 2027, 3, 0.75), (7, WATER, GAS, 2027, 1, 0.25)],
+    ),
+    # 0.3 / (0.2 / 4 + 0.1 / 1)
+    (inputs.derived_baseline_efficiency, "year = 2025", [(7, WATER, POWER, 2025, 2, 2, 0)]),
+    (
+        # From 0.6 and 0.3, the shares reach exactly 1 and 0 in 2029, which passes.
+        adoption.saturation_overflow_check,
+        "true",
+        [(7, 1, WATER, 2030, 1, 1.1, 1.1), (7, 2, WATER, 2030, 1, -0.075, -0.075)],
+    ),
+]
+
+
+def written(folder, tables):
+    for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
 
 
 @pytest.fixture(scope="module")
-def results(spark, study_folder):
+def study_folder(tmp_path_factory):
+    return written(tmp_path_factory.mktemp("study"), TABLES)
+
+
+@pytest.fixture(scope="module")
+def results(spark, study_folder, tmp_path_factory):
     """The queries run a few at a time, since on tables this small one leaves Spark idle."""
 
-    def run(query, chosen):
-        return query(spark, study_folder).where(chosen).toArrow()
+    def run(query, chosen, folder):
+        return query(spark, folder).where(chosen).toArrow()
 
+    cases = {study_folder: CASES, written(tmp_path_factory.mktemp("slips"), SLIPS): SLIP_CASES}
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query, chosen) for query, chosen, _ in CASES}
+    yield {
+        query: pool.submit(run, query, chosen, folder)
+        for folder in cases
+        for query, chosen, _ in cases[folder]
+    }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
+@pytest.mark.parametrize("case", CASES + SLIP_CASES, ids=lambda case: case[0].__name__)
 def test_the_result_is_as_worked_out_by_hand(results, case):
     query, _, expected = case
     assert_rows(results[query].result(), expected)
