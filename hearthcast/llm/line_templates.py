@@ -79,7 +79,8 @@ def drop_template_lines(
     a much copied text survives once. Of its near copies only the altered lines would be left, which
     nothing could recognise as copies any more. `drop_remnants` removes such a document altogether:
     one whose lines from a single first document are over half of both texts, and have more than
-    `LONGEST_BOILERPLATE` tokens.
+    `LONGEST_BOILERPLATE` tokens. An exact copy of a line's first document goes too, as the two
+    would differ afterwards.
 
     Lines end at a line feed, and tokens at ASCII white space. Texts and lines may be of any length.
     Other lines, blank ones included, stay exactly as they are. Every other row stays, with an empty
@@ -342,11 +343,9 @@ def _per_document(dropped: DataFrame) -> DataFrame:
     def summed(name: str) -> Column:
         return F.aggregate(f"lines.{name}", F.lit(0).cast("long"), lambda total, n: total + n)
 
-    is_copy = (
-        (F.col("document") != F.col("first"))
-        & (2 * summed("n_bytes") > F.greatest("document.n_bytes", "first.n_bytes"))
-        & (summed("n_tokens") > LONGEST_BOILERPLATE)
-    )
+    is_most = 2 * summed("n_bytes") > F.greatest("document.n_bytes", "first.n_bytes")
+    is_near = is_most & (summed("n_tokens") > LONGEST_BOILERPLATE)
+    is_copy = F.expr("document != first") & (is_near | F.expr("document.digest = first.digest"))
     return (
         dropped.groupBy("document", "first")
         .agg(F.collect_set(F.struct("line_no", "n_tokens", "n_bytes")).alias("lines"))

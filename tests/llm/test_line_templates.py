@@ -181,6 +181,7 @@ def test_only_remnants_of_copies_are_dropped_whole(spark):
     rows = [(key, f"{story}\n{name}") for key, name in enumerate(NAMES)]
     rows += [(10, f"{passage}\n{'long ' * 200}"), *((11 + n, passage) for n in range(5))]
     rows += [(20 + n, f"{name}\nAll rights reserved") for n, name in enumerate(NAMES)]
+    rows.append((30, dict(rows)[20]))
     found = cleaned(spark, rows, keep_first=True, drop_remnants=True)
     assert sorted(found) == [0, *range(10, 16), *range(20, 26)] and found[0] == rows[0][1]
 
