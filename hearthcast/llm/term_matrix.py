@@ -4,11 +4,11 @@ The dictionary grows with the corpus, so it is neither broadcast nor collected:
 
 1. Each shard of documents lists its distinct words on pages, one for each hash bucket, and keeps
    its texts as references to that list.
-2. The pages of a bucket meet in one task, which numbers their words and answers with the numbers.
+2. The pages of a bucket stream through a task, which numbers their words and answers with those.
 3. The answers return to their shards, which replace the references and count them.
 
-A word travels once per shard however frequent it is, and the buckets multiply with the corpus, so
-no task grows with it.
+A word travels once per shard however frequent it is. A task keeps only the distinct words of one
+bucket, and the buckets multiply with the corpus, so its memory does not grow with either.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -43,6 +44,13 @@ class CsrShard(NamedTuple):
     counts: np.ndarray
 
 
+class _Numbered(NamedTuple):
+    """The `answers` to a run of pages, and the `entries` that they add to the dictionary."""
+
+    answers: pa.RecordBatch
+    entries: pa.RecordBatch
+
+
 @dataclass(frozen=True)
 class TermMatrix:
     """The result of `document_term_matrix`. Term ids are unique and nearly dense."""
@@ -54,12 +62,10 @@ class TermMatrix:
         """Every distinct `word` of the corpus with its `term_id`."""
         n_buckets = self.n_buckets
 
-        def entries(pages: pa.Table) -> pa.Table:
-            _, _, words = _number_words(pages)
-            ids = np.arange(len(words.dictionary)) * n_buckets + pages["bucket"][0].as_py()
-            return pa.table({"term_id": ids, "word": words.dictionary})
+        def entries(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (run.entries for run in _number_words(pages, n_buckets))
 
-        return self._buckets().applyInArrow(entries, "term_id long, word string")
+        return self._pages().mapInArrow(entries, "term_id long, word string")
 
     def shards(self) -> DataFrame:
         """One row per shard, with the fields of `CsrShard` as arrays."""
@@ -85,24 +91,22 @@ class TermMatrix:
         """Build every shard, and apply a function to it in the same task."""
         n_buckets = self.n_buckets
 
-        def answer(pages: pa.Table) -> pa.Table:
-            senders, sizes, words = _number_words(pages)
-            ids = words.indices.to_numpy().astype(np.int64) * n_buckets + pages["bucket"][0].as_py()
-            return senders.append_column("term_ids", as_lists(ids, sizes))
+        def answer(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (run.answers for run in _number_words(pages, n_buckets))
 
         def build(encoded: pa.Table, answers: pa.Table) -> pa.Table:
             ids = pc.list_flatten(answers.sort_by("bucket")["term_ids"]).to_numpy()
             references = _unpack_ascending(encoded["references"][0].as_py())
             return function(_count_terms(encoded["keys"][0].values, references, ids))
 
-        answers = self._buckets().applyInArrow(
-            answer, "shard long, bucket long, term_ids array<long>"
-        )
+        answers = self._pages().mapInArrow(answer, "shard long, bucket long, term_ids array<long>")
         shards = self.encoded.select("shard", "keys", "references").groupBy("shard")
         return shards.cogroup(answers.groupBy("shard")).applyInArrow(build, schema)
 
-    def _buckets(self) -> GroupedData:
-        return self.encoded.select("shard", F.inline("pages")).groupBy("bucket")
+    def _pages(self) -> DataFrame:
+        """All pages by bucket, in an order that makes a retried task number its words the same."""
+        pages = self.encoded.select("shard", F.inline("pages"))
+        return pages.repartition("bucket").sortWithinPartitions("bucket", "shard")
 
 
 def document_term_matrix(
@@ -153,12 +157,28 @@ def _encode_shard(texts: pa.Array, n_buckets: int) -> tuple[pa.Array, pa.Array]:
     return as_lists(pages, [len(pages)]), pa.array([_pack_ascending(references)])
 
 
-def _number_words(pages: pa.Table) -> tuple[pa.Table, np.ndarray, pa.DictionaryArray]:
-    """Who sent each page of a bucket, its size, and all words. A retry numbers them the same."""
-    pages = pages.sort_by("shard")
-    split = pc.split_pattern(pages["words"].combine_chunks(), " ")
-    sizes = pc.list_value_length(split).to_numpy()
-    return pages.select(["shard", "bucket"]), sizes, split.flatten().dictionary_encode()
+def _number_words(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[_Numbered]:
+    """Number the words of each bucket in the order in which its sorted pages first have them."""
+    bucket = known = None
+    for pages in _runs_of_one_bucket(batches):
+        split = pc.split_pattern(pages["words"], " ")
+        if pages["bucket"][0].as_py() != bucket:
+            bucket, known = pages["bucket"][0].as_py(), pa.array([], split.type.value_type)
+        words = pa.concat_arrays([known, split.flatten()]).dictionary_encode()
+        ids, new = np.arange(len(words.dictionary)) * n_buckets + bucket, slice(len(known), None)
+        sizes = pc.list_value_length(split).to_numpy()
+        term_ids = as_lists(ids[words.indices[new].to_numpy()], sizes)
+        yield _Numbered(
+            pages.select(["shard", "bucket"]).append_column("term_ids", term_ids),
+            pa.record_batch({"term_id": ids[new], "word": words.dictionary[new]}),
+        )
+        known = words.dictionary
+
+
+def _runs_of_one_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in batches:
+        starts = np.flatnonzero(np.diff(pages["bucket"].to_numpy(), prepend=-1))
+        yield from (pages[start:stop] for start, stop in pairwise([*starts, len(pages)]))
 
 
 def _count_terms(keys: pa.Array, references: np.ndarray, ids: np.ndarray) -> CsrShard:

@@ -14,9 +14,12 @@ from tests.comparison import assert_rows, assert_same_rows
 from tests.llm.plain import corpus_sql
 
 DOCUMENTS = "doc_id long, text string, lang string"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def test_all_shards_share_one_dictionary_and_count_every_word(spark):
+@pytest.mark.parametrize("batch_rows", ["10000", "7"], ids=["whole buckets", "split buckets"])
+def test_all_shards_share_one_dictionary_and_count_every_word(spark, configure, batch_rows):
+    configure(BATCH_ROWS, batch_rows)
     draw = random.Random(1)
     words = ["the", "The", "é", "a b", "\x1c", "\0", *(f"w{n}" for n in range(300))]
     texts = [None, "", " \t\n", "solo " * 2000]
@@ -41,6 +44,22 @@ def test_all_shards_share_one_dictionary_and_count_every_word(spark):
     assert_rows(matrix.row_totals(), [(key, n.total(), len(n)) for key, n in expected.items()])
 
 
+def test_a_word_of_every_shard_keeps_its_id_however_the_pages_are_dealt(spark, configure):
+    documents = spark.range(400).selectExpr("id", "concat('the w', id % 90, ' v', id) AS text")
+    matrix = document_term_matrix(documents, F.col("id"), shard_bytes=40)
+    entries = matrix.dictionary().toArrow()
+    assert entries.num_rows == 1 + 90 + 400
+
+    configure(BATCH_ROWS, "3")
+    configure("spark.sql.shuffle.partitions", "5")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(matrix.dictionary(), entries)
+    common = entries["term_id"][entries["word"].to_pylist().index("the")].as_py()
+    shards = matrix.shards().collect()
+    assert len(shards) > 100
+    assert all(shard.term_ids.count(common) == len(shard["keys"]) for shard in shards)
+
+
 def test_each_filter_at_its_threshold_and_on_odd_rows(spark, either_join):
     def prose(n_words, n_distinct):
         return " ".join(f"w{number % n_distinct}" for number in range(n_words))
