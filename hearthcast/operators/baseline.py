@@ -19,13 +19,13 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series, signed
 from hearthcast.functions.numeric import is_finite
 from hearthcast.operators.emissions import inventory_of
-from hearthcast.operators.joins import join_on_labels, salted_join
+from hearthcast.operators.joins import in_lots, join_on_labels, salted_join
 from hearthcast.operators.keys import SERVICE, SERVICE_FUEL, ZONE
 from hearthcast.operators.years import at_year, by_year
 from hearthcast.sources.tables import Tables
 
 # What tells apart the rows of `stock_with_scales` within one service.
-PAIR = ["climate_zone", "demand", "stock", "scale"]
+PAIR = ["climate_zone", "demand", "stock", "scale", "pair_lot"]
 
 
 def modelled_stock(table: DataFrame, assumptions: Assumptions) -> DataFrame:
@@ -39,13 +39,19 @@ def in_baseline(assumptions: Assumptions) -> Column:
 
 
 def stock_with_scales(tables: Tables, assumptions: Assumptions) -> DataFrame:
-    """Each pair of a stock row and a scaling row of its zone, with series `stock` and `scale`."""
+    """Each pair of a stock row and a scaling row of its zone, with series `stock` and `scale`.
+
+    `pair_lot` lets the salts of later joins deal out pairs that are otherwise equal.
+    """
     cells = series.cells(assumptions.years)
     stock = modelled_stock(tables["stock"], assumptions).select(*ZONE, cells.alias("stock"))
     scaling = modelled_stock(tables["demand_scaling"], assumptions).select(
         *ZONE, "demand", "service_demand", cells.alias("scale")
     )
-    return salted_join(scaling, stock, ZONE, spread_by=["demand", "service_demand", "scale"])
+    stock = in_lots(stock).withColumnRenamed("lot", "stock_lot")
+    spread_by = ["demand", "service_demand", "scale", "lot"]
+    pairs = salted_join(in_lots(scaling), stock, ZONE, spread_by, keys_of_many=scaling)
+    return pairs.withColumn("pair_lot", F.hash("lot", "stock_lot")).drop("lot", "stock_lot")
 
 
 def summed_stock_with_scales(

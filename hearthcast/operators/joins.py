@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +77,19 @@ def salted_join(
 
 
 def in_lots(rows: DataFrame) -> DataFrame:
-    """The same rows with a number, `lot`, that lets a salt deal out even exact copies."""
+    """The same rows with a number, `lot`, that lets a salt deal out even exact copies.
+
+    Rows that come straight from Parquet are told apart by their place in their file, which needs no
+    shuffle. Others have no place that a retried task would find again, so their copies are counted.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        return rows.withColumn("lot", F.hash(file["file_name"], file["row_index"]))
+    except AnalysisException:
+        return _in_counted_lots(rows)
+
+
+def _in_counted_lots(rows: DataFrame) -> DataFrame:
     lots = count_by(rows, rows.columns).withColumn(
         "lot", F.expr(f"explode(sequence(0, n_rows - 1, {_ROWS_PER_SLICE}))")
     )

@@ -104,7 +104,7 @@ def baseline_scales(spark: SparkSession, folder: str) -> DataFrame:
 def households_with_scales(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's households beside each of its scales: the two factors of service need."""
     pairs = baseline.stock_with_scales(TableFolder(spark, folder), DEFAULTS)
-    return by_year(pairs, _YEARS, "stock", "scale")
+    return by_year(pairs.drop("pair_lot"), _YEARS, "stock", "scale")
 
 
 def demand_fuels(spark: SparkSession, folder: str) -> DataFrame:
