@@ -8,11 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthcast.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +42,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint narrow rows for a join, and broadcast them if there are `BROADCAST_ROWS` at most.
+    """Checkpoint rows for a join, and broadcast them if they are few and short.
 
+    That is at most `BROADCAST_ROWS`, with at most `BROADCAST_BYTES` in values of variable length.
     Beyond that both sides are shuffled, and adaptive execution splits the keys that are hot.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    is_small = rows.count() <= BROADCAST_ROWS and _variable_bytes(rows) <= BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
+def _variable_bytes(rows: DataFrame) -> int:
+    """The size, as JSON, of the columns whose type puts no bound on it."""
+    unbounded = [field.name for field in rows.schema if _has_variable_length(field.dataType)]
+    if not unbounded:
+        return 0
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*unbounded))))).first()[0] or 0
+
+
+def _has_variable_length(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return any(_has_variable_length(field.dataType) for field in kind)
+    return isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType))
 
 
 class Scratch:
