@@ -4,6 +4,10 @@ A vector lives in the cell of its nearest centroid. If two linked vectors live i
 the border between those cells runs between them, so one of the two is at most half the link
 distance from it. Each vector therefore also visits the cells whose border is that close, and no
 link is lost.
+
+A cell that is still crowded is split into parts by a k-means of its own, which a task fits. Its
+residents follow the same rule among the parts. Its visitors cannot be visited in return, so they go
+to every part whose border is within the whole link distance.
 """
 
 from __future__ import annotations
@@ -18,18 +22,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from hearthcast.llm.batches import as_lists
 from hearthcast.llm.components import connected_components, unite
 from hearthcast.llm.frames import column
 from hearthcast.llm.tiles import compare_within_cells
-from hearthcast.llm.vectors import as_matrix, is_usable, sample_rows, unit_rows
+from hearthcast.llm.vectors import as_matrix, is_usable, sample_rows, uniform_draw, unit_rows
 from hearthcast.sources.scratch import checkpoint, lookup_table
 
 _DIGEST = pa.struct({"high": pa.int64(), "low": pa.int32()})
 _LINKED = pa.schema(
     {"digest": _DIGEST, "n_links": pa.int64(), "node": pa.int64(), "root": pa.int64()}
 )
+_PLACEMENT = pa.struct({"home": pa.int64(), "near": pa.list_(pa.int64())})
 _STRIP_ROWS = 256
 _LEAST_SAMPLE_PER_CELL = 8
 
@@ -39,8 +46,9 @@ class CellSettings:
     """How vectors are divided into cells. None of this changes the result.
 
     There is one centroid per `cell_rows` vectors of the commonest label, and at most one per eight
-    vectors of the sample that they are fitted on, which `sample_size` bounds. A task compares
-    `tile_rows` vectors with as many others at a time.
+    vectors of the sample that they are fitted on, which `sample_size` bounds. A cell that is home
+    to more than `split_rows` is divided again in the same way, on a sample of its own. A task
+    compares `tile_rows` vectors with as many others at a time.
     """
 
     cell_rows: int = 512
@@ -48,6 +56,7 @@ class CellSettings:
     iterations: int = 10
     tile_rows: int = 4096
     seed: int = 0
+    split_rows: int = 8192
 
 
 def embedding_groups(
@@ -134,11 +143,8 @@ def _link_within_cells(distinct: DataFrame, threshold: float, settings: CellSett
         return spark.createDataFrame(_LINKED.empty_table())
 
     sample = sample_rows(distinct, n_rows, settings.sample_size, settings.seed)
-    cells = min(math.ceil(commonest / settings.cell_rows), len(sample) // _LEAST_SAMPLE_PER_CELL)
-    units = unit_rows(as_matrix(sample["vector"], width))
-    centroids = spherical_kmeans(units, max(cells, 4), settings.iterations, settings.seed)
-    reach = math.sqrt(2 - 2 * threshold) / 2
-    near_cells = _near_cells(spark.sparkContext.broadcast(centroids), reach)
+    centroids = _fit_centroids(as_matrix(sample["vector"], width), commonest, threshold, settings)
+    near_cells = _near_cells(spark.sparkContext.broadcast(centroids), _link_distance(threshold) / 2)
     placed = checkpoint(distinct.withColumn("cells", near_cells))
 
     at_home = F.col("centroid") == F.col("cells.home")
@@ -149,35 +155,129 @@ def _link_within_cells(distinct: DataFrame, threshold: float, settings: CellSett
         "digest",
         "cells.home",
         F.when(at_home, F.col("cells.near")).alias("near"),
-        F.struct("label", "centroid").alias("cell"),
+        F.struct("label", "centroid", F.lit(0).cast("long").alias("part")).alias("cell"),
         at_home.alias("is_stored"),
         F.lit(True).alias("is_probe"),
     )
+    in_cells = _split_crowded(in_cells, len(centroids), threshold, width, settings)
     compare = partial(_link_tile, threshold=threshold, width=width)
     tile = settings.tile_rows, settings.tile_rows
     return checkpoint(compare_within_cells(in_cells, compare, _LINKED, tile))
 
 
-def _near_cells(shared: Broadcast, reach: float) -> Column:
-    """A vector's `home` cell, and all cells `near` it: those whose border is within reach."""
+def _split_crowded(
+    rows: DataFrame, n_cells: int, threshold: float, width: int, settings: CellSettings
+) -> DataFrame:
+    """Replace each row of a crowded cell by one for every part of the cell that it goes to.
+
+    In a resident's `home` and `near`, the parts are numbered on from the `n_cells` cells. The two
+    columns thus still tell whether a pair meets twice, be it in two parts or in two cells.
+    """
+    is_resident = F.col("is_stored")
+    crowded = lookup_table(
+        rows.groupBy("cell")
+        .agg(
+            F.count_if(is_resident).alias("n_residents"),
+            F.min(F.when(is_resident, F.col("id"))).alias("least_id"),
+            F.ceil(F.count("*") / settings.sample_size).alias("n_slices"),
+        )
+        .where(F.col("n_residents") > settings.split_rows)
+    )
+    if crowded.isEmpty():
+        return rows
+    placed = checkpoint(_with_parts(rows.join(crowded, "cell"), threshold, width, settings))
+    at_home = is_resident & (F.col("part") == F.col("parts.home"))
+    near_parts = F.transform("parts.near", lambda part: part + n_cells)
+    in_parts = placed.withColumn("part", F.explode("parts.near")).withColumns(
+        {
+            "cell": F.col("cell").withField("part", F.col("part")),
+            "home": F.when(is_resident, F.col("parts.home") + n_cells).otherwise(F.col("home")),
+            "near": F.when(at_home, F.concat("near", near_parts)),
+            "is_stored": at_home,
+        }
+    )
+    return in_parts.select(*rows.columns).unionByName(rows.join(crowded, "cell", "left_anti"))
+
+
+def _with_parts(rows: DataFrame, threshold: float, width: int, settings: CellSettings) -> DataFrame:
+    """Add each row's placement among the `parts` of its cell.
+
+    A cell's centroids are fitted on about `sample_size` of its residents, and always on one. They
+    are then sent to each slice of its rows, so no process holds a whole cell or all centroids.
+    """
+    distance = _link_distance(threshold)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = as_matrix(sample.sort_by("draw")["vector"], width)
+        centroids = _fit_centroids(vectors, sample["n_residents"][0].as_py(), threshold, settings)
+        cell = sample.select(["cell", "n_slices"]).slice(0, 1)
+        return cell.append_column("centroids", pa.array([centroids.tobytes()]))
+
+    def place(some: pa.Table, cell: pa.Table) -> pa.Table:
+        centroids = np.frombuffer(cell["centroids"][0].as_py()).reshape(-1, width)
+        reach = np.where(some["is_stored"].to_numpy(), distance / 2, distance)
+        return some.append_column("parts", _placements(some["vector"], centroids, reach))
 
-    @F.arrow_udf("struct<home: long, near: array<long>>")
+    is_drawn = F.col("draw") * F.col("n_residents") < settings.sample_size
+    fitted = checkpoint(
+        rows.withColumn("draw", uniform_draw(settings.seed))
+        .where(F.col("is_stored") & (is_drawn | (F.col("id") == F.col("least_id"))))
+        .select("cell", "n_slices", "n_residents", "draw", "vector")
+        .groupBy("cell")
+        .applyInArrow(fit, rows.select("cell", "n_slices").schema.add("centroids", "binary"))
+    )
+    copied = fitted.withColumn("slice", F.expr("explode(sequence(0L, n_slices - 1))"))
+    sliced = rows.withColumn("slice", F.pmod("digest.high", "n_slices"))
+    schema = StructType([*sliced.schema]).add("parts", from_arrow_type(_PLACEMENT))
+    key = ["cell", "slice"]
+    return sliced.groupBy(*key).cogroup(copied.groupBy(*key)).applyInArrow(place, schema)
+
+
+def _fit_centroids(
+    sample: np.ndarray, n_rows: int, threshold: float, settings: CellSettings
+) -> np.ndarray:
+    """The centroids for `n_rows` vectors like those of the sample.
+
+    No two are close enough to link. A border through a group of near copies is within reach of them
+    all, and would only have them visit both sides.
+    """
+    cells = min(math.ceil(n_rows / settings.cell_rows), len(sample) // _LEAST_SAMPLE_PER_CELL)
+    found = spherical_kmeans(unit_rows(sample), max(cells, 4), settings.iterations, settings.seed)
+    kept = []
+    for number, cosines in enumerate(found @ found.T):
+        if (cosines[kept] < threshold).all():
+            kept.append(number)
+    return found[kept]
+
+
+def _link_distance(threshold: float) -> float:
+    return math.sqrt(2 - 2 * threshold)
+
+
+def _near_cells(shared: Broadcast, reach: float) -> Column:
+    @F.arrow_udf(from_arrow_type(_PLACEMENT))
     def near_cells(vectors: pa.Array) -> pa.Array:
-        centroids = shared.value
-        units = unit_rows(as_matrix(vectors, centroids.shape[1]))
-        parts = []
-        for strip in _strips(len(units)):
-            cosines = units[strip] @ centroids.T
-            home = cosines.argmax(axis=1)
-            spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-            near = cosines.max(axis=1, keepdims=True) - cosines <= reach * spacing + 1e-7
-            lists = as_lists(np.nonzero(near)[1], near.sum(axis=1))
-            parts.append(pa.StructArray.from_arrays([home, lists], ["home", "near"]))
-        return pa.concat_arrays(parts)
+        return _placements(vectors, shared.value, np.full(len(vectors), reach))
 
     return near_cells("vector")
 
 
+def _placements(
+    vectors: pa.Array | pa.ChunkedArray, centroids: np.ndarray, reach: np.ndarray
+) -> pa.Array:
+    """Each vector's `home` cell, and all cells `near` it: those whose border is in its reach."""
+    units = unit_rows(as_matrix(vectors, centroids.shape[1]))
+    found = []
+    for strip in _strips(len(units)):
+        cosines = units[strip] @ centroids.T
+        home = cosines.argmax(axis=1)
+        spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
+        near = cosines.max(axis=1, keepdims=True) - cosines <= reach[strip, None] * spacing + 1e-7
+        lists = as_lists(np.nonzero(near)[1], near.sum(axis=1))
+        found.append(pa.StructArray.from_arrays([home, lists], fields=list(_PLACEMENT)))
+    return pa.chunked_array(found, _PLACEMENT).combine_chunks()
+
+
 def _link_tile(residents: pa.Table, probes: pa.Table, threshold: float, width: int) -> list:
     """Count the links of one tile and reduce them to groups, a strip of products at a time."""
     rows = pa.concat_tables([residents, probes])

@@ -33,8 +33,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def uniform_draw(seed: int) -> Column:
+    """A repeatable number within [0, 1) for each row `(id, vector)`."""
+    return F.shiftrightunsigned(F.xxhash64("id", "vector", F.lit(seed)), 11) / 2.0**53
+
+
 def sample_rows(rows: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
     """At most `size` of the `n_rows` rows `(id, vector)`, the same under any partitioning."""
-    draw = F.shiftrightunsigned(F.xxhash64("id", "vector", F.lit(seed)), 11) / 2.0**53
+    draw = uniform_draw(seed)
     likely = rows.where(draw < (1.1 * size + 30) / max(n_rows, 1))
     return likely.orderBy(draw).limit(size).select("id", "vector").toArrow()

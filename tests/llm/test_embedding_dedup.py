@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from hearthcast.llm import embedding_dedup
 from hearthcast.llm.embedding_dedup import CellSettings, embedding_groups, spherical_kmeans
 from hearthcast.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
 from tests.comparison import assert_same_rows
@@ -50,6 +52,50 @@ def test_small_cells_and_tiles_lose_no_link_and_count_none_twice(spark, embeddin
     assert_same_rows(found, brute_force(embeddings))
 
 
+def test_split_cells_lose_no_link_and_count_none_twice(spark, embeddings, either_join):
+    settings = CellSettings(cell_rows=5, sample_size=64, tile_rows=100, split_rows=30)
+    found = embedding_groups(spark.createDataFrame(embeddings), settings=settings)
+    assert_same_rows(found, brute_force(embeddings))
+
+
+@pytest.fixture
+def workloads(monkeypatch):
+    """For each run, the `rows` that are sent to cells and the `products` that are taken there."""
+    compare, found = embedding_dedup.compare_within_cells, []
+
+    def measured(rows, *arguments):
+        cells = rows.groupBy("cell").agg(F.expr("count(*) n"), F.expr("count_if(is_stored) own"))
+        found.append(cells.selectExpr("sum(n) AS rows", "sum(n * own) AS products").first())
+        return compare(rows, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_within_cells", measured)
+    return found
+
+
+def of_one_label(spark, points):
+    vectors = pa.array(list(points.astype(np.float32)))
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": vectors})
+    return spark.createDataFrame(table).withColumn("label", F.lit("photo"))
+
+
+def test_splitting_spares_most_products_where_the_sample_allows_few_cells(spark, workloads):
+    table = of_one_label(spark, np.random.default_rng(5).normal(size=(20_000, 5)))
+    whole, split = (
+        embedding_groups(table, 0.998, CellSettings(32, 128, split_rows=limit)).toArrow()
+        for limit in (20_000, 100)
+    )
+    assert whole.sort_by("vec_id") == split.sort_by("vec_id")
+    assert 100 < np.count_nonzero(split["n_links"].to_numpy())
+    assert workloads[1].products < workloads[0].products / 5
+
+
+def test_a_large_group_of_near_copies_is_not_cut_into_cells(spark, workloads):
+    table = of_one_label(spark, np.random.default_rng(6).normal(1, 0.01, (2000, 8)))
+    found = embedding_groups(table, settings=CellSettings(cell_rows=20, split_rows=100))
+    assert found.select("n_links", "component_id").distinct().collect() == [(1999, 0)]
+    assert workloads[0].rows == 2000
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [1e300], 7), (3, [1.0, 0.0], 8)]
     rows += [(None, [1.0, 0.0], 7), (4, [], 7), (5, [math.inf, 0.0], 7)]
