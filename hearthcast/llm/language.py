@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 # The most weights that are collected and broadcast at once: those of 63 languages by default.
 BROADCAST_BYTES = 64 << 20
 
+_SLICE_BUCKETS = 1 << 12
 _BLOCK_CHARS = 1 << 15
 # An odd multiplier near 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
@@ -31,10 +32,11 @@ _GAP = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table with a row per `lang`: its `log_prior`, and `weights` with a float per n-gram bucket.
+    """A table with a row per `lang` and `slice` of the n-gram buckets.
 
-    Weights are log-probabilities. Bucket 0 stands for no n-gram; it weighs nothing, like the
-    buckets that no language has. Priors are not normalised, since only their ratios matter.
+    `weights` has a log-probability for each bucket of the slice. Bucket 0 stands for no n-gram; it
+    weighs nothing, like the buckets that no language has. The language's `log_prior` is not
+    normalised, since only ratios of priors matter.
     """
 
     table: DataFrame
@@ -60,8 +62,8 @@ def fit_language_model(
     """Count the n-grams of up to `max_order` characters in all labelled texts, whole.
 
     Rows without a language or without a letter teach nothing, and a repeated row counts each time.
-    With nothing to learn from, the model has no languages. It may have any number of them, as the
-    weights of each are built by a task and stay in the shared folder.
+    With nothing to learn from, the model has no languages. It may have any number of them, as tasks
+    build the weights in slices, which stay in the shared folder. No task holds a whole language.
     """
     if max_order < 1 or not 1 <= hash_bits <= 24 or smoothing <= 0:
         raise ValueError("Order and smoothing must be positive, and hash_bits between 1 and 24")
@@ -91,20 +93,37 @@ def fit_language_model(
     is_seen = np.zeros(n_buckets, bool)
     is_seen[counts.where("bucket > 0").select("bucket").distinct().toArrow()[0].to_numpy()] = True
 
-    def weigh(found: pa.Table) -> pa.Table:
-        totals, weights = np.zeros(n_buckets), np.zeros(n_buckets, np.float32)
-        totals[found["bucket"].to_numpy()] = found["n"].to_numpy()
-        smoothed = totals[is_seen] + smoothing
-        weights[is_seen] = np.log(smoothed / smoothed.sum())
-        values = {"log_prior": np.log(totals[:1]), "weights": [weights.tobytes()]}
-        return pa.table({"lang": found["lang"][:1], **values})
-
-    schema = "lang string, log_prior double, weights binary"
-    table = checkpoint(counts.groupBy("lang").applyInArrow(weigh, schema))
-    languages = sorted(lang for (lang,) in table.select("lang").collect())
+    table = checkpoint(_weight_slices(counts, is_seen, smoothing))
+    languages = sorted(lang for (lang,) in table.where("slice = 0").select("lang").collect())
     return LanguageModel(table, languages, max_order, hash_bits)
 
 
+def _weight_slices(counts: DataFrame, is_seen: np.ndarray, smoothing: float) -> DataFrame:
+    """The table of a `LanguageModel`, from counts in which bucket 0 has the number of texts."""
+    size, pseudo_count = _SLICE_BUCKETS, smoothing * int(is_seen.sum())
+
+    def weigh(found: pa.Table, language: pa.Table) -> pa.Table:
+        start = language["slice"][0].as_py() * size
+        seen = is_seen[start : start + size]
+        smoothed, weights = np.full(len(seen), smoothing, float), np.zeros(len(seen), np.float32)
+        smoothed[found["bucket"].to_numpy() - start] += found["n"].to_numpy()
+        weights[seen] = np.log(smoothed[seen] / language["total"][0].as_py())
+        named = language.select(["lang", "slice", "log_prior"])
+        return named.append_column("weights", pa.array([weights.tobytes()]))
+
+    slices = F.explode(F.expr(f"sequence(0L, {(len(is_seen) - 1) // size}L)"))
+    languages = counts.groupBy("lang").agg(
+        F.expr("ln(sum(n) FILTER (WHERE bucket = 0))").alias("log_prior"),
+        (F.expr("sum(if(bucket > 0, n, 0))") + pseudo_count).alias("total"),
+    )
+    return (
+        counts.withColumn("slice", F.expr(f"bucket DIV {size}"))
+        .groupBy("lang", "slice")
+        .cogroup(languages.withColumn("slice", slices).groupBy("lang", "slice"))
+        .applyInArrow(weigh, "lang string, slice long, log_prior double, weights binary")
+    )
+
+
 def identify_language(
     documents: DataFrame, model: LanguageModel, *, text_col: str = "text"
 ) -> DataFrame:
@@ -169,10 +188,13 @@ def _verdict(model: LanguageModel, block: Sequence[str], text: Column) -> tuple[
 
     `cost` is that language's negative log-odds, and `mass` the odds of the block relative to it.
     """
-    found = model.table.where(F.col("lang").isin(*block)).toArrow().sort_by("lang")
-    columns = [np.frombuffer(weights.as_buffer(), np.float32) for weights in found["weights"]]
-    shared = model.table.sparkSession.sparkContext.broadcast(np.stack(columns, axis=1))
-    log_priors, max_order = found["log_prior"].to_numpy(), model.max_order
+    found = model.table.where(F.col("lang").isin(*block)).toArrow()
+    found = found.sort_by([("lang", "ascending"), ("slice", "ascending")])
+    slices = [np.frombuffer(weights.as_buffer(), np.float32) for weights in found["weights"]]
+    matrix = np.ascontiguousarray(np.concatenate(slices).reshape(len(block), -1).T)
+    shared = model.table.sparkSession.sparkContext.broadcast(matrix)
+    log_priors = found.filter(pc.field("slice") == 0)["log_prior"].to_numpy()
+    max_order = model.max_order
 
     @F.arrow_udf("struct<cost: double, lang: string, mass: double>")
     def guess_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

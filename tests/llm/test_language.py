@@ -72,6 +72,15 @@ def test_cutting_texts_into_blocks_changes_nothing(spark, model, monkeypatch):
         assert cut == (row.lang_pred, pytest.approx(row.score))
 
 
+def test_weights_are_built_in_slices_even_where_a_language_has_no_counts(spark, monkeypatch):
+    training, texts = spark.createDataFrame(TRAINING, DOCUMENTS), ["a", "the Katze", "die Küche"]
+    whole = fit_language_model(training, hash_bits=8)
+    monkeypatch.setattr(language, "_SLICE_BUCKETS", 2)
+    sliced = fit_language_model(training, hash_bits=8)
+    assert (whole.table.count(), sliced.table.count()) == (2, 2 * 129)
+    assert guesses(spark, sliced, texts) == guesses(spark, whole, texts)
+
+
 def test_the_whole_text_decides_and_letterless_texts_are_undetermined(spark, model):
     long = "the cat " * 50_000 + "die Katze schläft " * 100_000
     found = guesses(spark, model, [long, None, "", "12 + 3 = ½ 🙂"])
