@@ -31,6 +31,7 @@ LONGEST_BOILERPLATE = 50
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*"
 _SHAPE = ["leaf", "shape"]
 _BITMAP_WORDS = 1 << 18
+_TASK_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -313,16 +314,19 @@ def _anchored_patterns(left: DataFrame, common: DataFrame, rules: TemplateRules)
     """Templates for the shapes that are `left`, whose variable fields may lie in every stretch.
 
     A rare slot stands for the tokens on which its holders in the least documents agree. If a shape
-    has enough of those, it shares that `pattern` with them.
+    has enough of those, it shares that `pattern` with them. A shape's rarest slot may still be held
+    by every task, so groups of tasks settle their own least documents first.
     """
     asking = left.withColumn("pattern", F.explode(F.slice("slots", 1, ANCHORS)))
     holding = (
         common.select(*_SHAPE, "documents", F.explode("slots").alias("pattern"))
         .join(lookup_table(asking.select("pattern").distinct()), "pattern", "left_semi")
         .select("pattern", *_SHAPE, F.explode("documents").alias("document"))
+        .withColumn("tasks", F.spark_partition_id() % _TASK_GROUPS)
     )
+    shortlist = _in_least_documents(holding, ["pattern", "tasks"], rules)
     holders = checkpoint(
-        _in_least_documents(holding, ["pattern"], rules)
+        _in_least_documents(shortlist, ["pattern"], rules)
         .groupBy("pattern", "leaf", "document")
         .agg(F.min("shape").alias("shape"))
         .join(common.select(*_SHAPE, "documents", "slots"), _SHAPE)
