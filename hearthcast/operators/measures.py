@@ -9,7 +9,7 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.functions import series
 from hearthcast.operators.baseline import service_inventory, study_households
 from hearthcast.operators.emissions import emission_factor
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.joins import join_on_labels, shuffled_join
 from hearthcast.operators.keys import MEASURE, SERVICE, TECHNOLOGY
 from hearthcast.operators.repairs import best_efficiencies
 from hearthcast.operators.years import at_year
@@ -33,7 +33,7 @@ def unit_prices(tables: Tables, years: range) -> DataFrame:
 def listed_measures(tables: Tables, years: range) -> DataFrame:
     """Each fully labelled technology, service and fuel once, with the series `efficiency`."""
     listed = tables["tech_characteristics"].select(*MEASURE).dropna().distinct()
-    return join_on_labels(listed, best_efficiencies(tables, years), TECHNOLOGY)
+    return shuffled_join(listed, best_efficiencies(tables, years), TECHNOLOGY)
 
 
 def service_baselines(tables: Tables, assumptions: Assumptions = DEFAULTS) -> DataFrame:

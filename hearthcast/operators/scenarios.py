@@ -13,7 +13,13 @@ from hearthcast.functions import series
 from hearthcast.functions.numeric import finite, or_zero, positive
 from hearthcast.operators.adoption import adoption_ramp
 from hearthcast.operators.baseline import fuel_use_with_need, modelled_stock, study_households
-from hearthcast.operators.joins import join_on_labels, salted_join, union_all
+from hearthcast.operators.joins import (
+    gathered_by,
+    join_on_labels,
+    salted_join,
+    shuffled_join,
+    union_all,
+)
 from hearthcast.operators.keys import SCENARIO, TECHNOLOGY, ZONE
 from hearthcast.operators.measures import listed_measures, measure_impacts, saving, unit_prices
 from hearthcast.operators.running import over_earlier_rows
@@ -25,10 +31,12 @@ def planned_gains(tables: Tables, assumptions: Assumptions) -> DataFrame:
     """One row per scenario, technology and year, however often a plan row repeats.
 
     `increase` sums the finite changes in market share and `gain` only the positive ones; either is
-    null if there is none.
+    null if there is none. One small file holds millions of plans, so they are dealt over tasks
+    before the years multiply them.
     """
+    plans = gathered_by(tables["adoption_plans"], SCENARIO)
     return (
-        adoption_ramp(tables, assumptions)
+        adoption_ramp({"adoption_plans": plans}, assumptions)
         .groupBy(*SCENARIO, "technology", "year")
         .agg(F.sum(finite("increase")).alias("increase"), F.sum(positive("increase")).alias("gain"))
     )
@@ -38,7 +46,7 @@ def planned_measures(services: DataFrame, tables: Tables, assumptions: Assumptio
     """`planned_gains` with the impacts of their technologies; null where there is no measure."""
     impacts = measure_impacts(services, tables, assumptions)
     gains = planned_gains(tables, assumptions)
-    return join_on_labels(gains, impacts, [*TECHNOLOGY, "year"], "left")
+    return shuffled_join(gains, impacts, [*TECHNOLOGY, "year"], "left")
 
 
 def study_baselines(services: DataFrame) -> DataFrame:
@@ -149,7 +157,7 @@ def _switch_weights(tables: Tables, assumptions: Assumptions) -> DataFrame:
     """
     years, market = assumptions.years, [*SCENARIO, "service_demand"]
     gains = planned_gains(tables, assumptions).where(F.col("gain").isNotNull())
-    measures = join_on_labels(gains, listed_measures(tables, years), TECHNOLOGY)
+    measures = shuffled_join(gains, listed_measures(tables, years), TECHNOLOGY)
     planned = at_year(measures, years, "efficiency").where(F.col("efficiency").isNotNull())
     addition = F.when(F.isnotnull("fuel_type"), F.struct("service_demand", "fuel_type", "weight"))
     return (

@@ -81,3 +81,24 @@ def test_unplanned_studies_are_dropped_before_any_shuffle(plan, configure):
         step = next(line for line in lines[at::-1] if re.search("Join|Exchange|Aggregate", line))
         assert "LeftSemi" in step
     assert len(scans) >= 2
+
+
+def broadcasts_by(label: str, text: str) -> list[str]:
+    return re.findall(rf"BroadcastHashJoin.*\b{label}#.*", text)
+
+
+@pytest.mark.parametrize(
+    "query", [scenarios.scenario_fuel_switch, scenarios.scenario_net_emissions]
+)
+def test_plans_and_measures_are_not_broadcast_for_their_small_files(plan, query):
+    assert not broadcasts_by("technology", plan(query, "simple"))
+
+
+def step_before_the_last_years(text: str) -> str:
+    """The join, shuffle or scan that feeds the innermost spreading of years."""
+    lines = text.rpartition("Generate explode([2025")[2].splitlines()[1:]
+    return next(line for line in lines if re.search("Join|Exchange|FileScan", line))
+
+
+def test_plans_are_dealt_over_tasks_before_the_years_multiply_them(plan):
+    assert "REBALANCE" in step_before_the_last_years(plan(scenarios.scenario_fuel_switch, "simple"))
