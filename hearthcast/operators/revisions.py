@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthcast.assumptions import DEFAULTS, MAX_YEAR, MIN_YEAR, Assumptions
 from hearthcast.functions import series
 from hearthcast.functions.numeric import is_finite, null_or_outside
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.joins import join_on_labels, shuffled_join
 from hearthcast.operators.keys import CELL, STOCK_SERIES
 from hearthcast.operators.years import sheet_years, year_list
 
@@ -72,7 +72,7 @@ def effective_edits(revisions: DataFrame, cells: DataFrame) -> DataFrame:
     order = F.struct(*EDIT_ORDER)
     stored = cells.where(F.col("revision_id").isNotNull()).select(*CELL, order.alias("stored"))
     edits = latest_edits(revisions).drop("n_revisions")
-    return join_on_labels(edits, stored, CELL, "left_anti", F.col("stored") >= order)
+    return shuffled_join(edits, stored, CELL, "left_anti", F.col("stored") >= order)
 
 
 def live_cells(cells: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ that names the folders of each table. Readers follow the latest commit. Publishe
 changed or removed, and a store takes one writer at a time.
 
 Tables that are kept current are partitioned by `bucket`, a hash of one column. An upsert writes the
-partitions that it touches anew: their old rows without the replaced keys, and the new rows.
+partitions that it touches anew: their old rows without the replaced keys, and the new rows. In
+large partitions, only the rows that may be replaced are shuffled; the rest go from file to file.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +26,15 @@ from pyspark.sql.types import StructType
 
 from hearthcast.assumptions import Assumptions
 from hearthcast.errors import CommitConflict, InputError
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.joins import join_on_labels, shuffled_join, split_by_keys
 from hearthcast.sources.files import Files, OwnFolder, escape_glob
 from hearthcast.sources.scratch import fresh_path
 
 DEFAULT_BUCKETS = 16
 
 _CONCURRENT_WRITES = 6
+# Long tables compress so well that only a limit on rows keeps one file a fair share for a task.
+_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -52,10 +56,16 @@ class _Table:
     def buckets_of(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.select(self.bucket()).distinct().collect()}
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        if self.bucketed_by:
-            rows = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
-        rows.write.parquet(path, partitionBy="bucket" if self.bucketed_by else None)
+    def write(self, rows: DataFrame, path: str, copied: DataFrame | None = None) -> None:
+        """Write the rows, and those `copied` from the table's buckets, which need no shuffle."""
+        if not self.bucketed_by:
+            rows.write.parquet(path)
+            return
+        rows = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        if copied is not None:
+            rows = rows.unionByName(copied.withColumn("bucket", self.bucket()))
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(path, partitionBy="bucket", compression="zstd")
 
 
 class TableStore:
@@ -241,7 +251,7 @@ class Commit:
         """Put the rows in place of all stored ones with their keys. The first key is the bucket's.
 
         To delete keys too, give all that go as `replacing`, those of the rows included. Whichever
-        names the keys is read three times, so it should be stored.
+        names the keys is read several times, so it should be stored.
         """
         table = self._to_extend(name, rows)
         if table is None:
@@ -251,13 +261,20 @@ class Commit:
             raise InputError(f"Table {name} is not partitioned by {key[0]}")
         keys = (rows if replacing is None else replacing).select(*key)
         touched = table.buckets_of(keys)
-        kept = join_on_labels(self._store._read_buckets(table, touched), keys, key, "left_anti")
+        stored, write = self._store._read_buckets(table, touched), table.write
+        # Few rows are cheap to shuffle, and that leaves one file per bucket.
+        if stored.count() <= _ROWS_PER_FILE:
+            kept = join_on_labels(stored, keys, key, "left_anti")
+        else:
+            in_doubt, untouched = split_by_keys(stored, keys, key)
+            kept = shuffled_join(in_doubt, keys, key, "left_anti")
+            write = partial(write, copied=untouched)
         new = self._folder_of(name)
         folders = [new if bucket in touched else old for bucket, old in enumerate(table.folders)]
         self._tables[name] = replace(table, folders=folders)
         # A row in any other bucket would be written, but never read.
         guard = F.assert_true(table.bucket().isin(touched), "A row's key is not being replaced")
-        self._start([name], kept.unionByName(rows.where(guard.isNull())), table.write)
+        self._start([name], kept.unionByName(rows.where(guard.isNull())), write)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """Like `TableStore.read`, but as the table will be once this commit is published."""

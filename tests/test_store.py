@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.errors import CommitConflict, InputError
 from hearthcast.sources.scratch import Scratch, checkpoint, lookup_table, shared_folder
-from hearthcast.sources.store import TableStore
+from hearthcast.sources.store import TableStore, _Table
 from hearthcast.sources.tables import read_table
 from tests import builders
 from tests.comparison import assert_rows
@@ -109,6 +109,39 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert_rows(store.read("t"), [(number, int(number == 7)) for number in range(100)])
 
 
+def test_a_large_upsert_shuffles_little_more_than_the_rows_it_replaces(spark, store, monkeypatch):
+    n_rows, write, shuffled = 1_100_000, _Table.write, []
+
+    def counting_write(table, rows, *arguments, **options):
+        shuffled.append(rows.count())
+        write(table, rows, *arguments, **options)
+
+    cells = spark.range(n_rows).selectExpr("id % 50 as study", "nullif(id, 0) as cell", "0 as n")
+    with store.commit() as commit:
+        commit.upsert("t", cells, ["study", "cell"])
+    monkeypatch.setattr(_Table, "write", counting_write)
+    changed = cells.where("cell is null or cell < 1000").withColumn("n", F.lit(1))
+    with store.commit() as commit:
+        commit.upsert("t", changed, ["study", "cell"])
+    assert 1000 <= sum(shuffled) < 2000
+    assert_rows(store.read("t").groupBy("n").count(), [(0, n_rows - 1000), (1, 1000)])
+
+
+@pytest.mark.parametrize(("n_words", "key_type"), [(1, "long"), (64, "long"), (64, "int")])
+def test_upserts_stay_exact_with_a_crowded_filter_or_narrower_keys(
+    spark, tmp_path, monkeypatch, n_words, key_type
+):
+    monkeypatch.setattr("hearthcast.sources.store._ROWS_PER_FILE", 100)
+    monkeypatch.setattr("hearthcast.operators.joins._FILTER_WORDS", n_words)
+    store = TableStore(spark, str(tmp_path), buckets=2)
+    old = spark.range(300).selectExpr("id", "0 as value")
+    new = spark.range(0, 300, 10).selectExpr(f"cast(id as {key_type}) as id", "1 as value")
+    for rows in (old, new):
+        with store.commit() as commit:
+            commit.upsert("t", rows, ["id"])
+    assert_rows(store.read("t"), [(number, int(number % 10 == 0)) for number in range(300)])
+
+
 def test_a_read_is_one_scan_that_spark_prunes_to_the_wanted_buckets(spark, store, capsys):
     studies = spark.range(100).selectExpr("id as study_id", "0 as value")
     one = studies.where("study_id = 7")
