@@ -13,7 +13,7 @@ from hearthcast.assumptions import DEFAULTS, Assumptions
 from hearthcast.errors import InputError
 from hearthcast.operators import revisions as edits
 from hearthcast.operators.baseline import fuel_rates, inventory_of_cells
-from hearthcast.operators.joins import join_on_labels
+from hearthcast.operators.joins import shuffled_join, split_by_keys
 from hearthcast.operators.keys import CELL, ZONE
 from hearthcast.operators.reports import summed_measures
 from hearthcast.plans.batches import DEFAULT_BATCHES, arrival_batches
@@ -100,13 +100,15 @@ def _merge_batch(commit: Commit, batch: DataFrame, scratch: Scratch) -> DataFram
 
 def _refresh_results(commit: Commit, changed: DataFrame, assumptions: Assumptions) -> None:
     cells = changed.where(edits.touches_baseline(assumptions, "year"))
-    rates = commit.read("fuel_rates", near=cells)
+    rates, _ = split_by_keys(commit.read("fuel_rates", near=cells), cells, ZONE)
     results = inventory_of_cells(edits.live_cells(cells), rates, assumptions)
     commit.upsert("zone_results", results, [*ZONE, "year"], replacing=cells)
 
     touched = cells.select(*_STUDY_YEAR).distinct()
-    zones = join_on_labels(commit.written("zone_results"), touched, _STUDY_YEAR, "left_semi")
-    commit.upsert("baseline_totals", _totals(zones), _STUDY_YEAR, replacing=touched)
+    zones, _ = split_by_keys(commit.written("zone_results"), cells, _STUDY_YEAR)
+    # Zones are summed where they are read, so only their totals are shuffled for the exact match.
+    totals = shuffled_join(_totals(zones), touched, _STUDY_YEAR)
+    commit.upsert("baseline_totals", totals, _STUDY_YEAR, replacing=touched)
 
 
 def _totals(zone_results: DataFrame) -> DataFrame:

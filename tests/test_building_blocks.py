@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from hearthcast import Assumptions
 from hearthcast.errors import InputError
 from hearthcast.functions import numeric, text
-from hearthcast.operators.joins import in_lots, join_on_labels, salted_join, salted_left_join
+from hearthcast.operators.joins import (
+    in_lots,
+    join_on_labels,
+    salted_join,
+    salted_left_join,
+    sliced_join,
+)
 from hearthcast.operators.outliers import exact_medians
 from hearthcast.operators.running import over_earlier_rows
 from hearthcast.operators.years import header_years, unpivot_years
@@ -131,3 +137,16 @@ def test_batches_are_in_order_of_arrival_and_hold_every_row_once(spark, hours):
     times = [sorted(batch.toArrow()["received_at"].to_pylist()) for batch in batches]
     assert all(times) and len(times) <= 3
     assert [time for batch in times for time in batch] == sorted(map(builders.hour, hours))
+
+
+def test_a_sliced_join_equals_a_plain_one_and_keeps_zones_together(spark, many_partitions, capsys):
+    on, service = ["study_id", "service"], "nullif(string(id % 4), '0') as service"
+    study = "greatest(id div 4, 490) as study_id"
+    many = spark.range(2000).selectExpr(study, service, "id div 4 as zone")
+    few = spark.range(60).selectExpr("490 + id div 10 as study_id", service, "id as fuel")
+    few = few.where("not service <=> '3'")
+    joined = sliced_join(many, few, on, ["zone"])
+    assert_same_rows(joined.drop("slice"), join_on_labels(many, few, on))
+    assert joined.where("study_id = 490").select("slice").distinct().count() > 20
+    joined.groupBy("study_id", "slice", "zone").count().explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Window")[0]

@@ -3,8 +3,13 @@
 import pytest
 
 from hearthcast.errors import InputError
+from hearthcast.operators.baseline import inventory_of_cells
+from hearthcast.operators.revisions import live_cells
 from hearthcast.plans.stock_updates import merge_revisions, refresh_baseline
-from hearthcast.queries.revisions_sql import BASELINE_INCREMENTAL_REFRESH_SQL
+from hearthcast.queries.revisions_sql import (
+    BASELINE_INCREMENTAL_REFRESH_SQL,
+    STOCK_REVISION_MERGE_SQL,
+)
 from hearthcast.sources.store import TableStore
 from hearthcast.sources.tables import TableFolder
 from hearthcast.streaming.delivery import catch_up, stream_table
@@ -70,6 +75,34 @@ def test_a_refresh_reads_and_writes_only_the_bucket_that_its_edits_touch(spark,
         merge_revisions(inputs, store)
 
 
+def test_a_refresh_joins_only_the_rates_of_edited_zones(spark, tmp_path, monkeypatch):
+    joined = []
+
+    def counting_inventory(cells, rates, assumptions):
+        joined.append(rates.count())
+        return inventory_of_cells(cells, rates, assumptions)
+
+    monkeypatch.setattr("hearthcast.plans.stock_updates.inventory_of_cells", counting_inventory)
+    edits = [revision(1, "north", 2026, 200.0, 0)]
+    inputs = tables(spark, **combined(*map(study, range(1, 30))), stock_revisions=edits)
+    totals = refresh_baseline(inputs, TableStore(spark, str(tmp_path), buckets=1))
+    assert joined == [58, 2]
+    edited = totals.where("study_id = 1 and year = 2026").select("fuel_type", "consumption_mmbtu")
+    assert_rows(edited, [("Electricity", 1000.0), ("Natural Gas", 1250.0)])
+
+
+def test_a_refresh_that_copies_untouched_rows_equals_a_full_run(
+    spark, hostile_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("hearthcast.sources.store._ROWS_PER_FILE", 200)
+    store = TableStore(spark, str(tmp_path), buckets=2)
+    totals = refresh_baseline(TableFolder(spark, hostile_folder), store, n_batches=2)
+    assert store.read("zone_results").count() > 200
+    assert_same_rows(totals, run_sql(BASELINE_INCREMENTAL_REFRESH_SQL, hostile_folder))
+    cells = live_cells(store.read("stock_cells"))
+    assert_same_rows(cells, run_sql(STOCK_REVISION_MERGE_SQL, hostile_folder))
+
+
 def test_screening_reads_only_the_bucket_of_its_edits(spark, store, tmp_path):
     stock = tables(spark, **combined(*map(study, range(1, 30))))["stock"]
     edit = revision(1, "north", 2026, 900.0, 0)
