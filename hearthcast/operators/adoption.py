@@ -29,7 +29,13 @@ from hearthcast.operators.baseline import (
     zone_needs,
 )
 from hearthcast.operators.emissions import emission_factor
-from hearthcast.operators.joins import in_lots, join_on_labels, salted_join, salted_left_join
+from hearthcast.operators.joins import (
+    in_lots,
+    join_on_labels,
+    salted_join,
+    salted_left_join,
+    shuffled_join,
+)
 from hearthcast.operators.keys import SCENARIO, SERVICE, SERVICE_FUEL, TECHNOLOGY, ZONE
 from hearthcast.operators.years import by_year
 from hearthcast.sources.scratch import lookup_table
@@ -191,7 +197,7 @@ def saturation_overflows(tables: Tables, assumptions: Assumptions = DEFAULTS) ->
     Shares are rounded to nine decimals, so that a plan that lands exactly on 0 or 1 passes.
     """
     shares = _starting_tallies(tables, assumptions)
-    planned = join_on_labels(_rate_tallies(tables), shares, TECHNOLOGY)
+    planned = shuffled_join(_rate_tallies(tables), shares, TECHNOLOGY)
     elapsed = years_elapsed(assumptions)
     least_increase = F.least(F.col("rates.low") * elapsed, F.col("rates.high") * elapsed)
     return (
@@ -298,7 +304,7 @@ def _starting_tallies(tables: Tables, assumptions: Assumptions) -> DataFrame:
     )
     mix = _base_year_mix(tables, assumptions).groupBy(*SERVICE_FUEL)
     shares = mix.agg(tallies.of_column("share").alias("share"), _range("share").alias("shares"))
-    return join_on_labels(saturations, shares, SERVICE_FUEL).select(
+    return shuffled_join(saturations, shares, SERVICE_FUEL).select(
         *SERVICE_FUEL,
         "technology",
         tallies.of_products("saturation", "share").alias("starting_share"),
@@ -318,7 +324,7 @@ def _condensed_forecast(tables: Tables, assumptions: Assumptions) -> DataFrame:
     Fuel use depends on those rows only through their finite total, their infinities, and which
     signs occur, since a zero efficiency turns each sign into an infinity of its own.
     """
-    planned = join_on_labels(
+    planned = shuffled_join(
         _rate_tallies(tables), _starting_tallies(tables, assumptions), TECHNOLOGY, "left"
     )
     elapsed = years_elapsed(assumptions)
@@ -356,8 +362,8 @@ def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumption
     )
     inverses = series.tallies(years, inverted=True).alias("fuel_per_service")
     efficiencies = tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(inverses)
-    rows = join_on_labels(technologies, _starting_tallies(tables, assumptions), TECHNOLOGY, "left")
-    rows = join_on_labels(rows, efficiencies, TECHNOLOGY, "left")
+    rows = shuffled_join(technologies, _starting_tallies(tables, assumptions), TECHNOLOGY, "left")
+    rows = shuffled_join(rows, efficiencies, TECHNOLOGY, "left")
     rows = by_year(rows, years, "fuel_per_service")
     whole_market = tallies.of_products(
         tallies.or_blank("need"), tallies.or_blank("fuel_per_service")

@@ -102,3 +102,11 @@ def step_before_the_last_years(text: str) -> str:
 
 def test_plans_are_dealt_over_tasks_before_the_years_multiply_them(plan):
     assert "REBALANCE" in step_before_the_last_years(plan(scenarios.scenario_fuel_switch, "simple"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [adoption.saturation_overflow_check, adoption.scenario_emissions, adoption.adoption_rate_sweep],
+)
+def test_tallies_of_plans_and_shares_are_not_broadcast(plan, query):
+    assert not broadcasts_by("(?:technology|fuel_type)", plan(query, "simple"))
