@@ -24,6 +24,7 @@ from hearthcast.operators.baseline import (
     PAIR,
     consumption_rows,
     modelled_stock,
+    need_tallies,
     stock_with_scales,
     summed_stock_with_scales,
     zone_needs,
@@ -355,11 +356,7 @@ def _in_markets(technologies: DataFrame, tables: Tables, assumptions: Assumption
     """
     years = assumptions.years
     zones = summed_stock_with_scales(tables, assumptions, series.tallies(years))
-    needs = (
-        by_year(zones, years, "stock", "scale")
-        .groupBy(*SERVICE, "year")
-        .agg(tallies.merged(tallies.of_products("stock", "scale")).alias("need"))
-    )
+    needs = need_tallies(zones, years)
     inverses = series.tallies(years, inverted=True).alias("fuel_per_service")
     efficiencies = tables["tech_efficiency"].groupBy(*TECHNOLOGY).agg(inverses)
     rows = shuffled_join(technologies, _starting_tallies(tables, assumptions), TECHNOLOGY, "left")

@@ -110,3 +110,10 @@ def test_plans_are_dealt_over_tasks_before_the_years_multiply_them(plan):
 )
 def test_tallies_of_plans_and_shares_are_not_broadcast(plan, query):
     assert not broadcasts_by("(?:technology|fuel_type)", plan(query, "simple"))
+
+
+@pytest.mark.parametrize(
+    "query", [baseline.service_need_reconciliation, adoption.scenario_emissions]
+)
+def test_zones_are_gathered_by_service_before_their_years_are_summed(plan, query):
+    assert "REBALANCE" in step_before_the_last_years(plan(query, "simple"))
